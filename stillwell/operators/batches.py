@@ -9,6 +9,8 @@ from stillwell.operators.rows import compute_once
 
 # An ISO 8601 clock time (group 1) and its offset from UTC, which reaches 18 hours at most.
 TIMESTAMP = rf"\A({DATE}T\d\d:\d\d(?::\d\d(?:\.\d{{1,9}})?)?)(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
+# The way in which the portal spells nearly all elements. Their members can be cut out without a JSON parser.
+_USUAL_ELEMENT = r'\A\{"timestamp":"[\d:T+-]{25}","value":-?(?:0|[1-9]\d{0,15}+)(?:\.\d{1,16}+)?\}\z'
 _FLAT_OBJECT = r"\{[^{}]*+\}"
 # Every array with a string among its members matches, and the usual arrays of readings don't.
 _MAY_LIST_A_STRING = r'[\[,]"[^"\\]*+(?:\\|"[,\]])'
@@ -33,8 +35,7 @@ def parse_elements(elements: DataFrame) -> DataFrame:
 
     `record_time` is the clock time as written. The offset is required but not applied.
     """
-    framed = F.when(F.isnotnull("station_id"), F.col("element"))
-    parsed = compute_once(elements, _members=F.from_json(framed, "timestamp STRING, value STRING", STANDARD_JSON))
+    parsed = compute_once(elements, _members=F.when(F.isnotnull("station_id"), _members(F.col("element"))))
     stamp = F.col("_members.timestamp")
     typed = compute_once(
         parsed,
@@ -62,6 +63,14 @@ def _elements(body: Column) -> Column:
     return F.coalesce(whole, F.regexp_extract_all(body, F.lit(_FLAT_OBJECT), 0))
 
 
+def _members(element: Column) -> Column:
+    timestamp = F.substring(element, len('{"timestamp":"') + 1, 25)
+    value = F.substring_index(F.substring_index(element, ":", -1), "}", 1)
+    cut_out = F.struct(timestamp.alias("timestamp"), value.alias("value"))
+    parsed = F.from_json(element, "timestamp STRING, value STRING", STANDARD_JSON)
+    return F.when(element.rlike(_USUAL_ELEMENT), cut_out).otherwise(parsed)
+
+
 def _offset_minutes(stamp: Column) -> Column:
     minutes = F.substring(stamp, -5, 2).try_cast("int") * 60 + F.substring(stamp, -2, 2).try_cast("int")
     return F.when(stamp.endswith("Z"), 0).when(F.substring(stamp, -6, 1) == "-", -minutes).otherwise(minutes)

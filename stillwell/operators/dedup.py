@@ -43,18 +43,19 @@ def dedup_within_horizon(
     "Earlier" follows `order`, along which `time` may run backwards. Bounds are included. Dropped rows
     suppress nothing, so with the default span, copies at 0, 20 and 25 hours leave 0 and 25.
     """
-    return kept_per_span(df, identity, time, order, [span]).drop("span_micros")
+    identified = _all_set([*identity, time])
+    kept = kept_per_span(df.where(identified), identity, time, order, [span])
+    return kept.drop("span_micros").unionByName(df.where(~identified))
 
 
-def continue_dedup(
-    points: DataFrame, published: DataFrame, order: Sequence[str] = LOG_ORDER, span: timedelta = SPAN
+def dedup_points(
+    points: DataFrame, order: Sequence[str], span: timedelta = SPAN, published: DataFrame | None = None
 ) -> DataFrame:
-    """`dedup_within_horizon` for points that follow those `published` under the same rule."""
-    identities = points.select(*IDENTITY).distinct()
-    relevant = published.select(*IDENTITY, "ingest_ts").join(identities, list(IDENTITY), "left_semi")
-    # Published points go first and lie too far apart to suppress each other, so all of them count.
-    both = union_all([points.withColumn("_new", F.lit(True)), relevant.withColumn("_new", F.lit(False))])
-    return dedup_within_horizon(both, order=["_new", *order], span=span).where("_new").drop("_new")
+    """`dedup_within_horizon` for points that all have an identity, going on from those already `published`."""
+    if published is not None:
+        identities = points.select(*IDENTITY).distinct()
+        published = published.select(*IDENTITY, "ingest_ts").join(identities, list(IDENTITY), "left_semi")
+    return kept_per_span(points, IDENTITY, "ingest_ts", order, [span], published).drop("span_micros")
 
 
 def kept_per_span(
@@ -63,34 +64,39 @@ def kept_per_span(
     time: str,
     order: Sequence[str],
     spans: Sequence[timedelta],
+    kept_before: DataFrame | None = None,
     gather_limit: int = GATHER_LIMIT,
 ) -> DataFrame:
-    """`dedup_within_horizon` for several spans over one shuffle; `span_micros` tells the results apart.
+    """The horizon rule for several spans over one shuffle; `span_micros` tells the results apart.
+
+    All rows must have an identity and a time. Rows in `kept_before`, an earlier result of the rule,
+    suppress their copies but aren't returned.
 
     The rule is sequential within an identity. A count of the copies, which reads only the identity
     columns, decides between two exact methods for each: folding them in one row, or `_thin_in_rounds`.
-    `df` is read more than once, so checkpoint it first if it is costly.
+    `df` is thus read more than once, so checkpoint it first if it is costly.
     """
-    identified = _all_set([*identity, time])
-    is_clock = isinstance(df.schema[time].dataType, TimestampNTZType)
-    at = clock_micros(F.col(time)) if is_clock else F.unix_micros(time)
-    carried = [name for name in dict.fromkeys([*order, *df.columns]) if name not in identity]
-    copies = df.where(identified).select(
-        F.xxhash64(*identity).alias("_hash"), *identity, F.struct(*carried, at.alias("_at")).alias("_copy")
-    )
+    fingerprint = F.xxhash64(*identity).alias("_hash")
+    crowded = df.groupBy(fingerprint).count().where(F.col("count") > gather_limit).select("_hash")
+    crowded, n_crowded = checkpoint_and_measure(crowded, F.count("*"))
+
+    # Rows kept before go first, and lie too far apart to suppress each other.
+    rows = df.withColumn("_new", F.lit(True))
+    if kept_before is not None:
+        rows = union_all([rows, kept_before.withColumn("_new", F.lit(False))])
+    at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
+    carried = [name for name in dict.fromkeys(["_new", *order, *df.columns]) if name not in identity]
+    copies = rows.select(fingerprint, *identity, F.struct(*carried, at.alias("_at")).alias("_copy"))
     each_span = F.explode(F.array(*(F.lit(micros(span)).cast("long") for span in spans)))
 
-    crowded = copies.groupBy("_hash").count().where(F.col("count") > gather_limit).select("_hash")
-    crowded, n_crowded = checkpoint_and_measure(crowded, F.count("*"))
     kept = []
     if n_crowded:
         crowds = lookup(copies, crowded, ["_hash"], "left_semi").drop("_hash")
         kept.append(_thin_in_rounds(crowds, identity, each_span))
         copies = lookup(copies, crowded, ["_hash"], "left_anti")
     kept.append(_thin_gathered(copies, identity, each_span))
-
-    rows = union_all(kept).select(*identity, "span_micros", F.inline("_kept")).select(*df.columns, "span_micros")
-    return rows.unionByName(df.where(~identified).withColumn("span_micros", each_span))
+    unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
+    return unpacked.where("_new").select(*df.columns, "span_micros")
 
 
 def _thin_gathered(copies: DataFrame, identity: Sequence[str], each_span: Column) -> DataFrame:

@@ -30,19 +30,8 @@ def lookup(
     spread over `SALTS` partitions, which adaptive execution splits further if they are still skewed.
     The two sides must share no column name besides the key.
     """
-    row_bytes = _bytes(F.struct(*table.columns), table.schema)
-    table, table_bytes = checkpoint_and_measure(table, F.sum(row_bytes))
-    small = table_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if not small:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(SALTS)))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        key = [*key, "_salt"]
-    their_key = {name: f"_their_{name}" for name in key}
-    table = table.withColumnsRenamed(their_key)
-    matches = reduce(and_, (F.col(ours) == F.col(theirs) for ours, theirs in their_key.items()))
-    if condition is not None:
-        matches &= condition
-    return facts.join(F.broadcast(table) if small else table, matches, how).drop("_salt", *their_key.values())
+    table, table_bytes = checkpoint_and_measure(table, _total_bytes(table))
+    return _join_by_size(facts, table, table_bytes, key, how, condition)
 
 
 def join_as_of(
@@ -57,15 +46,40 @@ def join_as_of(
     has more than `FAN_OUT` versions, the periods are grouped into a tree of that width, and each fact
     descends it with one small join per level instead of meeting every version of its key.
     """
-    versions = checkpoint(last_per_key(versions, [*key, time], [tiebreak]).drop(tiebreak))
     versions = versions.withColumnRenamed(time, "_from")
-    most_versions = versions.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
     is_current = (F.col(time) >= F.col("_from")) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
+    # Looking at one version more than fits shows whether any key has too many, without shuffling them all.
+    history = Window.partitionBy(*key).orderBy("_from", tiebreak)
+    periods = (
+        versions.withColumn("_number", F.row_number().over(history))
+        .where(F.col("_number") <= FAN_OUT + 1)
+        .withColumn("_until", F.lead("_from").over(history))
+        .drop(tiebreak)
+    )
+    periods, size, most_versions = checkpoint_and_measure(periods, _total_bytes(periods), F.max("_number"))
     if most_versions <= FAN_OUT:
-        periods = versions.withColumn("_until", F.lead("_from").over(Window.partitionBy(*key).orderBy("_from")))
-        return lookup(facts, periods, key, condition=is_current).drop("_from", "_until")
+        return _join_by_size(facts, periods.drop("_number"), size, key, "left", is_current).drop("_from", "_until")
+    return _join_down_tree(facts, last_per_key(versions, [*key, "_from"], [tiebreak], [tiebreak]), key, is_current)
+
+
+def _join_by_size(
+    facts: DataFrame, table: DataFrame, table_bytes: int, key: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    small = table_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if not small:
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(SALTS)))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        key = [*key, "_salt"]
+    their_key = {name: f"_their_{name}" for name in key}
+    table = table.withColumnsRenamed(their_key)
+    matches = reduce(and_, (F.col(ours) == F.col(theirs) for ours, theirs in their_key.items()))
+    if condition is not None:
+        matches &= condition
+    return facts.join(F.broadcast(table) if small else table, matches, how).drop("_salt", *their_key.values())
 
-    periods = checkpoint(_numbered_periods(versions, key))
+
+def _join_down_tree(facts: DataFrame, versions: DataFrame, key: Sequence[str], is_current: Column) -> DataFrame:
+    periods, most_versions = checkpoint_and_measure(_numbered_periods(checkpoint(versions), key), F.max("_number") + 1)
     width = FAN_OUT
     while width * FAN_OUT < most_versions:
         width *= FAN_OUT
@@ -98,6 +112,10 @@ def _salt_columns(facts: DataFrame) -> list[str]:
     return offsets or [field.name for field in facts.schema if not isinstance(field.dataType, MapType)]
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.sum(_bytes(F.struct(*table.columns), table.schema))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The size of a value in one of Spark's rows: a word, plus its content if that varies in length."""
     if isinstance(kind, StringType | BinaryType):

@@ -14,7 +14,7 @@ from stillwell.operators.cleaning import (
     with_reject_reason,
     with_station_on_arrival,
 )
-from stillwell.operators.dedup import continue_dedup, dedup_within_horizon
+from stillwell.operators.dedup import dedup_points
 from stillwell.operators.feeds import RawFeeds
 from stillwell.schemas import ARRIVAL_ORDER, THRESHOLDS
 from stillwell.scratch import checkpoint
@@ -33,10 +33,7 @@ def points_as_published(
     needed = until_end if day_before is None else since_start & until_end
     readings = keep_fresh(feeds.readings().where(needed))
     candidates = checkpoint(valid_points(with_station_on_arrival(readings, feeds.versions())))
-    if day_before is None:
-        kept = dedup_within_horizon(candidates, order=ARRIVAL_ORDER).where(since_start)
-    else:
-        kept = continue_dedup(candidates, day_before, ARRIVAL_ORDER)
+    kept = dedup_points(candidates, ARRIVAL_ORDER, published=day_before).where(since_start)
     return kept.withColumn("arrival_date", utc_date("ingest_ts"))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -27,21 +27,24 @@ def first_per_key(
 ) -> DataFrame:
     """The row with the least `order` of each key, without the columns in `drop`.
 
-    As an aggregate this is reduced before the shuffle, so a hot key sends one row per input partition.
+    Spark applies a filter on `row_number` before the shuffle as well (`WindowGroupLimit` in the plan), so
+    even a hot key sends just one row per input partition.
     """
-    return _one_per_key(df, key, order, drop, F.min_by)
+    return _one_per_key(df, key, [F.asc(column) for column in order], drop)
 
 
 def last_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[str | Column], drop: Sequence[str] = ()
 ) -> DataFrame:
     """The row with the greatest `order` of each key; see `first_per_key`."""
-    return _one_per_key(df, key, order, drop, F.max_by)
+    return _one_per_key(df, key, [F.desc(column) for column in order], drop)
 
 
-def _one_per_key(df, key, order, drop, pick):
-    columns = [name for name in df.columns if name not in drop]
-    row = F.struct(*(name for name in columns if name not in key))
-    # Spark aggregates structs by sorting. Leading with a hash lets it compare one long instead of whole keys.
-    grouped = df.groupBy(F.xxhash64(*key), *key).agg(pick(row, F.struct(*order)).alias("_row"))
-    return grouped.select(*(name if name in key else f"_row.{name}" for name in columns))
+def by_key(*key: str) -> WindowSpec:
+    """`Window.partitionBy(*key)`, led by a hash so that the sort compares one long instead of whole keys."""
+    return Window.partitionBy(F.xxhash64(*key), *key)
+
+
+def _one_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], drop: Sequence[str]) -> DataFrame:
+    place = F.row_number().over(by_key(*key).orderBy(*order))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place", *drop)

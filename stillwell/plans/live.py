@@ -17,7 +17,7 @@ from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.stations import current_stations
 from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT_COLUMNS
 from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources.replay import SLICES, Replay, arrival_position, replay_by_arrival, replay_by_offset
+from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset
 from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import (
     DELIMITED_TABLES,
@@ -38,26 +38,26 @@ from stillwell.streaming.station_table import read_station_table, start_station_
 STOP_TIME = datetime(2024, 10, 27, 12, tzinfo=UTC)
 
 
-def key_line_feeds(spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES) -> DataFrame:
+def key_line_feeds(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
     """Publish the raw delimited readings and stations as two text feeds keyed by station name."""
     output = _run_feeds(spark, data_dir, DELIMITED_TABLES, live.start_keying, output, slices)
     return read_stored(spark, f"{output}/lines", live.KEYED_LINE)
 
 
-def format_line_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES) -> DataFrame:
+def format_line_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
     """Join delimited readings to the live station table and publish the valid, fresh points, resends included."""
     output = _run_feeds(spark, data_dir, DELIMITED_TABLES, live.start_formatting, output, slices)
     return read_published(spark, f"{output}/points").select(*DELIMITED_COLUMNS)
 
 
-def format_json_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES) -> DataFrame:
+def format_json_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
     """Split JSON batches, join them to the live station table and publish the valid, fresh points."""
     output = _run_feeds(spark, data_dir, JSON_TABLES, live.start_formatting, output, slices)
     return read_published(spark, f"{output}/points").select(*JSON_COLUMNS)
 
 
 def run_all_feeds_live(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """The whole application: four raw streams in, two clean, located, deduplicated point feeds out."""
     output = _run_feeds(spark, data_dir, RAW_TABLES, live.start_application, output, slices)
@@ -65,7 +65,7 @@ def run_all_feeds_live(
 
 
 def clean_feeds_wall_clock(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """The whole application with freshness judged by the time of processing, as in production.
 
@@ -80,7 +80,7 @@ def clean_feeds_wall_clock(
 
 
 def clean_feeds_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Clean and deduplicate both reading streams against a fixed snapshot of the stations."""
     stations = checkpoint(current_stations(read_feeds(spark, data_dir, STATION_TABLES).versions()))
@@ -116,7 +116,7 @@ def resume_after_stop(
 
 
 def deduplicate_point_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Stream the point log in log order, dropping points already published within 24 hours either way."""
     output = output or new_folder(spark, "unique-points")
@@ -127,7 +127,7 @@ def deduplicate_point_stream(
 
 
 def upsert_station_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Stream the JSON station changelog in log order into a stored table of the stations that exist."""
     output = output or new_folder(spark, "station-table")
@@ -143,7 +143,7 @@ def _run_feeds(
     tables: tuple[str, ...],
     start: Callable[[RawFeeds, str, str], StreamingQuery],
     output: str | None,
-    slices: int,
+    slices: int | None,
 ) -> str:
     """Run `start(feeds, output, progress)` over the tables, in step by arrival, and return the output location."""
     output = output or new_folder(spark, "live")

@@ -14,9 +14,9 @@ from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENT
 from stillwell.scratch import checkpoint, new_folder
 from stillwell.sources import point_tables
 from stillwell.sources.point_tables import BY_ARRIVAL
-from stillwell.sources.replay import SLICES, even_cuts, increments
+from stillwell.sources.replay import even_cuts, increments
 from stillwell.sources.sinks import compacted, read_stored, replace_partitions, write_table
-from stillwell.sources.tables import read_feeds, read_table, scan_table
+from stillwell.sources.tables import read_feeds, read_table
 
 # The day on which summer time ended. Its repeated hour makes it the likeliest to need another look.
 CLOCK_CHANGE_DAY = date(2024, 10, 27)
@@ -47,11 +47,11 @@ def merge_new_points(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def upsert_corrected_points(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Apply the point log in increments to a table in which a later correction replaces the first value."""
     output = output or new_folder(spark, "corrected-points")
-    cuts = even_cuts(scan_table(spark, data_dir, "point_log"), F.col("seq"), slices)
+    cuts = even_cuts(spark, data_dir, "point_log", F.col("seq"), slices)
     for increment in increments(read_table(spark, data_dir, "point_log"), F.col("seq"), cuts):
         point_tables.apply_corrections(increment, output)
     return point_tables.read_corrected(spark, output)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stillwell.operators.feeds import delimited_readings, delimited_versions
 from stillwell.operators.stations import current_stations
 from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources.replay import SLICES, replay_by_arrival
+from stillwell.sources.replay import replay_by_arrival
 from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import read_table, stream_table
 from stillwell.streaming import monitors
@@ -20,14 +20,14 @@ _IN_ORDER = timedelta(0)
 
 
 def stream_latest_levels(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """A live table of each station's latest water level and warning stage."""
     return _monitor(spark, data_dir, monitors.start_latest_levels, monitors.LATEST_LEVEL, output, slices)
 
 
 def stream_hourly_levels(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Fresh points, deduplicated and summarized per station and hour of measurement as they arrive."""
     start = partial(monitors.start_hourly_levels, lateness=_IN_ORDER)
@@ -35,21 +35,21 @@ def stream_hourly_levels(
 
 
 def stream_warning_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """An alert whenever a station's warning stage rises or falls."""
     return _monitor(spark, data_dir, monitors.start_warning_changes, monitors.WARNING_CHANGE, output, slices)
 
 
 def stream_silent_stations(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """An alert when nothing has arrived from a station for over 8 hours, closed when data resumes."""
     return _monitor(spark, data_dir, monitors.start_silences, monitors.SILENCE_ALERT, output, slices)
 
 
 def stream_cross_feed_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """The two portals' readings of the same station and time, paired as they arrive."""
     start = partial(monitors.start_feed_pairs, lateness=_IN_ORDER)
@@ -57,7 +57,7 @@ def stream_cross_feed_pairs(
 
 
 def stream_reject_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = SLICES
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """The delimited feed's reject rate over a sliding hour, to notice a broken portal quickly."""
     stations = checkpoint(current_stations(delimited_versions(read_table(spark, data_dir, "line_stations"))))
@@ -74,7 +74,7 @@ def _monitor(
     start: Callable[[DataFrame, str, str], StreamingQuery],
     schema: str,
     output: str | None,
-    slices: int,
+    slices: int | None,
     source: str = "point_log",
 ) -> DataFrame:
     """Run `start(stream, table, progress)` over the `source` log and return the table that it kept."""

@@ -30,8 +30,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """Checkpoint `df` and, in the same pass, compute one whole-number aggregate over it (0 if null)."""
+def checkpoint_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Checkpoint `df` and, in the same pass, compute whole-number aggregates over it (0 where null)."""
     observation = Observation()
-    stored = checkpoint(df.observe(observation, aggregate.alias("measure")))
-    return stored, observation.get.get("measure") or 0
+    names = [f"measure{number}" for number in range(len(aggregates))]
+    stored = checkpoint(df.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))
+    measured = observation.get
+    return stored, *(measured.get(name) or 0 for name in names)

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A streaming job checkpoints in every micro-batch; Spark drops those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -1,5 +1,6 @@
 """Feeding stored logs to the streaming jobs, to reprocess history or to try a change on it."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -9,21 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.scratch import new_folder
 from stillwell.sources import folders
-from stillwell.sources.tables import read_table, scan_table
+from stillwell.sources.tables import read_table, scan_table, table_path
 
-SLICES = 3
+# Unless told otherwise, a log is cut into slices of about this size, and into two at least.
+SLICE_BYTES_PER_CORE = 64 << 20
 
 
 def arrival_position() -> Column:
     return F.unix_micros("ingest_ts")
 
 
-def even_cuts(table: DataFrame, position: Column, slices: int = SLICES) -> list[int]:
-    """Values of `position` that cut `table` into about equal slices."""
+def even_cuts(spark: SparkSession, data_dir: str, name: str, position: Column, slices: int | None = None) -> list[int]:
+    """Values of `position` that cut a table into about equal slices."""
+    if slices is None:
+        slice_bytes = SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        slices = max(2, math.ceil(folders.size(spark, table_path(data_dir, name)) / slice_bytes))
     if slices < 2:
         return []
-    shares = [number / slices for number in range(1, slices)]
-    return sorted(set(table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []))
+    cuts = F.percentile_approx(position, [number / slices for number in range(1, slices)], 50 * slices)
+    return sorted(set(scan_table(spark, data_dir, name).agg(cuts).first()[0] or []))
 
 
 def increments(table: DataFrame, position: Column, cuts: Sequence[int]) -> Iterator[DataFrame]:
@@ -66,16 +71,16 @@ class Replay:
             start().awaitTermination()
 
 
-def replay_by_arrival(spark: SparkSession, data_dir: str, names: Sequence[str], slices: int = SLICES) -> Replay:
+def replay_by_arrival(spark: SparkSession, data_dir: str, names: Sequence[str], slices: int | None = None) -> Replay:
     """Tables in step by `ingest_ts`, cut so that the first of them falls into equal slices."""
     return _replay(spark, data_dir, names, arrival_position(), slices)
 
 
-def replay_by_offset(spark: SparkSession, data_dir: str, name: str, slices: int = SLICES) -> Replay:
+def replay_by_offset(spark: SparkSession, data_dir: str, name: str, slices: int | None = None) -> Replay:
     """One table in log order, in which `ingest_ts` may run backwards."""
     return _replay(spark, data_dir, [name], F.col("seq"), slices)
 
 
-def _replay(spark: SparkSession, data_dir: str, names: Sequence[str], position: Column, slices: int) -> Replay:
-    cuts = even_cuts(scan_table(spark, data_dir, names[0]), position, slices)
+def _replay(spark: SparkSession, data_dir: str, names: Sequence[str], position: Column, slices: int | None) -> Replay:
+    cuts = even_cuts(spark, data_dir, names[0], position, slices)
     return Replay({name: read_table(spark, data_dir, name) for name in names}, position, cuts)

@@ -12,9 +12,13 @@ STATION_TABLES = ("line_stations", "json_stations")
 RAW_TABLES = (*DELIMITED_TABLES, *JSON_TABLES)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a file or a folder."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.functions.clock import micros, utc_date
-from stillwell.operators.dedup import SPAN, continue_dedup, dedup_within_horizon
+from stillwell.operators.dedup import SPAN, dedup_points
 from stillwell.schemas import LOG_ORDER, POINT
 from stillwell.sources import folders
 from stillwell.sources.sinks import read_stored
@@ -50,11 +50,8 @@ class Deduplicator:
     retention: timedelta = RETENTION
 
     def unseen(self, points: DataFrame, batch_id: int) -> DataFrame:
-        """The `points` that neither a remembered point nor an earlier one among them suppresses."""
-        remembered = self.remembered(points, batch_id)
-        if remembered is None:
-            return dedup_within_horizon(points, order=self.order, span=self.span)
-        return continue_dedup(points, remembered, self.order, self.span)
+        """Of `points`, which all have an identity, those that no remembered or earlier kept point suppresses."""
+        return dedup_points(points, self.order, self.span, self.remembered(points, batch_id))
 
     def publish(self, points: DataFrame, batch_id: int) -> None:
         publish_points(self.unseen(points, batch_id), self.output, batch_id)
@@ -87,8 +84,14 @@ class Deduplicator:
 def start_dedup(
     points: DataFrame, deduplicator: Deduplicator, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Deduplicate a stream of typed points into one output per feed."""
-    return start_steps(points, deduplicator.publish, progress, every)
+    """Deduplicate a stream of typed points into one output per feed. Points without name or time all pass."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        identified = F.isnotnull("name") & F.isnotnull("record_time")
+        unseen = deduplicator.unseen(batch.where(identified), batch_id)
+        publish_points(unseen.unionByName(batch.where(~identified)), deduplicator.output, batch_id)
+
+    return start_steps(points, step, progress, every)
 
 
 def _days(start: int, end: int) -> list[str]:

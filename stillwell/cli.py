@@ -117,13 +117,13 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--output", required=True)
     streaming.add_argument("--progress", required=True, help="durable folder from which the job resumes")
     streaming.add_argument(
-        "--every", type=_duration("seconds"), metavar="SECONDS", help="keep running; by default stop when input runs out"
+        "--every", type=_duration("seconds"), metavar="SECONDS", help="keep running, at this interval"
     )
 
     freshness = argparse.ArgumentParser(add_help=False)
     freshness.add_argument("--max-age", type=_duration("hours"), default=MAX_AGE, metavar="HOURS")
     freshness.add_argument("--zone", default="UTC", help="zone of the clock that record times are compared with")
-    freshness.add_argument("--wall-clock", action="store_true", help="judge age now, not at the message's timestamp")
+    freshness.add_argument("--wall-clock", action="store_true", help="take the age now, not at the message's timestamp")
 
     commands.add_parser("list", help="name the ready-made jobs")
 

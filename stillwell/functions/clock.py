@@ -5,7 +5,7 @@ Spark's casts between the two, `date_trunc`, and even the difference of two inst
 session time zone and its summer time. These expressions don't.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +20,6 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def clock_literal(value: date | datetime) -> Column:
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
-
-
 def clock_from_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + count * F.expr("INTERVAL 1 MICROSECOND")
 
@@ -35,9 +31,7 @@ def utc_clock(instant: Column | str) -> Column:
 
 def zone_clock(instant: Column | str, zone: str) -> Column:
     """What a clock in `zone` shows at `instant`."""
-    if zone == "UTC":
-        return utc_clock(instant)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock(instant))
+    return utc_clock(instant if zone == "UTC" else F.from_utc_timestamp(instant, zone))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -12,16 +12,16 @@ reading is then scored in three ways, each scaled so that 1 is where suspicion b
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from stillwell.functions.clock import clock_micros, hour_number
+from stillwell.functions.clock import clock_micros, hour_number, micros, utc_date
 from stillwell.functions.geo import is_on_globe
 from stillwell.operators.joins import join_as_of, lookup
-from stillwell.operators.series import along_series, equal_runs, local_median
+from stillwell.operators.ordered import collapse_runs
+from stillwell.operators.series import along_series, local_median
 from stillwell.operators.spatial import nearest
 from stillwell.schemas import SERIES
-from stillwell.scratch import checkpoint
 
 NEIGHBOURS = 3
 # No gauge is held to finer limits than these, in centimetres.
@@ -31,14 +31,16 @@ SPIKE_STEPS = 4
 # A run is suspect from this length on, if it is also rarer than one in 10**FROZEN_ODDS.
 FROZEN_FOR = timedelta(hours=3)
 FROZEN_ODDS = 6
-_SCORES = {"spike_score": "spike", "range_score": "out_of_range", "frozen_score": "frozen"}
+_FAULTS = {"spike_score": "spike", "range_score": "out_of_range", "frozen_score": "frozen"}
 
 
 def with_context(series: DataFrame) -> DataFrame:
-    """Add what scoring needs from a point's surroundings: `step`, `local_median` and its clock `hour`."""
+    """Add what scoring needs from a point's surroundings: the `step` into it, `local_median` and its `hour`."""
+    level = F.col("measurement")
 
-    def surroundings(window: WindowSpec) -> dict:
-        return {"step": F.abs(F.col("measurement") - F.lag("measurement").over(window)), **local_median(window)}
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        step, repeated = F.abs(level - F.lag(level).over(window)), level == F.lead(level).over(window)
+        return {"step": step, "is_repeated": repeated, **local_median(window)}
 
     return along_series(series, surroundings, reach=2).withColumn("hour", hour_number(F.col("record_time")))
 
@@ -74,25 +76,42 @@ def score_points(points: DataFrame, profiles: DataFrame) -> DataFrame:
         "range_score": F.greatest(too_low, too_high, F.lit(0.0)),
         "frozen_score": F.coalesce((1 - F.col("run_length")) * F.log10("repeat_rate") / FROZEN_ODDS, F.lit(0.0)),
     }
-    worst = F.greatest(*(F.struct(F.col(name).alias("score"), F.lit(fault)) for name, fault in _SCORES.items()))
-    verdict = {"anomaly_score": worst["score"], "suspected_fault": F.when(worst["score"] >= 1, worst["col2"])}
+    worst = F.greatest(*scores)
+    fault = F.coalesce(*(F.when(F.col(score) == worst, fault) for score, fault in _FAULTS.items()))
+    verdict = {"anomaly_score": worst, "suspected_fault": F.when(worst >= 1, fault)}
     return rows.withColumns(scores).withColumns(verdict).select(*SERIES, "record_time", level, *scores, *verdict)
 
 
 def _neighbourhood_swell(profiled: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per series and hour: how far the highest of its nearest gauges is above its usual level, in its spreads."""
-    swell = F.avg((F.coalesce("local_median", "measurement") - F.col("usual")) / F.col("spread")).alias("swell")
-    hourly = profiled.groupBy("feed", F.col("station_key").alias("target"), "hour").agg(swell)
+    """Per series and hour in which a nearby gauge has high water: how high the highest is, in its own spreads."""
+    smoothed = F.coalesce("local_median", "measurement")
+    high_hours = (
+        profiled.where(smoothed > F.col("high"))
+        .groupBy("feed", F.col("station_key").alias("target"), "hour")
+        .agg(F.max((smoothed - F.col("usual")) / F.col("spread")).alias("swell"))
+    )
     gauges = profiles.where("lon IS NOT NULL").select(*SERIES, "lon", "lat", F.col("feed").alias("group"))
     pairs = nearest(gauges, gauges.withColumnRenamed("station_key", "target"), NEIGHBOURS + 1)
     others = pairs.where("target != station_key").select(*SERIES, "target")
-    return lookup(hourly, others, ["feed", "target"], "inner").groupBy(*SERIES, "hour").agg(F.max("swell").alias("swell"))
+    nearby = lookup(high_hours, others, ["feed", "target"], "inner")
+    return nearby.groupBy(*SERIES, "hour").agg(F.max("swell").alias("swell"))
 
 
 def _with_run_length(rows: DataFrame, points: DataFrame) -> DataFrame:
     """Add `run_length` to the rows that lie in a lasting run of equal values."""
-    runs = equal_runs(points.select(*SERIES, "record_time", "measurement"), 3, FROZEN_FOR)
-    starts = runs.withColumn("_at", F.timestamp_micros(clock_micros(F.col("run_start")))).drop("measurement")
-    stamped = rows.withColumn("_at", F.timestamp_micros(clock_micros(F.col("record_time"))))
-    joined = join_as_of(stamped, starts, SERIES, time="_at", tiebreak="run_start")
-    return joined.withColumn("run_length", F.when(F.col("record_time") <= F.col("run_end"), F.col("n_points")))
+    at = F.timestamp_micros(clock_micros(F.col("record_time")))
+    in_a_run = points.where("step = 0 OR is_repeated").select(
+        *SERIES, at.alias("_at"), F.expr("step <=> 0").alias("repeats"), F.lit(1).cast("long").alias("n_points")
+    )
+    runs = collapse_runs(
+        in_a_run,
+        SERIES,
+        "_at",
+        utc_date("_at"),
+        continues=lambda _: F.col("repeats"),
+        totals={"repeats": F.bool_and("repeats"), "n_points": F.sum("n_points")},
+    )
+    lasting = runs.where(F.unix_micros("run_end") - F.unix_micros("run_start") >= micros(FROZEN_FOR))
+    starts = lasting.withColumn("_at", F.col("run_start"))
+    joined = join_as_of(rows.withColumn("_at", at), starts, SERIES, time="_at", tiebreak="run_start")
+    return joined.withColumn("run_length", F.when(F.col("_at") <= F.col("run_end"), F.col("n_points")))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from stillwell.functions.clock import hour_from_number
 from stillwell.functions.levels import is_finite
 from stillwell.models.linear import LinearModel, clamp, first_hour_of, median_step, with_recent_steps
-from stillwell.operators.hourly import with_levels_around
+from stillwell.operators.hourly import HourPages
 from stillwell.schemas import SERIES
 
 HOURS_AHEAD = 3
 FEATURES = ("trend", "rising_trend", "older_trend", "trend_change", "small_turn", "large_turn", "last_turn")
-_HISTORY_HOURS = 8
+_HOURS = HourPages(before=8, after=HOURS_AHEAD)
 # A river's hourly change doesn't jump by more than this many centimetres; the excess is a sensor's doing.
 _LARGEST_REAL_JUMP = 50
 _REWEIGHTINGS = 3
@@ -28,12 +28,13 @@ _UNTRAINED = LinearModel({"trend": HOURS_AHEAD / 2})
 
 def forecast_examples(hourly: DataFrame) -> DataFrame:
     """Per series and hour: `level`, the despiked `base`, the `FEATURES` of its past and the later `actual_level`."""
-    rows = with_levels_around(hourly, hourly, "station_key", _HISTORY_HOURS, HOURS_AHEAD, "levels")
+    rows = with_recent_steps(_HOURS.unpack(_HOURS.pack(hourly, "level"), "level"), _HOURS, "level", count=7)
     step, trend = F.col("step0"), median_step(0)
     jump = step - median_step(1)
     columns = {
-        "base": F.col("level") - jump + clamp(jump, -_LARGEST_REAL_JUMP, _LARGEST_REAL_JUMP),
-        "actual_level": F.get("levels", _HISTORY_HOURS + HOURS_AHEAD),
+        "level": _HOURS.at("level"),
+        "base": _HOURS.at("level") - jump + clamp(jump, -_LARGEST_REAL_JUMP, _LARGEST_REAL_JUMP),
+        "actual_level": _HOURS.at("level", HOURS_AHEAD),
         "trend": clamp(trend, -100, 100),
         "rising_trend": clamp(trend, 0, 100),
         "older_trend": clamp(median_step(4), -20, 20),
@@ -42,8 +43,7 @@ def forecast_examples(hourly: DataFrame) -> DataFrame:
         "large_turn": clamp(step - trend, -40, 40),
         "last_turn": clamp(step - F.col("step1"), -5, 5),
     }
-    stepped = with_recent_steps(rows, "levels", _HISTORY_HOURS, count=7)
-    return stepped.withColumns(columns).select(*SERIES, "hour", "level", *columns)
+    return rows.withColumns(columns).select(*SERIES, "hour", *columns)
 
 
 def train_forecast(examples: DataFrame, before: date) -> LinearModel:

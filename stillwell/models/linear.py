@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwell.operators.hourly import HourPages
 from stillwell.operators.rows import compute_once
 from stillwell.sources.sinks import read_stored, write_table
 
@@ -49,17 +50,16 @@ def first_hour_of(day: date) -> int:
     return (day - date(1970, 1, 1)).days * 24
 
 
-def with_recent_steps(rows: DataFrame, levels: str, now: int, count: int) -> DataFrame:
-    """Add `step0`, `step1`, …: the change per hour into the hour at index `now` of `levels`, and those before.
+def with_recent_steps(rows: DataFrame, layout: HourPages, value: str, count: int) -> DataFrame:
+    """Add `step0`, `step1`, … to unpacked pages: the change per hour into the row's hour, and those before.
 
     One missing hour is bridged. A step that still can't be told is 0.
     """
 
     def step(back: int) -> Column:
-        at = now - back
-        spans = [(at, at - 1), (at, at - 2), *([(at + 1, at - 1)] if back else [])]
-        slopes = (f"(get({levels}, {end}) - get({levels}, {start})) / {end - start}" for end, start in spans)
-        return F.expr(f"coalesce({', '.join(slopes)}, 0D)")
+        spans = [(-back, 1), (-back, 2), *([(1 - back, 2)] if back else [])]
+        slopes = ((layout.at(value, end) - layout.at(value, end - hours)) / hours for end, hours in spans)
+        return F.coalesce(*slopes, F.lit(0.0))
 
     return compute_once(rows, **{f"step{back}": clamp(step(back), -1e6, 1e6) for back in range(count)})
 

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from stillwell.functions.clock import hour_from_number
 from stillwell.functions.levels import is_finite
 from stillwell.models.linear import LinearModel, clamp, first_hour_of, median_step, with_recent_steps
-from stillwell.operators.hourly import hourly_levels, with_levels_around
+from stillwell.operators.hourly import HourPages, hourly_levels
 from stillwell.schemas import SERIES
-from stillwell.scratch import checkpoint
 
 HOURS_AHEAD = 6
 FEATURES = ("log_headroom", "pace", "rising_pace", "steady_pace", "turn", "reach", "sustained_reach")
-_HISTORY_HOURS = 4
+_HOURS = HourPages(before=4, after=HOURS_AHEAD)
 
 
 def onset_cases(series: DataFrame) -> DataFrame:
@@ -26,11 +25,19 @@ def onset_cases(series: DataFrame) -> DataFrame:
     `series` needs the column `level1`. Hours that nothing follows within six hours give no case.
     """
     last_point = (F.max_by(name, "record_time").alias(name) for name in ("measurement", "level1"))
-    hourly = checkpoint(hourly_levels(series, *last_point, F.max("measurement").alias("peak")).drop("level"))
-    below = hourly.where(is_finite("level1") & (F.col("measurement") < F.col("level1")))
-    with_future = with_levels_around(below, hourly, "station_key", -1, HOURS_AHEAD, "peaks", "peak")
-    cases = with_future.withColumn("reached", F.array_max("peaks") >= F.col("level1")).where("reached IS NOT NULL")
-    with_past = with_levels_around(cases, hourly, "station_key", _HISTORY_HOURS, 0, "levels", "measurement")
+    hourly = hourly_levels(series, *last_point, F.max("measurement").alias("peak"))
+    rows = _HOURS.unpack(_HOURS.pack(hourly, "measurement", "level1", "peak"), "level1")
+    coming_peak = F.greatest(*(_HOURS.at("peak", hours) for hours in range(1, HOURS_AHEAD + 1)))
+    outcome = {
+        "measurement": _HOURS.at("measurement"),
+        "level1": _HOURS.at("level1"),
+        "reached": coming_peak >= _HOURS.at("level1"),
+    }
+    cases = (
+        with_recent_steps(rows, _HOURS, "measurement", count=3)
+        .withColumns(outcome)
+        .where(is_finite("level1") & (F.col("measurement") < F.col("level1")) & F.isnotnull("reached"))
+    )
 
     headroom = clamp(F.col("level1") - F.col("measurement"), 0, 1e6)
     step, step_before = F.col("step0"), F.col("step1")
@@ -44,8 +51,7 @@ def onset_cases(series: DataFrame) -> DataFrame:
         "reach": clamp(HOURS_AHEAD * step / (headroom + 1), 0, 2),
         "sustained_reach": clamp(HOURS_AHEAD * F.least(step, step_before) / (headroom + 1), 0, 2),
     }
-    stepped = with_recent_steps(with_past, "levels", _HISTORY_HOURS, count=3)
-    return stepped.withColumns(features).select(*SERIES, "hour", "measurement", "level1", "reached", *features)
+    return cases.withColumns(features).select(*SERIES, "hour", "measurement", "level1", "reached", *features)
 
 
 def train_onset(cases: DataFrame, before: date) -> LinearModel:

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillwell.functions.clock import micros, utc_date
-from stillwell.operators.cleaning import Freshness, point_name
+from stillwell.functions.clock import clock_micros, micros, utc_date
+from stillwell.operators.cleaning import MAX_LEAD, Freshness, point_name
 from stillwell.operators.dedup import dedup_within_horizon, kept_per_span
 from stillwell.operators.joins import join_as_of, lookup
 from stillwell.operators.ordered import with_running
@@ -32,18 +32,19 @@ _HOUR = micros(timedelta(hours=1))
 _HAS_IDENTITY = "name IS NOT NULL AND record_time IS NOT NULL"
 
 
-def outcome_counts(judged: DataFrame, by: str) -> DataFrame:
-    """Count judged readings per feed, column `by` and `outcome`: a reject reason, 'published' or 'duplicate'.
+def outcome_counts(validated: DataFrame, by: str) -> DataFrame:
+    """Count validated readings per feed, column `by` and `outcome`: a reject reason, 'published' or 'duplicate'.
 
     Gives `n_records` and, for published ones, `last_published_ts`. Copies are never ranked. All valid
     readings count as duplicates, and the first arrival of each identity is then moved to 'published'.
     """
     records = checkpoint(
-        judged.select("feed", by, "reject_reason", point_name().alias("name"), "record_time", *ARRIVAL_ORDER)
+        validated.select("feed", by, "reject_reason", point_name().alias("name"), "record_time", *ARRIVAL_ORDER)
     )
     received = records.select("feed", by, F.coalesce("reject_reason", F.lit("duplicate")).alias("outcome"))
-    firsts = first_per_key(records.where("reject_reason IS NULL"), IDENTITY, ARRIVAL_ORDER, ["reject_reason", *LOG_ORDER])
-    moves = firsts.selectExpr("feed", by, "stack(2, 'published', 1, ingest_ts, 'duplicate', -1, NULL) AS (outcome, n, at)")
+    firsts = first_per_key(records.where("reject_reason IS NULL"), IDENTITY, ARRIVAL_ORDER)
+    move = F.stack(F.lit(2), F.lit("published"), F.lit(1), "ingest_ts", F.lit("duplicate"), F.lit(-1), F.lit(None))
+    moves = firsts.select("feed", by, move.alias("outcome", "n", "at"))
     return (
         union_all([received.withColumn("n", F.lit(1)), moves])
         .groupBy("feed", by, "outcome")
@@ -52,14 +53,14 @@ def outcome_counts(judged: DataFrame, by: str) -> DataFrame:
     )
 
 
-def daily_funnel(judged: DataFrame) -> DataFrame:
+def daily_funnel(validated: DataFrame) -> DataFrame:
     """Each outcome's count and `share` of the records that a feed received on a UTC day."""
-    counts = outcome_counts(judged.withColumn("arrival_date", utc_date("ingest_ts")), "arrival_date")
+    counts = outcome_counts(validated.withColumn("arrival_date", utc_date("ingest_ts")), "arrival_date")
     of_the_day = F.sum("n_records").over(Window.partitionBy("feed", "arrival_date"))
     return counts.drop("last_published_ts").withColumn("share", F.col("n_records") / of_the_day)
 
 
-def station_scorecard(judged: DataFrame) -> DataFrame:
+def station_scorecard(validated: DataFrame) -> DataFrame:
     """Per sending station, announced or not: its records by outcome and its most frequent reject reason."""
     outcome, records = F.col("outcome"), F.col("n_records")
     rejected = ~outcome.isin("published", "duplicate")
@@ -67,7 +68,7 @@ def station_scorecard(judged: DataFrame) -> DataFrame:
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, records).otherwise(0))
 
-    counts = outcome_counts(judged.where("station_ref IS NOT NULL"), "station_ref")
+    counts = outcome_counts(validated.where("station_ref IS NOT NULL"), "station_ref")
     return counts.groupBy(*STATION).agg(
         F.sum(records).alias("n_records"),
         total(outcome == "published").alias("n_published"),
@@ -100,15 +101,28 @@ def heavy_senders(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     return lookup(senders, totals, day, "inner").where(F.col("est_messages") / F.col("n_feed_messages") >= min_share)
 
 
+def clocks_ahead(readings: DataFrame, max_lead: timedelta = MAX_LEAD) -> DataFrame:
+    """The stations with sound readings dated more than `max_lead` after their arrival, and by how much."""
+    lead = clock_micros(F.col("record_time")) - F.unix_micros("ingest_ts")
+    early = readings.where("fault IS NULL").withColumn("lead_hours", F.when(lead > micros(max_lead), lead / _HOUR))
+    per_station = early.groupBy(*STATION).agg(
+        F.count("*").alias("n_readings"),
+        F.count("lead_hours").alias("n_ahead"),
+        F.min("lead_hours").alias("min_lead_hours"),
+        F.max("lead_hours").alias("max_lead_hours"),
+        F.max(F.when(F.isnotnull("lead_hours"), F.col("ingest_ts"))).alias("last_ahead_ts"),
+    )
+    return per_station.where("n_ahead > 0")
+
+
 def lost_corrections(points: DataFrame) -> DataFrame:
     """The copies with a measurement other than that of the first arrival, which deduplication keeps."""
     copies = points.where(_HAS_IDENTITY).select(*IDENTITY, "measurement", *ARRIVAL_ORDER)
+    # Wrapped in a struct, a null takes part in the comparison.
     value = F.struct("measurement")
-    corrected = (
-        copies.groupBy(*reversed(IDENTITY))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, "measurement")).alias("kept"), (F.min(value) != F.max(value)).alias("varies"))
-        .where("varies")
-    )
+    kept = F.min(F.struct(*ARRIVAL_ORDER, "measurement")).alias("kept")
+    varies = (F.min(value) != F.max(value)).alias("varies")
+    corrected = copies.groupBy("record_time", "name", "feed").agg(kept, varies).where("varies")
     differs = F.isnotnull("measurement") & ~F.col("measurement").eqNullSafe(F.col("kept.measurement"))
     delay = (F.unix_micros("ingest_ts") - F.unix_micros("kept.ingest_ts")) / 1e6
     return (
@@ -199,10 +213,10 @@ def snapshot_drift(readings: DataFrame, versions: DataFrame) -> DataFrame:
 
     `versions` are the rows of `parse_stations`. Stations without any difference are left out.
     """
-    survey = F.when(F.col("station_ok"), F.struct(*THRESHOLDS, "easting", "northing"))
-    surveys = checkpoint(versions.select("station_key", *VERSION_ORDER, survey.alias("then")))
-    newest = last_per_key(surveys, ["station_key"], VERSION_ORDER, VERSION_ORDER).withColumnRenamed("then", "now")
-    on_arrival = join_as_of(readings.select("station_key", *VERSION_ORDER), surveys, ["station_key"])
+    facts = F.when(F.col("station_ok"), F.struct(*THRESHOLDS, "easting", "northing"))
+    history = checkpoint(versions.select("station_key", *VERSION_ORDER, facts.alias("then")))
+    newest = last_per_key(history, ["station_key"], VERSION_ORDER, VERSION_ORDER).withColumnRenamed("then", "now")
+    on_arrival = join_as_of(readings.select("station_key", *VERSION_ORDER), history, ["station_key"])
     then, now = F.col("then"), F.col("now")
     counts = (
         lookup(on_arrival, newest, ["station_key"], "inner")

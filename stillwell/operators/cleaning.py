@@ -12,6 +12,8 @@ from stillwell.operators.rows import first_per_key
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, JSON, POINT_COLUMNS, STATION, STATION_FACTS, VERSION_ORDER
 
 MAX_AGE = timedelta(hours=8)
+# A reading dated further ahead of its arrival than this comes from a logger with a wrong clock.
+MAX_LEAD = timedelta(hours=8)
 # Reasons that lie with the station, not with the reading. They can go away when the station is fixed.
 STATION_REASONS = ("unknown_station", "bad_station")
 
@@ -71,7 +73,7 @@ def with_reject_reason(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reject_reason", reason)
 
 
-def judge(readings: DataFrame, stations: DataFrame, freshness: Freshness = ON_ARRIVAL) -> DataFrame:
+def validate(readings: DataFrame, stations: DataFrame, freshness: Freshness = ON_ARRIVAL) -> DataFrame:
     """Every reading with its current `station` and its `reject_reason`."""
     return with_reject_reason(with_current_station(flag_stale(readings, freshness), stations))
 
@@ -86,9 +88,9 @@ def valid_points(readings: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def rejected_readings(judged: DataFrame) -> DataFrame:
+def rejected_readings(validated: DataFrame) -> DataFrame:
     """The complement of `valid_points`, with each reading's cause and raw payload."""
-    return judged.where("reject_reason IS NOT NULL").select(
+    return validated.where("reject_reason IS NOT NULL").select(
         "feed", "seq", "pos", "station_ref", "reject_reason", "payload", "ingest_ts"
     )
 
@@ -122,7 +124,8 @@ def clean_instants(elements: DataFrame, stations: DataFrame, max_age: timedelta
     instant = clock_micros(F.col("record_time")) - F.col("offset_minutes").cast("long") * 60_000_000
     fresh = (
         elements.where("fault IS NULL")
-        .withColumns({"feed": F.lit(JSON), "station_ref": F.col("station_id"), "record_ts": F.timestamp_micros(instant)})
+        .withColumns({"feed": F.lit(JSON), "station_ref": F.col("station_id")})
+        .withColumn("record_ts", F.timestamp_micros(instant))
         .where(F.unix_micros("record_ts") >= F.unix_micros("ingest_ts") - micros(max_age))
     )
     valid = with_current_station(fresh, stations).where("station.station_ok")

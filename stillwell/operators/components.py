@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import lookup
-from stillwell.scratch import checkpoint, checkpoint_and_measure
+from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renames = checkpoint(offers.groupBy("old").agg(F.min("offer")["name"].alias("new")))
         labels = checkpoint(_renamed(labels, "component", renames))
         contracted = _renamed(_renamed(edges, "one", renames), "other", renames).where("one != other")
-        edges, n_edges = checkpoint_and_measure(contracted.distinct(), F.count("*"))
+        edges, n_edges = checkpoint_and_measure(contracted.distinct(), F.count("*"), store=write_out)
         if not n_edges:
             return labels
 

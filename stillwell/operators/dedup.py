@@ -6,23 +6,23 @@ The caller chooses the `identity` columns. A row with a null in any of them has
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from stillwell.functions.clock import clock_micros, micros
 from stillwell.operators.joins import lookup
-from stillwell.operators.rows import compute_once, first_per_key, union_all
+from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
-from stillwell.scratch import checkpoint, checkpoint_and_measure
+from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
 
 # The horizon reaches half of this span to either side of a kept row.
 SPAN = timedelta(hours=48)
 # The most copies of one identity that are ever gathered in one row. More are settled in parallel rounds.
 GATHER_LIMIT = 4096
 # A round looks this many horizons to either side, at the first rows of each.
-SLOTS = 32
-ROWS_PER_SLOT = 64
+SLOTS = 64
+ROWS_PER_SLOT = 512
 
 
 def dedup_first(df: DataFrame, identity: Sequence[str] = IDENTITY, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -54,7 +54,7 @@ def dedup_points(
     """`dedup_within_horizon` for points that all have an identity, going on from those already `published`."""
     if published is not None:
         identities = points.select(*IDENTITY).distinct()
-        published = published.select(*IDENTITY, "ingest_ts").join(identities, list(IDENTITY), "left_semi")
+        published = lookup(published.select(*IDENTITY, "ingest_ts"), identities, IDENTITY, "left_semi", salts=1)
     return kept_per_span(points, IDENTITY, "ingest_ts", order, [span], published).drop("span_micros")
 
 
@@ -114,7 +114,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Colum
     """
     group = [*identity, "span_micros"]
     # Of copies with one and the same time, only the first can be kept.
-    distinct = copies.groupBy(*identity, "_copy._at").agg(F.min("_copy").alias("_copy")).drop("_at")
+    distinct = first_per_key(copies, [*identity, "_copy._at"], ["_copy"])
     pending = checkpoint(distinct).withColumn("span_micros", each_span)
     rounds = []
     while True:
@@ -124,7 +124,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Colum
             return union_all(rounds)
         kept_times = settled.where("_open").select(*group, F.col("_kept._at").alias("_kept_at"))
         suppressed = F.exists("_kept_at", lambda at: _is_near(at, F.col("_copy._at")))
-        pending = checkpoint(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
+        pending = write_out(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
 
 
 def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -137,7 +137,7 @@ def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     anchors = pending.groupBy(*group).agg(F.min("_copy")["_at"].alias("_anchor"))
     slot = F.floor((F.col("_copy._at") - F.col("_anchor")) / F.greatest(F.col("span_micros") / 2, F.lit(1)))
-    place = F.row_number().over(Window.partitionBy(*group, "_slot").orderBy("_copy"))
+    place = F.row_number().over(by_key(*group, "_slot").orderBy("_copy"))
     seen = F.col("_copy").withField("_slot", F.col("_slot")).withField("_place", F.col("_place"))
     fronts = (
         lookup(pending, anchors, group, "inner")
@@ -154,10 +154,10 @@ def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
         return (row["_place"] == ROWS_PER_SLOT) & ~closed
 
     likely = compute_once(fronts, _likely=_thin(F.col("_seen")))
-    judged = compute_once(likely, _doubt=F.get(F.filter("_seen", casts_doubt), 0))
+    checked = compute_once(likely, _doubt=F.get(F.filter("_seen", casts_doubt), 0))
     certain = F.filter("_likely", lambda row: F.isnull("_doubt") | (row <= F.col("_doubt")))
     kept = F.transform(certain, lambda row: row.dropFields("_slot", "_place"))
-    return judged.select(*group, kept.alias("_kept"), F.isnotnull("_doubt").alias("_open"))
+    return checked.select(*group, kept.alias("_kept"), F.isnotnull("_doubt").alias("_open"))
 
 
 def _thin(ordered: Column) -> Column:

@@ -1,21 +1,22 @@
 """Hourly levels, and how one series follows another or itself over time."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.functions.clock import hour_number
 from stillwell.functions.levels import is_finite
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import by_shuffle, lookup
 from stillwell.operators.ordered import with_neighbours
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.schemas import SERIES
 
 MIN_HOURS = 48
 MAX_TRAVEL_HOURS = 24
-# Hours are joined in pages of this many, so that every lag is served by one shuffle of few rows.
 PAGE_HOURS = 96
+RIVER_PAIR = (*SERIES, "river", "downstream_key")
 
 
 def hourly_levels(series: DataFrame, *aggregates: Column) -> DataFrame:
@@ -24,53 +25,50 @@ def hourly_levels(series: DataFrame, *aggregates: Column) -> DataFrame:
     # Summing equal values can round, and a frozen sensor must stay exactly constant.
     level = F.when(low == high, low).otherwise(F.avg("measurement"))
     hour = hour_number(F.col("record_time")).alias("hour")
-    return series.groupBy(*SERIES, hour).agg(level.alias("level"), *aggregates)
+    return series.groupBy(hour, *SERIES).agg(level.alias("level"), *aggregates)
 
 
-def with_levels_around(
-    rows: DataFrame, hourly: DataFrame, of: str, before: int, after: int, name: str, value: str = "level"
-) -> DataFrame:
-    """Add the array `name`: a series' `value` from `before` hours before each row's `hour` to `after` after.
+@dataclass(frozen=True)
+class HourPages:
+    """Access to the hours around each hour of a series, from `before` hours back to `after` ahead.
 
-    The series is the one whose key stands in the row's column `of`, in the row's feed. Missing hours
-    are null, and so is the whole array if the series has nothing nearby.
+    A series is packed into pages of `PAGE_HOURS`, each with a margin on either side. One shuffle then
+    serves every lag, where a join would need one each, and no page grows with the series.
     """
-    hour, first_hour = F.col("hour"), F.col("_page") * PAGE_HOURS - before
-    served = F.sequence(F.floor((hour - after) / PAGE_HOURS), F.floor((hour + before) / PAGE_HOURS))
-    hours = F.sequence(first_hour, first_hour + (before + PAGE_HOURS + after - 1))
-    pages = (
-        hourly.select("feed", F.col("station_key").alias(of), F.explode(served).alias("_page"), "hour", value)
-        .groupBy("feed", of, "_page")
-        .agg(F.map_from_entries(F.collect_list(F.struct(hour.cast("long"), value))).alias("_by_hour"))
-        .select("feed", of, "_page", F.transform(hours, lambda at: F.col("_by_hour")[at]).alias("_values"))
-    )
-    paged = rows.withColumn("_page", F.floor(hour / PAGE_HOURS)).join(pages, ["feed", of, "_page"], "left")
-    around = F.slice("_values", F.pmod(hour, F.lit(PAGE_HOURS)) + 1, before + after + 1)
-    return paged.select(*rows.columns, around.alias(name))
 
+    before: int = 0
+    after: int = 0
 
-def lagged_pairs(rows: DataFrame, hourly: DataFrame, of: str, lags: Sequence[int]) -> DataFrame:
-    """Each row once per `lag` at which the series named in `of` has a level, `later`."""
-    around = with_levels_around(rows, hourly, of, 0, max(lags), "_ahead")
-    pairs = around.withColumn("lag", F.explode(F.lit(list(lags)))).withColumn("later", F.get("_ahead", F.col("lag")))
-    return pairs.where("later IS NOT NULL").drop("_ahead")
+    def pack(self, hourly: DataFrame, *values: str) -> DataFrame:
+        """One row per series and `page`, in which each of `values` is an array by hour, null where missing."""
+        hour = F.col("hour")
+        served = F.sequence(F.floor((hour - self.after) / PAGE_HOURS), F.floor((hour + self.before) / PAGE_HOURS))
+        index = (hour - F.col("page") * PAGE_HOURS + self.before).cast("int").alias("index")
 
+        def padded(entry: Column, place: Column) -> Column:
+            """The entry, led by a null for each hour that is missing before it."""
+            previous = F.coalesce(F.get("_entries", place - 1)["index"], F.lit(-1))
+            return F.array_append(F.array_repeat(F.when(F.lit(False), entry), entry["index"] - previous - 1), entry)
 
-def lag_correlations(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key and lag: `correlation`, `n_hours`, and the least-squares line from `level` to `later`.
+        return (
+            hourly.withColumn("page", F.explode(served))
+            .repartition("page", *SERIES)
+            .groupBy(F.xxhash64("page", *SERIES), "page", *SERIES)
+            .agg(F.sort_array(F.collect_list(F.struct(index, *values))).alias("_entries"))
+            .withColumn("_hours", F.flatten(F.transform("_entries", padded)))
+            .select(*SERIES, "page", *(f"_hours.{name}" for name in values))
+        )
 
-    Lags with fewer than `MIN_HOURS` pairs or a constant side are left out.
-    """
-    covariance = F.covar_pop("level", "later")
-    slope = F.try_divide(covariance, F.var_pop("level"))
-    moments = pairs.groupBy(*key, "lag").agg(
-        F.try_divide(covariance, F.stddev_pop("level") * F.stddev_pop("later")).alias("correlation"),
-        F.count("*").alias("n_hours"),
-        slope.alias("slope"),
-        (F.avg("later") - slope * F.avg("level")).alias("intercept"),
-        ((F.min("level") < F.max("level")) & (F.min("later") < F.max("later"))).alias("_varies"),
-    )
-    return moments.where(F.col("_varies") & (F.col("n_hours") >= MIN_HOURS) & is_finite("correlation")).drop("_varies")
+    def unpack(self, pages: DataFrame, value: str) -> DataFrame:
+        """Each page once per `hour` of its own that has a `value`. Read the arrays with `at`."""
+        rows = pages.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(PAGE_HOURS - 1))))
+        return rows.where(self.at(value).isNotNull()).withColumn("hour", F.col("page") * PAGE_HOURS + F.col("_place"))
+
+    def at(self, value: str, hours_later: int | Column = 0) -> Column:
+        return F.get(value, F.col("_place") + (self.before + hours_later))
+
+
+_TRAVEL = HourPages(after=MAX_TRAVEL_HOURS)
 
 
 def latest_place() -> Column:
@@ -78,8 +76,8 @@ def latest_place() -> Column:
     return F.max_by(F.struct("river", "river_km"), "record_time").alias("place")
 
 
-def river_neighbours(hourly: DataFrame) -> DataFrame:
-    """Each series with its `river` and the next gauge down that river, `downstream_key`, by its latest `place`."""
+def river_pairs(hourly: DataFrame) -> DataFrame:
+    """Pages of each series' `level` beside those of the next gauge down its river, by their latest `place`."""
     places = last_per_key(hourly.select(*SERIES, "hour", "place.*"), SERIES, ["hour"])
     linked = with_neighbours(
         places.where(F.isnotnull("river") & is_finite("river_km")),
@@ -88,26 +86,50 @@ def river_neighbours(hourly: DataFrame) -> DataFrame:
         F.floor("river_km"),
         lambda w: {"downstream_key": F.lead("station_key").over(w)},
     )
-    return linked.where("downstream_key IS NOT NULL").select(*SERIES, "river", "downstream_key")
+    pages = _TRAVEL.pack(hourly, "level")
+    upstream = lookup(pages, linked.select(*RIVER_PAIR), SERIES, "inner")
+    downstream = pages.withColumnsRenamed({"station_key": "downstream_key", "level": "downstream_level"})
+    return upstream.join(by_shuffle(downstream), ["feed", "downstream_key", "page"])
 
 
-def travel_times(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per pair of `river_neighbours`, the row of `lag_correlations` at which the two agree best."""
-    upstream = lookup(hourly, neighbours, SERIES, "inner")
-    pairs = lagged_pairs(upstream, hourly, "downstream_key", range(MAX_TRAVEL_HOURS + 1))
-    return first_per_key(lag_correlations(pairs, neighbours.columns), SERIES, [-F.col("correlation"), "lag"])
+def travel_times(pairs: DataFrame) -> DataFrame:
+    """Per pair of `river_pairs`, the `lag` at which the two agree best; see `_correlate` for its columns."""
+    by_lag = _correlate(pairs, _TRAVEL, RIVER_PAIR, "downstream_level", range(MAX_TRAVEL_HOURS + 1))
+    return first_per_key(by_lag, SERIES, [-F.col("correlation"), "lag"])
 
 
-def with_fit_error(fits: DataFrame, hourly: DataFrame) -> DataFrame:
+def with_fit_error(fits: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `rmse` to the rows of `travel_times`, from the residuals: the moments would cancel in a close fit."""
-    upstream = lookup(hourly, fits, SERIES, "inner")
-    paired = with_levels_around(upstream, hourly, "downstream_key", 0, MAX_TRAVEL_HOURS, "_ahead")
-    residual = F.get("_ahead", F.col("lag")) - F.col("intercept") - F.col("slope") * F.col("level")
-    return paired.groupBy(*fits.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    hours = _TRAVEL.unpack(lookup(pairs, fits, RIVER_PAIR, "inner"), "level")
+    residual = _TRAVEL.at("downstream_level", F.col("lag")) - F.col("intercept") - F.col("slope") * _TRAVEL.at("level")
+    return hours.groupBy(*fits.columns).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
 
 
 def autocorrelations(hourly: DataFrame, lags: Sequence[int]) -> DataFrame:
     """A column `r<lag>` per lag, for the series that have a correlation with themselves at all of them."""
-    by_lag = lag_correlations(lagged_pairs(hourly, hourly, "station_key", lags), SERIES)
+    layout = HourPages(after=max(lags))
+    by_lag = _correlate(layout.pack(hourly, "level"), layout, SERIES, "level", lags)
     columns = (F.max(F.when(F.col("lag") == lag, F.col("correlation"))).alias(f"r{lag}") for lag in lags)
     return by_lag.groupBy(*SERIES).agg(*columns).dropna()
+
+
+def _correlate(pages: DataFrame, layout: HourPages, key: Sequence[str], later: str, lags: Sequence[int]) -> DataFrame:
+    """Per key and `lag`: `correlation`, `n_hours`, and the least-squares line from `level` to `later`.
+
+    Lags with fewer than `MIN_HOURS` shared hours or a constant side are left out.
+    """
+    samples = (
+        layout.unpack(pages.withColumn("lag", F.explode(F.lit(list(lags)))), "level")
+        .select(*key, "lag", layout.at("level").alias("x"), layout.at(later, F.col("lag")).alias("y"))
+        .where("y IS NOT NULL")
+    )
+    covariance = F.covar_pop("x", "y")
+    slope = F.try_divide(covariance, F.var_pop("x"))
+    moments = samples.groupBy(*key, "lag").agg(
+        F.try_divide(covariance, F.sqrt(F.var_pop("x")) * F.sqrt(F.var_pop("y"))).alias("correlation"),
+        F.count("*").alias("n_hours"),
+        slope.alias("slope"),
+        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies"),
+    )
+    return moments.where(F.col("_varies") & (F.col("n_hours") >= MIN_HOURS) & is_finite("correlation")).drop("_varies")

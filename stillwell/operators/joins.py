@@ -21,17 +21,27 @@ FAN_OUT = 32
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", condition: Column | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join `facts`, a table or a stream, to a `table` that has few rows per `key`.
 
     The table is computed once and weighed. Up to `spark.stillwell.broadcastBytes` it is broadcast and
     the facts stay where they are. A larger one is joined by shuffle, with the facts of every key
-    spread over `SALTS` partitions, which adaptive execution splits further if they are still skewed.
+    spread over `salts` partitions, which adaptive execution splits further if they are still skewed.
     The two sides must share no column name besides the key.
     """
     table, table_bytes = checkpoint_and_measure(table, _total_bytes(table))
-    return _join_by_size(facts, table, table_bytes, key, how, condition)
+    return _join_by_size(facts, table, table_bytes, key, how, condition, salts)
+
+
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting in a join with `df` on an estimate, which overlooks exploded rows."""
+    return df.hint("shuffle_merge")
 
 
 def join_as_of(
@@ -63,19 +73,26 @@ def join_as_of(
 
 
 def _join_by_size(
-    facts: DataFrame, table: DataFrame, table_bytes: int, key: Sequence[str], how: str, condition: Column | None
+    facts: DataFrame,
+    table: DataFrame,
+    table_bytes: int,
+    key: Sequence[str],
+    how: str,
+    condition: Column | None,
+    salts: int = SALTS,
 ) -> DataFrame:
     small = table_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if not small:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(SALTS)))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if not small and salts > 1:
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(salts)))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         key = [*key, "_salt"]
     their_key = {name: f"_their_{name}" for name in key}
     table = table.withColumnsRenamed(their_key)
     matches = reduce(and_, (F.col(ours) == F.col(theirs) for ours, theirs in their_key.items()))
     if condition is not None:
         matches &= condition
-    return facts.join(F.broadcast(table) if small else table, matches, how).drop("_salt", *their_key.values())
+    joined = facts.join(F.broadcast(table) if small else by_shuffle(table), matches, how)
+    return joined.drop("_salt", *their_key.values())
 
 
 def _join_down_tree(facts: DataFrame, versions: DataFrame, key: Sequence[str], is_current: Column) -> DataFrame:

@@ -39,8 +39,8 @@ def points_as_published(
 
 def held_readings(feeds: RawFeeds) -> DataFrame:
     """Sound, fresh readings whose station was missing or malformed on arrival; `first_reason` says which."""
-    judged = with_reject_reason(with_station_on_arrival(keep_fresh(feeds.readings()), feeds.versions()))
-    held = judged.where(F.col("reject_reason").isin(*STATION_REASONS))
+    validated = with_reject_reason(with_station_on_arrival(keep_fresh(feeds.readings()), feeds.versions()))
+    held = validated.where(F.col("reject_reason").isin(*STATION_REASONS))
     return held.withColumnRenamed("reject_reason", "first_reason").drop("station")
 
 
@@ -50,18 +50,18 @@ def retry_held(held: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFra
     return valid_points(retried, "first_reason"), retried.where("station.station_ok IS NOT TRUE").drop("station")
 
 
-def refresh_surveys(points: DataFrame, stations: DataFrame) -> DataFrame:
+def refresh_station_facts(points: DataFrame, stations: DataFrame) -> DataFrame:
     """Give delimited points their station's current thresholds and position, where that station is usable.
 
     Adds `refreshed` and `thresholds_changed`. No row is added or removed.
     """
     refreshed = F.expr("station.station_ok IS TRUE")
-    survey = {
+    facts = {
         name: F.when(refreshed, F.col(f"station.{name}")).otherwise(F.col(name)) for name in (*THRESHOLDS, "lon", "lat")
     }
-    changed = F.struct(*THRESHOLDS) != F.struct(*(survey[name].alias(name) for name in THRESHOLDS))
+    changed = F.struct(*THRESHOLDS) != F.struct(*(facts[name].alias(name) for name in THRESHOLDS))
     return (
         with_current_station(points.withColumn("station_ref", F.col("station_key")), stations)
-        .withColumns({**survey, "refreshed": refreshed, "thresholds_changed": changed})
+        .withColumns({**facts, "refreshed": refreshed, "thresholds_changed": changed})
         .drop("station_ref", "station")
     )

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stillwell.operators.rows import by_key
+
 
 def with_neighbours(
     df: DataFrame,
@@ -23,8 +25,8 @@ def with_neighbours(
 
     Rows within `reach` of a block's end are computed a second time, among the rows within twice that.
     """
-    in_block = Window.partitionBy(*key, "_block").orderBy(*order)
-    in_key = Window.partitionBy(*key).orderBy(*order)
+    in_block = by_key(*key, "_block").orderBy(*order)
+    in_key = by_key(*key).orderBy(*order)
 
     def near_an_end(rows: int) -> Column:
         return F.lag(F.lit(1), rows).over(in_block).isNull() | F.lead(F.lit(1), rows).over(in_block).isNull()
@@ -84,8 +86,8 @@ def collapse_runs(
     `continues(window)`, which says whether a row extends the one before it, and the aggregates in
     `totals` may only use `run_start`, `run_end` and the columns named in `totals`.
     """
-    in_block = Window.partitionBy(*key, "_block").orderBy("run_start")
-    in_key = Window.partitionBy(*key).orderBy("run_start")
+    in_block = by_key(*key, "_block").orderBy("run_start")
+    in_key = by_key(*key).orderBy("run_start")
     bounds = {
         "run_start": F.min("run_start"),
         "run_end": F.max("run_end"),
@@ -99,9 +101,9 @@ def collapse_runs(
         return (
             pieces.withColumn("_opens_run", F.when(joins, 0).otherwise(1))
             .withColumn("_run", F.sum("_opens_run").over(so_far))
-            .groupBy(*partition, "_run")
+            .groupBy(F.xxhash64(*partition).alias("_hash"), *partition, "_run")
             .agg(*aggregates)
-            .drop("_block", "_run")
+            .drop("_hash", "_block", "_run")
         )
 
     rows = df.withColumns({"_block": block, "run_start": F.col(order), "run_end": F.col(order)}).withColumns(

@@ -10,7 +10,7 @@ from stillwell.functions.binding import let
 from stillwell.functions.levels import is_finite
 from stillwell.operators.joins import lookup
 from stillwell.operators.rows import compute_once, union_all
-from stillwell.scratch import checkpoint, checkpoint_and_measure
+from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
 
 # The most distinct values of one group that are ever gathered in one row.
 GATHER_LIMIT = 20_000
@@ -94,38 +94,40 @@ def _clip_gathered(counts: DataFrame, key: Sequence[str], sigmas: float) -> Data
 
 
 def _clip_in_rounds(counts: DataFrame, key: Sequence[str], sigmas: float) -> DataFrame:
-    """A group's kept values are those from `low` to `high`. Only these bounds are stored between rounds."""
-    value, weight = F.col("value"), F.col("weight")
+    """A group's kept values are those from `low` to `high`. Only these bounds are stored between rounds.
+
+    Moments are taken around a middle value, which lies close enough to the mean for one pass to be accurate.
+    """
+    weight, offset = F.col("weight"), F.col("value") - F.col("origin")
+    shift = F.sum(weight * offset) / F.sum(weight)
+    variance = F.greatest(F.sum(weight * offset * offset) / F.sum(weight) - shift * shift, F.lit(0.0))
+    is_constant = F.min("value") == F.max("value")
+    clips = F.greatest(*(_is_outlier(F.col(end), F.col("mean"), F.col("std"), sigmas) for end in ("low", "high")))
+    reach = F.col("std") * (sigmas * _ROUNDING_SLACK)
+    narrowed = {"low": F.greatest("low", F.col("mean") - reach), "high": F.least("high", F.col("mean") + reach)}
+    bounds = [F.min("value").alias("low"), F.max("value").alias("high")]
+
     groups = counts.groupBy(*key).agg(
-        F.sum(weight).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
+        F.sum(weight).alias("size"), F.percentile_approx("value", 0.5, 100).alias("origin"), *bounds
     )
     finished = []
     for n_rounds in count():
-        kept = lookup(counts, groups, key, "inner").where("value BETWEEN low AND high")
-        means = kept.groupBy(*key, "size", "low").agg(
-            F.sum(weight).alias("n_kept"),
-            (F.col("low") + F.sum(weight * (value - F.col("low"))) / F.sum(weight)).alias("mean"),
-            F.min(value).alias("least"),
-            F.max(value).alias("most"),
-        )
-        mean = F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(F.col("mean"))
-        means = means.withColumn("mean", mean).drop("low")
-        variance = F.sum(weight * (value - F.col("mean")) ** 2) / F.sum(weight)
         moments = (
-            lookup(counts, means, key, "inner")
-            .where("value BETWEEN least AND most")
-            .groupBy(*means.columns)
-            .agg(F.sqrt(variance).alias("std"))
+            lookup(counts, groups, key, "inner", F.expr("value BETWEEN low AND high"))
+            .groupBy(*key, "size", "origin")
+            .agg(
+                F.sum(weight).alias("n_kept"),
+                F.when(is_constant, F.min("value")).otherwise(F.col("origin") + shift).alias("mean"),
+                F.when(is_constant, 0.0).otherwise(F.sqrt(variance)).alias("std"),
+                *bounds,
+            )
+            .withColumns({"clips": clips, "n_rounds": F.lit(n_rounds), "n_removed": F.col("size") - F.col("n_kept")})
         )
-        clips = F.greatest(*(_is_outlier(F.col(end), F.col("mean"), F.col("std"), sigmas) for end in ("least", "most")))
-        moments, n_open = checkpoint_and_measure(moments.withColumn("clips", clips), F.count_if("clips"))
-        outcome = {"n_rounds": F.lit(n_rounds), "n_removed": F.col("size") - F.col("n_kept")}
-        finished.append(moments.where("NOT clips").withColumns(outcome))
+        moments, n_open = checkpoint_and_measure(moments, F.count_if("clips"), store=write_out)
+        finished.append(moments.where("NOT clips"))
         if not n_open:
             return union_all(finished)
-        reach = F.col("std") * (sigmas * _ROUNDING_SLACK)
-        bounds = {"low": F.greatest("least", F.col("mean") - reach), "high": F.least("most", F.col("mean") + reach)}
-        groups = moments.where("clips").withColumns(bounds).select(*key, "size", *bounds)
+        groups = moments.where("clips").withColumns(narrowed).select(*groups.columns)
 
 
 def _is_outlier(value: Column, mean: Column, std: Column, sigmas: float) -> Column:

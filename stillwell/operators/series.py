@@ -16,7 +16,7 @@ from stillwell.functions.geo import is_on_globe
 from stillwell.functions.levels import is_finite, warning_stage
 from stillwell.operators.joins import lookup
 from stillwell.operators.ordered import collapse_runs, with_neighbours
-from stillwell.operators.rows import first_per_key
+from stillwell.operators.rows import by_key, first_per_key
 from stillwell.schemas import ARRIVAL_ORDER, SERIES
 from stillwell.scratch import checkpoint
 
@@ -167,7 +167,7 @@ def with_rise(series: DataFrame, within: timedelta) -> DataFrame:
         .withColumn("_at", clock_micros(F.col("record_time")) + F.col("_echo").cast("long") * width)
         .withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(width)))
     )
-    block = Window.partitionBy("_block", *SERIES)
+    block = by_key("_block", *SERIES)
     so_far = F.min(F.when(~F.col("_echo"), F.col("measurement"))).over(block.orderBy("_at"))
     from_here_on = F.min(F.when(F.col("_echo"), F.col("measurement"))).over(block.orderBy(F.desc("_at")))
     risen = placed.withColumn("rise", F.col("measurement") - F.least(so_far, from_here_on))

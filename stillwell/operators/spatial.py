@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.geo import earth_centred_mm, great_circle_m
 from stillwell.operators.components import connected_components
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import by_shuffle, lookup
 from stillwell.operators.rows import union_all
 from stillwell.scratch import checkpoint, checkpoint_and_measure
 
@@ -43,10 +43,8 @@ def nearest(
     else:
         spots = spots.withColumn("radius", F.lit(within_m * 1000.0 + _SLACK_MM))
 
-    candidates = _uncrowded_cells_in_reach(spots, cells, k, cell_limit).join(
-        members.select("group", "cell", "target", F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat")),
-        ["group", "cell"],
-    )
+    in_cells = members.select("group", "cell", "target", F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"))
+    candidates = _uncrowded_cells_in_reach(spots, cells, k, cell_limit).join(by_shuffle(in_cells), ["group", "cell"])
     measured = candidates.withColumn("distance_m", great_circle_m(*map(F.col, ("lon", "lat", "to_lon", "to_lat"))))
     if within_m is not None:
         measured = measured.where(F.col("distance_m") <= within_m)
@@ -70,7 +68,7 @@ def with_site(places: DataFrame, link_m: float) -> DataFrame:
     widened = {f"{a}_low": F.floor(F.col(f"{a}_low") - reach) for a in _AXES}
     widened |= {f"{a}_high": F.ceil(F.col(f"{a}_high") + reach) for a in _AXES}
     around = _cells_in_box(boxes.withColumns(widened).withColumnRenamed("cell", "home"), F.lit(level))
-    adjacent = around.where("home < cell").join(boxes, "cell", "left_semi")
+    adjacent = around.where("home < cell").join(by_shuffle(boxes), "cell", "left_semi")
     adjacent = adjacent.select(F.col("home").alias("cell"), F.col("cell").alias("group"))
 
     sources = checkpoint(lookup(spots.select("cell", "lon", "lat"), adjacent, ["cell"], "inner"))
@@ -92,8 +90,13 @@ def _uncrowded_cells_in_reach(spots: DataFrame, cells: DataFrame, k: int, cell_l
         # Cells at least half as wide as the region: at most three per axis, and smaller than the one opened.
         extent = F.greatest(*(F.col(f"{a}_high") - F.col(f"{a}_low") for a in _AXES), F.lit(1))
         level = F.least(F.length(F.bin(extent)) - 1, F.lit(_TOP_LEVEL))
-        visits = _cells_in_box(regions, level).select(*_SPOT, *_AXES, "radius", "cell").join(cells, ["group", "cell"])
-        in_reach = visits.withColumn("radius", F.least("radius", sure_reach)).where(_nearest_in_box() <= F.col("radius"))
+        visits = _cells_in_box(regions, level).select(*_SPOT, *_AXES, "radius", "cell")
+        in_reach = (
+            visits.join(by_shuffle(cells), ["group", "cell"])
+            .where(_nearest_in_box() <= F.col("radius"))
+            .withColumn("radius", F.least("radius", sure_reach))
+            .where(_nearest_in_box() <= F.col("radius"))
+        )
         in_reach, n_crowded = checkpoint_and_measure(in_reach, F.count_if(is_crowded))
         found.append(in_reach.where(~is_crowded).select(*_SPOT, "cell"))
         if not n_crowded:

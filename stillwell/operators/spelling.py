@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillwell.operators.joins import by_shuffle
 from stillwell.operators.rows import first_per_key
 
 MAX_EDITS = 2
@@ -25,7 +26,7 @@ def closest_names(unknown: DataFrame, known: DataFrame, short: int = SHORT) -> D
     wanted = _deletion_variants(unknown.where(length <= short + MAX_EDITS))
     wanted = wanted.unionByName(_thirds(unknown.where(length > short - MAX_EDITS), MAX_EDITS))
     offered = _deletion_variants(known.where(length <= short)).unionByName(_thirds(known.where(length > short), 0))
-    candidates = wanted.join(offered.withColumnRenamed("name", "suggestion").hint("shuffle_merge"), "signature")
+    candidates = wanted.join(by_shuffle(offered.withColumnRenamed("name", "suggestion")), "signature")
     measured = candidates.select("name", "suggestion").distinct()
     measured = measured.withColumn("distance", F.levenshtein("name", "suggestion", MAX_EDITS))
     return first_per_key(measured.where("distance >= 0"), ["name"], ["distance", "suggestion"])

@@ -1,13 +1,17 @@
-"""Station changelogs as tables: the current state, the history, and names that clash."""
+"""Station changelogs as tables: the current state, the history, and records that need a look."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.functions.clock import instant_hour
+from stillwell.functions.geo import is_on_globe
+from stillwell.functions.levels import is_finite
 from stillwell.operators.joins import lookup
 from stillwell.operators.ordered import with_neighbours
 from stillwell.operators.rows import last_per_key
-from stillwell.schemas import STATION, STATION_FACTS, VERSION_ORDER
+from stillwell.schemas import DELIMITED, STATION, STATION_FACTS, THRESHOLDS, VERSION_ORDER, WARNING_LEVELS
 from stillwell.scratch import checkpoint
 
 CONTENT = ("name", *STATION_FACTS, "station_ok")
@@ -37,6 +41,27 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def implausible_records(stations: DataFrame) -> DataFrame:
+    """One row per usable station and `issue` that validation lets through and every point then inherits."""
+
+    def out_of_order(*marks: str) -> Column:
+        return F.greatest(*(F.col(lower) > F.col(higher) for lower, higher in combinations(marks, 2)))
+
+    issues = {
+        "no_position": F.isnull("lon") | F.isnull("lat"),
+        "position_off_globe": ~is_on_globe("lon", "lat"),
+        # Zero is both portals' filler, and a northing of zero is the equator too.
+        "placeholder_position": F.col("lat") == 0,
+        "water_marks_out_of_order": out_of_order("mnw", "average", "mhw"),
+        "warning_levels_out_of_order": out_of_order("average", *WARNING_LEVELS),
+        "threshold_not_finite": F.greatest(*(F.isnotnull(mark) & ~is_finite(mark) for mark in THRESHOLDS)),
+        # Unframing takes a lower-case initial for part of the frame, so that no reading finds the station.
+        "initial_lost": (F.col("feed") == DELIMITED) & F.col("name").rlike(r"\A\p{Ll}"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
+    return stations.where("station_ok").select(*STATION, "name", F.explode(found).alias("issue"))
+
+
 def name_collisions(stations: DataFrame) -> DataFrame:
     """Current stations whose upper-cased name another station of their feed has too.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.operators import audit
-from stillwell.operators.cleaning import judge, keep_fresh
+from stillwell.operators.cleaning import keep_fresh, validate
 from stillwell.operators.lines import key_readings, key_stations, parse_readings, parse_stations
 from stillwell.operators.rows import union_all
 from stillwell.operators.stations import current_stations
@@ -13,12 +13,12 @@ from stillwell.sources.tables import DELIMITED_TABLES, READING_TABLES, read_feed
 
 def feed_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw record per feed and day: published, duplicate, or rejected and why."""
-    return audit.daily_funnel(_judged_readings(spark, data_dir))
+    return audit.daily_funnel(_validated_readings(spark, data_dir))
 
 
 def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what each station sends is published, duplicated or rejected, and its main fault."""
-    return audit.station_scorecard(_judged_readings(spark, data_dir))
+    return audit.station_scorecard(_validated_readings(spark, data_dir))
 
 
 def unknown_station_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def unknown_station_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.unknown_stations(key_readings(feeds.line_readings), key_stations(feeds.line_stations))
 
 
+def future_dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose loggers date readings far ahead, which the freshness limit never catches."""
+    return audit.clocks_ahead(read_feeds(spark, data_dir, READING_TABLES).readings())
+
+
 def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected measurements that keeping only first arrivals throws away."""
     return audit.lost_corrections(read_table(spark, data_dir, "point_log"))
@@ -64,6 +69,6 @@ def cross_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.feed_agreement(read_table(spark, data_dir, "point_log"))
 
 
-def _judged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
-    return judge(feeds.readings(), current_stations(feeds.versions()))
+    return validate(feeds.readings(), current_stations(feeds.versions()))

@@ -1,6 +1,6 @@
 """What the jobs in `audit` compute, in DuckDB SQL."""
 
-from stillwell.plans.cleaning_sql import ARRIVAL_CLOCK, ARRIVAL_DATE, IS_FRESH, JUDGED_NOW, READINGS
+from stillwell.plans.cleaning_sql import ARRIVAL_CLOCK, ARRIVAL_DATE, IS_FRESH, VALIDATED_NOW, READINGS
 from stillwell.plans.dedup_sql import POINTS_WITHIN_HORIZON, within_horizon
 from stillwell.plans.parsing_sql import LINE_READINGS, LINE_STATIONS, THRESHOLDS
 from stillwell.plans.series_sql import SERIES
@@ -8,8 +8,8 @@ from stillwell.plans.series_sql import SERIES
 _IDENTIFIED = "SELECT * FROM point_log WHERE name IS NOT NULL AND record_time IS NOT NULL"
 
 _OUTCOMES = f"""
-SELECT *, coalesce(reject_reason, CASE WHEN row_number() OVER copies = 1 THEN 'published' ELSE 'duplicate' END) AS outcome
-FROM ({JUDGED_NOW})
+SELECT *, coalesce(reject_reason, if(row_number() OVER copies = 1, 'published', 'duplicate')) AS outcome
+FROM ({VALIDATED_NOW})
 WINDOW copies AS (PARTITION BY feed, name, record_time, reject_reason ORDER BY ingest_ts, seq, pos)
 """
 
@@ -27,6 +27,14 @@ FROM (SELECT *, count(reject_reason) OVER (PARTITION BY feed, station_ref, outco
 WHERE outcome <> 'bad_frame' GROUP BY ALL
 """
 
+FUTURE_DATED_READINGS = f"""
+SELECT feed, station_ref, count(*) AS n_readings, count(*) FILTER (hours > 8) AS n_ahead,
+       min(hours) FILTER (hours > 8) AS min_lead_hours, max(hours) AS max_lead_hours,
+       max(ingest_ts) FILTER (hours > 8) AS last_ahead_ts
+FROM (SELECT *, (epoch_us(record_time) - epoch_us(ingest_ts)) / 3.6e9 AS hours FROM ({READINGS}) WHERE fault IS NULL)
+GROUP BY ALL HAVING n_ahead > 0
+"""
+
 LOST_CORRECTIONS = f"""
 SELECT feed, seq, pos, name, record_time, measurement, first_value(measurement) OVER copies AS kept_measurement,
        (epoch_us(ingest_ts) - epoch_us(first_value(ingest_ts) OVER copies)) / 1e6 AS delay_seconds
@@ -56,7 +64,9 @@ GROUP BY feed, limit_hours
 _PER_SPAN = f"""
 SELECT feed, name, record_time, ingest_ts, seq, pos, unnest([2, 12, 24, 48, 96, 192]) AS span_hours FROM ({_IDENTIFIED})
 """
-_KEPT_PER_SPAN = within_horizon(_PER_SPAN, "seq, pos", "feed, name, record_time, span_hours", "ingest_ts", "span_hours / 2")
+_KEPT_PER_SPAN = within_horizon(
+    _PER_SPAN, "seq, pos", "feed, name, record_time, span_hours", reach_hours="span_hours / 2"
+)
 
 HORIZON_SWEEP = f"""
 SELECT feed, span_hours, n_kept, n_rows - n_kept AS n_dropped, n_kept - n_identities AS n_let_through
@@ -78,12 +88,12 @@ GROUP BY ALL
 
 SNAPSHOT_DRIFT = f"""
 WITH versions AS (
-    SELECT station_key, ingest_ts, station_ok, [{THRESHOLDS}, easting, northing] AS survey FROM ({LINE_STATIONS})
+    SELECT station_key, ingest_ts, station_ok, [{THRESHOLDS}, easting, northing] AS facts FROM ({LINE_STATIONS})
     QUALIFY row_number() OVER (PARTITION BY station_key, ingest_ts ORDER BY seq DESC) = 1),
 newest AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY station_key ORDER BY ingest_ts DESC) = 1)
 SELECT r.station_key,
-       count(*) FILTER (n.station_ok AND h.station_ok AND n.survey IS NOT DISTINCT FROM h.survey) AS n_same,
-       count(*) FILTER (n.station_ok AND h.station_ok AND n.survey IS DISTINCT FROM h.survey) AS n_changed,
+       count(*) FILTER (n.station_ok AND h.station_ok AND n.facts IS NOT DISTINCT FROM h.facts) AS n_same,
+       count(*) FILTER (n.station_ok AND h.station_ok AND n.facts IS DISTINCT FROM h.facts) AS n_changed,
        count(*) FILTER (n.station_ok AND h.station_ok IS NOT TRUE) AS n_gained,
        count(*) FILTER (NOT n.station_ok AND h.station_ok) AS n_lost
 FROM (SELECT * FROM ({LINE_READINGS}) WHERE fault IS NULL AND {IS_FRESH}) r
@@ -95,7 +105,8 @@ GROUP BY ALL HAVING n_changed + n_gained + n_lost > 0
 FEED_AGREEMENT = f"""
 SELECT station_key, count(b - a) AS n_pairs, count(a) - n_pairs AS n_only_delimited, count(b) - n_pairs AS n_only_json,
        median(b - a) AS median_difference, avg(abs(b - a)) AS mean_abs_difference, max(abs(b - a)) AS max_abs_difference
-FROM (SELECT station_key, max(measurement) FILTER (feed = 'delimited') AS a, max(measurement) FILTER (feed = 'json') AS b
+FROM (SELECT station_key, max(measurement) FILTER (feed = 'delimited') AS a,
+             max(measurement) FILTER (feed = 'json') AS b
       FROM ({SERIES}) GROUP BY station_key, record_time)
 GROUP BY station_key HAVING count(a) > 0 AND count(b) > 0
 """

@@ -1,4 +1,4 @@
-"""Batch cleaning against the current stations: the clean points of each feed, and its rejects."""
+"""Batch cleaning: the clean points of each feed, and its rejects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +9,12 @@ from stillwell.operators.cleaning import (
     clean_instants,
     clean_named_points,
     clean_points,
-    judge,
     keep_fresh,
     rejected_readings,
+    valid_points,
+    validate,
+    with_current_station,
+    with_station_on_arrival,
 )
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.stations import current_stations
@@ -35,6 +38,22 @@ def clean_json_feed(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(points.select(*JSON_COLUMNS), output or new_folder(spark, "json-points"))
 
 
+def enrich_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid, fresh delimited reading, resends included, joined to its current station by name."""
+    return _enriched(read_feeds(spark, data_dir, DELIMITED_TABLES)).select(*DELIMITED_COLUMNS)
+
+
+def enrich_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid, fresh JSON element, resends included, joined to its current station by id and keyed by name."""
+    return _enriched(read_feeds(spark, data_dir, JSON_TABLES)).select(*JSON_COLUMNS)
+
+
+def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point log that the raw logs give: valid, fresh readings with their station as it was on arrival."""
+    feeds = read_feeds(spark, data_dir)
+    return valid_points(with_station_on_arrival(keep_fresh(feeds.readings()), feeds.versions()))
+
+
 def json_points_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON feed cleaned with its UTC offsets applied, which keeps the repeated hour in autumn."""
     feeds = read_feeds(spark, data_dir, JSON_TABLES)
@@ -62,5 +81,9 @@ def json_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_table(rejects, output or new_folder(spark, "json-rejects"))
 
 
+def _enriched(feeds: RawFeeds) -> DataFrame:
+    return valid_points(with_current_station(keep_fresh(feeds.readings()), current_stations(feeds.versions())))
+
+
 def _rejects(feeds: RawFeeds) -> DataFrame:
-    return rejected_readings(judge(feeds.readings(), current_stations(feeds.versions()))).drop("feed")
+    return rejected_readings(validate(feeds.readings(), current_stations(feeds.versions()))).drop("feed")

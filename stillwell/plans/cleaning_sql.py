@@ -2,11 +2,12 @@
 
 from stillwell.plans.parsing_sql import BATCH_ELEMENTS, JSON_READINGS, LINE_READINGS, THRESHOLDS
 from stillwell.plans.stations_sql import CURRENT_STATIONS, VERSION_PER_INSTANT
+from stillwell.schemas import POINT_COLUMNS
 
 ARRIVAL_CLOCK = "make_timestamp(epoch_us(ingest_ts))"
 ARRIVAL_DATE = f"{ARRIVAL_CLOCK}::DATE"
 IS_FRESH = f"record_time >= {ARRIVAL_CLOCK} - INTERVAL 8 HOUR"
-POINT = f"feed, station_key, name, record_time, measurement, {THRESHOLDS}, lon, lat, river, river_km, ingest_ts, seq, pos"
+POINT = ", ".join(POINT_COLUMNS)
 IS_FIRST_ARRIVAL = "row_number() OVER (PARTITION BY feed, name, record_time ORDER BY ingest_ts, seq, pos) = 1"
 
 READINGS = f"""
@@ -19,7 +20,7 @@ SELECT 'json', NULL, NULL, NULL, NULL, ingest_ts, seq, 0, 'bad_frame'
 FROM json_batches WHERE msg_value IS NULL OR msg_key IS NULL OR length(msg_key) < 7
 """
 
-_JUDGED = f"""
+_VALIDATED = f"""
 SELECT r.* EXCLUDE (name), coalesce(r.name, s.name) AS name, station_key, {THRESHOLDS}, lon, lat, river, river_km,
        CASE WHEN fault = 'bad_frame' THEN fault
             WHEN deleted IS NOT FALSE THEN 'unknown_station'
@@ -30,18 +31,18 @@ SELECT r.* EXCLUDE (name), coalesce(r.name, s.name) AS name, station_key, {THRES
 FROM (SELECT *, {IS_FRESH} AS fresh FROM ({READINGS})) r
 """
 
-JUDGED_NOW = f"""
-{_JUDGED} LEFT JOIN (SELECT *, false AS deleted FROM ({CURRENT_STATIONS})) s
+VALIDATED_NOW = f"""
+{_VALIDATED} LEFT JOIN (SELECT *, false AS deleted FROM ({CURRENT_STATIONS})) s
 ON r.feed = s.feed AND r.station_ref = s.station_ref
 """
 
-JUDGED_ON_ARRIVAL = f"""
-{_JUDGED} ASOF LEFT JOIN ({VERSION_PER_INSTANT}) s
+VALIDATED_ON_ARRIVAL = f"""
+{_VALIDATED} ASOF LEFT JOIN ({VERSION_PER_INSTANT}) s
 ON r.feed = s.feed AND r.station_ref = s.station_ref AND r.ingest_ts >= s.ingest_ts
 """
 
-VALID_NOW = f"SELECT {POINT} FROM ({JUDGED_NOW}) WHERE reject_reason IS NULL"
-VALID_ON_ARRIVAL = f"SELECT {POINT} FROM ({JUDGED_ON_ARRIVAL}) WHERE reject_reason IS NULL"
+VALID_NOW = f"SELECT {POINT} FROM ({VALIDATED_NOW}) WHERE reject_reason IS NULL"
+VALID_ON_ARRIVAL = f"SELECT {POINT} FROM ({VALIDATED_ON_ARRIVAL}) WHERE reject_reason IS NULL"
 CLEAN_POINTS = f"SELECT * FROM ({VALID_NOW}) QUALIFY {IS_FIRST_ARRIVAL}"
 
 
@@ -55,6 +56,8 @@ def json_part(points: str) -> str:
 
 CLEAN_DELIMITED_POINTS = delimited_part(CLEAN_POINTS)
 CLEAN_JSON_POINTS = json_part(CLEAN_POINTS)
+VALID_DELIMITED_POINTS = delimited_part(VALID_NOW)
+VALID_JSON_POINTS = json_part(VALID_NOW)
 
 JSON_POINTS_BY_INSTANT = f"""
 SELECT name, record_ts, record_time, offset_minutes, measurement, ingest_ts, seq, pos
@@ -72,14 +75,14 @@ FROM ({READINGS}) WHERE fault IS NULL AND record_time >= local_now - INTERVAL 8
 
 REJECTED_LINES = f"""
 SELECT seq, station_ref AS station_key, reject_reason, msg_value, ingest_ts
-FROM ({JUDGED_NOW}) JOIN (SELECT seq, msg_value FROM line_readings) USING (seq)
+FROM ({VALIDATED_NOW}) JOIN (SELECT seq, msg_value FROM line_readings) USING (seq)
 WHERE feed = 'delimited' AND reject_reason IS NOT NULL
 """
 
 REJECTED_ELEMENTS = f"""
 SELECT seq, pos, station_ref AS station_id, reject_reason,
        CASE WHEN reject_reason = 'bad_frame' THEN msg_value ELSE element END AS payload, ingest_ts
-FROM ({JUDGED_NOW}) JOIN (SELECT seq, msg_value FROM json_batches) USING (seq)
+FROM ({VALIDATED_NOW}) JOIN (SELECT seq, msg_value FROM json_batches) USING (seq)
 LEFT JOIN (SELECT seq, pos, element FROM ({BATCH_ELEMENTS})) USING (seq, pos)
 WHERE feed = 'json' AND reject_reason IS NOT NULL
 """

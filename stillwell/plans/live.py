@@ -38,19 +38,25 @@ from stillwell.streaming.station_table import read_station_table, start_station_
 STOP_TIME = datetime(2024, 10, 27, 12, tzinfo=UTC)
 
 
-def key_line_feeds(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
+def key_line_feeds(
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Publish the raw delimited readings and stations as two text feeds keyed by station name."""
     output = _run_feeds(spark, data_dir, DELIMITED_TABLES, live.start_keying, output, slices)
     return read_stored(spark, f"{output}/lines", live.KEYED_LINE)
 
 
-def format_line_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
+def format_line_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Join delimited readings to the live station table and publish the valid, fresh points, resends included."""
     output = _run_feeds(spark, data_dir, DELIMITED_TABLES, live.start_formatting, output, slices)
     return read_published(spark, f"{output}/points").select(*DELIMITED_COLUMNS)
 
 
-def format_json_feed(spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None) -> DataFrame:
+def format_json_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+) -> DataFrame:
     """Split JSON batches, join them to the live station table and publish the valid, fresh points."""
     output = _run_feeds(spark, data_dir, JSON_TABLES, live.start_formatting, output, slices)
     return read_published(spark, f"{output}/points").select(*JSON_COLUMNS)
@@ -67,7 +73,7 @@ def run_all_feeds_live(
 def clean_feeds_wall_clock(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
-    """The whole application with freshness judged by the time of processing, as in production.
+    """The whole application with freshness measured at the time of processing, as in production.
 
     Of an old log that leaves only the readings dated far ahead; the rest is quarantined as stale.
     """

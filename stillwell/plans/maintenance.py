@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.clock import utc_date
 from stillwell.operators.cleaning import clean_points
-from stillwell.operators.maintenance import held_readings, refresh_surveys, retry_held
+from stillwell.operators.maintenance import held_readings, refresh_station_facts, retry_held
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
-from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER
 from stillwell.scratch import checkpoint, new_folder
 from stillwell.sources import point_tables
 from stillwell.sources.point_tables import BY_ARRIVAL
@@ -47,7 +47,7 @@ def merge_new_points(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def upsert_corrected_points(
-    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int = 3
 ) -> DataFrame:
     """Apply the point log in increments to a table in which a later correction replaces the first value."""
     output = output or new_folder(spark, "corrected-points")
@@ -61,9 +61,11 @@ def refresh_point_metadata(spark: SparkSession, data_dir: str, output: str | Non
     """Store the delimited points, then update them with their station's current thresholds and position."""
     output = output or new_folder(spark, "refreshed-points")
     points = read_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED)
-    dated = points.select(*DELIMITED_COLUMNS, "pos", "feed").distinct().withColumn("arrival_date", utc_date("ingest_ts"))
+    distinct = first_per_key(points.select("feed", *DELIMITED_COLUMNS, "pos"), LOG_ORDER, ["ingest_ts"])
+    dated = distinct.withColumn("arrival_date", utc_date("ingest_ts"))
     stored = write_table(compacted(dated, BY_ARRIVAL), output, BY_ARRIVAL)
-    refreshed = refresh_surveys(stored, current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions()))
+    stations = current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions())
+    refreshed = refresh_station_facts(stored, stations)
     replace_partitions(refreshed, output, BY_ARRIVAL)
     return read_stored(spark, output, refreshed.schema).drop(*BY_ARRIVAL)
 

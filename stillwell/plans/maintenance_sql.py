@@ -1,6 +1,6 @@
 """What the jobs in `maintenance` leave in their tables, in DuckDB SQL."""
 
-from stillwell.plans.cleaning_sql import ARRIVAL_DATE, CLEAN_POINTS, JUDGED_ON_ARRIVAL, VALID_NOW
+from stillwell.plans.cleaning_sql import ARRIVAL_DATE, CLEAN_POINTS, VALIDATED_ON_ARRIVAL, VALID_NOW
 from stillwell.plans.dedup_sql import FIRST_ARRIVALS
 from stillwell.plans.live_sql import LIVE_POINTS
 from stillwell.plans.parsing_sql import THRESHOLDS
@@ -21,13 +21,14 @@ WHERE name IS NOT NULL AND record_time IS NOT NULL AND measurement IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY feed, name, record_time ORDER BY ingest_ts DESC, seq DESC, pos DESC) = 1
 """
 
-_SURVEY = ", ".join(
-    f"CASE WHEN s.station_ok THEN s.{name} ELSE p.{name} END AS {name}" for name in f"{THRESHOLDS}, lon, lat".split(", ")
+_FACTS = ", ".join(
+    f"CASE WHEN s.station_ok THEN s.{name} ELSE p.{name} END AS {name}"
+    for name in f"{THRESHOLDS}, lon, lat".split(", ")
 )
 _ANY_CHANGE = " OR ".join(f"s.{name} IS DISTINCT FROM p.{name}" for name in THRESHOLDS.split(", "))
 
 REFRESHED_POINTS = f"""
-SELECT p.station_key, p.name, record_time, measurement, {_SURVEY}, p.ingest_ts, p.seq, pos,
+SELECT p.station_key, p.name, record_time, measurement, {_FACTS}, p.ingest_ts, p.seq, pos,
        s.station_ok IS TRUE AS refreshed, refreshed AND ({_ANY_CHANGE}) AS thresholds_changed
 FROM (SELECT DISTINCT * FROM point_log WHERE feed = 'delimited') p
 LEFT JOIN ({CURRENT_STATIONS}) s ON s.feed = p.feed AND s.station_key = p.station_key
@@ -35,6 +36,6 @@ LEFT JOIN ({CURRENT_STATIONS}) s ON s.feed = p.feed AND s.station_key = p.statio
 
 RECOVERED_POINTS = f"""
 SELECT points.*, first_reason FROM ({VALID_NOW}) points
-JOIN (SELECT feed, seq, pos, reject_reason AS first_reason FROM ({JUDGED_ON_ARRIVAL})) USING (feed, seq, pos)
+JOIN (SELECT feed, seq, pos, reject_reason AS first_reason FROM ({VALIDATED_ON_ARRIVAL})) USING (feed, seq, pos)
 WHERE first_reason IS NOT NULL
 """

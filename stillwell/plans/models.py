@@ -11,7 +11,7 @@ from stillwell.scratch import checkpoint, new_folder
 from stillwell.sources.sinks import write_table
 from stillwell.sources.tables import read_table
 
-# Models learn from the points dated before this day and are applied and judged from it on.
+# Models learn from the points dated before this day and are applied and evaluated from it on.
 HOLDOUT_START = date(2024, 10, 21)
 
 
@@ -58,4 +58,4 @@ def score_sensor_anomalies(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(hourly_levels(level_series(read_table(spark, data_dir, "point_log"))))
+    return hourly_levels(level_series(read_table(spark, data_dir, "point_log")))

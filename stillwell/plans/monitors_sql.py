@@ -1,6 +1,6 @@
 """What the jobs in `monitors` end up with, in DuckDB SQL."""
 
-from stillwell.plans.cleaning_sql import ARRIVAL_CLOCK, IS_FRESH, JUDGED_NOW
+from stillwell.plans.cleaning_sql import ARRIVAL_CLOCK, IS_FRESH, VALIDATED_NOW
 from stillwell.plans.series_sql import IS_FIRST_OF_SERIES, IS_MEASURED, STAGE
 
 _PLAUSIBLY_DATED = f"""
@@ -49,6 +49,6 @@ SELECT to_timestamp(quarter * 900) AS window_start, count(*) AS n_messages, coun
        count(*) FILTER (reject_reason = 'stale') AS n_stale,
        count(*) FILTER (reject_reason = 'unknown_station') AS n_unknown, n_rejected / n_messages AS reject_share
 FROM (SELECT reject_reason, epoch_us(ingest_ts) // 900000000 - unnest([0, 1, 2, 3]) AS quarter
-      FROM ({JUDGED_NOW}) WHERE feed = 'delimited')
+      FROM ({VALIDATED_NOW}) WHERE feed = 'delimited')
 GROUP BY quarter
 """

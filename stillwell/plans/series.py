@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.operators import series
-from stillwell.operators.hourly import hourly_levels, latest_place, river_neighbours, travel_times, with_fit_error
+from stillwell.operators.hourly import hourly_levels, latest_place, river_pairs, travel_times, with_fit_error
 from stillwell.operators.robust import sigma_clip
 from stillwell.schemas import JSON, SERIES
 from stillwell.scratch import checkpoint, new_folder
@@ -62,15 +62,14 @@ def clipped_level_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wave_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours a flood wave takes from each gauge to the next one downstream."""
-    hourly = _river_hours(spark, data_dir)
-    pairs = travel_times(hourly, river_neighbours(hourly)).withColumnsRenamed(_PAIR_NAMES)
-    return pairs.select("river", "upstream_key", "downstream_key", "lag_hours", "correlation", "n_hours")
+    lags = travel_times(_river_pairs(spark, data_dir)).withColumnsRenamed(_PAIR_NAMES)
+    return lags.select("river", "upstream_key", "downstream_key", "lag_hours", "correlation", "n_hours")
 
 
 def fit_upstream_relation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store each gauge's level as a line of its upstream neighbour's, a travel time earlier."""
-    hourly = _river_hours(spark, data_dir)
-    fits = with_fit_error(travel_times(hourly, river_neighbours(hourly)), hourly).withColumnsRenamed(_PAIR_NAMES)
+    pairs = checkpoint(_river_pairs(spark, data_dir))
+    fits = with_fit_error(travel_times(pairs), pairs).withColumnsRenamed(_PAIR_NAMES)
     lines = fits.select("upstream_key", "downstream_key", "lag_hours", "n_hours", "slope", "intercept", "rmse")
     return write_table(lines, output or new_folder(spark, "upstream-relations"))
 
@@ -79,7 +78,7 @@ def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.level_series(read_table(spark, data_dir, "point_log"))
 
 
-def _river_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly levels of the JSON feed, the only one that says where on which river a gauge lies."""
+def _river_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring gauges of the JSON feed, the only one that says where on which river a gauge lies."""
     points = read_table(spark, data_dir, "point_log").where(F.col("feed") == JSON)
-    return checkpoint(hourly_levels(series.level_series(points, "river", "river_km"), latest_place()))
+    return river_pairs(checkpoint(hourly_levels(series.level_series(points, "river", "river_km"), latest_place())))

@@ -88,11 +88,12 @@ SELECT feed, record_date,
 FROM steepest QUALIFY rise_rank <= 10
 """
 
+# Parquet's statistics leave out NaN, so DuckDB may take the range checks for granted.
 FLOOD_MAP = f"""
 SELECT floor(lon * 4)::INT AS cell_x, floor(lat * 4)::INT AS cell_y, date_trunc('hour', record_time) AS hour_start,
        count(DISTINCT (feed, station_key)) AS n_series,
        count(DISTINCT (feed, station_key)) FILTER (stage > 0) AS n_warning, max(stage) AS max_stage
-FROM ({SERIES}) WHERE abs(lon) <= 180 AND abs(lat) <= 90 GROUP BY ALL
+FROM ({SERIES}) WHERE abs(lon) <= 180 AND abs(lat) <= 90 AND NOT isnan(lon + lat) GROUP BY ALL
 """
 
 _LAGGED_HOURS = f"""

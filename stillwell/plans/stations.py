@@ -26,6 +26,11 @@ def station_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashing.select(F.col("station_ref").alias("station_id"), "name", "station_key", "n_same_key", "n_same_name")
 
 
+def implausible_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current station records that pass validation but can't be right, such as filler coordinates."""
+    return stations.implausible_records(_catalogue(spark, data_dir))
+
+
 def match_stations_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each delimited station to the JSON station within 250 m of it."""
     return geography.match_across_feeds(_catalogue(spark, data_dir))

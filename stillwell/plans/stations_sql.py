@@ -39,8 +39,24 @@ SELECT station_ref AS station_id, name, station_key, count(*) OVER (PARTITION BY
 FROM ({CURRENT_STATIONS}) WHERE feed = 'json' AND name IS NOT NULL QUALIFY n_same_key > 1
 """
 
+IMPLAUSIBLE_STATIONS = rf"""
+SELECT * FROM (
+    SELECT feed, station_ref, name, unnest([
+        CASE WHEN lon IS NULL OR lat IS NULL THEN 'no_position' END,
+        CASE WHEN abs(lon) > 180 OR abs(lat) > 90 THEN 'position_off_globe' END,
+        CASE WHEN lat = 0 THEN 'placeholder_position' END,
+        CASE WHEN mnw > least(average, mhw) OR average > mhw THEN 'water_marks_out_of_order' END,
+        CASE WHEN average > least(level1, level2, level3) OR level1 > least(level2, level3) OR level2 > level3
+             THEN 'warning_levels_out_of_order' END,
+        CASE WHEN list_contains([isfinite(mark) FOR mark IN [{THRESHOLDS}]], false) THEN 'threshold_not_finite' END,
+        CASE WHEN feed = 'delimited' AND regexp_matches(name, '^\p{{Ll}}') THEN 'initial_lost' END]) AS issue
+    FROM ({CURRENT_STATIONS}) WHERE station_ok)
+WHERE issue IS NOT NULL
+"""
+
 _DISTANCES = f"""
-WITH located AS (SELECT * FROM ({CURRENT_STATIONS}) WHERE station_ok AND abs(lon) <= 180 AND abs(lat) <= 90)
+WITH located AS (
+    SELECT * FROM ({CURRENT_STATIONS}) WHERE station_ok AND abs(lon) <= 180 AND abs(lat) <= 90 AND NOT isnan(lon + lat))
 SELECT a.feed, a.station_ref, b.feed AS to_feed, b.station_ref AS to_ref, a.station_key = b.station_key AS same_name,
        2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
            + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_m

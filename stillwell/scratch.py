@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -30,10 +31,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Checkpoint `df` and, in the same pass, compute whole-number aggregates over it (0 where null)."""
+def write_out(df: DataFrame) -> DataFrame:
+    """`checkpoint` by way of a Parquet table, for results that feed the next turn of a loop.
+
+    A checkpoint inherits the size estimate of its plan. In a loop with joins that estimate is squared
+    on every turn, until planning takes longer than the work. A table starts again from its real size.
+    """
+    path = new_folder(df.sparkSession, "loop")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_and_measure(
+    df: DataFrame, *aggregates: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Store `df` and, in the same pass, compute whole-number aggregates over it (0 where null)."""
     observation = Observation()
     names = [f"measure{number}" for number in range(len(aggregates))]
-    stored = checkpoint(df.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))
+    stored = store(df.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))
     measured = observation.get
     return stored, *(measured.get(name) or 0 for name in names)

@@ -20,6 +20,15 @@ _CORRECTED = """
     ingest_ts TIMESTAMP, seq BIGINT, pos INT"""
 
 
+def arrival_days(spark: SparkSession, path: str) -> dict[tuple[str, date], str]:
+    """The folder of each feed and day in a table laid out `BY_ARRIVAL`."""
+    days = {}
+    for folder in folders.find(spark, path, "feed=*/arrival_date=*"):
+        feed, day = (part.partition("=")[2] for part in folder.split("/")[-2:])
+        days[feed, date.fromisoformat(day)] = folder
+    return days
+
+
 def backfill(
     spark: SparkSession, feeds: RawFeeds, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
@@ -29,7 +38,7 @@ def backfill(
     read. A stored day of the range that now has no points at all is reported by an error, not deleted.
     """
     schema = f"{POINT}, arrival_date DATE"
-    stored = _stored_days(spark, path)
+    stored = arrival_days(spark, path)
     previous = first_day and first_day - timedelta(days=1)
     day_before = None
     if any(day == previous for _, day in stored):
@@ -64,8 +73,3 @@ def read_corrected(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_record_date(points: DataFrame) -> DataFrame:
     return points.withColumn("record_date", F.col("record_time").cast("date"))
-
-
-def _stored_days(spark: SparkSession, path: str) -> set[tuple[str, date]]:
-    partitions = (found.split("/")[-2:] for found in folders.find(spark, path, "feed=*/arrival_date=*"))
-    return {(feed.split("=")[1], date.fromisoformat(day.split("=")[1])) for feed, day in partitions}

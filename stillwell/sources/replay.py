@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stillwell.actions import concurrently
 from stillwell.scratch import new_folder
 from stillwell.sources import folders
 from stillwell.sources.tables import read_table, scan_table, table_path
@@ -53,10 +55,13 @@ class Replay:
         self._names = list(tables)
         self._slices = len(cuts) + 1
         number = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
-        for name, table in tables.items():
-            table.withColumn("slice", number).write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
+
+        def stage(name: str) -> None:
+            tables[name].withColumn("slice", number).write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
             folders.create(self._spark, f"{self.inbox}/{name}")
 
+        concurrently(self._spark, *(partial(stage, name) for name in tables))
+
     def __iter__(self) -> Iterator[int]:
         for number in range(self._slices):
             for name in self._names:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.operators.feeds import RawFeeds
 from stillwell.schemas import TABLES
+from stillwell.sources import folders
 
 DELIMITED_TABLES = ("line_readings", "line_stations")
 JSON_TABLES = ("json_batches", "json_stations")
@@ -11,6 +12,10 @@ READING_TABLES = ("line_readings", "json_batches")
 STATION_TABLES = ("line_stations", "json_stations")
 RAW_TABLES = (*DELIMITED_TABLES, *JSON_TABLES)
 
+# Spark cuts no file into splits below this size, and parsing a few kilobytes takes less time than a shuffle.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_SPREADING = 200 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies, as one file or as a folder of them."""
@@ -22,15 +27,16 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`scan_table`, spread over all cores if the files are too few to keep them busy.
+    """`scan_table` for a log, spread over all cores if its files are too few to keep them busy.
 
     Any large table has more splits than there are cores and is read as it lies, without a shuffle.
     """
     table = scan_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if name in STATION_TABLES or 2 * table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, "seq" if "seq" in table.columns else table.columns[0])
+    size = folders.size(spark, table_path(data_dir, name))
+    if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2 and len(table.inputFiles()) <= cores / 2:
+        return table.repartition(cores, "seq")
+    return table
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES) -> RawFeeds:

@@ -2,7 +2,7 @@
 
 The memory of seen points is the recent end of the published table itself. It is as durable as the
 output, can't disagree with it after a failure, and is never rewritten. The table is laid out by feed
-and arrival day, so expired days are not even listed, and a micro-batch costs the same after years.
+and arrival day, so expired days are never opened, and a micro-batch costs the same after years.
 """
 
 from collections.abc import Sequence
@@ -16,19 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from stillwell.functions.clock import micros, utc_date
 from stillwell.operators.dedup import SPAN, dedup_points
 from stillwell.schemas import LOG_ORDER, POINT
-from stillwell.sources import folders
+from stillwell.sources.point_tables import BY_ARRIVAL, arrival_days
 from stillwell.sources.sinks import read_stored
 from stillwell.streaming.running import append_once, start_steps
 
 RETENTION = timedelta(hours=48)
-LAYOUT = ("feed", "arrival_date")
+_DAY = micros(timedelta(days=1))
+_EPOCH = date(1970, 1, 1)
 _PUBLISHED = f"{POINT}, arrival_date DATE, batch BIGINT"
 
 
 def publish_points(points: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch to `<path>/feed=…/arrival_date=…/batch=…`, with each file sorted by station."""
     dated = points.withColumn("arrival_date", utc_date("ingest_ts"))
-    append_once(dated, path, batch_id, LAYOUT, sort_by=["station_key"])
+    append_once(dated, path, batch_id, BY_ARRIVAL, sort_by=["station_key"])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -60,8 +61,11 @@ class Deduplicator:
         """The unexpired points of earlier micro-batches within reach of `points`; None if there are none."""
         spark = points.sparkSession
         periods = self._periods(points) if batch_id else {}
-        days = sorted({day for start, end in periods.values() for day in _days(start, end)})
-        paths = folders.find(spark, self.output, f"feed=*/arrival_date={{{','.join(days)}}}") if days else []
+        paths = [
+            path
+            for (_, day), path in arrival_days(spark, self.output).items()
+            if any(start // _DAY <= (day - _EPOCH).days <= end // _DAY for start, end in periods.values())
+        ]
         if not paths:
             return None
         in_period = F.lit(False)
@@ -92,8 +96,3 @@ def start_dedup(
         publish_points(unseen.unionByName(batch.where(~identified)), deduplicator.output, batch_id)
 
     return start_steps(points, step, progress, every)
-
-
-def _days(start: int, end: int) -> list[str]:
-    day = micros(timedelta(days=1))
-    return [str(date(1970, 1, 1) + timedelta(days=number)) for number in range(start // day, end // day + 1)]

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stillwell.actions import concurrently
 from stillwell.functions.clock import micros
 from stillwell.operators.cleaning import (
     ON_ARRIVAL,
     Freshness,
     flag_stale,
-    judge,
     rejected_readings,
     valid_points,
+    validate,
     with_reject_reason,
     with_station_on_arrival,
 )
@@ -77,10 +78,14 @@ def start_snapshot_cleaning(
     """Clean and deduplicate a stream of readings against a fixed table of current stations."""
     deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
 
-    def step(judged: DataFrame, batch_id: int) -> None:
-        _deliver(judged, batch_id, deduplicator.publish, output)
+    def step(validated: DataFrame, batch_id: int) -> None:
+        concurrently(
+            validated.sparkSession,
+            lambda: deduplicator.publish(valid_points(validated), batch_id),
+            lambda: _quarantine(validated, output, batch_id),
+        )
 
-    return start_steps(judge(readings, stations, freshness), step, progress, every)
+    return start_steps(validate(readings, stations, freshness), step, progress, every)
 
 
 def start_relay(
@@ -122,15 +127,19 @@ def _start_with_live_stations(
         readings = batch.where("feed IS NOT NULL").select(*READING_COLUMNS)
         announced = batch.where("feed IS NULL").select("version.*")
         versions = stations.load(batch_id, announced).unionByName(announced)
-        _deliver(with_reject_reason(with_station_on_arrival(readings, versions)), batch_id, publish, output)
-        stations.save(batch_id, _without_outdated(versions, readings))
+        validated = with_reject_reason(with_station_on_arrival(readings, versions))
+        concurrently(
+            batch.sparkSession,
+            lambda: publish(valid_points(validated), batch_id),
+            lambda: _quarantine(validated, output, batch_id),
+            lambda: stations.save(batch_id, _without_outdated(versions, readings)),
+        )
 
     return start_steps(union_all([flag_stale(feeds.readings(), freshness), changes]), step, progress, every)
 
 
-def _deliver(judged: DataFrame, batch_id: int, publish: Step, output: str) -> None:
-    append_once(rejected_readings(judged), f"{output}/rejects", batch_id, ["feed"])
-    publish(valid_points(judged), batch_id)
+def _quarantine(validated: DataFrame, output: str, batch_id: int) -> None:
+    append_once(rejected_readings(validated), f"{output}/rejects", batch_id, ["feed"])
 
 
 def _without_outdated(versions: DataFrame, readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.functions.clock import clock_from_micros, clock_micros, hour_start, micros, utc_clock, utc_date
 from stillwell.functions.levels import warning_stage
-from stillwell.operators.cleaning import MAX_AGE, ON_ARRIVAL, judge
+from stillwell.operators.cleaning import MAX_AGE, MAX_LEAD, ON_ARRIVAL, validate
 from stillwell.operators.ordered import with_running
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import along_series, measured_points
@@ -21,8 +21,6 @@ from stillwell.sources.sinks import key_bucket, upsert
 from stillwell.streaming.running import append_once, start_steps
 from stillwell.streaming.state import CarriedTable
 
-# A reading dated further ahead of its arrival than this comes from a logger with a wrong clock.
-MAX_LEAD = timedelta(hours=8)
 SILENCE = timedelta(hours=8)
 PAIRING_WINDOW = timedelta(hours=8)
 # How far timestamps are expected to run backwards in a log. Memory is held this much longer.
@@ -71,7 +69,7 @@ def start_hourly_levels(
 ) -> StreamingQuery:
     """Summarize the first copy of every fresh point per station and hour of measurement.
 
-    An hour's points are remembered until no fresh point can fall into it any more. That is judged by
+    An hour's points are remembered until no fresh point can fall into it any more. That is decided by
     arrival time, so a reading dated far ahead closes nothing.
     """
     hour = [*SERIES, "hour_start"]
@@ -200,7 +198,7 @@ def start_reject_rates(
     """
     reason = F.col("reject_reason")
     counts = (
-        judge(readings, stations)
+        validate(readings, stations)
         .select("ingest_ts", reason)
         .withWatermark("ingest_ts", f"{micros(lateness)} microseconds")
         .groupBy(F.window("ingest_ts", "1 hour", "15 minutes"))

@@ -87,7 +87,8 @@ def crowds(size):
 
 
 def assert_rounds_are_exact(spark, rows, spans):
-    result = kept_per_span(frame(spark, POINT, rows + rows[::7]), IDENTITY, "ingest_ts", LOG_ORDER, spans, gather_limit=8)
+    with_repeats = frame(spark, POINT, rows + rows[::7])
+    result = kept_per_span(with_repeats, IDENTITY, "ingest_ts", LOG_ORDER, spans, gather_limit=8)
     expected = [(span // timedelta(microseconds=1), seq) for span in spans for seq in kept_one_by_one(rows, span)]
     assert values(result, "span_micros", "seq") == expected
 

@@ -48,7 +48,8 @@ def test_arrival_lag(spark, tables):
 
 
 def test_distinct_readings(spark, tables):
-    rows = exact(f"SELECT feed, {ARRIVAL_DATE}, name || record_time AS reading FROM point_log WHERE reading NOTNULL", tables)
+    sql = f"SELECT feed, {ARRIVAL_DATE}, name || record_time AS reading FROM point_log WHERE reading IS NOT NULL"
+    rows = exact(sql, tables)
     result = values(estimates.approx_distinct_readings(spark, tables))
     assert {row[:2]: row[2] for row in result} == Counter(row[:2] for row in rows)
     for feed, day, _, *found in result:

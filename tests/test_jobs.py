@@ -38,6 +38,9 @@ STATEMENTS = {
     parsing.decode_point_messages: parsing_sql.DECODED_MESSAGES,
     cleaning.clean_line_feed: cleaning_sql.CLEAN_DELIMITED_POINTS,
     cleaning.clean_json_feed: cleaning_sql.CLEAN_JSON_POINTS,
+    cleaning.enrich_by_name: cleaning_sql.VALID_DELIMITED_POINTS,
+    cleaning.enrich_by_id: cleaning_sql.VALID_JSON_POINTS,
+    cleaning.enrich_as_of: cleaning_sql.VALID_ON_ARRIVAL,
     cleaning.json_points_utc: cleaning_sql.JSON_POINTS_BY_INSTANT,
     cleaning.fresh_in_local_zone: cleaning_sql.FRESH_BY_LOCAL_CLOCK,
     cleaning.line_rejects: cleaning_sql.REJECTED_LINES,
@@ -59,6 +62,7 @@ STATEMENTS = {
     maintenance.replay_quarantine: maintenance_sql.RECOVERED_POINTS,
     audit.feed_funnel_daily: audit_sql.DAILY_FUNNEL,
     audit.station_quality_scorecard: audit_sql.STATION_SCORECARD,
+    audit.future_dated_readings: audit_sql.FUTURE_DATED_READINGS,
     audit.lost_corrections: audit_sql.LOST_CORRECTIONS,
     audit.duplicates_let_through: audit_sql.REPUBLISHED_READINGS,
     audit.freshness_limit_sweep: audit_sql.FRESHNESS_SWEEP,
@@ -69,6 +73,7 @@ STATEMENTS = {
     stations.current_stations: stations_sql.CURRENT_STATIONS,
     stations.station_version_history: stations_sql.VALIDITY_PERIODS,
     stations.station_name_collisions: stations_sql.NAME_COLLISIONS,
+    stations.implausible_stations: stations_sql.IMPLAUSIBLE_STATIONS,
     stations.match_stations_across_feeds: stations_sql.CROSS_FEED_MATCHES,
     stations.nearest_stations: stations_sql.NEAREST_STATIONS,
     stations.gauge_site_clusters: stations_sql.SITES,
@@ -120,7 +125,12 @@ def test_on_empty_tables(spark, empty_folder, name):
 
 @pytest.mark.parametrize(
     "job",
-    [cleaning.clean_json_feed, maintenance.replay_quarantine, monitors.stream_reject_monitor, stations.nearest_stations],
+    [
+        cleaning.clean_json_feed,
+        maintenance.replay_quarantine,
+        monitors.stream_reject_monitor,
+        stations.nearest_stations,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_without_broadcasts(spark, odd_folder, no_broadcast, job):

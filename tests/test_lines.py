@@ -54,7 +54,8 @@ def test_only_real_times_of_the_exact_shape_are_read(spark):
 def test_numbers(spark):
     numbers = {"1e2": 100, " -3.5\r": -3.5, "+.5": 0.5, "7.": 7, "-Infinity": -math.inf, "-999": -999}
     numbers |= dict.fromkeys(["1,5", "1 5", "1d", "0x10", "1_0", "٣", "e5", ".", "1e", "\x001"])
-    parsed = in_order(parse_readings(framed(spark, [f"A;{TIME};x;{text}" for text in [*numbers, "NaN"]])), "measurement")
+    lines = [f"A;{TIME};x;{text}" for text in [*numbers, "NaN"]]
+    parsed = in_order(parse_readings(framed(spark, lines)), "measurement")
     assert parsed[:-1] == list(numbers.values())
     assert math.isnan(parsed[-1])
 

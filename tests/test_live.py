@@ -28,10 +28,8 @@ def drain(spark, inbox, start=start_application, tables=DELIMITED_TABLES, **opti
 
 
 def test_a_reading_sees_the_station_of_its_own_time(spark, inbox):
-    inbox.deliver(
-        line_stations=[station_line("Au", 1, level1=100), station_line("Au", 3, level1=200), station_line("Au", 5, " ")],
-        line_readings=[reading_line("Au", 0)],
-    )
+    versions = [station_line("Au", 1, level1=100), station_line("Au", 3, level1=200), station_line("Au", 5, level1=" ")]
+    inbox.deliver(line_stations=versions, line_readings=[reading_line("Au", 0)])
     drain(spark, inbox, start_formatting)
     inbox.deliver(line_readings=[reading_line("au", hour) for hour in (2, 3, 3, 6)])
     points = drain(spark, inbox, start_formatting)
@@ -124,11 +122,13 @@ def test_each_key_of_a_keyed_feed_lies_in_one_bucket(spark, small_tables, tmp_pa
 
 
 def test_landing_files_are_loaded_once_and_unreadable_lines_kept(spark, tmp_path):
-    def load(name, *lines):
-        (tmp_path / "landing/portal").mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landing/portal" / name).write_text("\n".join(lines))
-        start_landing_load(spark, f"{tmp_path}/landing", ["portal"], f"{tmp_path}/raw", f"{tmp_path}/progress").awaitTermination()
-        return values(read_raw_table(spark, f"{tmp_path}/raw"))
+    landing, table = tmp_path / "landing", f"{tmp_path}/raw"
+    (landing / "portal").mkdir(parents=True)
+
+    def load(name, line):
+        (landing / "portal" / name).write_text(line)
+        start_landing_load(spark, str(landing), ["portal"], table, f"{tmp_path}/progress").awaitTermination()
+        return values(read_raw_table(spark, table))
 
     sent = {"seq": 1, "msg_key": "", "msg_value": ' \x02\n"ß" ', "ingest_ts": "2024-03-09T01:00:00.000001+01:00"}
     loaded = ("portal", 1, "", ' \x02\n"ß" ', instant(microseconds=1), None)
@@ -153,4 +153,5 @@ def test_broker_records_in_and_out(spark):
 
     [(topic, key, value)] = values(points_to_records(frame(spark, POINT, [point("Öl", 0)]), {"delimited": "levels"}))
     assert (topic, key) == ("levels", "ÖL".encode())
-    assert json.loads(value) == {"feed": "delimited", "name": "Öl", "record_time": "2024-03-09T00:00:00", "measurement": 1}
+    members = {"feed": "delimited", "name": "Öl", "record_time": "2024-03-09T00:00:00", "measurement": 1}
+    assert json.loads(value) == members

@@ -61,7 +61,8 @@ def test_corrections_bear_repeats_and_any_order_and_leave_other_days_alone(spark
 
 
 def test_only_unrecovered_readings_stay_in_quarantine(spark, tmp_path):
-    stations = [station_line("Late", 5), station_line("Fixed", easting=""), station_line("Fixed", 5), station_line("Au")]
+    stations = [station_line("Late", 5), station_line("Au")]
+    stations += [station_line("Fixed", easting=""), station_line("Fixed", 5)]
     readings = [reading_line(name, 0) for name in ("Late", "Fixed", "Au", "Never")] + [reading_line("Late", 0, "n/a")]
     tables = write_tables(tmp_path, line_readings=readings, line_stations=stations)
     recovered = replay_quarantine(spark, tables, f"{tmp_path}/out")

@@ -46,7 +46,8 @@ def test_nearest_matches_brute_force(spark, k, within_m, cell_limit):
         if within_m is None or row[target] <= within_m
     ]
     labelled = places(spark, targets).withColumnRenamed("seq", "target")
-    found = values(nearest(places(spark, sources), labelled, k, within_m, cell_limit), "seq", "rank", "target", "distance_m")
+    neighbours = nearest(places(spark, sources), labelled, k, within_m, cell_limit)
+    found = values(neighbours, "seq", "rank", "target", "distance_m")
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert np.allclose([row[3] for row in found], [row[3] for row in expected], rtol=0, atol=1e-3)
 

@@ -28,10 +28,25 @@ from stillwell.sources import broker, point_tables
 from stillwell.sources.landing import start_landing_load
 from stillwell.sources.sinks import write_table
 from stillwell.sources.tables import RAW_TABLES, read_feeds, stream_feeds
+from stillwell.streaming.dedup import stream_published
 from stillwell.streaming.live import start_application, start_relay
+from stillwell.streaming.monitors import (
+    start_feed_pairs,
+    start_hourly_levels,
+    start_latest_levels,
+    start_silences,
+    start_warning_changes,
+)
 from stillwell.streaming.running import run_until_stopped
 
 JOB_MODULES = (parsing, cleaning, dedup, live, maintenance, audit, stations, series, monitors, estimates, models)
+MONITORS = {
+    "latest-levels": start_latest_levels,
+    "hourly-levels": start_hourly_levels,
+    "warning-changes": start_warning_changes,
+    "silences": start_silences,
+    "feed-pairs": start_feed_pairs,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -83,6 +98,11 @@ def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    points = stream_published(spark, options.points)
+    run_until_stopped(MONITORS[options.kind](points, options.output, options.progress, every=options.every))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     run_until_stopped(
         start_landing_load(spark, options.landing, options.sources, options.output, options.progress, options.every)
@@ -146,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in (*RAW_TABLES, *(f"{feed}_points" for feed in FEEDS)):
         relay.add_argument(f"--{name.replace('_', '-')}", required=True, metavar="TOPIC")
 
+    monitor = command("monitor", _monitor, "keep a table of levels or alerts from the published points", streaming)
+    monitor.add_argument("kind", choices=MONITORS)
+    monitor.add_argument("--points", required=True, help="the folder `points` in the application's output")
+
     load = command("load", _load, "load JSON-lines files into one raw table", streaming)
     load.add_argument("--landing", required=True, help="folder with one subfolder per source")
     load.add_argument("--sources", nargs="+", required=True)

@@ -14,8 +14,6 @@ from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, JSON, POINT_COLUMNS, STAT
 MAX_AGE = timedelta(hours=8)
 # A reading dated further ahead of its arrival than this comes from a logger with a wrong clock.
 MAX_LEAD = timedelta(hours=8)
-# Reasons that lie with the station, not with the reading. They can go away when the station is fixed.
-STATION_REASONS = ("unknown_station", "bad_station")
 
 
 @dataclass(frozen=True)
@@ -89,10 +87,8 @@ def valid_points(readings: DataFrame, *extra: str) -> DataFrame:
 
 
 def rejected_readings(validated: DataFrame) -> DataFrame:
-    """The complement of `valid_points`, with each reading's cause and raw payload."""
-    return validated.where("reject_reason IS NOT NULL").select(
-        "feed", "seq", "pos", "station_ref", "reject_reason", "payload", "ingest_ts"
-    )
+    """The complement of `valid_points`: each reading as far as it parsed, with its cause and raw payload."""
+    return validated.where("reject_reason IS NOT NULL").drop("station")
 
 
 def point_name() -> Column:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import Weighed, lookup, weigh
 from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         lesser = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns))
         offers = edges.select(F.explode(F.array("one", "other")).alias("old"), lesser.alias("offer"))
-        renames = checkpoint(offers.groupBy("old").agg(F.min("offer")["name"].alias("new")))
+        renames = weigh(offers.groupBy("old").agg(F.min("offer")["name"].alias("new")))
         labels = checkpoint(_renamed(labels, "component", renames))
         contracted = _renamed(_renamed(edges, "one", renames), "other", renames).where("one != other")
         edges, n_edges = checkpoint_and_measure(contracted.distinct(), F.count("*"), store=write_out)
@@ -29,6 +29,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _renamed(df: DataFrame, column: str, renames: DataFrame) -> DataFrame:
-    joined = lookup(df, renames.withColumnRenamed("old", column), [column])
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _renamed(df: DataFrame, column: str, renames: Weighed) -> DataFrame:
+    joined = lookup(df.withColumn("old", F.col(column)), renames, ["old"])
+    return joined.withColumn(column, F.coalesce("new", "old")).drop("old", "new")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from stillwell.functions.clock import clock_micros, micros
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import lookup, weigh
 from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
 from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
@@ -76,32 +76,32 @@ def kept_per_span(
     columns, decides between two exact methods for each: folding them in one row, or `_thin_in_rounds`.
     `df` is thus read more than once, so checkpoint it first if it is costly.
     """
-    fingerprint = F.xxhash64(*identity).alias("_hash")
-    crowded = df.groupBy(fingerprint).count().where(F.col("count") > gather_limit).select("_hash")
-    crowded, n_crowded = checkpoint_and_measure(crowded, F.count("*"))
+    fingerprint = F.xxhash64(*identity)
+    crowded = weigh(df.groupBy(fingerprint.alias("_hash")).count().where(F.col("count") > gather_limit).drop("count"))
 
     # Rows kept before go first, and lie too far apart to suppress each other.
     rows = df.withColumn("_new", F.lit(True))
     if kept_before is not None:
         rows = union_all([rows, kept_before.withColumn("_new", F.lit(False))])
+    rows = rows.withColumn("_hash", fingerprint)
     at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
     carried = [name for name in dict.fromkeys(["_new", *order, *df.columns]) if name not in identity]
-    copies = rows.select(fingerprint, *identity, F.struct(*carried, at.alias("_at")).alias("_copy"))
+    copy = F.struct(*carried, at.alias("_at"))
     each_span = F.explode(F.array(*(F.lit(micros(span)).cast("long") for span in spans)))
 
     kept = []
-    if n_crowded:
-        crowds = lookup(copies, crowded, ["_hash"], "left_semi").drop("_hash")
+    if crowded.size:
+        crowds = lookup(rows, crowded, ["_hash"], "left_semi").select(*identity, copy.alias("_copy"))
         kept.append(_thin_in_rounds(crowds, identity, each_span))
-        copies = lookup(copies, crowded, ["_hash"], "left_anti")
-    kept.append(_thin_gathered(copies, identity, each_span))
+        rows = lookup(rows, crowded, ["_hash"], "left_anti")
+    kept.append(_thin_gathered(rows, identity, copy, each_span))
     unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
     return unpacked.where("_new").select(*df.columns, "span_micros")
 
 
-def _thin_gathered(copies: DataFrame, identity: Sequence[str], each_span: Column) -> DataFrame:
+def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, each_span: Column) -> DataFrame:
     # Gathering before the shuffle would save next to nothing, since most identities have one row.
-    gathered = copies.repartition("_hash").groupBy("_hash", *identity).agg(F.collect_list("_copy").alias("_copies"))
+    gathered = rows.repartition("_hash").groupBy("_hash", *identity).agg(F.collect_list(copy).alias("_copies"))
     kept = F.when(F.size("_copies") == 1, F.col("_copies")).otherwise(_thin(F.sort_array("_copies")))
     return compute_once(gathered.withColumn("span_micros", each_span), _kept=kept).drop("_hash", "_copies")
 
@@ -110,7 +110,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Colum
     """Apply the rule to identities with any number of copies, without gathering them.
 
     Each round settles a leading stretch of an identity's pending rows and removes all rows that the
-    kept ones suppress. One round usually covers `SLOTS` horizons, a month with the default span.
+    kept ones suppress. One round covers up to `SLOTS` horizons, two months with the default span.
     """
     group = [*identity, "span_micros"]
     # Of copies with one and the same time, only the first can be kept.

@@ -1,6 +1,7 @@
 """Joins from many rows to few that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -20,9 +21,21 @@ SALTS = 16
 FAN_OUT = 32
 
 
+@dataclass(frozen=True)
+class Weighed:
+    """A checkpointed table and its measured `size` in bytes, which is 0 only if it is empty."""
+
+    rows: DataFrame
+    size: int
+
+
+def weigh(table: DataFrame) -> Weighed:
+    return Weighed(*checkpoint_and_measure(table, _total_bytes(table)))
+
+
 def lookup(
     facts: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Weighed,
     key: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
@@ -35,8 +48,20 @@ def lookup(
     spread over `salts` partitions, which adaptive execution splits further if they are still skewed.
     The two sides must share no column name besides the key.
     """
-    table, table_bytes = checkpoint_and_measure(table, _total_bytes(table))
-    return _join_by_size(facts, table, table_bytes, key, how, condition, salts)
+    weighed = table if isinstance(table, Weighed) else weigh(table)
+    rows = weighed.rows
+    small = weighed.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if not small and salts > 1:
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(salts)))
+        rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        key = [*key, "_salt"]
+    their_key = {name: f"_their_{name}" for name in key}
+    rows = rows.withColumnsRenamed(their_key)
+    matches = reduce(and_, (F.col(ours) == F.col(theirs) for ours, theirs in their_key.items()))
+    if condition is not None:
+        matches &= condition
+    joined = facts.join(F.broadcast(rows) if small else by_shuffle(rows), matches, how)
+    return joined.drop("_salt", *their_key.values())
 
 
 def by_shuffle(df: DataFrame) -> DataFrame:
@@ -68,33 +93,10 @@ def join_as_of(
     )
     periods, size, most_versions = checkpoint_and_measure(periods, _total_bytes(periods), F.max("_number"))
     if most_versions <= FAN_OUT:
-        return _join_by_size(facts, periods.drop("_number"), size, key, "left", is_current).drop("_from", "_until")
+        return lookup(facts, Weighed(periods, size), key, condition=is_current).drop("_number", "_from", "_until")
     return _join_down_tree(facts, last_per_key(versions, [*key, "_from"], [tiebreak], [tiebreak]), key, is_current)
 
 
-def _join_by_size(
-    facts: DataFrame,
-    table: DataFrame,
-    table_bytes: int,
-    key: Sequence[str],
-    how: str,
-    condition: Column | None,
-    salts: int = SALTS,
-) -> DataFrame:
-    small = table_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if not small and salts > 1:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(salts)))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        key = [*key, "_salt"]
-    their_key = {name: f"_their_{name}" for name in key}
-    table = table.withColumnsRenamed(their_key)
-    matches = reduce(and_, (F.col(ours) == F.col(theirs) for ours, theirs in their_key.items()))
-    if condition is not None:
-        matches &= condition
-    joined = facts.join(F.broadcast(table) if small else by_shuffle(table), matches, how)
-    return joined.drop("_salt", *their_key.values())
-
-
 def _join_down_tree(facts: DataFrame, versions: DataFrame, key: Sequence[str], is_current: Column) -> DataFrame:
     periods, most_versions = checkpoint_and_measure(_numbered_periods(checkpoint(versions), key), F.max("_number") + 1)
     width = FAN_OUT

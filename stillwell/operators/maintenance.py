@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.clock import utc_date, utc_midnight
 from stillwell.operators.cleaning import (
-    STATION_REASONS,
+    flag_stale,
     keep_fresh,
+    rejected_readings,
     valid_points,
     with_current_station,
     with_reject_reason,
@@ -37,11 +38,15 @@ def points_as_published(
     return kept.withColumn("arrival_date", utc_date("ingest_ts"))
 
 
-def held_readings(feeds: RawFeeds) -> DataFrame:
-    """Sound, fresh readings whose station was missing or malformed on arrival; `first_reason` says which."""
-    validated = with_reject_reason(with_station_on_arrival(keep_fresh(feeds.readings()), feeds.versions()))
-    held = validated.where(F.col("reject_reason").isin(*STATION_REASONS))
-    return held.withColumnRenamed("reject_reason", "first_reason").drop("station")
+def rejects_on_arrival(feeds: RawFeeds) -> DataFrame:
+    """What the live application rejects."""
+    readings = with_station_on_arrival(flag_stale(feeds.readings()), feeds.versions())
+    return rejected_readings(with_reject_reason(readings))
+
+
+def held_readings(rejects: DataFrame) -> DataFrame:
+    """The rejects that are sound and fresh, so that only their station is to blame; `first_reason` says how."""
+    return rejects.where("fault IS NULL").withColumnRenamed("reject_reason", "first_reason")
 
 
 def retry_held(held: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:

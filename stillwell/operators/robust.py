@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.binding import let
 from stillwell.functions.levels import is_finite
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import lookup, weigh
 from stillwell.operators.rows import compute_once, union_all
 from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
 
@@ -52,10 +52,9 @@ def sigma_clip(
     distributed aggregation per round.
     """
     counts = checkpoint(df.groupBy(*key, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
-    large = counts.groupBy(*key).count().where(F.col("count") > gather_limit).select(*key)
-    large, n_large = checkpoint_and_measure(large, F.count("*"))
+    large = weigh(counts.groupBy(*key).count().where(F.col("count") > gather_limit).select(*key))
     results = []
-    if n_large:
+    if large.size:
         results.append(_clip_in_rounds(checkpoint(lookup(counts, large, key, "left_semi")), key, sigmas))
         counts = lookup(counts, large, key, "left_anti")
     results.append(_clip_gathered(counts, key, sigmas))

@@ -7,6 +7,8 @@ the radius touches, and opens crowded cells into smaller ones while tightening t
 only ever compared with the targets of cells that hold at most `CELL_LIMIT`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ _TOP_LEVEL = 34
 # Covers the rounding to the lattice at both ends of two distances.
 _SLACK_MM = 4
 _AXES = ("x", "y", "z")
+_ENDS = {"low": -1, "high": 1}
 _SPOT = ("group", "lon", "lat")
 
 
@@ -37,7 +40,7 @@ def nearest(
     spots = _placed(sources.select(*_SPOT).distinct())
     top_level = _TOP_LEVEL if within_m is None else min(int(within_m * 1000 + _SLACK_MM).bit_length(), _TOP_LEVEL)
     members = _in_every_cell(targets, top_level)
-    cells = checkpoint(_boxes(members))
+    cells = checkpoint(_boxes(members, "group", "cell"))
     if within_m is None:
         spots = _with_safe_radius(spots, cells, k)
     else:
@@ -53,35 +56,43 @@ def nearest(
     return lookup(sources, closest, _SPOT, "inner")
 
 
-def with_site(places: DataFrame, link_m: float) -> DataFrame:
+def with_site(places: DataFrame, link_m: float, cell_limit: int = CELL_LIMIT) -> DataFrame:
     """Add `site`, a value shared by exactly the rows that a chain of links up to `link_m` long connects.
 
-    Cells are chosen so small that all their positions are linked. Two nearby cells are linked if some
-    position of one has its nearest position of the other in range, so no pairs are listed within a crowd.
+    Cells are chosen so small that all their positions are linked, which leaves the links between cells.
     """
-    reach = link_m * 1000.0 + _SLACK_MM
     level = int((link_m * 1000 - _SLACK_MM) / 3**0.5).bit_length() - 1
     placed = _placed(places).withColumn("cell", _cell_at(F.lit(level)))
     spots = checkpoint(placed.select("lon", "lat", *_AXES, "cell").distinct())
+    sites = connected_components(_linked_cells(spots, link_m, cell_limit)).toDF("cell", "site")
+    return lookup(placed, sites, ["cell"]).select(*places.columns, F.coalesce("site", "cell").alias("site"))
+
 
-    boxes = checkpoint(_boxes(spots.withColumn("group", F.lit(0))))
-    widened = {f"{a}_low": F.floor(F.col(f"{a}_low") - reach) for a in _AXES}
-    widened |= {f"{a}_high": F.ceil(F.col(f"{a}_high") + reach) for a in _AXES}
-    around = _cells_in_box(boxes.withColumns(widened).withColumnRenamed("cell", "home"), F.lit(level))
-    adjacent = around.where("home < cell").join(by_shuffle(boxes), "cell", "left_semi")
-    adjacent = adjacent.select(F.col("home").alias("cell"), F.col("cell").alias("group"))
+def _linked_cells(spots: DataFrame, link_m: float, cell_limit: int) -> DataFrame:
+    """The pairs of cells that have two spots within `link_m` of each other.
+
+    A spot is compared with every spot of a small cell nearby, but only with its nearest in a crowded one.
+    """
+    boxes = _boxes(spots, "cell")
+    reach = math.ceil(link_m * 1000) + _SLACK_MM
+    widened = {f"{axis}_{end}": F.col(f"{axis}_{end}") + sign * reach for axis in _AXES for end, sign in _ENDS.items()}
+    around = _cells_in_box(boxes.withColumns(widened).withColumnRenamed("cell", "group"), F.col("group.level"))
+    adjacent = around.where("cell < group").join(by_shuffle(boxes.select("cell")), "cell")
+    is_crowded = F.col("size") > cell_limit
+    visits = lookup(spots.select("cell", "lon", "lat"), adjacent.select("cell", "group", "size"), ["cell"], "inner")
+    visits, n_crowded = checkpoint_and_measure(visits, F.count_if(is_crowded))
 
-    sources = checkpoint(lookup(spots.select("cell", "lon", "lat"), adjacent, ["cell"], "inner"))
     targets = spots.select(F.col("cell").alias("group"), "lon", "lat", F.struct("lon", "lat").alias("target"))
-    links = nearest(sources, targets, 1, link_m).select("cell", "group")
-    sites = connected_components(links).toDF("cell", "site")
-    return lookup(placed, sites, ["cell"]).select(*places.columns, F.coalesce("site", "cell").alias("site"))
+    in_range = great_circle_m(*map(F.col, ("lon", "lat", "target.lon", "target.lat"))) <= link_m
+    links = [visits.where(~is_crowded).join(by_shuffle(targets.select("group", "target")), "group").where(in_range)]
+    if n_crowded:
+        links.append(nearest(visits.where(is_crowded), targets, 1, link_m, cell_limit))
+    return union_all(link.select("cell", "group") for link in links)
 
 
 def _uncrowded_cells_in_reach(spots: DataFrame, cells: DataFrame, k: int, cell_limit: int) -> DataFrame:
     """Pairs of a spot and a small cell that, between them, hold the spot's `k` nearest targets."""
-    ball = {f"{a}_low": F.floor(F.col(a) - F.col("radius")) for a in _AXES}
-    ball |= {f"{a}_high": F.ceil(F.col(a) + F.col("radius")) for a in _AXES}
+    ball = {f"{axis}_{end}": F.col(axis) + sign * F.ceil("radius") for axis in _AXES for end, sign in _ENDS.items()}
     regions = spots.withColumns(ball)
     sure_reach = F.min(F.when(F.col("size") >= k, _farthest_in_box())).over(Window.partitionBy("lon", "lat", "group"))
     is_crowded = (F.col("size") > cell_limit) & (F.col("cell.level") > 0)
@@ -135,10 +146,10 @@ def _in_every_cell(placed: DataFrame, top_level: int) -> DataFrame:
     return levels.withColumn("cell", _cell_at(F.col("_level"))).drop("_level")
 
 
-def _boxes(members: DataFrame) -> DataFrame:
+def _boxes(members: DataFrame, *key: str) -> DataFrame:
     lows = (F.min(axis).alias(f"{axis}_low") for axis in _AXES)
     highs = (F.max(axis).alias(f"{axis}_high") for axis in _AXES)
-    return members.groupBy("group", "cell").agg(F.count("*").alias("size"), *lows, *highs)
+    return members.groupBy(*key).agg(F.count("*").alias("size"), *lows, *highs)
 
 
 def _cells_in_box(boxes: DataFrame, level: Column) -> DataFrame:

@@ -86,4 +86,5 @@ def _enriched(feeds: RawFeeds) -> DataFrame:
 
 
 def _rejects(feeds: RawFeeds) -> DataFrame:
-    return rejected_readings(validate(feeds.readings(), current_stations(feeds.versions()))).drop("feed")
+    rejects = rejected_readings(validate(feeds.readings(), current_stations(feeds.versions())))
+    return rejects.select("seq", "pos", "station_ref", "reject_reason", "payload", "ingest_ts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.clock import utc_date
 from stillwell.operators.cleaning import clean_points
-from stillwell.operators.maintenance import held_readings, refresh_station_facts, retry_held
+from stillwell.operators.maintenance import held_readings, refresh_station_facts, rejects_on_arrival, retry_held
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER
@@ -78,7 +78,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str, output: str | None = N
     """
     output = output or new_folder(spark, "replayed")
     feeds = read_feeds(spark, data_dir)
-    held = write_table(held_readings(feeds), f"{output}/quarantine")
+    held = write_table(held_readings(rejects_on_arrival(feeds)), f"{output}/quarantine")
     recovered, still_held = retry_held(held, current_stations(feeds.versions()))
     recovered = write_table(recovered, f"{output}/recovered")
     # This replaces only what was written above: `write_table` refuses a path that is already taken.

@@ -37,6 +37,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, _PUBLISHED)
 
 
+def stream_published(spark: SparkSession, path: str) -> DataFrame:
+    """The published points as a stream, for jobs downstream. The table must hold some points already."""
+    return spark.readStream.schema(_PUBLISHED).parquet(path)
+
+
 @dataclass(frozen=True)
 class Deduplicator:
     """The rule of `dedup_within_horizon`, continued from micro-batch to micro-batch.

@@ -18,7 +18,7 @@ from stillwell.operators.series import along_series, measured_points
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, FEEDS, JSON, SERIES
 from stillwell.scratch import checkpoint
 from stillwell.sources.sinks import key_bucket, upsert
-from stillwell.streaming.running import append_once, start_steps
+from stillwell.streaming.running import append_once, one_state_store_per_core, start_steps
 from stillwell.streaming.state import CarriedTable
 
 SILENCE = timedelta(hours=8)
@@ -218,7 +218,8 @@ def start_reject_rates(
     def step(batch: DataFrame, _: int) -> None:
         upsert(batch, output, ["window_start"], ["n_messages"], ["window_month"])
 
-    return start_steps(counts.withColumns(derived).drop("window"), step, progress, every, "update")
+    with one_state_store_per_core(readings.sparkSession):
+        return start_steps(counts.withColumns(derived).drop("window"), step, progress, every, "update")
 
 
 def _plausibly_dated(points: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ micro-batches, or None to work off the available input and then end.
 
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -44,6 +45,21 @@ def start_steps(
     return _writer(stream, progress, every).outputMode(output_mode).foreachBatch(cached_step).start()
 
 
+@contextmanager
+def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started within no more shuffle partitions than there are cores.
+
+    Spark commits one state store per partition and micro-batch, however little it holds.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def append_once(
     rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> None:

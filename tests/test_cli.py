@@ -35,8 +35,13 @@ def test_backfill_takes_a_range_of_days(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/points"), "measurement") == [4]
 
 
-def test_live_writes_one_output_per_feed(spark, inbox):
+def test_live_writes_one_output_per_feed_and_a_monitor_follows_it(spark, inbox):
     inbox.deliver(**FEEDS)
     cli.main(["live", "--inbox", inbox.path, "--output", inbox.output, "--progress", inbox.progress, "--max-age", "2"])
     assert values(spark.read.parquet(f"{inbox.output}/points/feed=delimited"), "measurement") == [1]
     assert values(spark.read.parquet(f"{inbox.output}/points/feed=json"), "measurement") == [4]
+
+    places = ["--output", f"{inbox.folder}/latest", "--progress", f"{inbox.folder}/latest-progress"]
+    cli.main(["monitor", "latest-levels", "--points", f"{inbox.output}/points", *places])
+    latest = spark.read.parquet(f"{inbox.folder}/latest")
+    assert values(latest, "feed", "measurement") == [("delimited", 1), ("json", 4)]

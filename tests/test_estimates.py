@@ -1,17 +1,12 @@
 """Each estimate against the exact answer, within the error that its job promises."""
 
 import math
-from collections import Counter
-from datetime import timedelta
 
 import pytest
 
-from stillwell.plans import estimates
-from stillwell.plans.cleaning_sql import ARRIVAL_DATE
-from stillwell.plans.parsing_sql import LINE_READINGS
-from stillwell.plans.series_sql import SERIES
+from stillwell.plans import estimates, estimates_sql
 from tests.build import values, write_tables
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 
 
@@ -37,42 +32,31 @@ def assert_quantiles(result, groups, shares, error):
 
 
 def test_level_quantiles(spark, tables):
-    groups = exact(f"SELECT feed, station_key, list(measurement) FROM ({SERIES}) GROUP BY ALL", tables)
-    assert_quantiles(values(estimates.approx_level_quantiles(spark, tables)), groups, (0.05, 0.5, 0.95, 0.99), 0.01)
+    result = values(estimates.approx_level_quantiles(spark, tables))
+    assert_quantiles(result, exact(estimates_sql.LEVELS_PER_SERIES, tables), (0.05, 0.5, 0.95, 0.99), 0.01)
 
 
 def test_arrival_lag(spark, tables):
-    lag = "(epoch_us(timezone('Europe/Berlin', ingest_ts)) - epoch_us(record_time)) / 1e6"
-    sql = f"SELECT feed, {ARRIVAL_DATE}, list({lag}) FROM point_log WHERE record_time IS NOT NULL GROUP BY ALL"
-    assert_quantiles(values(estimates.approx_arrival_lag(spark, tables)), exact(sql, tables), (0.5, 0.9, 0.99), 0.001)
+    result = values(estimates.approx_arrival_lag(spark, tables))
+    assert_quantiles(result, exact(estimates_sql.LAGS_PER_DAY, tables), (0.5, 0.9, 0.99), 0.001)
 
 
 def test_distinct_readings(spark, tables):
-    sql = f"SELECT feed, {ARRIVAL_DATE}, name || record_time AS reading FROM point_log WHERE reading IS NOT NULL"
-    rows = exact(sql, tables)
     result = values(estimates.approx_distinct_readings(spark, tables))
-    assert {row[:2]: row[2] for row in result} == Counter(row[:2] for row in rows)
-    for feed, day, _, *found in result:
-        for days_back, estimate in zip((0, 1, 1000), found, strict=True):
-            true = len({reading for f, d, reading in rows if f == feed and day - timedelta(days_back) <= d <= day})
-            assert abs(estimate - true) <= max(0.05 * true, 2)
+    for found, true in zip(result, sorted(exact(estimates_sql.DISTINCT_READINGS, tables)), strict=True):
+        assert found[:3] == true[:3]
+        assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
 def test_heavy_senders(spark, tables):
-    sql = f"""
-        SELECT feed, day, ref, count(*) AS sent, sum(count(*)) OVER (PARTITION BY feed, day) AS total
-        FROM (SELECT 'delimited' AS feed, {ARRIVAL_DATE} AS day, station_key AS ref FROM ({LINE_READINGS})
-              UNION ALL SELECT 'json', {ARRIVAL_DATE}, substr(msg_key, 7) FROM json_batches)
-        WHERE ref <> '' GROUP BY feed, day, ref QUALIFY 100 * sent >= total"""
-    assert values(estimates.approx_heavy_senders(spark, tables)) == sorted(exact(sql, tables))
+    assert_same_rows(estimates.approx_heavy_senders(spark, tables), run_sql(estimates_sql.HEAVY_SENDERS, tables))
 
 
 def test_the_bloom_filter_misses_nothing_and_rarely_errs(spark, tables):
-    sql = f"SELECT name, record_time FROM ({LINE_READINGS}) WHERE fault IS NULL"
-    seen = set(exact("SELECT name, record_time FROM point_log WHERE feed = 'delimited'", tables))
     result = values(estimates.approx_seen_before(spark, tables))
-    assert {row[:2]: row[2] for row in result} == Counter(exact(sql, tables))
-    old = [row[3] for row in result if row[:2] in seen]
-    new = [row[3] for row in result if row[:2] not in seen]
+    truth = sorted(exact(estimates_sql.READINGS_SEEN_BEFORE, tables))
+    assert [row[:3] for row in result] == [row[:3] for row in truth]
+    old = [found[3] for found, true in zip(result, truth) if true[3]]
+    new = [found[3] for found, true in zip(result, truth) if not true[3]]
     assert old and all(old)
     assert sum(new) <= max(0.01 * len(new), 5)

@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stillwell.operators.cleaning import Freshness
+from stillwell.operators.feeds import delimited_versions
+from stillwell.operators.maintenance import held_readings, retry_held
+from stillwell.operators.stations import current_stations
 from stillwell.plans.live import key_line_feeds
-from stillwell.schemas import POINT
+from stillwell.schemas import MESSAGE, POINT
 from stillwell.sources.broker import points_to_records, records_to_feeds
 from stillwell.sources.landing import read_raw_table, start_landing_load
 from stillwell.sources.tables import DELIMITED_TABLES, JSON_TABLES, stream_feeds, stream_table
@@ -37,6 +40,15 @@ def test_a_reading_sees_the_station_of_its_own_time(spark, inbox):
     assert values(spark.read.parquet(f"{inbox.output}/rejects"), "reject_reason") == ["bad_station", "unknown_station"]
 
 
+def test_rejects_can_be_retried_once_their_station_is_known(spark, inbox):
+    inbox.deliver(line_readings=[reading_line("Au", 0), reading_line("Au", 0, at=9), reading_line("Berg", 0)])
+    drain(spark, inbox)
+    stations = current_stations(delimited_versions(frame(spark, MESSAGE, [station_line("Au", 20)])))
+    recovered, still_held = retry_held(held_readings(spark.read.parquet(f"{inbox.output}/rejects")), stations)
+    assert values(recovered, "name", "ingest_ts") == [("Au", instant(0))]
+    assert values(still_held, "name") == ["Berg"]
+
+
 def test_old_versions_are_released_but_the_current_one_and_deletions_stay(spark, inbox):
     renames = [json_station("a", f"Name {hour}", hour) for hour in range(5)]
     withdrawn = [json_station("b", "Gone", 0), json_station("b", None, 1, deleted=True)]

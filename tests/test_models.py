@@ -10,7 +10,7 @@ import pytest
 
 from stillwell.models.linear import LinearModel
 from stillwell.plans import models
-from stillwell.plans.series_sql import HOURLY_LEVELS, SERIES
+from stillwell.plans.models_sql import AUTOCORRELATIONS, LEVELS_THREE_HOURS_APART, ONSET_CASES
 from tests.build import START, clock, point, values, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
@@ -23,13 +23,7 @@ def area_under_curve(scores, outcomes):
 
 def test_forecasts_beat_no_change(spark, medium_tables, tmp_path):
     result = models.forecast_levels(spark, medium_tables, str(tmp_path))
-    levels = f"""
-        WITH hours AS ({HOURLY_LEVELS})
-        SELECT a.feed, a.station_key, a.hour_start, a.level AS current_level, b.level AS actual_level
-        FROM hours a LEFT JOIN hours b
-        ON a.feed = b.feed AND a.station_key = b.station_key AND b.hour_start = a.hour_start + INTERVAL 3 HOUR
-        WHERE a.hour_start >= '{models.HOLDOUT_START}'"""
-    assert_same_rows(result.drop("forecast_level"), run_sql(levels, medium_tables))
+    assert_same_rows(result.drop("forecast_level"), run_sql(LEVELS_THREE_HOURS_APART, medium_tables))
 
     rows = result.toArrow().to_pandas()
     errors = [(rows[name] - rows.actual_level).abs().mean() for name in ("forecast_level", "current_level")]
@@ -41,16 +35,7 @@ def test_forecasts_beat_no_change(spark, medium_tables, tmp_path):
 
 def test_onset_probabilities_beat_the_distance_to_the_level(spark, medium_tables, tmp_path):
     result = models.predict_warning_onset(spark, medium_tables, str(tmp_path))
-    cases = f"""
-        WITH points AS (SELECT *, date_trunc('hour', record_time) AS hour_start FROM ({SERIES})),
-        cases AS (SELECT * FROM points
-                  QUALIFY row_number() OVER (PARTITION BY feed, station_key, hour_start ORDER BY record_time DESC) = 1)
-        SELECT feed, station_key, c.hour_start, c.measurement, c.level1, bool_or(p.measurement >= c.level1) AS reached
-        FROM cases c JOIN points p USING (feed, station_key)
-        WHERE isfinite(c.level1) AND c.measurement < c.level1 AND c.hour_start >= '{models.HOLDOUT_START}'
-          AND date_diff('hour', c.hour_start, p.hour_start) BETWEEN 1 AND 6
-        GROUP BY ALL"""
-    assert_same_rows(result.drop("probability"), run_sql(cases, medium_tables))
+    assert_same_rows(result.drop("probability"), run_sql(ONSET_CASES, medium_tables))
 
     rows = result.toArrow().to_pandas()
     areas = [area_under_curve(scores, rows.reached) for scores in (rows.probability, rows.measurement - rows.level1)]
@@ -97,15 +82,7 @@ def test_predictions_are_finite_on_odd_rows(spark, tmp_path, job):
 
 def test_regimes_are_tight_clusters_of_the_true_correlations(spark, medium_tables, tmp_path):
     result = models.cluster_station_regimes(spark, medium_tables, str(tmp_path))
-    correlations = f"""
-        WITH hours AS ({HOURLY_LEVELS}),
-        lags AS (
-            SELECT feed, station_key, date_diff('hour', a.hour_start, b.hour_start) AS lag, corr(a.level, b.level) AS r
-            FROM hours a JOIN hours b USING (feed, station_key) WHERE lag IN (6, 12, 24)
-            GROUP BY ALL HAVING count(*) >= 48 AND isfinite(r))
-        SELECT feed, station_key, {", ".join(f"max(r) FILTER (lag = {lag}) AS r{lag}" for lag in (6, 12, 24))}
-        FROM lags GROUP BY ALL HAVING count(*) = 3"""
-    assert_same_rows(result.drop("regime"), run_sql(correlations, medium_tables))
+    assert_same_rows(result.drop("regime"), run_sql(AUTOCORRELATIONS, medium_tables))
 
     rows = result.toArrow().to_pandas()
     profiles = rows[["r6", "r12", "r24"]]

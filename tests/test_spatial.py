@@ -58,14 +58,15 @@ def test_too_few_targets_give_fewer_rows(spark):
     assert values(nearest(sources, targets, 3), "seq", "rank", "target") == [(0, 1, 0), (0, 2, 1)]
 
 
-def test_sites_match_brute_force(spark):
+@pytest.mark.parametrize("cell_limit", [256, 1])
+def test_sites_match_brute_force(spark, cell_limit):
     chain = [(9 + 0.0033 * link, 48) for link in range(40)]
     broken_chain = [(9 + 0.0034 * link, 47) for link in range(5)]
     positions = np.vstack([scatter(1), chain, broken_chain])
     connected = distances(positions, positions) <= 250
     for _ in range(9):
         connected = connected @ connected
-    members = with_site(places(spark, positions), 250).groupBy("site").agg({"seq": "collect_set"}).collect()
+    members = with_site(places(spark, positions), 250, cell_limit).groupBy("site").agg({"seq": "collect_set"}).collect()
     assert {frozenset(row[1]) for row in members} == {frozenset(np.flatnonzero(row)) for row in connected}
 
 

@@ -161,11 +161,11 @@ def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _thin(ordered: Column) -> Column:
-    """The rule itself, over one identity's copies in order."""
+    """The rule itself, over one identity's copies in order. The last kept, likeliest to suppress, stands first."""
 
     def step(kept: Column, copy: Column) -> Column:
         suppressed = F.exists(kept, lambda earlier: _is_near(earlier["_at"], copy["_at"]))
-        return F.when(suppressed, kept).otherwise(F.concat(kept, F.array(copy)))
+        return F.when(suppressed, kept).otherwise(F.concat(F.array(copy), kept))
 
     return F.aggregate(ordered, F.slice(ordered, 1, 1), step)
 

@@ -1,8 +1,10 @@
 """Each station's water levels as a time series, and what can be read from it.
 
-A series has one point per record time. Scans along it run per station and day (see `ordered`), so a
-station's history is never sorted in one task. Operators that take `series` expect the result of
-`level_series`; those that also need thresholds or positions take the `points` themselves.
+A series has one point per record time. Scans along it run per station and day (see `ordered`): however
+much a gauge resends, and even if it reports every second, that is 86,400 points at most.
+
+Operators that take `series` expect the result of `level_series`. Those that also need thresholds or
+positions take the `points` themselves.
 """
 
 from collections.abc import Callable

@@ -44,8 +44,8 @@ def write_out(df: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(
     df: DataFrame, *aggregates: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
-) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Store `df` and, in the same pass, compute whole-number aggregates over it (0 where null)."""
+) -> tuple:
+    """Store `df` and return it, followed by `aggregates` over it from the same pass; 0 if it is empty."""
     observation = Observation()
     names = [f"measure{number}" for number in range(len(aggregates))]
     stored = store(df.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))

@@ -4,7 +4,7 @@ Spark stages every write and commits it when all tasks are done, so a lost execu
 partial result. The commit itself is a series of renames, not a transaction: give each table one writer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from stillwell.operators.rows import last_per_key
 from stillwell.schemas import LOG_ORDER
-from stillwell.scratch import checkpoint
+from stillwell.scratch import checkpoint_and_measure
 from stillwell.sources import folders
 
 KEY_BUCKETS = 4
@@ -23,10 +23,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if folders.exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return empty_table(spark, schema)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
@@ -54,16 +50,19 @@ def upsert(
     Applying changes twice or out of turn therefore does no harm. Only the partitions that the changes
     fall into are read and rewritten, so the partition columns must follow from the key.
     """
-    changes = checkpoint(changes)
-    merged = last_per_key(_partitions_of(changes, path, partition_by).unionByName(changes), key, order)
-    replace_partitions(compacted(merged, partition_by), path, partition_by)
+    changes, *touched = checkpoint_and_measure(changes, *map(F.collect_set, partition_by))
+    if any(touched):
+        stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
+        merged = last_per_key(stored.unionByName(changes), key, order)
+        replace_partitions(compacted(merged, partition_by), path, partition_by)
 
 
 def insert_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
     """Append the `rows`, one per key, whose key isn't stored yet. Stored files are never rewritten."""
-    rows = checkpoint(rows)
-    missing = rows.join(_partitions_of(rows, path, partition_by), list(key), "left_anti")
-    compacted(missing, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows, *touched = checkpoint_and_measure(rows, *map(F.collect_set, partition_by))
+    if any(touched):
+        missing = rows.join(_read_partitions(path, rows, dict(zip(partition_by, touched))), list(key), "left_anti")
+        compacted(missing, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def key_bucket(key: str, buckets: int = KEY_BUCKETS) -> Column:
@@ -82,11 +81,8 @@ def write_messages(messages: DataFrame, path: str, buckets: int = KEY_BUCKETS) -
     return write_table(ordered, path, ["feed", "key_bucket"]).drop("key_bucket")
 
 
-def _partitions_of(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """The stored rows of the partitions that `rows` fall into. Only the partitions' names are collected."""
-    stored = read_stored(rows.sparkSession, path, rows.schema)
-    if folders.exists(rows.sparkSession, path):
-        touched = rows.agg(*map(F.collect_set, partition_by)).first()
-        for name, values in zip(partition_by, touched):
-            stored = stored.where(F.col(name).isin(values))
+def _read_partitions(path: str, like: DataFrame, partitions: Mapping[str, list]) -> DataFrame:
+    stored = read_stored(like.sparkSession, path, like.schema)
+    for name, values in partitions.items():
+        stored = stored.where(F.col(name).isin(values))
     return stored

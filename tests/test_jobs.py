@@ -1,6 +1,7 @@
 """Every job against its statement in SQL, on the sample tables and on tables full of odd rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -94,33 +95,44 @@ STATEMENTS = {
     monitors.stream_cross_feed_pairs: monitors_sql.FEED_PAIRS,
     monitors.stream_reject_monitor: monitors_sql.REJECT_RATES,
 }
-every_stated_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+def job_name(job):
+    return job.__name__
 
 
 @pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def folders(spark, small_tables, tmp_path_factory):
+    return {
+        "sample": small_tables,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def runs(request, spark, folders):
+    """The finished run of each selected test's job. On tables this small jobs mostly wait, so several run at once."""
 
+    def run(job, tables):
+        cut_finer = tables == "odd" and "slices" in inspect.signature(job).parameters
+        return job(spark, folders[tables], **({"slices": 4} if cut_finer else {})).toArrow()
 
-@every_stated_job
-def test_on_the_sample_tables(spark, small_tables, job):
-    assert_same_rows(job(spark, small_tables), run_sql(STATEMENTS[job], small_tables))
+    selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
 
 
-@every_stated_job
-def test_on_odd_rows_in_more_slices(spark, odd_folder, job):
-    cut = {"slices": 4} if "slices" in inspect.signature(job).parameters else {}
-    assert_same_rows(job(spark, odd_folder, **cut), run_sql(STATEMENTS[job], odd_folder))
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
+def test_a_job_matches_its_statement(runs, folders, job, tables):
+    assert_same_rows(runs[job, tables].result(), run_sql(STATEMENTS[job], folders[tables]))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, empty_folder, name):
-    assert jobs()[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", jobs().values(), ids=job_name)
+def test_no_input_gives_no_rows(runs, job, tables):
+    assert runs[job, tables].result().num_rows == 0
 
 
 @pytest.mark.parametrize(
@@ -131,10 +143,10 @@ def test_on_empty_tables(spark, empty_folder, name):
         monitors.stream_reject_monitor,
         stations.nearest_stations,
     ],
-    ids=lambda job: job.__name__,
+    ids=job_name,
 )
-def test_without_broadcasts(spark, odd_folder, no_broadcast, job):
-    assert_same_rows(job(spark, odd_folder), run_sql(STATEMENTS[job], odd_folder))
+def test_without_broadcasts(spark, folders, no_broadcast, job):
+    assert_same_rows(job(spark, folders["odd"]), run_sql(STATEMENTS[job], folders["odd"]))
 
 
 def test_the_restart_drill(spark, small_tables):

@@ -8,6 +8,7 @@ thresholds, position and river, `station_ok`, `deleted`, `ingest_ts` and `seq`.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,12 @@ class RawFeeds:
     json_batches: DataFrame | None = None
     json_stations: DataFrame | None = None
 
+    @cached_property
     def readings(self) -> DataFrame:
         inputs = ((delimited_readings, self.line_readings), (json_readings, self.json_batches))
         return union_all(parse(raw) for parse, raw in inputs if raw is not None)
 
+    @cached_property
     def versions(self) -> DataFrame:
         inputs = ((delimited_versions, self.line_stations), (json_versions, self.json_stations))
         return union_all(parse(raw) for parse, raw in inputs if raw is not None)

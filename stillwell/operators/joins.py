@@ -1,6 +1,6 @@
 """Joins from many rows to few that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -132,21 +132,24 @@ def _salt_columns(facts: DataFrame) -> list[str]:
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    return F.sum(_bytes(F.struct(*table.columns), table.schema))
+    return F.sum(_row_bytes(table.schema, F.col))
+
+
+def _row_bytes(schema: StructType, field: Callable[[str], Column]) -> Column:
+    """The size of a row in Spark's memory: a header and a word per field, plus all content of varying length."""
+    varying = [f for f in schema if isinstance(f.dataType, StringType | BinaryType | StructType | ArrayType | MapType)]
+    return sum((_bytes(field(f.name), f.dataType) for f in varying), F.expr(f"{16 + 8 * len(schema)}L"))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    """The size of a value in one of Spark's rows: a word, plus its content if that varies in length."""
     if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+        return F.zeroifnull(F.octet_length(value))
     if isinstance(kind, StructType):
-        nested = [f for f in kind if isinstance(f.dataType, StringType | BinaryType | StructType | ArrayType | MapType)]
-        fixed = F.lit(16 + 8 * len(kind)).cast("long")
-        return sum((_bytes(value[field.name], field.dataType) for field in nested), fixed)
+        return _row_bytes(kind, value.getField)
     if isinstance(kind, MapType):
-        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
-        return _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(F.map_entries(value), ArrayType(entry))
     if isinstance(kind, ArrayType):
-        empty = F.lit(24).cast("long")
-        return F.coalesce(F.aggregate(value, empty, lambda total, item: total + _bytes(item, kind.elementType)), empty)
-    return F.lit(8).cast("long")
+        items = F.aggregate(value, F.expr("16L"), lambda total, item: total + 8 + _bytes(item, kind.elementType))
+        return F.zeroifnull(items)
+    return F.lit(0)

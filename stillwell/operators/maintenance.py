@@ -32,15 +32,15 @@ def points_as_published(
     since_start = F.col("ingest_ts") >= utc_midnight(first_day) if first_day else F.lit(True)
     until_end = F.col("ingest_ts") < utc_midnight(last_day + timedelta(days=1)) if last_day else F.lit(True)
     needed = until_end if day_before is None else since_start & until_end
-    readings = keep_fresh(feeds.readings().where(needed))
-    candidates = checkpoint(valid_points(with_station_on_arrival(readings, feeds.versions())))
+    readings = keep_fresh(feeds.readings.where(needed))
+    candidates = checkpoint(valid_points(with_station_on_arrival(readings, feeds.versions)))
     kept = dedup_points(candidates, ARRIVAL_ORDER, published=day_before).where(since_start)
     return kept.withColumn("arrival_date", utc_date("ingest_ts"))
 
 
 def rejects_on_arrival(feeds: RawFeeds) -> DataFrame:
     """What the live application rejects."""
-    readings = with_station_on_arrival(flag_stale(feeds.readings()), feeds.versions())
+    readings = with_station_on_arrival(flag_stale(feeds.readings), feeds.versions)
     return rejected_readings(with_reject_reason(readings))
 
 

@@ -29,7 +29,7 @@ def unknown_station_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def future_dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose loggers date readings far ahead, which the freshness limit never catches."""
-    return audit.clocks_ahead(read_feeds(spark, data_dir, READING_TABLES).readings())
+    return audit.clocks_ahead(read_feeds(spark, data_dir, READING_TABLES).readings)
 
 
 def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def duplicates_let_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows other freshness limits would drop, and how many readings they would lose entirely."""
-    return audit.freshness_sweep(read_feeds(spark, data_dir, READING_TABLES).readings())
+    return audit.freshness_sweep(read_feeds(spark, data_dir, READING_TABLES).readings)
 
 
 def dedup_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def cross_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
-    return validate(feeds.readings(), current_stations(feeds.versions()))
+    return validate(feeds.readings, current_stations(feeds.versions))

@@ -27,14 +27,14 @@ from stillwell.sources.tables import DELIMITED_TABLES, JSON_TABLES, READING_TABL
 def clean_line_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw delimited lines as valid, fresh, unique points with thresholds and WGS84 position."""
     feeds = read_feeds(spark, data_dir, DELIMITED_TABLES)
-    points = clean_named_points(feeds.readings(), current_stations(feeds.versions()))
+    points = clean_named_points(feeds.readings, current_stations(feeds.versions))
     return write_table(points.select(*DELIMITED_COLUMNS), output or new_folder(spark, "delimited-points"))
 
 
 def clean_json_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw JSON batches as valid, fresh, unique points that carry their station's record."""
     feeds = read_feeds(spark, data_dir, JSON_TABLES)
-    points = clean_points(feeds.readings(), current_stations(feeds.versions()))
+    points = clean_points(feeds.readings, current_stations(feeds.versions))
     return write_table(points.select(*JSON_COLUMNS), output or new_folder(spark, "json-points"))
 
 
@@ -51,19 +51,19 @@ def enrich_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point log that the raw logs give: valid, fresh readings with their station as it was on arrival."""
     feeds = read_feeds(spark, data_dir)
-    return valid_points(with_station_on_arrival(keep_fresh(feeds.readings()), feeds.versions()))
+    return valid_points(with_station_on_arrival(keep_fresh(feeds.readings), feeds.versions))
 
 
 def json_points_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON feed cleaned with its UTC offsets applied, which keeps the repeated hour in autumn."""
     feeds = read_feeds(spark, data_dir, JSON_TABLES)
-    return clean_instants(parse_elements(split_batches(feeds.json_batches)), current_stations(feeds.versions()))
+    return clean_instants(parse_elements(split_batches(feeds.json_batches)), current_stations(feeds.versions))
 
 
 def fresh_in_local_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound readings of both feeds that are fresh by the portals' own clock, `local_now`."""
     freshness = Freshness(zone=PORTAL_ZONE)
-    return keep_fresh(read_feeds(spark, data_dir, READING_TABLES).readings(), freshness).select(
+    return keep_fresh(read_feeds(spark, data_dir, READING_TABLES).readings, freshness).select(
         "feed", "seq", "pos", "station_ref", "record_time", "measurement", freshness.now().alias("local_now")
     )
 
@@ -82,9 +82,9 @@ def json_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _enriched(feeds: RawFeeds) -> DataFrame:
-    return valid_points(with_current_station(keep_fresh(feeds.readings()), current_stations(feeds.versions())))
+    return valid_points(with_current_station(keep_fresh(feeds.readings), current_stations(feeds.versions)))
 
 
 def _rejects(feeds: RawFeeds) -> DataFrame:
-    rejects = rejected_readings(validate(feeds.readings(), current_stations(feeds.versions())))
+    rejects = rejected_readings(validate(feeds.readings, current_stations(feeds.versions)))
     return rejects.select("seq", "pos", "station_ref", "reject_reason", "payload", "ingest_ts")

@@ -16,8 +16,8 @@ from stillwell.operators.cleaning import Freshness
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.stations import current_stations
 from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT_COLUMNS
-from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset
+from stillwell.scratch import checkpoint
+from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset, replay_output
 from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import (
     DELIMITED_TABLES,
@@ -89,10 +89,10 @@ def clean_feeds_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Clean and deduplicate both reading streams against a fixed snapshot of the stations."""
-    stations = checkpoint(current_stations(read_feeds(spark, data_dir, STATION_TABLES).versions()))
+    stations = checkpoint(current_stations(read_feeds(spark, data_dir, STATION_TABLES).versions))
 
     def start(feeds: RawFeeds, output: str, progress: str) -> StreamingQuery:
-        return live.start_snapshot_cleaning(feeds.readings(), stations, output, progress)
+        return live.start_snapshot_cleaning(feeds.readings, stations, output, progress)
 
     output = _run_feeds(spark, data_dir, READING_TABLES, start, output, slices)
     return read_published(spark, f"{output}/points").select(*POINT_COLUMNS)
@@ -105,7 +105,7 @@ def resume_after_stop(
 
     `run_no` is the start that published a point. The points are those of an uninterrupted run.
     """
-    output = output or new_folder(spark, "live")
+    output = replay_output(spark, output)
     cut = micros(stop_time - datetime.fromtimestamp(0, UTC))
     replay = Replay({name: read_table(spark, data_dir, name) for name in RAW_TABLES}, arrival_position(), [cut])
     feeds = stream_feeds(spark, replay.inbox)
@@ -125,7 +125,7 @@ def deduplicate_point_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Stream the point log in log order, dropping points already published within 24 hours either way."""
-    output = output or new_folder(spark, "unique-points")
+    output = replay_output(spark, output)
     replay = replay_by_offset(spark, data_dir, "point_log", slices)
     points = stream_table(spark, replay.inbox, "point_log")
     replay.run(lambda: start_dedup(points, Deduplicator(f"{output}/points"), f"{output}/progress"))
@@ -136,7 +136,7 @@ def upsert_station_table(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Stream the JSON station changelog in log order into a stored table of the stations that exist."""
-    output = output or new_folder(spark, "station-table")
+    output = replay_output(spark, output)
     replay = replay_by_offset(spark, data_dir, "json_stations", slices)
     changelog = stream_table(spark, replay.inbox, "json_stations")
     replay.run(lambda: start_station_table(changelog, f"{output}/stations", f"{output}/progress"))
@@ -152,7 +152,7 @@ def _run_feeds(
     slices: int | None,
 ) -> str:
     """Run `start(feeds, output, progress)` over the tables, in step by arrival, and return the output location."""
-    output = output or new_folder(spark, "live")
+    output = replay_output(spark, output)
     replay = replay_by_arrival(spark, data_dir, tables, slices)
     feeds = stream_feeds(spark, replay.inbox, tables)
     replay.run(lambda: start(feeds, output, f"{output}/progress"))

@@ -42,7 +42,7 @@ def merge_new_points(spark: SparkSession, data_dir: str, output: str | None = No
     history = first_per_key(identified, IDENTITY, ARRIVAL_ORDER)
     point_tables.merge_new_points(history.withColumn("origin", F.lit("stored")), output)
     feeds = read_feeds(spark, data_dir)
-    cleaned = clean_points(feeds.readings(), current_stations(feeds.versions()))
+    cleaned = clean_points(feeds.readings, current_stations(feeds.versions))
     return point_tables.merge_new_points(cleaned.withColumn("origin", F.lit("inserted")), output)
 
 
@@ -64,7 +64,7 @@ def refresh_point_metadata(spark: SparkSession, data_dir: str, output: str | Non
     distinct = first_per_key(points.select("feed", *DELIMITED_COLUMNS, "pos"), LOG_ORDER, ["ingest_ts"])
     dated = distinct.withColumn("arrival_date", utc_date("ingest_ts"))
     stored = write_table(compacted(dated, BY_ARRIVAL), output, BY_ARRIVAL)
-    stations = current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions())
+    stations = current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions)
     refreshed = refresh_station_facts(stored, stations)
     replace_partitions(refreshed, output, BY_ARRIVAL)
     return read_stored(spark, output, refreshed.schema).drop(*BY_ARRIVAL)
@@ -79,7 +79,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "replayed")
     feeds = read_feeds(spark, data_dir)
     held = write_table(held_readings(rejects_on_arrival(feeds)), f"{output}/quarantine")
-    recovered, still_held = retry_held(held, current_stations(feeds.versions()))
+    recovered, still_held = retry_held(held, current_stations(feeds.versions))
     recovered = write_table(recovered, f"{output}/recovered")
     # This replaces only what was written above: `write_table` refuses a path that is already taken.
     checkpoint(still_held).write.mode("overwrite").parquet(f"{output}/quarantine")

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.operators.feeds import delimited_readings, delimited_versions
 from stillwell.operators.stations import current_stations
-from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources.replay import replay_by_arrival
+from stillwell.scratch import checkpoint
+from stillwell.sources.replay import replay_by_arrival, replay_output
 from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import read_table, stream_table
 from stillwell.streaming import monitors
@@ -78,7 +78,7 @@ def _monitor(
     source: str = "point_log",
 ) -> DataFrame:
     """Run `start(stream, table, progress)` over the `source` log and return the table that it kept."""
-    output = output or new_folder(spark, "monitor")
+    output = replay_output(spark, output)
     replay = replay_by_arrival(spark, data_dir, (source,), slices)
     stream = stream_table(spark, replay.inbox, source)
     replay.run(lambda: start(stream, f"{output}/table", f"{output}/progress"))

@@ -16,7 +16,7 @@ def current_stations(spark: SparkSession, data_dir: str, output: str | None = No
 
 def station_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both station changelogs as validity periods, with unchanged announcements merged."""
-    periods = stations.validity_periods(read_feeds(spark, data_dir, STATION_TABLES).versions())
+    periods = stations.validity_periods(read_feeds(spark, data_dir, STATION_TABLES).versions)
     return write_table(periods, output or new_folder(spark, "station-history"))
 
 
@@ -47,4 +47,4 @@ def gauge_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalogue(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = STATION_TABLES) -> DataFrame:
-    return stations.current_stations(read_feeds(spark, data_dir, tables).versions())
+    return stations.current_stations(read_feeds(spark, data_dir, tables).versions)

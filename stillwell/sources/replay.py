@@ -76,6 +76,13 @@ class Replay:
             start().awaitTermination()
 
 
+def replay_output(spark: SparkSession, output: str | None) -> str:
+    """`output`, or a new folder. It must be unused: a job that resumed there would take the replay for news."""
+    if output and folders.exists(spark, f"{output}/progress"):
+        raise FileExistsError(f"{output} already holds the result of a streaming job")
+    return output or new_folder(spark, "replayed")
+
+
 def replay_by_arrival(spark: SparkSession, data_dir: str, names: Sequence[str], slices: int | None = None) -> Replay:
     """Tables in step by `ingest_ts`, cut so that the first of them falls into equal slices."""
     return _replay(spark, data_dir, names, arrival_position(), slices)

@@ -100,14 +100,14 @@ def start_relay(
     """`start_application` from broker records to broker records, which are handed to `send`.
 
     The table in `output` gets each point exactly once. A broker can't take back a failed micro-batch,
-    so its consumers get each point at least once.
+    so its consumers get each point at least once, and in no particular order within a micro-batch.
     """
     deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
 
     def publish(points: DataFrame, batch_id: int) -> None:
         unseen = checkpoint(deduplicator.unseen(points, batch_id))
         publish_points(unseen, deduplicator.output, batch_id)
-        send(points_to_records(unseen.sortWithinPartitions(*ARRIVAL_ORDER), topic_of_feed))
+        send(points_to_records(unseen, topic_of_feed))
 
     return _start_with_live_stations(records_to_feeds(topics), publish, output, progress, freshness, every)
 
@@ -120,7 +120,7 @@ def _start_with_live_stations(
     The result doesn't depend on where micro-batches end, as long as no station change comes in a later
     micro-batch than a reading that should see it. Changes may run ahead by any amount.
     """
-    changes = feeds.versions().select(F.struct("*").alias("version"))
+    changes = feeds.versions.select(F.struct("*").alias("version"))
     stations = CarriedTable(f"{progress}/stations")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +135,7 @@ def _start_with_live_stations(
             lambda: stations.save(batch_id, _without_outdated(versions, readings)),
         )
 
-    return start_steps(union_all([flag_stale(feeds.readings(), freshness), changes]), step, progress, every)
+    return start_steps(union_all([flag_stale(feeds.readings, freshness), changes]), step, progress, every)
 
 
 def _quarantine(validated: DataFrame, output: str, batch_id: int) -> None:

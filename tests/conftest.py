@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session(4, settings)
     session.sparkContext.setLogLevel("OFF")

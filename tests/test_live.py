@@ -131,6 +131,8 @@ def test_each_key_of_a_keyed_feed_lies_in_one_bucket(spark, small_tables, tmp_pa
     homes = values(spark.read.parquet(f"{tmp_path}/lines").select("station_key", "key_bucket").distinct())
     assert len(dict(homes)) == len(homes)
     assert len({bucket for _, bucket in homes}) > 1
+    with pytest.raises(FileExistsError):
+        key_line_feeds(spark, small_tables, str(tmp_path))
 
 
 def test_landing_files_are_loaded_once_and_unreadable_lines_kept(spark, tmp_path):
@@ -159,7 +161,7 @@ def test_broker_records_in_and_out(spark):
     # A made-up frame whose two length bytes are not valid UTF-8.
     announcement = b"\x02\x01\x01\x01\x15\x96\x01" + "Öl;x;;;;;;;x;500000;0".encode()
     changes = records((b"a", b'{"name":"Au","lon":7}'), (b"a", None))
-    versions = records_to_feeds({"line_stations": records((None, announcement)), "json_stations": changes}).versions()
+    versions = records_to_feeds({"line_stations": records((None, announcement)), "json_stations": changes}).versions
     assert values(versions, "station_ref", "lon", "deleted") == [("a", 7, False), ("a", None, True), ("ÖL", 9, False)]
     assert len(set(values(versions, "feed", "seq"))) == 3
 

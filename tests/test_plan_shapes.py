@@ -28,7 +28,7 @@ def plan_of(capsys, settings):
 )
 def test_cleaning_parses_once_and_shuffles_once_without_python(spark, small_tables, plan_of, tables, clean, parse_step):
     feeds = RawFeeds(**{name: scan_table(spark, small_tables, name) for name in tables})
-    plan = plan_of(clean(feeds.readings(), current_stations(feeds.versions())))
+    plan = plan_of(clean(feeds.readings, current_stations(feeds.versions)))
     assert plan.count(parse_step) == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan and "Python" not in plan

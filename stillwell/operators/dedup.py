@@ -52,10 +52,8 @@ def dedup_points(
     points: DataFrame, order: Sequence[str], span: timedelta = SPAN, published: DataFrame | None = None
 ) -> DataFrame:
     """`dedup_within_horizon` for points that all have an identity, going on from those already `published`."""
-    if published is not None:
-        identities = points.select(*IDENTITY).distinct()
-        published = lookup(published.select(*IDENTITY, "ingest_ts"), identities, IDENTITY, "left_semi", salts=1)
-    return kept_per_span(points, IDENTITY, "ingest_ts", order, [span], published).drop("span_micros")
+    kept_before = None if published is None else published.select(*IDENTITY, "ingest_ts")
+    return kept_per_span(points, IDENTITY, "ingest_ts", order, [span], kept_before).drop("span_micros")
 
 
 def kept_per_span(
@@ -77,13 +75,15 @@ def kept_per_span(
     `df` is thus read more than once, so checkpoint it first if it is costly.
     """
     fingerprint = F.xxhash64(*identity)
-    crowded = weigh(df.groupBy(fingerprint.alias("_hash")).count().where(F.col("count") > gather_limit).drop("count"))
-
-    # Rows kept before go first, and lie too far apart to suppress each other.
-    rows = df.withColumn("_new", F.lit(True))
+    rows = df.withColumns({"_hash": fingerprint, "_new": F.lit(True)})
+    sizes = rows.groupBy("_hash").agg(F.count("*").alias("_size"))
     if kept_before is not None:
-        rows = union_all([rows, kept_before.withColumn("_new", F.lit(False))])
-    rows = rows.withColumn("_hash", fingerprint)
+        # Only rows with a new copy are shuffled. They go first, and lie too far apart to suppress each other.
+        present = weigh(sizes)
+        earlier = kept_before.withColumns({"_hash": fingerprint, "_new": F.lit(False)})
+        rows, sizes = union_all([rows, lookup(earlier, present, ["_hash"], "left_semi", salts=1)]), present.rows
+    crowded = weigh(sizes.where(F.col("_size") > gather_limit))
+
     at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
     carried = [name for name in dict.fromkeys(["_new", *order, *df.columns]) if name not in identity]
     copy = F.struct(*carried, at.alias("_at"))

@@ -23,7 +23,7 @@ _CORRECTED = """
 def arrival_days(spark: SparkSession, path: str) -> dict[tuple[str, date], str]:
     """The folder of each feed and day in a table laid out `BY_ARRIVAL`."""
     days = {}
-    for folder in folders.find(spark, path, "feed=*/arrival_date=*"):
+    for folder in folders.find(spark, path, "feed=*/arrival_date=[1-9]???-??-??"):
         feed, day = (part.partition("=")[2] for part in folder.split("/")[-2:])
         days[feed, date.fromisoformat(day)] = folder
     return days

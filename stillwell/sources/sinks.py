@@ -50,7 +50,7 @@ def upsert(
     Applying changes twice or out of turn therefore does no harm. Only the partitions that the changes
     fall into are read and rewritten, so the partition columns must follow from the key.
     """
-    changes, *touched = checkpoint_and_measure(changes, *map(F.collect_set, partition_by))
+    changes, *touched = checkpoint_and_measure(changes, *map(_partition_names, partition_by))
     if any(touched):
         stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
         merged = last_per_key(stored.unionByName(changes), key, order)
@@ -59,7 +59,7 @@ def upsert(
 
 def insert_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
     """Append the `rows`, one per key, whose key isn't stored yet. Stored files are never rewritten."""
-    rows, *touched = checkpoint_and_measure(rows, *map(F.collect_set, partition_by))
+    rows, *touched = checkpoint_and_measure(rows, *map(_partition_names, partition_by))
     if any(touched):
         missing = rows.join(_read_partitions(path, rows, dict(zip(partition_by, touched))), list(key), "left_anti")
         compacted(missing, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -81,8 +81,13 @@ def write_messages(messages: DataFrame, path: str, buckets: int = KEY_BUCKETS) -
     return write_table(ordered, path, ["feed", "key_bucket"]).drop("key_bucket")
 
 
-def _read_partitions(path: str, like: DataFrame, partitions: Mapping[str, list]) -> DataFrame:
+def _partition_names(column: str) -> Column:
+    """As text, which unlike a far-off date is sure to come back from Python unchanged."""
+    return F.collect_set(F.col(column).cast("string"))
+
+
+def _read_partitions(path: str, like: DataFrame, partitions: Mapping[str, list[str]]) -> DataFrame:
     stored = read_stored(like.sparkSession, path, like.schema)
     for name, values in partitions.items():
-        stored = stored.where(F.col(name).isin(values))
+        stored = stored.where(F.col(name).cast("string").isin(values))
     return stored

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 
 from tests.build import (
     FRAME,
@@ -19,6 +20,7 @@ from tests.build import (
 NAMES = ["Au", "AU", "Straße", "Öl", "Berg", "Tal"]
 # Hours from measuring to arriving: on and beside the limits of 8 and 24 hours, and dated ahead.
 DELAYS = [0, 0, 0, 0.25, 1, 8, 8 + 1e-9, -8, -8 - 1e-9, -16, -17, -41, 24, 30]
+ENDS_OF_TIME = [datetime(1, 1, 1), datetime(1582, 10, 10, 0, 7), datetime(9999, 12, 31, 23, 59, 59)]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -49,6 +51,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     points = timed(logged, 900)
     points += [point("Still", time / 3 + 1e-4, 5.0, at=time) for time in (0, 8, 16 + 1e-9, 17, 18, 40)]
+    points += [point("Au", 0, float(at), at, record_time=time) for time in ENDS_OF_TIME for at in (1, 30, 70)]
+    points += [point(f"Neu {at}", 0, at=at, record_time=time) for time in ENDS_OF_TIME for at in (1, 70)]
     # No message comes more than 20 hours late, so that the deduplicator's expiry plays no part.
     points.sort(key=lambda row: (row["ingest_ts"] - instant()).total_seconds() + 3600 * pick([0, 0, 0, 20]))
     points = numbered(points)

@@ -17,9 +17,10 @@ _SEEDS = (1, 2)
 
 
 def fit_centres(profiles: DataFrame, k: int = REGIMES) -> list[tuple[float, ...]]:
-    """Up to `k` cluster centres over the `PROFILE` columns, in ascending order."""
-    if profiles.isEmpty():
-        return []
+    """Up to `k` cluster centres over the `PROFILE` columns, in ascending order. Few profiles are their own."""
+    some = profiles.select(*PROFILE).distinct().take(k + 1)
+    if len(some) <= k:
+        return sorted(map(tuple, some))
     vectors = profiles.select(array_to_vector(F.array(*PROFILE)).alias("features"))
     best = min((KMeans(k=k, seed=seed, maxIter=50).fit(vectors) for seed in _SEEDS), key=_cost)
     return sorted(tuple(map(float, centre)) for centre in best.clusterCenters())

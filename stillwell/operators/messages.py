@@ -60,4 +60,5 @@ def _member(name: str, kind: str, allow_non_finite: bool) -> Column:
     if kind == "timestamp_ntz":
         return to_clock_time(text, TIME_SHAPE)
     is_number = ~is_string | text.isin(*NON_FINITE) if allow_non_finite else ~is_string
-    return F.when(is_number, text.try_cast(kind))
+    # A number too large for a double comes back from the parser as a quoted infinity.
+    return F.when(is_number, F.btrim(text, F.lit('"')).try_cast(kind))

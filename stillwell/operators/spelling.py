@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import by_shuffle
-from stillwell.operators.rows import first_per_key
+from stillwell.operators.rows import compute_once, first_per_key
 
 MAX_EDITS = 2
 # Up to this length a name is indexed by its deletion variants, whose number grows with its square.
@@ -27,8 +27,8 @@ def closest_names(unknown: DataFrame, known: DataFrame, short: int = SHORT) -> D
     wanted = wanted.unionByName(_thirds(unknown.where(length > short - MAX_EDITS), MAX_EDITS))
     offered = _deletion_variants(known.where(length <= short)).unionByName(_thirds(known.where(length > short), 0))
     candidates = wanted.join(by_shuffle(offered.withColumnRenamed("name", "suggestion")), "signature")
-    measured = candidates.select("name", "suggestion").distinct()
-    measured = measured.withColumn("distance", F.levenshtein("name", "suggestion", MAX_EDITS))
+    pairs = candidates.select("name", "suggestion").distinct()
+    measured = compute_once(pairs, distance=F.levenshtein("name", "suggestion", MAX_EDITS))
     return first_per_key(measured.where("distance >= 0"), ["name"], ["distance", "suggestion"])
 
 

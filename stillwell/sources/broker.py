@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.messages import decode_points, encode_points
 
-# Offsets count per partition. Interleaving them gives a `seq` that is unique in a topic of up to this many.
-MAX_TOPIC_PARTITIONS = 1 << 16
+# Offsets count per partition. Putting the partition into this many low bits makes `seq` unique in a topic.
+PARTITION_BITS = 16
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -30,7 +30,7 @@ def records_to_messages(records: DataFrame) -> DataFrame:
     makes a frame a fixed number of characters.
     """
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),
         F.col("timestamp").alias("ingest_ts"),

@@ -84,6 +84,7 @@ def test_decoding_checks_each_member_on_its_own(spark):
     time = clock(26.5, seconds=0.5)
     expected = {
         f' {{{whole},"lon":7,"other":{{"lon":1}}}}\n': ('Grün "Au"', time, 10, 7, None, None),
+        f'{{{whole},"lon":-1e999}}': ('Grün "Au"', time, 10, -math.inf, None, None),
         f'{{{whole},"lon":"7","river":7}}': ('Grün "Au"', time, 10, None, None, None),
         f'{{{whole},"lon":[7],"\\u0072iver":""}}': ('Grün "Au"', time, 10, None, "", None),
         '{"name":1,"record_time":"2024-03-10","measurement":"NaN","Lon":1}': (None,) * 5 + ("incomplete",),

@@ -94,6 +94,11 @@ def test_regimes_are_tight_clusters_of_the_true_correlations(spark, medium_table
     assert np.allclose(values(spark.read.parquet(f"{tmp_path}/model"), *profiles), centres, atol=1e-3)
 
 
+def test_a_lone_station_is_a_regime_of_its_own(spark, tmp_path):
+    tables = write_tables(tmp_path, point_log=[row for row in rivers() if row["name"] == "G0"])
+    assert values(models.cluster_station_regimes(spark, tables), "regime") == [0]
+
+
 def test_faults_are_suspected_and_the_flood_is_not(spark, tmp_path):
     faults = {("G0", 30): 80, ("G1", 149): -120, ("G2", 200): 60}
     points, expected = rivers(), {}

@@ -6,7 +6,7 @@ The caller chooses the `identity` columns. A row with a null in any of them has
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -87,26 +87,35 @@ def kept_per_span(
     at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
     carried = [name for name in dict.fromkeys(["_new", *order, *df.columns]) if name not in identity]
     copy = F.struct(*carried, at.alias("_at"))
-    each_span = F.explode(F.array(*(F.lit(micros(span)).cast("long") for span in spans)))
+    all_spans = F.lit([micros(span) for span in spans]).cast("array<bigint>")
 
     kept = []
     if crowded.size:
         crowds = lookup(rows, crowded, ["_hash"], "left_semi").select(*identity, copy.alias("_copy"))
-        kept.append(_thin_in_rounds(crowds, identity, each_span))
+        kept.append(_thin_in_rounds(crowds, identity, all_spans))
         rows = lookup(rows, crowded, ["_hash"], "left_anti")
-    kept.append(_thin_gathered(rows, identity, copy, each_span))
+    kept.append(_thin_gathered(rows, identity, copy, all_spans))
     unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
     return unpacked.where("_new").select(*df.columns, "span_micros")
 
 
-def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, each_span: Column) -> DataFrame:
-    # Gathering before the shuffle would save next to nothing, since most identities have one row.
-    gathered = rows.repartition("_hash").groupBy("_hash", *identity).agg(F.collect_list(copy).alias("_copies"))
-    kept = F.when(F.size("_copies") == 1, F.col("_copies")).otherwise(_thin(F.sort_array("_copies")))
-    return compute_once(gathered.withColumn("span_micros", each_span), _kept=kept).drop("_hash", "_copies")
+def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, spans: Column) -> DataFrame:
+    # Most identities have one row, so one sort gathers them faster than a partial and a final aggregation.
+    in_order = Window.partitionBy("_hash", *identity).orderBy("_copy")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = (
+        rows.repartition("_hash")
+        .withColumn("_copy", copy)
+        .withColumns({"_copies": F.collect_list("_copy").over(whole), "_place": F.row_number().over(in_order)})
+        .where("_place = 1")
+    )
+    thinned = F.when(F.size("_copies") > 1, F.transform(spans, lambda span: _thin(F.col("_copies"), span)))
+    per_span = compute_once(gathered, _thinned=thinned).select("*", F.posexplode(spans).alias("_nth", "span_micros"))
+    kept = F.coalesce(F.get("_thinned", F.col("_nth")), "_copies")
+    return per_span.select(*identity, "span_micros", kept.alias("_kept"))
 
 
-def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Column) -> DataFrame:
+def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], spans: Column) -> DataFrame:
     """Apply the rule to identities with any number of copies, without gathering them.
 
     Each round settles a leading stretch of an identity's pending rows and removes all rows that the
@@ -115,7 +124,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Colum
     group = [*identity, "span_micros"]
     # Of copies with one and the same time, only the first can be kept.
     distinct = first_per_key(copies, [*identity, "_copy._at"], ["_copy"])
-    pending = checkpoint(distinct).withColumn("span_micros", each_span)
+    pending = checkpoint(distinct).withColumn("span_micros", F.explode(spans))
     rounds = []
     while True:
         settled, n_open = checkpoint_and_measure(_settle_front(pending, group), F.count_if("_open"))
@@ -123,7 +132,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], each_span: Colum
         if not n_open:
             return union_all(rounds)
         kept_times = settled.where("_open").select(*group, F.col("_kept._at").alias("_kept_at"))
-        suppressed = F.exists("_kept_at", lambda at: _is_near(at, F.col("_copy._at")))
+        suppressed = F.exists("_kept_at", lambda at: _is_near(at, F.col("_copy._at"), F.col("span_micros")))
         pending = write_out(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
 
 
@@ -153,25 +162,25 @@ def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
         closed = F.array_contains(F.col("_likely._slot"), row["_slot"]) & (F.abs(row["_slot"]) < SLOTS)
         return (row["_place"] == ROWS_PER_SLOT) & ~closed
 
-    likely = compute_once(fronts, _likely=_thin(F.col("_seen")))
+    likely = compute_once(fronts, _likely=_thin(F.col("_seen"), F.col("span_micros")))
     checked = compute_once(likely, _doubt=F.get(F.filter("_seen", casts_doubt), 0))
     certain = F.filter("_likely", lambda row: F.isnull("_doubt") | (row <= F.col("_doubt")))
     kept = F.transform(certain, lambda row: row.dropFields("_slot", "_place"))
     return checked.select(*group, kept.alias("_kept"), F.isnotnull("_doubt").alias("_open"))
 
 
-def _thin(ordered: Column) -> Column:
+def _thin(ordered: Column, span: Column) -> Column:
     """The rule itself, over one identity's copies in order. The last kept, likeliest to suppress, stands first."""
 
     def step(kept: Column, copy: Column) -> Column:
-        suppressed = F.exists(kept, lambda earlier: _is_near(earlier["_at"], copy["_at"]))
+        suppressed = F.exists(kept, lambda earlier: _is_near(earlier["_at"], copy["_at"], span))
         return F.when(suppressed, kept).otherwise(F.concat(F.array(copy), kept))
 
     return F.aggregate(ordered, F.slice(ordered, 1, 1), step)
 
 
-def _is_near(one: Column, other: Column) -> Column:
-    return F.abs(one - other) * 2 <= F.col("span_micros")
+def _is_near(one: Column, other: Column, span: Column) -> Column:
+    return F.abs(one - other) * 2 <= span
 
 
 def _all_set(columns: Sequence[str]) -> Column:

@@ -110,8 +110,8 @@ def _with_run_length(rows: DataFrame, points: DataFrame) -> DataFrame:
         utc_date("_at"),
         continues=lambda _: F.col("repeats"),
         totals={"repeats": F.bool_and("repeats"), "n_points": F.sum("n_points")},
+        keep=F.unix_micros("run_end") - F.unix_micros("run_start") >= micros(FROZEN_FOR),
     )
-    lasting = runs.where(F.unix_micros("run_end") - F.unix_micros("run_start") >= micros(FROZEN_FOR))
-    starts = lasting.withColumn("_at", F.col("run_start"))
+    starts = runs.withColumn("_at", F.col("run_start"))
     joined = join_as_of(rows.withColumn("_at", at), starts, SERIES, time="_at", tiebreak="run_start")
     return joined.withColumn("run_length", F.when(F.col("_at") <= F.col("run_end"), F.col("n_points")))

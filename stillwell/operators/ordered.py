@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stillwell.operators.rows import by_key
+from stillwell.scratch import checkpoint
+
+# For each aggregate that can be run in blocks, how two of its results combine. Either may be null.
+_COMBINE_TWO = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
 def with_neighbours(
@@ -54,10 +58,12 @@ def with_running(
     """
     levels = [f"_block{depth}" for depth in range(len(blocks))]
     blocked = df.withColumns(dict(zip(levels, blocks)))
-    return _running(blocked, list(key), [*levels, order], combine, value, name).drop(*levels)
+    return _running(blocked, key, [*levels, order], combine, value, name).drop(*levels)
 
 
-def _running(df, key, path, combine, value, name):
+def _running(
+    df: DataFrame, key: Sequence[str], path: Sequence[str], combine: Callable[[str], Column], value: str, name: str
+) -> DataFrame:
     *outer, order = path
     earlier = Window.partitionBy(*key, *outer).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     in_block = combine(value).over(earlier)
@@ -69,9 +75,6 @@ def _running(df, key, path, combine, value, name):
     return joined.withColumn(name, _COMBINE_TWO[combine](in_block, F.col("_carried"))).drop("_carried")
 
 
-_COMBINE_TWO = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-
-
 def collapse_runs(
     df: DataFrame,
     key: Sequence[str],
@@ -79,12 +82,13 @@ def collapse_runs(
     block: Column,
     continues: Callable[[WindowSpec], Column],
     totals: dict[str, Column],
+    keep: Column,
 ) -> DataFrame:
-    """One row per maximal run of consecutive rows: the key, `run_start`, `run_end` and `totals`.
+    """One row per maximal run of consecutive rows that meets `keep`: the key, `run_start`, `run_end` and `totals`.
 
     Runs are found per block, and those that touch a block's end are then merged like rows. So
-    `continues(window)`, which says whether a row extends the one before it, and the aggregates in
-    `totals` may only use `run_start`, `run_end` and the columns named in `totals`.
+    `continues(window)`, which says whether a row extends the one before it, the aggregates in
+    `totals` and `keep` may only use `run_start`, `run_end` and the columns named in `totals`.
     """
     in_block = by_key(*key, "_block").orderBy("run_start")
     in_key = by_key(*key).orderBy("run_start")
@@ -112,7 +116,7 @@ def collapse_runs(
             "_closes_block": F.lead("run_start").over(in_block).isNull(),
         }
     )
-    pieces = merge(rows, [*key, "_block"], in_block, continues(in_block))
     at_edge = F.col("_opens_block") | F.col("_closes_block")
+    pieces = checkpoint(merge(rows, [*key, "_block"], in_block, continues(in_block)).where(at_edge | keep))
     stitched = merge(pieces.where(at_edge), key, in_key, F.col("_opens_block") & continues(in_key))
-    return pieces.where(~at_edge).unionByName(stitched).drop("_opens_block", "_closes_block")
+    return pieces.where(~at_edge).unionByName(stitched.where(keep)).drop("_opens_block", "_closes_block")

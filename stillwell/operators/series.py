@@ -83,16 +83,16 @@ def gaps(series: DataFrame, at_least: timedelta = timedelta(hours=1), usual_step
 
 def equal_runs(series: DataFrame, min_points: int = 4, min_duration: timedelta = timedelta(hours=6)) -> DataFrame:
     """The stretches in which a series holds exactly one value. Holes in the series don't end them."""
-    runs = collapse_runs(
+    lasting = F.col("run_end") - F.col("run_start") >= F.lit(min_duration)
+    return collapse_runs(
         series.withColumn("n_points", F.lit(1).cast("long")),
         SERIES,
         "record_time",
         _record_date(),
         continues=lambda w: F.col("measurement") == F.lag("measurement").over(w),
         totals={"n_points": F.sum("n_points"), "measurement": F.max("measurement")},
+        keep=(F.col("n_points") >= min_points) & lasting,
     )
-    lasting = F.col("run_end") - F.col("run_start") >= F.lit(min_duration)
-    return runs.where((F.col("n_points") >= min_points) & lasting)
 
 
 def local_median(window: WindowSpec) -> dict[str, Column]:
@@ -138,9 +138,10 @@ def resample(
 
 def flood_episodes(points: DataFrame, max_step: timedelta = timedelta(hours=8)) -> DataFrame:
     """The stretches that a series spent at or above a warning level, split at holes over `max_step`."""
+    in_flood = F.col("max_stage") > 0
 
     def continues(window: WindowSpec) -> Column:
-        same_side = (F.col("max_stage") > 0) == (F.lag("max_stage").over(window) > 0)
+        same_side = in_flood == (F.lag("max_stage").over(window) > 0)
         return same_side & (F.col("run_start") - F.lag("run_end").over(window) <= F.lit(max_step))
 
     single_points = level_series(points, warning_stage().alias("max_stage")).withColumns(
@@ -152,8 +153,8 @@ def flood_episodes(points: DataFrame, max_step: timedelta = timedelta(hours=8))
         "peak_time": _earliest_at_peak("peak_time", "peak_level"),
         "max_stage": F.max("max_stage"),
     }
-    runs = collapse_runs(single_points, SERIES, "record_time", _record_date(), continues, totals)
-    return runs.where("max_stage > 0").withColumnsRenamed({"run_start": "start_time", "run_end": "end_time"})
+    runs = collapse_runs(single_points, SERIES, "record_time", _record_date(), continues, totals, in_flood)
+    return runs.withColumnsRenamed({"run_start": "start_time", "run_end": "end_time"})
 
 
 def with_rise(series: DataFrame, within: timedelta) -> DataFrame:

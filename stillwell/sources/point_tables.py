@@ -37,6 +37,8 @@ def backfill(
     If the table has the day before the range, its points suppress their copies and no earlier message is
     read. A stored day of the range that now has no points at all is reported by an error, not deleted.
     """
+    if folders.find(spark, path, "feed=*/arrival_date=*/batch=*"):
+        raise ValueError(f"{path} is the output of a streaming job; backfill into a table of its own")
     schema = f"{POINT}, arrival_date DATE"
     stored = arrival_days(spark, path)
     previous = first_day and first_day - timedelta(days=1)

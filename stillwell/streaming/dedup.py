@@ -74,8 +74,9 @@ class Deduplicator:
         if not paths:
             return None
         in_period = F.lit(False)
-        for feed, (start, end) in periods.items():
-            in_period |= (F.col("feed") == feed) & F.unix_micros("ingest_ts").between(start, end)
+        for feed, period in periods.items():
+            start, end = (F.timestamp_micros(F.lit(bound)) for bound in period)
+            in_period |= (F.col("feed") == feed) & F.col("ingest_ts").between(start, end)
         published = spark.read.schema(_PUBLISHED).option("basePath", self.output).parquet(*paths)
         return published.where(F.col("batch") < batch_id).where(in_period)
 

@@ -145,7 +145,7 @@ def _quarantine(validated: DataFrame, output: str, batch_id: int) -> None:
 def _without_outdated(versions: DataFrame, readings: DataFrame) -> DataFrame:
     """Drop the versions that were replaced more than `STATION_HISTORY` before their feed's newest reading."""
     cutoff = F.lit(None)
-    for feed, newest in readings.groupBy("feed").agg(F.max(F.unix_micros("ingest_ts"))).collect():
+    for feed, newest in readings.groupBy("feed").agg(F.max(F.unix_micros("ingest_ts"))).dropna().collect():
         cutoff = F.when(F.col("feed") == feed, newest - micros(STATION_HISTORY)).otherwise(cutoff)
     clamped = versions.withColumn("_since", F.greatest(F.unix_micros("ingest_ts"), cutoff))
     return last_per_key(clamped, [*STATION, "_since"], VERSION_ORDER).drop("_since")

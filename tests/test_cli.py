@@ -1,4 +1,5 @@
 import signal
+from pathlib import Path
 
 import pytest
 
@@ -45,3 +46,10 @@ def test_live_writes_one_output_per_feed_and_a_monitor_follows_it(spark, inbox):
     cli.main(["monitor", "latest-levels", "--points", f"{inbox.output}/points", *places])
     latest = spark.read.parquet(f"{inbox.folder}/latest")
     assert values(latest, "feed", "measurement") == [("delimited", 1), ("json", 4)]
+
+
+def test_live_bears_unreadable_json_files(spark, inbox):
+    Path(inbox.path, "line_readings", "cut.json").write_text('{"seq": 1, "msg_val')
+    Path(inbox.path, "json_stations", "undated.json").write_text('{"station_id": "a"}')
+    cli.main(["live", "--inbox", inbox.path, "--output", inbox.output, "--progress", inbox.progress, "--format=json"])
+    assert values(spark.read.parquet(f"{inbox.output}/rejects"), "reject_reason") == ["bad_frame"]

@@ -6,6 +6,7 @@ from stillwell.plans.maintenance import merge_new_points, replay_quarantine
 from stillwell.schemas import POINT
 from stillwell.sources.point_tables import apply_corrections, backfill, read_corrected
 from stillwell.sources.tables import read_feeds
+from stillwell.streaming.dedup import publish_points
 from tests.build import frame, instant, point, reading_line, station_line, values, write_tables
 
 SECOND_DAY, THIRD_DAY = date(2024, 3, 10), date(2024, 3, 11)
@@ -38,6 +39,12 @@ def test_a_lone_day_takes_earlier_copies_from_the_raw_log(spark, tmp_path):
         backfill(spark, resent_for_days(spark, tmp_path / "unusable", easting=""), table, THIRD_DAY, THIRD_DAY)
 
 
+def test_a_backfill_leaves_a_streaming_output_alone(spark, tmp_path):
+    publish_points(frame(spark, POINT, [point("Au", 30)]), f"{tmp_path}/points", batch_id=0)
+    with pytest.raises(ValueError, match="streaming job"):
+        backfill(spark, resent_for_days(spark, tmp_path), f"{tmp_path}/points")
+
+
 def test_a_repeated_merge_changes_nothing(spark, tmp_path):
     readings = [reading_line("Au", 0, level=2), reading_line("Au", 1, level=3)]
     stored = [point("Au", 0, 1.0, at=-500)]

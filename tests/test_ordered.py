@@ -48,8 +48,9 @@ def test_runs(rows, size):
         F.floor(F.col("at") / size),
         lambda window: F.col("value") == F.lag("value").over(window),
         {"value": F.max("value"), "n": F.sum("n")},
+        keep=F.col("n") != 5,
     )
     island = F.row_number().over(whole_key()) - F.row_number().over(Window.partitionBy("key", "value").orderBy("at"))
     plain = rows.withColumn("island", island).groupBy("key", "value", "island")
     plain = plain.agg(F.min("at").alias("run_start"), F.max("at").alias("run_end"), F.count("*").alias("n"))
-    assert values(blocked) == values(plain, *blocked.columns)
+    assert values(blocked) == values(plain.where("n != 5"), *blocked.columns)

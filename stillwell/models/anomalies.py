@@ -15,11 +15,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from stillwell.functions.clock import clock_micros, hour_number, micros, utc_date
+from stillwell.functions.clock import clock_micros, hour_number, micros
 from stillwell.functions.geo import is_on_globe
 from stillwell.operators.joins import join_as_of, lookup
 from stillwell.operators.ordered import collapse_runs
-from stillwell.operators.series import along_series, local_median
+from stillwell.operators.series import along_series, local_median, time_block
 from stillwell.operators.spatial import nearest
 from stillwell.schemas import SERIES
 
@@ -100,14 +100,12 @@ def _neighbourhood_swell(profiled: DataFrame, profiles: DataFrame) -> DataFrame:
 def _with_run_length(rows: DataFrame, points: DataFrame) -> DataFrame:
     """Add `run_length` to the rows that lie in a lasting run of equal values."""
     at = F.timestamp_micros(clock_micros(F.col("record_time")))
-    in_a_run = points.where("step = 0 OR is_repeated").select(
-        *SERIES, at.alias("_at"), F.expr("step <=> 0").alias("repeats"), F.lit(1).cast("long").alias("n_points")
-    )
+    pieces = {"_at": at, "repeats": F.expr("step <=> 0"), "n_points": F.lit(1).cast("long")}
     runs = collapse_runs(
-        in_a_run,
+        points.where("step = 0 OR is_repeated").withColumns(pieces),
         SERIES,
         "_at",
-        utc_date("_at"),
+        time_block(points),
         continues=lambda _: F.col("repeats"),
         totals={"repeats": F.bool_and("repeats"), "n_points": F.sum("n_points")},
         keep=F.unix_micros("run_end") - F.unix_micros("run_start") >= micros(FROZEN_FOR),

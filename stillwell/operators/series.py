@@ -1,7 +1,8 @@
 """Each station's water levels as a time series, and what can be read from it.
 
 A series has one point per record time. Scans along it run per station and day (see `ordered`): however
-much a gauge resends, and even if it reports every second, that is 86,400 points at most.
+much a gauge resends, and even if it reports every second, that is 86,400 points at most. For faster
+sensors, `spark.stillwell.seriesBlockSeconds` sets a shorter block; results stay the same.
 
 Operators that take `series` expect the result of `level_series`. Those that also need thresholds or
 positions take the `points` themselves.
@@ -22,6 +23,8 @@ from stillwell.operators.rows import by_key, first_per_key
 from stillwell.schemas import ARRIVAL_ORDER, SERIES
 from stillwell.scratch import checkpoint
 
+BLOCK_SETTING = "spark.stillwell.seriesBlockSeconds"
+
 
 def measured_points(points: DataFrame) -> DataFrame:
     """The points with a station, a time and a finite measurement."""
@@ -37,9 +40,15 @@ def level_series(points: DataFrame, *extra: str | Column) -> DataFrame:
     return first_per_key(narrow, [*SERIES, "record_time"], ARRIVAL_ORDER, drop=ARRIVAL_ORDER)
 
 
+def time_block(series: DataFrame) -> Column:
+    """The block of time within which one task scans a series."""
+    seconds = float(series.sparkSession.conf.get(BLOCK_SETTING, "86400"))
+    return F.floor(clock_micros(F.col("record_time")) / (seconds * 1e6))
+
+
 def along_series(series: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int = 1) -> DataFrame:
     """Add columns that look at up to `reach` points before and after each point."""
-    return with_neighbours(series, SERIES, ["record_time"], _record_date(), columns, reach)
+    return with_neighbours(series, SERIES, ["record_time"], time_block(series), columns, reach)
 
 
 def daily_levels(points: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def equal_runs(series: DataFrame, min_points: int = 4, min_duration: timedelta =
         series.withColumn("n_points", F.lit(1).cast("long")),
         SERIES,
         "record_time",
-        _record_date(),
+        time_block(series),
         continues=lambda w: F.col("measurement") == F.lag("measurement").over(w),
         totals={"n_points": F.sum("n_points"), "measurement": F.max("measurement")},
         keep=(F.col("n_points") >= min_points) & lasting,
@@ -153,7 +162,7 @@ def flood_episodes(points: DataFrame, max_step: timedelta = timedelta(hours=8))
         "peak_time": _earliest_at_peak("peak_time", "peak_level"),
         "max_stage": F.max("max_stage"),
     }
-    runs = collapse_runs(single_points, SERIES, "record_time", _record_date(), continues, totals, in_flood)
+    runs = collapse_runs(single_points, SERIES, "record_time", time_block(points), continues, totals, in_flood)
     return runs.withColumnsRenamed({"run_start": "start_time", "run_end": "end_time"})
 
 

@@ -14,7 +14,7 @@ from stillwell.functions.levels import warning_stage
 from stillwell.operators.cleaning import MAX_AGE, MAX_LEAD, ON_ARRIVAL, validate
 from stillwell.operators.ordered import with_running
 from stillwell.operators.rows import first_per_key, last_per_key
-from stillwell.operators.series import along_series, measured_points
+from stillwell.operators.series import along_series, measured_points, time_block
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, FEEDS, JSON, SERIES
 from stillwell.scratch import checkpoint
 from stillwell.sources.sinks import key_bucket, upsert
@@ -250,6 +250,5 @@ def _advancing(firsts: DataFrame) -> DataFrame:
     """The points that arrived ahead of every point of their station with a later record time."""
     newest_first = -clock_micros(F.col("record_time"))
     ranked = firsts.withColumns({"_back": newest_first, "_arrival": F.struct("is_new", *ARRIVAL_ORDER)})
-    day = F.expr(f"_back DIV {micros(timedelta(days=1))}")
-    rivals = with_running(ranked, SERIES, "_back", [day], F.min, "_arrival", "_rival")
+    rivals = with_running(ranked, SERIES, "_back", [-time_block(firsts)], F.min, "_arrival", "_rival")
     return rivals.where("_rival IS NULL OR _arrival < _rival").select(*firsts.columns)

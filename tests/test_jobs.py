@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stillwell.cli import jobs
+from stillwell.operators.series import BLOCK_SETTING
 from stillwell.plans import (
     audit,
     audit_sql,
@@ -149,5 +150,11 @@ def test_without_broadcasts(spark, folders, no_broadcast, job):
     assert_same_rows(job(spark, folders["odd"]), run_sql(STATEMENTS[job], folders["odd"]))
 
 
+@pytest.mark.parametrize("job", [series.spike_readings, series.flood_episodes], ids=job_name)
+def test_with_short_series_blocks(spark, folders, settings, job):
+    settings({BLOCK_SETTING: "10000"})
+    assert_same_rows(job(spark, folders["odd"]), run_sql(STATEMENTS[job], folders["odd"]))
+
+
 def test_the_restart_drill(spark, small_tables):
     assert_same_rows(live.resume_after_stop(spark, small_tables), run_sql(live_sql.POINTS_BY_START, small_tables))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillwell.operators.rows import last_per_key
+from stillwell.operators.rows import last_per_key, union_all
 from stillwell.schemas import LOG_ORDER
 from stillwell.scratch import checkpoint_and_measure
 from stillwell.sources import folders
@@ -28,10 +28,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. Fails if `path` is taken."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
+def complete_writes(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The tables below `folder` that match a glob pattern and that `write_table` wrote to the end."""
+    return [marker.removesuffix("/_SUCCESS") for marker in folders.find(spark, folder, f"{pattern}/_SUCCESS")]
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `df` has rows for, and leave all others untouched."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -49,12 +54,26 @@ def upsert(
 
     Applying changes twice or out of turn therefore does no harm. Only the partitions that the changes
     fall into are read and rewritten, so the partition columns must follow from the key.
+
+    Spark swaps a partition by deleting and then renaming. The merged rows are therefore first saved
+    below `_pending`, and if the process dies in between, the next upsert puts them back.
     """
+    spark = changes.sparkSession
+    saved = complete_writes(spark, path, "_pending/*")
+    interrupted = [folder for folder in saved if not folders.exists(spark, f"{folder}/_MERGED")]
+    changes = union_all([changes, *(read_stored(spark, folder, changes.schema) for folder in interrupted)])
     changes, *touched = checkpoint_and_measure(changes, *map(_partition_names, partition_by))
-    if any(touched):
-        stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
-        merged = last_per_key(stored.unionByName(changes), key, order)
-        replace_partitions(compacted(merged, partition_by), path, partition_by)
+    if not any(touched):
+        return
+    stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
+    merged = compacted(last_per_key(stored.unionByName(changes), key, order), partition_by)
+    pending = folders.OwnFolders()
+    if folders.exists(spark, path):
+        merged = write_table(merged, pending.make(f"{path}/_pending/rows"))
+    replace_partitions(merged, path, partition_by)
+    pending.keep_newest(spark, 0)
+    for folder in interrupted:
+        folders.create(spark, f"{folder}/_MERGED")
 
 
 def insert_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:

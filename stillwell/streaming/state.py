@@ -8,9 +8,7 @@ instead and combine it with each micro-batch by the same parallel operators as t
 from pyspark.sql import DataFrame
 
 from stillwell.sources import folders
-from stillwell.sources.sinks import read_stored
-
-_COMPLETE = "_SUCCESS"
+from stillwell.sources.sinks import complete_writes, read_stored, write_table
 
 
 class CarriedTable:
@@ -27,12 +25,11 @@ class CarriedTable:
         """The table as of the end of the previous micro-batch, with the schema of `like`."""
         if batch_id == 0:
             return like.limit(0)
-        markers = folders.find(like.sparkSession, self._folder, f"{batch_id - 1}-*/{_COMPLETE}")
-        if not markers:
+        copies = complete_writes(like.sparkSession, self._folder, f"{batch_id - 1}-*")
+        if not copies:
             raise FileNotFoundError(f"{self._folder} lacks the state of micro-batch {batch_id - 1}")
-        return read_stored(like.sparkSession, markers[0].removesuffix(f"/{_COMPLETE}"), like.schema)
+        return read_stored(like.sparkSession, copies[0], like.schema)
 
     def save(self, batch_id: int, table: DataFrame) -> None:
-        path = self._copies.make(f"{self._folder}/{batch_id}")
-        table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        write_table(table, self._copies.make(f"{self._folder}/{batch_id}"))
         self._copies.keep_newest(table.sparkSession, 2)

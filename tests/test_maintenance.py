@@ -1,9 +1,11 @@
+import shutil
 from datetime import date
 
 import pytest
 
 from stillwell.plans.maintenance import merge_new_points, replay_quarantine
 from stillwell.schemas import POINT
+from stillwell.sources import sinks
 from stillwell.sources.point_tables import apply_corrections, backfill, read_corrected
 from stillwell.sources.tables import read_feeds
 from stillwell.streaming.dedup import publish_points
@@ -67,6 +69,25 @@ def test_corrections_bear_repeats_and_any_order_and_leave_other_days_alone(spark
     assert other_day < files(table)
 
 
+def test_a_crash_while_swapping_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+    table = tmp_path / "points"
+    apply_corrections(frame(spark, POINT, [point("Au", 0, 1.0)]), str(table))
+
+    def crash_after_deleting(*_):
+        shutil.rmtree(table / "record_date=2024-03-09")
+        raise OSError("the process died")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(sinks, "replace_partitions", crash_after_deleting)
+        apply_corrections(frame(spark, POINT, [point("Berg", 0, 2.0)]), str(table))
+    apply_corrections(frame(spark, POINT, [point("Tal", 30, 3.0)]), str(table))
+    assert values(read_corrected(spark, str(table)), "measurement") == [1, 2, 3]
+
+    restored = files(table / "record_date=2024-03-09")
+    apply_corrections(frame(spark, POINT, [point("Tal", 31, 4.0)]), str(table))
+    assert files(table / "record_date=2024-03-09") == restored
+
+
 def test_only_unrecovered_readings_stay_in_quarantine(spark, tmp_path):
     stations = [station_line("Late", 5), station_line("Au")]
     stations += [station_line("Fixed", easting=""), station_line("Fixed", 5)]

@@ -37,6 +37,23 @@ def create(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that doesn't exist yet, and return its full address."""
+    system, location = _open(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return address(spark, path)
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority of its file system."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 class OwnFolders:
     """Hands out new folders and can take back those, and only those, again."""
 

@@ -4,25 +4,49 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 `embeddings` (vec_id, embedding). Bulky results, such as texts and token ids, are reported as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwell.llm.byte_network import ByteNetwork
+from stillwell.llm.exact_search import top_inner_products
+from stillwell.llm.forest import Forest
 from stillwell.llm.minhash import near_duplicate_classes
 from stillwell.llm.mixing import Mixture, plan_mix
 from stillwell.llm.packing import pack_documents
+from stillwell.llm.pivot_index import near_duplicate_vectors
+from stillwell.llm.quality import fit_quality_network, score_quality
 from stillwell.llm.repeat_groups import remove_repeated_bytes
+from stillwell.llm.secret_scan import find_candidates, fit_secret_forest
+from stillwell.llm.starter_findings import starter_findings
 from stillwell.llm.substring_dedup import remove_repeated_words
 from stillwell.llm.training_shards import read_training_shards, write_training_shards
 from stillwell.scratch import new_folder
 from stillwell.sources.tables import table_path
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+WINDOW = 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """True for the third of all documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The network learned from the labelled documents that aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality_network(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def secret_forest(spark: SparkSession) -> Forest:
+    """The forest for corpora that come without reviewed findings."""
+    return fit_secret_forest(starter_findings(spark))
+
+
 def dedup_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the runs of 20 words that occur earlier."""
     cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), min_words=20)
@@ -47,6 +71,31 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9, and whether it is the one to keep."""
+    classes = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, among all the others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5, scale=256)
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a network that never saw the held-out labels."""
+    scores = score_quality(read_corpus_table(spark, data_dir, "documents"), quality_network(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents may hold credentials, and the forest's verdict on each. No credential is shown."""
+    found = find_candidates(read_corpus_table(spark, data_dir, "documents"), secret_forest(spark))
+    return found.select("doc_id", "start", "length", "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes from each document."""
     planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
@@ -56,7 +105,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens that all have the corpus's mixture."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), window=1024)
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), WINDOW)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
@@ -64,5 +113,5 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_training_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write shuffled sequences of 1,024 tokens to binary shards, and list what each slot of them holds."""
     output = output or new_folder(spark, "training-shards")
-    write_training_shards(read_corpus_table(spark, data_dir, "documents"), output, window=1024)
+    write_training_shards(read_corpus_table(spark, data_dir, "documents"), output, window=WINDOW)
     return read_training_shards(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

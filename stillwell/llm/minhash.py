@@ -17,6 +17,9 @@ from stillwell.llm.units import Words
 from stillwell.operators.joins import by_shuffle
 
 _PORTION_BYTES = 1 << 19
+_TILE_SHINGLES = 1 << 20
+_SIGNED = "doc_id long, size long, fingerprint binary, buckets array<long>"
+_SETS = "doc_id long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ def near_duplicate_classes(
     """Per row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that a chain of links reaches.
 
     Letters A to Z are lower-cased and words are separated by ASCII white space. Documents with equal sets are
-    reduced to one. Every other member of a band's bucket is then compared with the bucket's smallest set, so a
+    reduced to one. Every other member of a band's bucket is then compared with the bucket's leader, so a
     bucket costs no more comparisons than it has members. Where that leaves a bucket in several components,
     an exact prefix filter finds all remaining links. Every link is confirmed on the full sets.
 
@@ -92,13 +95,12 @@ def near_duplicate_classes(
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.where(F.isnotnull("doc_id"))
     with Workspace(docs.sparkSession) as work:
-        schema = "doc_id long, size long, fingerprint binary, buckets array<long>"
-        signed = work.store(texts.mapInArrow(lambda batches: _sign(scheme, batches), schema))
-        one_of_each = F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("buckets").alias("buckets")
+        signed = work.store(texts.mapInArrow(lambda batches: _sign(scheme, batches), _SIGNED))
+        one_of_each = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
         distinct = work.store(signed.where("size > 0").groupBy("fingerprint").agg(*one_of_each))
-        members = work.store(_shared_buckets(distinct))
+        members = work.store(_with_leaders(work.store(_shared_buckets(distinct))))
         compared = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = work.store(compared.mapInArrow(lambda batches: _sets(scheme, batches), "doc_id long, shingles array<long>"))
+        sets = work.store(compared.mapInArrow(lambda batches: _sets(scheme, batches), _SETS))
 
         originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
         copies = signed.join(originals, "fingerprint").select("doc_id", "original")
@@ -106,9 +108,9 @@ def near_duplicate_classes(
         roots = smallest_reachable(_confirmed(to_leaders, sets, scheme).union(copies), work)
 
         contested = sets.join(_in_divided_buckets(members, roots), "doc_id", "left_semi")
-        prefixes = work.store(_prefixes(work.store(_with_component(contested, roots)), scheme))
-        bridges = _confirmed(_prefix_candidates(prefixes), sets, scheme)
-        merged = smallest_reachable(to_roots(to_roots(bridges, "one", roots), "other", roots), work)
+        contested = work.store(_with_component(contested, roots))
+        hopefuls = work.store(_hopefuls(work.store(_prefixes(contested, scheme))))
+        merged = smallest_reachable(_bridges(hopefuls, contested, scheme), work)
 
         classes = to_roots(_with_component(signed, roots), "component", merged)
         return store(classes.select("doc_id", "size", "component").toDF("doc_id", "n_shingles", "component_id"))
@@ -150,17 +152,22 @@ def _sets(scheme: MinMaxHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of all buckets with two or more, and as `leader` the member with the smallest set."""
-    entries = signed.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    """The members of all buckets with two or more, and how much `company` each has over all its buckets."""
+    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = summarize(entries, ["bucket"], F.count("*").alias("n_members")).where("n_members > 1")
-    members = entries.join(by_shuffle(shared), "bucket")
-    leaders = summarize(members, ["bucket"], F.min(F.struct("size", "doc_id"))["doc_id"].alias("leader"))
-    return members.join(by_shuffle(leaders), "bucket").drop("size")
+    company = F.sum("n_members").over(Window.partitionBy("doc_id"))
+    return entries.join(by_shuffle(shared), "bucket").withColumn("company", company)
+
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """The member with the most company lies nearest the middle of its group, and so is linked with most of it."""
+    leaders = summarize(members, ["bucket"], F.max(F.struct("company", "doc_id"))["doc_id"].alias("leader"))
+    return members.join(leaders, "bucket").drop("company")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
-    pairs = pairs.toDF("one", "other").distinct()
-    both = pairs.join(by_shuffle(sets.toDF("one", "ours")), "one").join(by_shuffle(sets.toDF("other", "theirs")), "other")
+    with_ours = pairs.toDF("one", "other").distinct().join(by_shuffle(sets.toDF("one", "ours")), "one")
+    both = with_ours.join(by_shuffle(sets.toDF("other", "theirs")), "other")
     shared = F.size(F.array_intersect("ours", "theirs"))
     return both.where(F.size("theirs") <= _largest_partner(shared, F.size("ours"), scheme)).select("one", "other")
 
@@ -188,29 +195,62 @@ def _prefixes(sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
     If a shingle is the rarest that two sets share, they share at most it and the ones after it. `room` is
     the largest set that so many could link. Boilerplate sorts last and so mostly drops out.
     """
-    entries = sets.select(
-        "doc_id",
-        "component",
-        F.xxhash64("shingles").alias("version"),
-        F.size("shingles").alias("size"),
-        "shingles",
-    ).select("doc_id", "component", "version", "size", F.explode("shingles").alias("shingle"))
+    sized = sets.withColumns({"version": F.xxhash64("shingles"), "size": F.size("shingles")})
+    entries = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     counts = summarize(entries, ["shingle"], F.count("*").alias("frequency")).where("frequency > 1")
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("frequency"), "shingle")
     room = _largest_partner(F.row_number().over(commonest_first), F.col("size"), scheme)
-    ranked = entries.join(by_shuffle(counts), "shingle").select("shingle", "component", "doc_id", "size", room.alias("room"))
+    ranked = entries.join(by_shuffle(counts), "shingle").withColumn("room", room).drop("version", "frequency")
     return ranked.where(100 * F.col("room") >= scheme.percent * F.col("size").cast("long"))
 
 
-def _prefix_candidates(prefixes: DataFrame) -> DataFrame:
-    """Pairs from different components that share a prefix shingle and have room for each other.
+def _hopefuls(prefixes: DataFrame) -> DataFrame:
+    """Each document and `target` component, other than its own, that share a prefix shingle and have the room.
 
-    The smaller set of a pair has room for one of its own size. A set first meets one summary per component,
-    so a large group of near copies is never paired with itself.
+    The smaller set of a linked pair has room for one of its own size. A document meets one summary of such sets
+    per component, so a large group of near copies is never paired with itself.
     """
-    smaller = prefixes.where("room >= size").toDF("shingle", "their_component", "other", "their_size", "their_room")
-    key = ["shingle", "their_component"]
-    best = summarize(smaller, key, F.min("their_size").alias("their_size"), F.max("their_room").alias("their_room"))
-    fits = F.expr("their_size <= least(size, room) AND size <= their_room")
-    hopeful = prefixes.join(by_shuffle(best), "shingle").where("component != their_component").where(fits)
-    return hopeful.drop("their_size", "their_room").join(by_shuffle(smaller), key).where(fits).select("doc_id", "other")
+    smaller = prefixes.where("room >= size").withColumnRenamed("component", "target")
+    best = summarize(smaller, ["shingle", "target"], F.min("size").alias("least"), F.max("room").alias("most"))
+    fits = F.expr("component != target AND least <= least(size, room) AND size <= most")
+    return prefixes.join(by_shuffle(best), "shingle").where(fits).select("doc_id", "target").distinct()
+
+
+def _bridges(hopefuls: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """The linked pairs of components. A target's members and its hopefuls meet in tiles of bounded size."""
+    members = sets.withColumn("target", F.col("component")).join(hopefuls.select("target").distinct(), "target")
+    meeting = members.unionByName(hopefuls.join(by_shuffle(sets), "doc_id"))
+    is_member = F.col("component") == F.col("target")
+
+    def n_tiles(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.size("shingles"))) / _TILE_SHINGLES)
+
+    def tiles(side: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id"), count))
+        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    counts = summarize(meeting, ["target"], n_tiles(is_member).alias("n_ours"), n_tiles(~is_member).alias("n_theirs"))
+    return (
+        meeting.join(counts, "target")
+        .withColumn("ours", tiles(is_member, "n_ours"))
+        .withColumn("theirs", tiles(~is_member, "n_theirs"))
+        .groupBy("target", "ours", "theirs")
+        .applyInArrow(lambda tile: _linked_hopefuls(scheme, tile), "component long, target long")
+    )
+
+
+def _linked_hopefuls(scheme: MinMaxHash, tile: pa.Table) -> pa.Table:
+    """Count each hopeful's shingles in an inverted index of the members. One link settles its component."""
+    is_member = pc.equal(tile["component"], tile["target"])
+    members, hopefuls = tile["shingles"].filter(is_member), tile.filter(pc.invert(is_member))
+    shingles, sizes = pc.list_flatten(members).to_numpy(), pc.list_value_length(members).to_numpy().astype(np.int64)
+    order = np.argsort(shingles)
+    shingles, holders = shingles[order], owners(sizes)[order]
+    linked = {}
+    for row, (component, own) in enumerate(zip(hopefuls["component"].to_pylist(), hopefuls["shingles"].to_numpy())):
+        if component not in linked:
+            first, end = (np.searchsorted(shingles, own, side) for side in ("left", "right"))
+            shared = np.bincount(holders[ranges(first, end - first)], minlength=len(sizes))
+            if (100 * shared >= scheme.percent * (len(own) + sizes - shared)).any():
+                linked[component] = row
+    return hopefuls.select(["component", "target"]).take(np.array(list(linked.values()), np.int64))

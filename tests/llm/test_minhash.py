@@ -53,13 +53,15 @@ def test_classes_are_those_of_all_pairs(spark):
     assert sorted(found.collect()) == [(doc_id, len(sets[doc_id]), root) for doc_id, root in roots.items()]
 
 
-def test_links_that_no_leader_sees_are_found_exactly(spark):
+@pytest.mark.parametrize("tile_shingles", [100, 1 << 20])
+def test_links_that_no_leader_sees_are_found_exactly(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(minhash, "_TILE_SHINGLES", tile_shingles)
+
     class OneBucket(MinMaxHash):
         def buckets(self, signatures):
             return np.zeros((len(signatures), 1), np.int64)
 
-    texts = ["the leader is like nothing else"]
-    texts += [edited(prose(family, 120), seed, 1 + seed % 4) for family in range(6) for seed in range(10)]
+    texts = [edited(prose(family, 120), seed, 1 + seed % 4) for family in range(6) for seed in range(10)]
     roots = smallest_reachable_by_search(range(len(texts)), similar_pairs(list(map(shingles_of, texts))))
     found = near_duplicate_classes(documents(spark, texts), OneBucket())
     assert dict(found.select("doc_id", "component_id").collect()) == roots
@@ -70,7 +72,7 @@ def test_neither_boilerplate_nor_a_settled_group_is_paired_with_itself(spark):
     boilerplate = [(doc, doc, [*range(60), *range(100 * doc, 100 * doc + 25)]) for doc in range(1, 300)]
     settled = [(doc, 300, [*range(-90, 0), 100 * doc]) for doc in range(300, 600)]
     sets = spark.createDataFrame(boilerplate + settled, "doc_id long, component long, shingles array<long>")
-    assert minhash._prefix_candidates(minhash._prefixes(sets, MinMaxHash())).count() == 0
+    assert minhash._hopefuls(minhash._prefixes(sets, MinMaxHash())).count() == 0
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

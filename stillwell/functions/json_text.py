@@ -1,16 +1,32 @@
 """Standard JSON only, on top of Spark's lenient `from_json`.
 
-`from_json` stops reading after the first value, and it gives the string "1" and the number 1 as the
-same text. The functions here close those two gaps.
+`from_json` stops reading after the first value, it gives the string "1" and the number 1 as the same text,
+and it can't hand back a value that is nested very deeply or too large for a double. The functions here
+close those gaps.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stillwell.functions.binding import let
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = str(2**31 - 1)
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 STRING_MARK = " "
+# `from_json` writes a nested member out again, and its writer stops at about this depth.
+WRITABLE_DEPTH = 990
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LEAF = rf"{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null|\[\]|\{{\}}"
+# The grammar as rewritings, in which k is a member's name and v a finished value.
+_REDUCTIONS = {"[v,": "[", "{kv,": "{", "[v]": "v", "{kv}": "v"}
 
 
 def array_members(text: Column) -> Column:
@@ -18,9 +34,35 @@ def array_members(text: Column) -> Column:
     return _parse_whole(text, "array<string>", '["%d"]', 0)
 
 
-def object_members(text: Column) -> Column:
-    """The members of `text` as `map<string,string>` if it is exactly one JSON object, else null."""
-    return _parse_whole(text, "map<string,string>", '{"seal":"%d"}', "seal")
+def verbatim_members(text: Column) -> Column:
+    """`array_members` of a text without white space, each spelled as it stands. Slower, but without limits."""
+
+    def split(tokens: Column) -> Column:
+        def shift(state: Column, token: Column) -> Column:
+            kind = F.when(token.endswith('":'), "k").when(token.rlike(rf"\A(?:{_LEAF})\z"), "v")
+            stack = F.concat(state["stack"], kind.when(token.isin(*"[]{},"), token).otherwise("?"))
+            for finished, reduced in _REDUCTIONS.items():
+                stack = F.replace(stack, F.lit(finished), F.lit(reduced))
+            ends = F.coalesce(F.when(state["stack"] == "[v", F.array_append(state.ends, state.place)), state.ends)
+            return F.struct(stack.alias("stack"), (state["place"] + 1).alias("place"), ends.alias("ends"))
+
+        def members(state: Column) -> Column:
+            ends = state["ends"]
+            spelled = F.transform(
+                F.slice(ends, 2, F.size(ends)),
+                lambda end, nth: F.array_join(F.slice(tokens, ends[nth] + 1, end - ends[nth] - 1), ""),
+            )
+            return F.when((state["stack"] == "v") & text.startswith("["), spelled)
+
+        return F.aggregate(tokens, F.expr("named_struct('stack', '', 'place', 1, 'ends', array(1))"), shift, members)
+
+    return let(F.regexp_extract_all(text, F.lit(rf"(?s){_STRING}:|{_LEAF}|."), 0), split)
+
+
+def object_members(text: Column, names: Iterable[str]) -> Column:
+    """The named members of `text` as a struct of strings if it is exactly one JSON object, else null."""
+    fields = ", ".join(f"`{name}`: string" for name in (*names, "seal"))
+    return _parse_whole(text, f"struct<{fields}>", '{"seal":"%d"}', "seal")
 
 
 def mark_strings(text: Column) -> Column:

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.functions.json_text import STANDARD_JSON, STRING_MARK, array_members, mark_strings, quote
+from stillwell.functions.binding import let
+from stillwell.functions.json_text import (
+    STANDARD_JSON,
+    STRING_MARK,
+    WRITABLE_DEPTH,
+    array_members,
+    mark_strings,
+    quote,
+    verbatim_members,
+)
 from stillwell.functions.text import DATE, FRAME_WIDTH, to_number, unframe
 from stillwell.operators.rows import compute_once
 
@@ -40,7 +49,7 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     typed = compute_once(
         parsed,
         record_time=F.regexp_extract(stamp, TIMESTAMP, 1).try_cast("timestamp_ntz"),
-        measurement=F.when(stamp.isNotNull(), to_number(F.col("_members.value"))),
+        measurement=F.when(stamp.isNotNull(), _measurement(F.col("element"), F.col("_members.value"))),
     )
     fault = (
         F.when(F.isnull("station_id"), "bad_frame")
@@ -53,14 +62,21 @@ def parse_elements(elements: DataFrame) -> DataFrame:
 
 
 def _elements(body: Column) -> Column:
-    members = array_members(body)
-    requoted = F.zip_with(
-        members,
-        array_members(mark_strings(body)),
-        lambda member, marked: F.when(marked.startswith(STRING_MARK), quote(member)).otherwise(member),
-    )
-    whole = F.when(body.rlike(_MAY_LIST_A_STRING), requoted).otherwise(members)
-    return F.coalesce(whole, F.regexp_extract_all(body, F.lit(_FLAT_OBJECT), 0))
+    def mended(members: Column) -> Column:
+        requoted = F.zip_with(
+            members,
+            array_members(mark_strings(body)),
+            lambda member, marked: F.when(marked.startswith(STRING_MARK), quote(member)).otherwise(member),
+        )
+        overflowed = F.exists(members, lambda member: member.contains("Infinity"))
+        many_brackets = F.regexp_count(body, F.lit(r"[\[{]")) > WRITABLE_DEPTH
+        return (
+            F.when(overflowed | (members.isNull() & body.endswith("]") & many_brackets), verbatim_members(body))
+            .when(body.rlike(_MAY_LIST_A_STRING), requoted)
+            .otherwise(members)
+        )
+
+    return F.coalesce(let(array_members(body), mended), F.regexp_extract_all(body, F.lit(_FLAT_OBJECT), 0))
 
 
 def _members(element: Column) -> Column:
@@ -71,6 +87,12 @@ def _members(element: Column) -> Column:
     return F.when(element.rlike(_USUAL_ELEMENT), cut_out).otherwise(parsed)
 
 
+def _measurement(element: Column, value: Column) -> Column:
+    # A number too large for a double comes back from the parser as a quoted infinity.
+    overflowed = value.endswith('Infinity"') & ~element.contains(r'Infinity\"')
+    return to_number(F.when(overflowed, F.btrim(value, F.lit('"'))).otherwise(value))
+
+
 def _offset_minutes(stamp: Column) -> Column:
     minutes = F.substring(stamp, -5, 2).try_cast("int") * 60 + F.substring(stamp, -2, 2).try_cast("int")
     return F.when(stamp.endswith("Z"), 0).when(F.substring(stamp, -6, 1) == "-", -minutes).otherwise(minutes)

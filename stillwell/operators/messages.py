@@ -26,12 +26,12 @@ NON_FINITE = ("NaN", "Infinity", "-Infinity")
 TIME_SHAPE = rf"{DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
 
 
-def encode_points(points: DataFrame) -> DataFrame:
+def encode_points(points: DataFrame, *extra: str) -> DataFrame:
     """One message per point, keyed by station. Null columns are left out of the JSON object."""
     record_time = F.replace(F.col("record_time").cast("string"), F.lit(" "), F.lit("T"))
     value = F.to_json(F.struct(*MEMBERS), {"ignoreNullFields": "true"})
     return points.withColumn("record_time", record_time).select(
-        "feed", "seq", "pos", F.col("station_key").alias("msg_key"), value.alias("msg_value"), "ingest_ts"
+        "feed", "seq", "pos", F.col("station_key").alias("msg_key"), value.alias("msg_value"), "ingest_ts", *extra
     )
 
 
@@ -42,7 +42,8 @@ def decode_points(messages: DataFrame, allow_non_finite: bool = False) -> DataFr
     the strings that `encode_points` writes for NaN and the infinities count as numbers.
     """
     value = F.col("msg_value")
-    parsed = compute_once(messages, _plain=object_members(value), _marked=object_members(mark_strings(value)))
+    marked = object_members(mark_strings(value), (STRING_MARK + name for name in MEMBERS))
+    parsed = compute_once(messages, _plain=object_members(value, MEMBERS), _marked=marked)
     typed = compute_once(parsed, **{name: _member(name, kind, allow_non_finite) for name, kind in MEMBERS.items()})
     fault = (
         F.when(value.isNull(), "no_value")

@@ -2,16 +2,19 @@
 
 import json
 import math
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from stillwell.functions.json_text import verbatim_members
 from stillwell.operators.batches import parse_elements, split_batches
 from stillwell.operators.messages import MEMBERS, decode_points, encode_points
 from stillwell.plans.parsing import decode_point_messages, publish_point_messages
 from stillwell.schemas import MESSAGE, POINT, POINT_COLUMNS
-from stillwell.sources.tables import scan_table
+from stillwell.sources.tables import read_table
 from tests.build import FRAME, clock, frame, in_order, message, point, values, write_tables
 from tests.compare import assert_same_rows
 
@@ -79,6 +82,37 @@ def test_parsing_elements(spark):
     assert in_order(parsed, "record_time", "offset_minutes", "measurement", "fault") == list(expected.values())
 
 
+def test_huge_numbers_and_deep_nesting_harm_nothing(spark):
+    deep, long = '{"a":' * 1100 + "[]" + "}" * 1100, "7" * 1100
+    with_unused = [A.replace("{", f'{{"unused":{member},', 1) for member in (deep, long, '{"a":[1]}')]
+    overflowing = A.replace("1.5", "-1e999")
+    quoted = A.replace("1.5", json.dumps('"Infinity"'))
+    bodies = [f"[{','.join(with_unused)}]", f"[{overflowing}]", f"[{overflowing},", f"[{quoted}"]
+    parsed = parse_elements(elements_of(spark, bodies))
+    assert in_order(parsed, "element")[:5] == [*with_unused, overflowing, overflowing]
+    assert in_order(parsed, "measurement") == [1.5, 1.5, 1.5, -math.inf, -math.inf, None]
+    messages = frame(spark, MESSAGE, [message(f'{{"unused":{member},"lon":7}}') for member in (deep, long)])
+    assert values(decode_points(messages), "lon") == [7, 7]
+
+
+def test_verbatim_members_accept_exactly_the_valid_arrays(spark):
+    generator = random.Random(3)
+    scalars = ["1", "-0.5e3", "01", "v", "k", '"a"', r'"\",]"', '"', "null"]
+    parts = [*"[]{},:", *scalars, '"a":', "[1,[]]", '{"a":{},"b":2}']
+    texts = ["[" + "".join(generator.choices(parts, k=generator.randint(0, 4))) + "]" for _ in range(4000)]
+    texts += ['{"a":1}', "1", "[1][2]", '[1,"x",{"a":[2,3]},true]']
+
+    def standard(text):
+        try:
+            return json.loads(text) if text.startswith("[") else None
+        except ValueError:
+            return None
+
+    messages = frame(spark, MESSAGE, [message(text) for text in texts])
+    found = in_order(messages.withColumn("members", verbatim_members(F.col("msg_value"))), "members")
+    assert [members and list(map(json.loads, members)) for members in found] == list(map(standard, texts))
+
+
 def test_decoding_checks_each_member_on_its_own(spark):
     whole = '"name":"Gr\\u00fcn \\"Au\\"","record_time":"2024-03-10T02:30:00.5","measurement":1e1'
     time = clock(26.5, seconds=0.5)
@@ -126,7 +160,7 @@ def test_odd_points_survive_a_round_trip(spark):
 
 def test_published_messages_are_complete_bucketed_and_in_log_order(spark, small_tables, tmp_path):
     messages = publish_point_messages(spark, small_tables, f"{tmp_path}/out")
-    points = scan_table(spark, small_tables, "point_log").distinct()
+    points = read_table(spark, small_tables, "point_log").distinct()
     assert decoded_again(messages).exceptAll(points).isEmpty()
     assert messages.count() == points.count()
     assert all(set(json.loads(value)) <= set(MEMBERS) for value in values(messages, "msg_value"))

@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 # The zone in which both portals write their record times.
 PORTAL_ZONE = "Europe/Berlin"
 
+DAY = 86_400_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_DAYS_IN_400_YEARS = 146_097
 
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def day_name(day: int) -> str:
+    """How Spark spells the date so many days after 1970-01-01, also in years that Python's calendar lacks."""
+    cycles, rest = divmod(day, _DAYS_IN_400_YEARS)
+    alike = date(1970, 1, 1) + timedelta(days=rest)
+    year = alike.year + 400 * cycles
+    return f"{year:04d}-{alike:%m-%d}" if 0 <= year <= 9999 else f"{year:+05d}-{alike:%m-%d}"
+
+
 def clock_from_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + count * F.expr("INTERVAL 1 MICROSECOND")
 
@@ -43,11 +53,6 @@ def utc_midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00Z").cast("timestamp")
 
 
-def instant_hour(instant: Column | str) -> Column:
-    """Whole hours from the Unix epoch to `instant`."""
-    return F.floor(F.unix_seconds(instant) / 3600)
-
-
 def clock_micros(clock: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a clock time, in plain clock arithmetic."""
     day = clock.cast("date")

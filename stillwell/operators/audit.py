@@ -10,7 +10,7 @@ from stillwell.functions.clock import clock_micros, micros, utc_date
 from stillwell.operators.cleaning import MAX_LEAD, Freshness, point_name
 from stillwell.operators.dedup import dedup_within_horizon, kept_per_span
 from stillwell.operators.joins import join_as_of, lookup
-from stillwell.operators.ordered import with_running
+from stillwell.operators.ordered import offset_blocks, with_running
 from stillwell.operators.robust import exact_medians
 from stillwell.operators.rows import first_per_key, last_per_key, union_all
 from stillwell.operators.series import measured_points
@@ -195,9 +195,7 @@ def horizon_sweep(points: DataFrame, spans_hours: Sequence[int] = (2, 12, 24, 48
 def log_disorder(messages: DataFrame) -> DataFrame:
     """Per `source` log and UTC day: how many messages are stamped earlier than one ahead of them, and how far."""
     stamps = messages.select("source", "seq", F.unix_micros("ingest_ts").alias("at"))
-    # Offsets are unique, so no block at any of the three levels has more than 2**22 rows.
-    blocks = [F.shiftright("seq", 42), F.shiftright("seq", 20)]
-    scanned = with_running(stamps, ["source"], "seq", blocks, F.max, "at", "newest_before")
+    scanned = with_running(stamps, ["source"], "seq", offset_blocks("seq"), F.max, "at", "newest_before")
     lateness = F.greatest(F.col("newest_before") - F.col("at"), F.lit(0))
     return scanned.groupBy("source", utc_date(F.timestamp_micros("at")).alias("arrival_date")).agg(
         F.count("*").alias("n_messages"),

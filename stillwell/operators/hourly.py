@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stillwell.functions.clock import hour_number
 from stillwell.functions.levels import is_finite
 from stillwell.operators.joins import by_shuffle, lookup
-from stillwell.operators.ordered import with_neighbours
+from stillwell.operators.ordered import balanced_block, with_neighbours
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.schemas import SERIES
+from stillwell.scratch import checkpoint
 
 MIN_HOURS = 48
 MAX_TRAVEL_HOURS = 24
@@ -79,11 +80,13 @@ def latest_place() -> Column:
 def river_pairs(hourly: DataFrame) -> DataFrame:
     """Pages of each series' `level` beside those of the next gauge down its river, by their latest `place`."""
     places = last_per_key(hourly.select(*SERIES, "hour", "place.*"), SERIES, ["hour"])
+    places = checkpoint(places.where(F.isnotnull("river") & is_finite("river_km")))
+    millimetre = F.floor(F.greatest(F.least("river_km", F.lit(1e9)), F.lit(-1e9)) * 1e6)
     linked = with_neighbours(
-        places.where(F.isnotnull("river") & is_finite("river_km")),
+        places,
         ["feed", "river"],
         ["river_km", "station_key"],
-        F.floor("river_km"),
+        balanced_block(places, ["feed", "river"], millimetre, widths=(1_000_000, 1000, 1)),
         lambda w: {"downstream_key": F.lead("station_key").over(w)},
     )
     pages = _TRAVEL.pack(hourly, "level")

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from stillwell.functions.clock import instant_hour
-from stillwell.operators.ordered import with_neighbours, with_running
+from stillwell.operators.ordered import balanced_block, with_neighbours, with_running
 from stillwell.operators.rows import last_per_key
 from stillwell.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.stillwell.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS = 16
+# A key counts as hot if it has this share of the facts.
+HOT_SHARE = 1 / 1024
 # An as-of join compares a row with at most this many versions, or ranges of versions, at a time.
 FAN_OUT = 32
 
@@ -44,16 +45,18 @@ def lookup(
     """Join `facts`, a table or a stream, to a `table` that has few rows per `key`.
 
     The table is computed once and weighed. Up to `spark.stillwell.broadcastBytes` it is broadcast and
-    the facts stay where they are. A larger one is joined by shuffle, with the facts of every key
+    the facts stay where they are. A larger one is joined by shuffle, with the facts of every hot key
     spread over `salts` partitions, which adaptive execution splits further if they are still skewed.
+    Only those keys' rows of the table are copied; finding them takes one more pass over the facts.
     The two sides must share no column name besides the key.
     """
     weighed = table if isinstance(table, Weighed) else weigh(table)
     rows = weighed.rows
     small = weighed.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if not small and salts > 1:
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), F.lit(salts)))
-        rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        spread = F.when(_is_hot(facts, key), salts).otherwise(1)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(*_salt_columns(facts)), spread))
+        rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
         key = [*key, "_salt"]
     their_key = {name: f"_their_{name}" for name in key}
     rows = rows.withColumnsRenamed(their_key)
@@ -119,12 +122,21 @@ def _join_down_tree(facts: DataFrame, versions: DataFrame, key: Sequence[str], i
 
 
 def _numbered_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    hour = instant_hour("_from")
-    periods = with_neighbours(versions, key, ["_from"], hour, lambda w: {"_until": F.lead("_from").over(w)})
-    numbered = with_running(periods.withColumn("_one", F.lit(1)), key, "_from", [hour], F.sum, "_one", "_number")
+    block = balanced_block(versions, key, F.unix_micros("_from"))
+    periods = with_neighbours(versions, key, ["_from"], block, lambda w: {"_until": F.lead("_from").over(w)})
+    numbered = with_running(periods.withColumn("_one", F.lit(1)), key, "_from", [block], F.sum, "_one", "_number")
     return numbered.fillna({"_number": 0}).drop("_one")
 
 
+def _is_hot(facts: DataFrame, key: Sequence[str]) -> Column:
+    """True for every hot key and at most `1 / HOT_SHARE` in all. In a stream, any key may turn out hot."""
+    if facts.isStreaming:
+        return F.lit(True)
+    digest = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in key))
+    frequent = facts.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    return digest.isin(frequent)
+
+
 def _salt_columns(facts: DataFrame) -> list[str]:
     """Columns that tell rows apart. A salt drawn from them is the same when a lost task is run again."""
     offsets = [name for name in ("seq", "pos") if name in facts.columns]

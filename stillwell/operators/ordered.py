@@ -16,6 +16,36 @@ from stillwell.scratch import checkpoint
 # For each aggregate that can be run in blocks, how two of its results combine. Either may be null.
 _COMBINE_TWO = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
+BLOCK_ROWS_SETTING = "spark.stillwell.blockRows"
+DEFAULT_BLOCK_ROWS = 250_000
+# A day, a minute and a twentieth of a second. The last can't be crowded, since times are whole microseconds.
+TIME_WIDTHS = (86_400_000_000, 60_000_000, 50_000)
+
+
+def offset_blocks(offset: str) -> list[Column]:
+    """Blocks for `with_running` along a log. With unique offsets, none at any level has over 2**22 rows."""
+    return [F.shiftright(offset, 42), F.shiftright(offset, 20)]
+
+
+def crowded_blocks(df: DataFrame, key: Sequence[str], block: Column) -> list[int]:
+    """The values of `block` in which some key has over `spark.stillwell.blockRows` rows."""
+    limit = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    sizes = df.groupBy(*key, block.alias("_block")).count()
+    return sizes.where(F.col("count") > limit).agg(F.collect_set("_block")).first()[0]
+
+
+def balanced_block(df: DataFrame, key: Sequence[str], at: Column, widths: Sequence[int] = TIME_WIDTHS) -> Column:
+    """The start of each row's block along the integer `at`, with blocks sized from row counts.
+
+    Blocks have the first of `widths`. The `crowded_blocks` among them are cut by the next width, and so on.
+    Each width that is needed costs one pass over `df`.
+    """
+    block = at - F.pmod(at, F.lit(widths[0]))
+    if len(widths) == 1 or not (crowded := crowded_blocks(df, key, block)):
+        return block
+    is_crowded = block.isin(crowded)
+    return F.when(is_crowded, balanced_block(df.where(is_crowded), key, at, widths[1:])).otherwise(block)
+
 
 def with_neighbours(
     df: DataFrame,

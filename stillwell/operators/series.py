@@ -1,8 +1,8 @@
 """Each station's water levels as a time series, and what can be read from it.
 
-A series has one point per record time. Scans along it run per station and day (see `ordered`): however
-much a gauge resends, and even if it reports every second, that is 86,400 points at most. For faster
-sensors, `spark.stillwell.seriesBlockSeconds` sets a shorter block; results stay the same.
+A series has one point per record time. Scans along it run per station and day (see `ordered`), and per
+minute or less where a count finds a day crowded. Setting `spark.stillwell.seriesBlockSeconds` fixes the
+length of a block and saves that count; 86400 is safe for whole-second times. Results stay the same.
 
 Operators that take `series` expect the result of `level_series`. Those that also need thresholds or
 positions take the `points` themselves.
@@ -18,7 +18,7 @@ from stillwell.functions.clock import clock_from_micros, clock_micros, hour_star
 from stillwell.functions.geo import is_on_globe
 from stillwell.functions.levels import is_finite, warning_stage
 from stillwell.operators.joins import lookup
-from stillwell.operators.ordered import collapse_runs, with_neighbours
+from stillwell.operators.ordered import balanced_block, collapse_runs, crowded_blocks, with_neighbours, with_running
 from stillwell.operators.rows import by_key, first_per_key
 from stillwell.schemas import ARRIVAL_ORDER, SERIES
 from stillwell.scratch import checkpoint
@@ -42,8 +42,10 @@ def level_series(points: DataFrame, *extra: str | Column) -> DataFrame:
 
 def time_block(series: DataFrame) -> Column:
     """The block of time within which one task scans a series."""
-    seconds = float(series.sparkSession.conf.get(BLOCK_SETTING, "86400"))
-    return F.floor(clock_micros(F.col("record_time")) / (seconds * 1e6))
+    at = clock_micros(F.col("record_time"))
+    if seconds := series.sparkSession.conf.get(BLOCK_SETTING, None):
+        return F.floor(at / (float(seconds) * 1e6))
+    return balanced_block(series, SERIES, at)
 
 
 def along_series(series: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int = 1) -> DataFrame:
@@ -171,7 +173,8 @@ def with_rise(series: DataFrame, within: timedelta) -> DataFrame:
 
     Spark recomputes a sliding frame for every row, which is quadratic for a station that reports every
     second. Instead time is cut into blocks as long as the frame, and every point is echoed into the next
-    block. A frame then consists of the block's points so far and its echoes from here on.
+    block. A frame then consists of the block's points so far and its echoes from here on. If some block is
+    crowded, both scans are split further.
     """
     width = micros(within)
     placed = (
@@ -179,11 +182,18 @@ def with_rise(series: DataFrame, within: timedelta) -> DataFrame:
         .withColumn("_at", clock_micros(F.col("record_time")) + F.col("_echo").cast("long") * width)
         .withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(width)))
     )
-    block = by_key("_block", *SERIES)
-    so_far = F.min(F.when(~F.col("_echo"), F.col("measurement"))).over(block.orderBy("_at"))
-    from_here_on = F.min(F.when(F.col("_echo"), F.col("measurement"))).over(block.orderBy(F.desc("_at")))
-    risen = placed.withColumn("rise", F.col("measurement") - F.least(so_far, from_here_on))
-    return risen.where("NOT _echo").drop("_echo", "_at", "_block")
+    level, frame_block = F.col("measurement"), ["_block", *SERIES]
+    own, echoed = F.when(~F.col("_echo"), level), F.when(F.col("_echo"), level)
+    if crowded_blocks(placed, SERIES, F.col("_block")):
+        turn = 2 * F.col("_at") + F.col("_echo").cast("long")
+        for name, order, value in (("_so_far", turn, own), ("_from_here_on", -turn, echoed)):
+            ordered = placed.withColumns({"_turn": order, "_value": value})
+            placed = with_running(ordered, frame_block, "_turn", [F.shiftright("_turn", 17)], F.min, "_value", name)
+        lowest = F.least(level, "_so_far", "_from_here_on")
+    else:
+        block = by_key(*frame_block)
+        lowest = F.least(F.min(own).over(block.orderBy("_at")), F.min(echoed).over(block.orderBy(F.desc("_at"))))
+    return placed.withColumn("rise", level - lowest).where("NOT _echo").select(*series.columns, "rise")
 
 
 def fastest_rises(series: DataFrame, within: timedelta = timedelta(hours=3), top: int = 10) -> DataFrame:

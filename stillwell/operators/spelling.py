@@ -3,56 +3,80 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.operators.joins import by_shuffle
-from stillwell.operators.rows import compute_once, first_per_key
+from stillwell.operators.joins import Weighed, by_shuffle, lookup, weigh
+from stillwell.operators.rows import compute_once, first_per_key, union_all
+from stillwell.scratch import write_out
 
 MAX_EDITS = 2
 # Up to this length a name is indexed by its deletion variants, whose number grows with its square.
 SHORT = 96
+CROWD = 256
 
 
-def closest_names(unknown: DataFrame, known: DataFrame, short: int = SHORT) -> DataFrame:
+def closest_names(unknown: DataFrame, known: DataFrame, short: int = SHORT, crowd: int = CROWD) -> DataFrame:
     """For each distinct `name` in `unknown`, the nearest of `known` within two edits: `suggestion`, `distance`.
 
-    Ties go to the smallest name; names with nothing in reach give no row. Two names are compared only
-    if they share a signature, which any two within reach do:
+    Ties go to the smallest name; names with nothing in reach give no row.
+    """
+    pairs = candidate_pairs(unknown, known, short, crowd)
+    measured = compute_once(pairs, distance=F.levenshtein("name", "suggestion", MAX_EDITS))
+    return first_per_key(measured.where("distance >= 0"), ["name"], ["distance", "suggestion"])
+
+
+def candidate_pairs(unknown: DataFrame, known: DataFrame, short: int = SHORT, crowd: int = CROWD) -> DataFrame:
+    """Each `name` and `suggestion` that share a signature, which any two within reach do:
 
     * deleting up to two characters from each makes them equal, and
     * one of the known name's thirds appears intact in the other, at most two places off.
 
-    The first is the more selective and is used for known names of up to `short` characters.
+    The first is the more selective and is used for known names of up to `short` characters. If over `crowd`
+    known names share a third, it is cut out on both sides. What is left is again within reach, and is signed anew.
     """
-    length = F.length("name")
-    wanted = _deletion_variants(unknown.where(length <= short + MAX_EDITS))
-    wanted = wanted.unionByName(_thirds(unknown.where(length > short - MAX_EDITS), MAX_EDITS))
-    offered = _deletion_variants(known.where(length <= short)).unionByName(_thirds(known.where(length > short), 0))
-    candidates = wanted.join(by_shuffle(offered.withColumnRenamed("name", "suggestion")), "signature")
-    pairs = candidates.select("name", "suggestion").distinct()
-    measured = compute_once(pairs, distance=F.levenshtein("name", "suggestion", MAX_EDITS))
-    return first_per_key(measured.where("distance >= 0"), ["name"], ["distance", "suggestion"])
+    whole = {"rest": F.col("name"), "signature": F.lit(0).cast("long")}
+    unknown, known, length = unknown.withColumns(whole), known.withColumns(whole), F.length("rest")
+    wanted, offered = [], []
+    while True:
+        our_thirds = _thirds(unknown.where(length > short - MAX_EDITS), MAX_EDITS)
+        their_thirds = _thirds(known.where(length > short), 0)
+        crowded = weigh(their_thirds.groupBy("signature").count().where(F.col("count") > crowd))
+        wanted += [_deletion_variants(unknown.where(length <= short + MAX_EDITS)), our_thirds]
+        offered += [_deletion_variants(known.where(length <= short)), _among(their_thirds, crowded, "left_anti")]
+        if not crowded.size:
+            break
+        unknown = write_out(_among(our_thirds, crowded, "left_semi").distinct())
+        known = write_out(_among(their_thirds, crowded, "left_semi"))
+    suggestions = union_all(offered).select(F.col("name").alias("suggestion"), "signature")
+    return union_all(wanted).join(by_shuffle(suggestions), "signature").select("name", "suggestion").distinct()
+
+
+def _among(names: DataFrame, signatures: Weighed, how: str) -> DataFrame:
+    return lookup(names, signatures, ["signature"], how)
 
 
 def _deletion_variants(names: DataFrame) -> DataFrame:
-    name = F.col("name")
+    rest = F.col("rest")
 
-    def without(text: Column, place: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, F.lit(1))
+    def without(text: Column, place: str) -> Column:
+        return F.overlay(text, F.lit(""), F.col(place), F.lit(1))
 
     # Deleting the place after the end deletes nothing, which yields the variants with fewer deletions.
-    once = names.select(name, F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("first"))
-    places = F.sequence(F.col("first"), F.greatest(F.length(name), F.col("first")))
-    twice = once.select(name, without(name, F.col("first")).alias("shorter"), F.explode(places).alias("second"))
-    return twice.select(name, F.xxhash64(without(F.col("shorter"), F.col("second"))).alias("signature"))
+    once = names.withColumn("first", F.explode(F.sequence(F.lit(1), F.length(rest) + 1)))
+    places = F.sequence(F.col("first"), F.greatest(F.length(rest), F.col("first")))
+    twice = once.withColumn("shorter", without(rest, "first")).withColumn("second", F.explode(places))
+    return twice.select("name", F.xxhash64("signature", without(F.col("shorter"), "second")).alias("signature"))
 
 
 def _thirds(names: DataFrame, slack: int) -> DataFrame:
-    """The thirds of a name, or with `slack` whatever could be a third of a name that many edits away."""
+    """The thirds of each `rest`, or with `slack` whatever could be a third of one that many edits away."""
     offsets = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
     cuts = (
-        names.select("name", offsets.alias("longer"))
+        names.withColumn("longer", offsets)
         .withColumn("shift", offsets)
         .withColumn("part", F.explode(F.lit([0, 1, 2])))
-        .withColumn("length", F.length("name") + F.col("longer"))
+        .withColumn("length", F.length("rest") + F.col("longer"))
+    )
+    start, width = F.expr("int(part * (length DIV 3) + 1 + shift)"), F.expr("int(length DIV 3)")
+    signature = F.xxhash64("signature", "length", "part", F.substr("rest", start, width))
+    return cuts.where(start > 0).select(
+        "name", F.overlay("rest", F.lit(""), start, width).alias("rest"), signature.alias("signature")
     )
-    third = F.expr("substring(name, part * (length DIV 3) + 1 + shift, length DIV 3)")
-    return cuts.select("name", F.xxhash64("length", "part", third).alias("signature"))

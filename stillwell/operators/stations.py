@@ -5,11 +5,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.functions.clock import instant_hour
 from stillwell.functions.geo import is_on_globe
 from stillwell.functions.levels import is_finite
 from stillwell.operators.joins import lookup
-from stillwell.operators.ordered import with_neighbours
+from stillwell.operators.ordered import balanced_block, with_neighbours
 from stillwell.operators.rows import last_per_key
 from stillwell.schemas import DELIMITED, STATION, STATION_FACTS, THRESHOLDS, VERSION_ORDER, WARNING_LEVELS
 from stillwell.scratch import checkpoint
@@ -29,9 +28,10 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     """
     content = F.when(~F.col("deleted"), F.struct(*CONTENT)).alias("content")
     instants = last_per_key(versions.select(*STATION, *VERSION_ORDER, content), [*STATION, "ingest_ts"], ["seq"])
+    block = balanced_block(versions, STATION, F.unix_micros("ingest_ts"))
 
     def along_history(df: DataFrame, columns) -> DataFrame:
-        return with_neighbours(df, STATION, ["ingest_ts"], instant_hour("ingest_ts"), columns)
+        return with_neighbours(df, STATION, ["ingest_ts"], block, columns)
 
     compared = along_history(instants, lambda w: {"before": F.lag("content").over(w)})
     changes = checkpoint(compared.where("content IS DISTINCT FROM before").drop("before", "seq"))

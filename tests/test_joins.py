@@ -68,3 +68,10 @@ def test_as_of_join_matches_a_search_of_all_versions(spark, hot_versions):
 def test_as_of_join_down_a_deep_tree_without_broadcasts(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "FAN_OUT", 3)
     assert_as_of_is_exact(spark, 60)
+
+
+def test_only_the_rows_of_hot_keys_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
+    facts = spark.range(9000).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    hot = values(spark.range(9000).selectExpr("int(id) AS key").where(joins._is_hot(facts, ["key"])), "key")
+    assert 7 in hot and len(hot) <= 10

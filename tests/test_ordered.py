@@ -1,10 +1,12 @@
 """The block-wise scans must equal plain windows over whole keys, whatever the block size."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stillwell.operators.ordered import collapse_runs, with_neighbours, with_running
+from stillwell.operators.ordered import BLOCK_ROWS_SETTING, balanced_block, collapse_runs, with_neighbours, with_running
 from tests.build import values
 
 block_sizes = pytest.mark.parametrize("size", [1, 7, 40, 10_000])
@@ -54,3 +56,15 @@ def test_runs(rows, size):
     plain = rows.withColumn("island", island).groupBy("key", "value", "island")
     plain = plain.agg(F.min("at").alias("run_start"), F.max("at").alias("run_end"), F.count("*").alias("n"))
     assert values(blocked) == values(plain.where("n != 5"), *blocked.columns)
+
+
+def test_blocks_are_cut_finer_only_where_they_are_crowded(spark, settings):
+    settings({BLOCK_ROWS_SETTING: "500"})
+    steps = "CASE id % 3 WHEN 0 THEN id * 200000000 WHEN 1 THEN id * 1000000 ELSE id * 100 END AS at"
+    times = spark.range(30_000).selectExpr("'hot' AS key", steps)
+    blocks = times.withColumn("block", balanced_block(times, ["key"], F.col("at"))).orderBy("at")
+    in_time_order = [row.block for row in blocks.collect()]
+    sizes = Counter(in_time_order).values()
+    assert in_time_order == sorted(in_time_order) and max(sizes) <= 500
+    # Only the first day is cut into minutes, and only its first minute into twentieths of a second.
+    assert len(sizes) == 69 + 593 + 79

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from stillwell.operators.spelling import closest_names
+from stillwell.operators.spelling import candidate_pairs, closest_names
 from stillwell.plans.audit import unknown_station_suggestions
 from stillwell.plans.parsing import parse_line_readings, parse_line_stations
 from tests.build import frame, values
@@ -44,6 +44,16 @@ def test_no_name_within_two_edits_is_overlooked(spark, short):
     assert values(closest_names(names(unknown), names(known), short)) == [row for row in expected if row[2]]
 
 
+def test_long_names_with_one_prefix_are_not_all_compared(spark):
+    generator = random.Random(8)
+    known = ["THE ONE LONG PREFIX " + "".join(generator.choices("ABCDEFGHIJKL", k=8)) for _ in range(150)]
+    unknown = [name[:place] + "?" + name[place:-1] for name in known for place in [generator.randrange(28)]]
+    sides = [frame(spark, "name STRING", [{"name": name} for name in names]) for names in (unknown, known)]
+    assert candidate_pairs(*sides, short=16, crowd=4).count() < 3 * len(unknown)
+    expected = [(name, *closest(name, known)) for name in sorted(unknown)]
+    assert values(closest_names(*sides, short=16, crowd=4)) == expected
+
+
 def test_suggestions_for_the_sample_feed(spark, medium_tables):
     known = set(values(parse_line_stations(spark, medium_tables), "station_key"))
     sent = Counter(values(parse_line_readings(spark, medium_tables), "station_key"))

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,15 @@ from stillwell.plans import (
     series,
     stations,
 )
-from stillwell.schemas import FEEDS
+from stillwell.schemas import FEEDS, POINT
 from stillwell.session import build_session
 from stillwell.sources import broker, point_tables
+from stillwell.sources.compaction import FILE_BYTES, compact_closed_days
 from stillwell.sources.landing import start_landing_load
-from stillwell.sources.sinks import write_table
-from stillwell.sources.tables import RAW_TABLES, read_feeds, stream_feeds
+from stillwell.sources.sinks import BUCKETS_SETTING, write_table
+from stillwell.sources.tables import RAW_TABLES, READING_TABLES, read_feeds, stream_feeds
 from stillwell.streaming.dedup import stream_published
-from stillwell.streaming.live import start_application, start_relay
+from stillwell.streaming.live import start_application, start_delivery, start_relay
 from stillwell.streaming.monitors import (
     start_feed_pairs,
     start_hourly_levels,
@@ -38,7 +39,10 @@ from stillwell.streaming.monitors import (
     start_warning_changes,
 )
 from stillwell.streaming.running import run_until_stopped
+from stillwell.streaming.waiting_room import declare_caught_up
 
+BATCH_BYTES = 16 << 30
+BATCH_RECORDS = 100_000_000
 JOB_MODULES = (parsing, cleaning, dedup, live, maintenance, audit, stations, series, monitors, estimates, models)
 MONITORS = {
     "latest-levels": start_latest_levels,
@@ -65,7 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        options.action(build_session(options.cores), options)
+        spark = build_session(options.cores)
+        if options.buckets:
+            spark.conf.set(BUCKETS_SETTING, options.buckets)
+        options.action(spark, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,33 +91,48 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     point_tables.backfill(spark, read_feeds(spark, options.data), options.output, options.first_day, options.last_day)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact_closed_days(spark, options.points, options.file_bytes)
+
+
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    feeds = stream_feeds(spark, options.inbox, file_format=options.format)
-    run_until_stopped(start_application(feeds, options.output, options.progress, _freshness(options), options.every))
+    feeds = stream_feeds(spark, options.inbox, file_format=options.format, batch_bytes=options.batch_bytes)
+    start = start_delivery if options.messages else start_application
+    run_until_stopped(start(feeds, options.output, options.progress, **_cleaning(spark, options)))
 
 
 def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
-    topics = {name: broker.read_topic(spark, options.servers, getattr(options, name)) for name in RAW_TABLES}
+    limits = dict.fromkeys(READING_TABLES, options.batch_records)
+    read = partial(broker.read_topic, spark, options.servers)
+    topics = {name: read(getattr(options, name), limits.get(name)) for name in RAW_TABLES}
     topic_of_feed = {feed: getattr(options, f"{feed}_points") for feed in FEEDS}
     send = partial(broker.send_records, servers=options.servers)
     run_until_stopped(
-        start_relay(topics, topic_of_feed, send, options.output, options.progress, _freshness(options), options.every)
+        start_relay(topics, topic_of_feed, send, options.output, options.progress, **_cleaning(spark, options))
     )
 
 
+def _caught_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    declare_caught_up(spark, options.progress, options.feeds, options.until)
+
+
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
-    points = stream_published(spark, options.points)
+    points = stream_published(spark, options.points, options.batch_bytes)
     run_until_stopped(MONITORS[options.kind](points, options.output, options.progress, every=options.every))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_until_stopped(
-        start_landing_load(spark, options.landing, options.sources, options.output, options.progress, options.every)
-    )
+    places = options.landing, options.sources, options.output, options.progress
+    run_until_stopped(start_landing_load(spark, *places, options.every, options.batch_bytes))
 
 
-def _freshness(options: argparse.Namespace) -> Freshness:
-    return Freshness(options.max_age, options.zone, options.wall_clock)
+def _cleaning(spark: SparkSession, options: argparse.Namespace) -> dict:
+    return {
+        "freshness": Freshness(options.max_age, options.zone, options.wall_clock),
+        "every": options.every,
+        "hold": options.hold,
+        "history": spark.read.schema(POINT).parquet(options.history) if options.history else None,
+    }
 
 
 def _duration(unit: str) -> Callable[[str], timedelta]:
@@ -123,6 +145,7 @@ def _duration(unit: str) -> Callable[[str], timedelta]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stillwell", description="Clean and analyse river-gauge feeds on Spark.")
     parser.add_argument("--cores", type=int, help="run locally on this many threads")
+    parser.add_argument("--buckets", type=int, help="key buckets of the tables that this run creates")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser):
@@ -140,10 +163,17 @@ def _parser() -> argparse.ArgumentParser:
         "--every", type=_duration("seconds"), metavar="SECONDS", help="keep running, at this interval"
     )
 
-    freshness = argparse.ArgumentParser(add_help=False)
-    freshness.add_argument("--max-age", type=_duration("hours"), default=MAX_AGE, metavar="HOURS")
-    freshness.add_argument("--zone", default="UTC", help="zone of the clock that record times are compared with")
-    freshness.add_argument("--wall-clock", action="store_true", help="take the age now, not at the message's timestamp")
+    from_files = argparse.ArgumentParser(add_help=False)
+    from_files.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="leave input beyond this to later micro-batches"
+    )
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--max-age", type=_duration("hours"), default=MAX_AGE, metavar="HOURS")
+    rules.add_argument("--zone", default="UTC", help="zone of the clock that record times are compared with")
+    rules.add_argument("--wall-clock", action="store_true", help="take the age now, not at the message's timestamp")
+    rules.add_argument("--hold", action="store_true", help="let readings wait until their stations have caught up")
+    rules.add_argument("--history", help="a table of points that consumers already have")
 
     commands.add_parser("list", help="name the ready-made jobs")
 
@@ -157,20 +187,31 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
 
-    files = command("live", _live, "run the application on arriving files", streaming, freshness)
+    compact = command("compact", _compact, "merge the small files of closed arrival days")
+    compact.add_argument("--points", required=True, help="the folder `points` in the application's output")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES)
+
+    files = command("live", _live, "run the application on arriving files", streaming, from_files, rules)
     files.add_argument("--inbox", required=True, help=f"folder with the subfolders {', '.join(RAW_TABLES)}")
     files.add_argument("--format", default="parquet", choices=("parquet", "json"))
+    files.add_argument("--messages", action="store_true", help="also deliver the points as ordered, keyed messages")
 
-    relay = command("relay", _relay, "run the application between Kafka topics", streaming, freshness)
+    relay = command("relay", _relay, "run the application between Kafka topics", streaming, rules)
     relay.add_argument("--servers", required=True, metavar="HOST:PORT")
+    relay.add_argument("--batch-records", type=int, default=BATCH_RECORDS, help="most readings per micro-batch")
     for name in (*RAW_TABLES, *(f"{feed}_points" for feed in FEEDS)):
         relay.add_argument(f"--{name.replace('_', '-')}", required=True, metavar="TOPIC")
 
-    monitor = command("monitor", _monitor, "keep a table of levels or alerts from the published points", streaming)
+    caught_up = command("caught-up", _caught_up, "release the readings that wait for a quiet station stream")
+    caught_up.add_argument("--progress", required=True, help="the progress folder of the job that holds them")
+    caught_up.add_argument("--feeds", nargs="+", choices=FEEDS, default=FEEDS)
+    caught_up.add_argument("--until", type=datetime.fromisoformat, help="an instant; without it, for good")
+
+    monitor = command("monitor", _monitor, "keep levels or alerts from the published points", streaming, from_files)
     monitor.add_argument("kind", choices=MONITORS)
     monitor.add_argument("--points", required=True, help="the folder `points` in the application's output")
 
-    load = command("load", _load, "load JSON-lines files into one raw table", streaming)
+    load = command("load", _load, "load JSON-lines files into one raw table", streaming, from_files)
     load.add_argument("--landing", required=True, help="folder with one subfolder per source")
     load.add_argument("--sources", nargs="+", required=True)
     return parser

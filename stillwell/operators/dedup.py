@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from stillwell.functions.clock import clock_micros, micros
-from stillwell.operators.joins import lookup, weigh
+from stillwell.operators.joins import Weighed, lookup
 from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
 from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
@@ -23,6 +23,9 @@ GATHER_LIMIT = 4096
 # A round looks this many horizons to either side, at the first rows of each.
 SLOTS = 64
 ROWS_PER_SLOT = 512
+# The start of a memory that has lost nothing.
+_ALWAYS = -(2**63)
+_BYTES_PER_COUNT = 32
 
 
 def dedup_first(df: DataFrame, identity: Sequence[str] = IDENTITY, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -49,11 +52,16 @@ def dedup_within_horizon(
 
 
 def dedup_points(
-    points: DataFrame, order: Sequence[str], span: timedelta = SPAN, published: DataFrame | None = None
+    points: DataFrame,
+    order: Sequence[str],
+    span: timedelta = SPAN,
+    published: DataFrame | None = None,
+    memory_start: str | None = None,
 ) -> DataFrame:
     """`dedup_within_horizon` for points that all have an identity, going on from those already `published`."""
     kept_before = None if published is None else published.select(*IDENTITY, "ingest_ts")
-    return kept_per_span(points, IDENTITY, "ingest_ts", order, [span], kept_before).drop("span_micros")
+    kept = kept_per_span(points, IDENTITY, "ingest_ts", order, [span], kept_before, memory_start=memory_start)
+    return kept.drop("span_micros")
 
 
 def kept_per_span(
@@ -64,35 +72,40 @@ def kept_per_span(
     spans: Sequence[timedelta],
     kept_before: DataFrame | None = None,
     gather_limit: int = GATHER_LIMIT,
+    memory_start: str | None = None,
 ) -> DataFrame:
     """The horizon rule for several spans over one shuffle; `span_micros` tells the results apart.
 
-    All rows must have an identity and a time. Rows in `kept_before`, an earlier result of the rule,
-    suppress their copies but aren't returned.
+    All rows must have an identity and a time. Rows in `kept_before`, an earlier result of the rule, suppress
+    their copies but aren't returned. The column `memory_start`, where it isn't null, gives the microsecond
+    before which kept rows are forgotten at that row's turn.
 
     The rule is sequential within an identity. A count of the copies, which reads only the identity
-    columns, decides between two exact methods for each: folding them in one row, or `_thin_in_rounds`.
+    columns, decides between two exact methods for each: folding them in one row, or `_thin_crowded`.
     `df` is thus read more than once, so checkpoint it first if it is costly.
     """
     fingerprint = F.xxhash64(*identity)
     rows = df.withColumns({"_hash": fingerprint, "_new": F.lit(True)})
-    sizes = rows.groupBy("_hash").agg(F.count("*").alias("_size"))
+    sizes, is_crowded = rows.groupBy("_hash").agg(F.count("*").alias("_size")), F.col("_size") > gather_limit
+    sizes = sizes.where(is_crowded) if kept_before is None else sizes
+    sizes, n_identities, n_crowded = checkpoint_and_measure(sizes, F.count("*"), F.count_if(is_crowded))
+    crowded = Weighed(sizes.where(is_crowded), n_crowded * _BYTES_PER_COUNT)
     if kept_before is not None:
-        # Only rows with a new copy are shuffled. They go first, and lie too far apart to suppress each other.
-        present = weigh(sizes)
+        # Only rows with a new copy are shuffled. They go first.
         earlier = kept_before.withColumns({"_hash": fingerprint, "_new": F.lit(False)})
-        rows, sizes = union_all([rows, lookup(earlier, present, ["_hash"], "left_semi", salts=1)]), present.rows
-    crowded = weigh(sizes.where(F.col("_size") > gather_limit))
+        present = Weighed(sizes, n_identities * _BYTES_PER_COUNT)
+        rows = union_all([rows, lookup(earlier, present, ["_hash"], "left_semi", salts=1)])
 
     at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
+    since = F.coalesce(memory_start or F.lit(None), F.lit(_ALWAYS))
     carried = [name for name in dict.fromkeys(["_new", *order, *df.columns]) if name not in identity]
-    copy = F.struct(*carried, at.alias("_at"))
+    copy = F.struct(*carried, at.alias("_at"), since.alias("_since"))
     all_spans = F.lit([micros(span) for span in spans]).cast("array<bigint>")
 
     kept = []
     if crowded.size:
         crowds = lookup(rows, crowded, ["_hash"], "left_semi").select(*identity, copy.alias("_copy"))
-        kept.append(_thin_in_rounds(crowds, identity, all_spans))
+        kept.append(_thin_crowded(crowds, identity, all_spans, kept_before is not None, memory_start is not None))
         rows = lookup(rows, crowded, ["_hash"], "left_anti")
     kept.append(_thin_gathered(rows, identity, copy, all_spans))
     unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
@@ -115,16 +128,36 @@ def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, spans
     return per_span.select(*identity, "span_micros", kept.alias("_kept"))
 
 
-def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], spans: Column) -> DataFrame:
-    """Apply the rule to identities with any number of copies, without gathering them.
+def _thin_crowded(copies: DataFrame, identity: Sequence[str], spans: Column, resumes: bool, forgets: bool) -> DataFrame:
+    """Apply the rule to identities with any number of copies, without gathering them."""
+    group = [*identity, "span_micros"]
+
+    def per_span(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("span_micros", F.explode(spans))
+
+    def unsuppressed(rows: DataFrame, kept: DataFrame) -> DataFrame:
+        earlier, copy = F.col("_earlier"), F.col("_copy")
+        suppressed = (earlier < copy) & _suppresses(earlier["_at"], copy, F.col("span_micros"))
+        return lookup(rows, kept.withColumnRenamed("_copy", "_earlier"), group, "left_anti", suppressed)
 
-    Each round settles a leading stretch of an identity's pending rows and removes all rows that the
-    kept ones suppress. One round covers up to `SLOTS` horizons, two months with the default span.
+    # A row that is forgotten at its own turn suppresses nothing. Of other equal copies, only the first can be kept.
+    is_fleeting = F.expr("_copy._at < _copy._since")
+    distinct = first_per_key(copies.where(~is_fleeting), [*identity, "_copy._at", "_copy._since"], ["_copy"])
+    lasting = per_span(checkpoint(distinct))
+    pending, before = lasting.where("_copy._new"), lasting.where("NOT _copy._new")
+    kept = _thin_in_rounds(write_out(unsuppressed(pending, before)) if resumes else pending, group)
+    if not forgets:
+        return kept
+    memory = kept.select(*group, F.explode("_kept").alias("_copy")).unionByName(before)
+    fleeting = unsuppressed(per_span(copies.where(is_fleeting)), memory)
+    return kept.unionByName(fleeting.select(*group, F.array("_copy").alias("_kept")))
+
+
+def _thin_in_rounds(pending: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each round settles a leading stretch of a group's pending rows, and removes all that the kept ones suppress.
+
+    One round covers up to `SLOTS` horizons, two months with the default span.
     """
-    group = [*identity, "span_micros"]
-    # Of copies with one and the same time, only the first can be kept.
-    distinct = first_per_key(copies, [*identity, "_copy._at"], ["_copy"])
-    pending = checkpoint(distinct).withColumn("span_micros", F.explode(spans))
     rounds = []
     while True:
         settled, n_open = checkpoint_and_measure(_settle_front(pending, group), F.count_if("_open"))
@@ -132,7 +165,7 @@ def _thin_in_rounds(copies: DataFrame, identity: Sequence[str], spans: Column) -
         if not n_open:
             return union_all(rounds)
         kept_times = settled.where("_open").select(*group, F.col("_kept._at").alias("_kept_at"))
-        suppressed = F.exists("_kept_at", lambda at: _is_near(at, F.col("_copy._at"), F.col("span_micros")))
+        suppressed = F.exists("_kept_at", lambda at: _suppresses(at, F.col("_copy"), F.col("span_micros")))
         pending = write_out(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
 
 
@@ -146,6 +179,8 @@ def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     anchors = pending.groupBy(*group).agg(F.min("_copy")["_at"].alias("_anchor"))
     slot = F.floor((F.col("_copy._at") - F.col("_anchor")) / F.greatest(F.col("span_micros") / 2, F.lit(1)))
+    # Where memory has been lost, a kept row need not suppress its slot. Such rows go to one that never closes.
+    slot = F.when(F.expr("_copy._since > _copy._at - span_micros DIV 2"), SLOTS).otherwise(slot)
     place = F.row_number().over(by_key(*group, "_slot").orderBy("_copy"))
     seen = F.col("_copy").withField("_slot", F.col("_slot")).withField("_place", F.col("_place"))
     fronts = (
@@ -173,14 +208,14 @@ def _thin(ordered: Column, span: Column) -> Column:
     """The rule itself, over one identity's copies in order. The last kept, likeliest to suppress, stands first."""
 
     def step(kept: Column, copy: Column) -> Column:
-        suppressed = F.exists(kept, lambda earlier: _is_near(earlier["_at"], copy["_at"], span))
-        return F.when(suppressed, kept).otherwise(F.concat(F.array(copy), kept))
+        suppressed = F.exists(kept, lambda earlier: _suppresses(earlier["_at"], copy, span))
+        return F.when(copy["_new"] & suppressed, kept).otherwise(F.concat(F.array(copy), kept))
 
     return F.aggregate(ordered, F.slice(ordered, 1, 1), step)
 
 
-def _is_near(one: Column, other: Column, span: Column) -> Column:
-    return F.abs(one - other) * 2 <= span
+def _suppresses(kept_at: Column, copy: Column, span: Column) -> Column:
+    return (F.abs(kept_at - copy["_at"]) * 2 <= span) & (kept_at >= copy["_since"])
 
 
 def _all_set(columns: Sequence[str]) -> Column:

@@ -17,7 +17,7 @@ from stillwell.operators.batches import parse_elements, split_batches
 from stillwell.operators.lines import parse_readings, parse_stations
 from stillwell.operators.projection import with_lon_lat
 from stillwell.operators.rows import union_all
-from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, JSON, STATION, STATION_FACTS, THRESHOLDS, VERSION_ORDER
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, JSON, STATION, STATION_FACTS, VERSION_ORDER
 
 READING_COLUMNS = (*STATION, "name", "record_time", "measurement", *ARRIVAL_ORDER, "fault", "payload")
 VERSION_COLUMNS = (*STATION, "station_key", "name", *STATION_FACTS, "station_ok", "deleted", *VERSION_ORDER)
@@ -83,6 +83,5 @@ def json_versions(changelog: DataFrame) -> DataFrame:
         "station_ref": F.col("station_id"),
         "station_key": F.upper("name"),
         "station_ok": F.isnotnull("name"),
-        **dict.fromkeys(THRESHOLDS, F.lit(None).cast("float")),
     }
     return changelog.where("station_id IS NOT NULL").withColumns(common).select(*VERSION_COLUMNS)

@@ -8,7 +8,7 @@ from stillwell.operators.cleaning import keep_fresh, validate
 from stillwell.operators.lines import key_readings, key_stations, parse_readings, parse_stations
 from stillwell.operators.rows import union_all
 from stillwell.operators.stations import current_stations
-from stillwell.sources.tables import DELIMITED_TABLES, READING_TABLES, read_feeds, read_table, scan_table
+from stillwell.sources.tables import DELIMITED_TABLES, READING_TABLES, read_feeds, read_table
 
 
 def feed_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicates_let_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the deduplicator publishes more than once, and why."""
-    return audit.duplicates_let_through(scan_table(spark, data_dir, "point_log"))
+    return audit.duplicates_let_through(read_table(spark, data_dir, "point_log"))
 
 
 def freshness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def freshness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies other deduplication spans would let through."""
-    return audit.horizon_sweep(scan_table(spark, data_dir, "point_log"))
+    return audit.horizon_sweep(read_table(spark, data_dir, "point_log"))
 
 
 def log_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far timestamps run backwards in the raw logs, which is how long streaming jobs must wait."""
-    logs = (scan_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in READING_TABLES)
+    logs = (read_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in READING_TABLES)
     return audit.log_disorder(union_all(logs))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.operators import dedup
-from stillwell.sources.tables import read_table, scan_table
+from stillwell.sources.tables import read_table
 
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,10 +13,10 @@ def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point log as the streaming deduplicator leaves it: no copy within 24 hours of a kept one."""
-    return dedup.dedup_within_horizon(scan_table(spark, data_dir, "point_log"))
+    return dedup.dedup_within_horizon(read_table(spark, data_dir, "point_log"))
 
 
 def dedup_custom_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rule on a table of user events: one per user and event type in any 24 hours."""
-    events = scan_table(spark, data_dir, "events")
+    events = read_table(spark, data_dir, "events")
     return dedup.dedup_within_horizon(events, identity=["user_id", "event_type"], time="ts", order=["ts", "event_id"])

@@ -4,7 +4,12 @@ from stillwell.plans.cleaning_sql import IS_FIRST_ARRIVAL, POINT
 
 
 def within_horizon(
-    rows: str, order: str, identity: str = "feed, name, record_time", time: str = "ingest_ts", reach_hours: str = "24"
+    rows: str,
+    order: str,
+    identity: str = "feed, name, record_time",
+    time: str = "ingest_ts",
+    reach_hours: str = "24",
+    memory_start: str = "stamp - reach",
 ) -> str:
     """The horizon rule, one kept row at a time: the next is the first that no kept row suppresses."""
     identified = " AND ".join(f"{name} IS NOT NULL" for name in [*identity.split(", "), time])
@@ -13,16 +18,16 @@ def within_horizon(
     source AS MATERIALIZED ({rows}),
     numbered AS MATERIALIZED (
         SELECT *, dense_rank() OVER (ORDER BY {identity}) AS copy_of, row_number() OVER (ORDER BY {order}) AS turn,
-               epoch_us({time}) AS stamp, {reach_hours} * 3600000000 AS reach
+               epoch_us({time}) AS stamp, {reach_hours} * 3600000000 AS reach, {memory_start} AS since
         FROM source WHERE {identified}),
     kept AS (
         SELECT copy_of, min(turn) AS turn, [arg_min(stamp, turn)] AS stamps FROM numbered GROUP BY copy_of
         UNION ALL
         SELECT k.copy_of, min(n.turn), list_append(k.stamps, arg_min(n.stamp, n.turn))
         FROM kept k JOIN numbered n ON n.copy_of = k.copy_of AND n.turn > k.turn
-        WHERE list_min([abs(earlier - n.stamp) FOR earlier IN k.stamps]) > n.reach
+        WHERE NOT list_bool_or([abs(earlier - n.stamp) <= n.reach AND earlier >= n.since FOR earlier IN k.stamps])
         GROUP BY k.copy_of, k.stamps)
-    SELECT * EXCLUDE (copy_of, turn, stamp, reach) FROM numbered WHERE turn IN (SELECT turn FROM kept)
+    SELECT * EXCLUDE (copy_of, turn, stamp, reach, since) FROM numbered WHERE turn IN (SELECT turn FROM kept)
     UNION ALL
     SELECT * FROM source WHERE NOT ({identified})
     """
@@ -32,6 +37,12 @@ FIRST_ARRIVALS = f"SELECT {POINT} FROM point_log QUALIFY name IS NULL OR record_
 
 POINTS_WITHIN_HORIZON = within_horizon(f"SELECT {POINT} FROM point_log", "seq, pos")
 
+POINTS_WITH_EXPIRING_MEMORY = within_horizon(
+    f"SELECT {POINT} FROM point_log",
+    "seq, pos",
+    memory_start="max(epoch_us(ingest_ts)) OVER (PARTITION BY feed ORDER BY seq, pos) - 48 * 3600000000",
+)
+
 EVENTS_WITHIN_HORIZON = within_horizon(
     "SELECT event_id, ts, user_id, event_type FROM events", "ts, event_id", "user_id, event_type", "ts"
 )

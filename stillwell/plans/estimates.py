@@ -12,7 +12,7 @@ from stillwell.operators.sketches import bloom_filter, quantiles, running_distin
 from stillwell.schemas import DELIMITED, JSON, SERIES
 from stillwell.scratch import new_folder
 from stillwell.sources.sinks import write_table
-from stillwell.sources.tables import read_table, scan_table
+from stillwell.sources.tables import read_table
 
 _READING = ("name", "record_time")
 
@@ -39,19 +39,19 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that send at least 1% of a raw feed's messages on a day."""
-    lines = key_readings(scan_table(spark, data_dir, "line_readings"))
+    lines = key_readings(read_table(spark, data_dir, "line_readings"))
     lines = lines.select(F.lit(DELIMITED).alias("feed"), F.col("station_key").alias("station_ref"), "ingest_ts")
-    batches = scan_table(spark, data_dir, "json_batches").select(F.lit(JSON), unframe("msg_key"), "ingest_ts")
+    batches = read_table(spark, data_dir, "json_batches").select(F.lit(JSON), unframe("msg_key"), "ingest_ts")
     return heavy_senders(lines.union(batches))
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen new delimited readings against a stored Bloom filter of all earlier points."""
-    earlier = scan_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED).dropna(subset=_READING)
+    earlier = read_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED).dropna(subset=_READING)
     bloom = write_table(bloom_filter(earlier, _READING), output or new_folder(spark, "seen-filter"))
     readings = parse_readings(read_table(spark, data_dir, "line_readings")).where("fault IS NULL")
     return with_maybe_seen(readings.groupBy(*_READING).agg(F.count("*").alias("n_messages")), _READING, bloom)
 
 
 def _by_arrival_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "point_log").withColumn("arrival_date", utc_date("ingest_ts"))
+    return read_table(spark, data_dir, "point_log").withColumn("arrival_date", utc_date("ingest_ts"))

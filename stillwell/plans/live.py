@@ -6,6 +6,7 @@ Each job is started anew on every slice of the replay and resumes from its saved
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.functions.clock import micros
 from stillwell.operators.cleaning import Freshness
+from stillwell.operators.dedup import dedup_within_horizon
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.stations import current_stations
-from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT_COLUMNS
+from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT, POINT_COLUMNS
 from stillwell.scratch import checkpoint
 from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset, replay_output
-from stillwell.sources.sinks import read_stored
+from stillwell.sources.sinks import read_stored, write_table
 from stillwell.sources.tables import (
     DELIMITED_TABLES,
     JSON_TABLES,
@@ -34,8 +36,10 @@ from stillwell.streaming import live
 from stillwell.streaming.dedup import Deduplicator, read_published, start_dedup
 from stillwell.streaming.running import last_batch_id
 from stillwell.streaming.station_table import read_station_table, start_station_table
+from stillwell.streaming.waiting_room import declare_caught_up
 
 STOP_TIME = datetime(2024, 10, 27, 12, tzinfo=UTC)
+STATIONS_LAG_FROM = datetime(2024, 10, 26, tzinfo=UTC)
 
 
 def key_line_feeds(
@@ -106,19 +110,49 @@ def resume_after_stop(
     `run_no` is the start that published a point. The points are those of an uninterrupted run.
     """
     output = replay_output(spark, output)
-    cut = micros(stop_time - datetime.fromtimestamp(0, UTC))
-    replay = Replay({name: read_table(spark, data_dir, name) for name in RAW_TABLES}, arrival_position(), [cut])
-    feeds = stream_feeds(spark, replay.inbox)
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    with Replay(tables, arrival_position(), [_position_of(stop_time)]) as replay:
+        start = partial(live.start_application, stream_feeds(spark, replay.inbox), output, f"{output}/progress")
+        last_batches = [_drain(start()) for _ in replay]
+        _drain(start())
+    return _points_by_start(spark, output, *last_batches)
 
-    def run() -> int:
-        query = live.start_application(feeds, output, f"{output}/progress")
-        query.awaitTermination()
-        return last_batch_id(query)
 
-    first_end, second_end = [run() for _ in replay]
-    run()
-    run_no = F.when(F.col("batch") <= first_end, 1).when(F.col("batch") <= second_end, 2).otherwise(3)
-    return read_published(spark, f"{output}/points").select(*POINT_COLUMNS, run_no.alias("run_no"))
+def hold_readings_for_stations(
+    spark: SparkSession, data_dir: str, output: str | None = None, lag_from: datetime = STATIONS_LAG_FROM
+) -> DataFrame:
+    """A drill with lagging stations: readings wait for them inside the application instead of being rejected.
+
+    The first start gets all readings, but only the station changes before `lag_from`. The second gets the other
+    changes. Before the third, the stations are declared caught up. `run_no` is the start that published a point.
+    """
+    output = replay_output(spark, output)
+    is_late = dict.fromkeys(STATION_TABLES, arrival_position() >= _position_of(lag_from))
+    tables = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    turns = {name: table.withColumn("late", is_late.get(name, F.lit(False))) for name, table in tables.items()}
+    with Replay(turns, F.col("late").cast("int"), [1]) as replay:
+        feeds, progress = stream_feeds(spark, replay.inbox), f"{output}/progress"
+        start = partial(live.start_application, feeds, output, progress, hold=True)
+        last_batches = [_drain(start()) for _ in replay]
+        declare_caught_up(spark, progress)
+        _drain(start())
+    return _points_by_start(spark, output, *last_batches)
+
+
+def start_live_from_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, history: str | None = None
+) -> DataFrame:
+    """Hand over to the live application without publishing again what consumers already have.
+
+    `history` is the predecessor's point table. By default the deduplicated point log is stored and taken as that.
+    """
+    output = replay_output(spark, output)
+    if history is None:
+        history = f"{output}/history"
+        write_table(dedup_within_horizon(read_table(spark, data_dir, "point_log")), history)
+    start = partial(live.start_application, history=spark.read.schema(POINT).parquet(history))
+    _run_feeds(spark, data_dir, RAW_TABLES, start, output, slices)
+    return read_published(spark, f"{output}/points").select(*POINT_COLUMNS)
 
 
 def deduplicate_point_stream(
@@ -157,3 +191,17 @@ def _run_feeds(
     feeds = stream_feeds(spark, replay.inbox, tables)
     replay.run(lambda: start(feeds, output, f"{output}/progress"))
     return output
+
+
+def _position_of(instant: datetime) -> int:
+    return micros(instant - datetime.fromtimestamp(0, UTC))
+
+
+def _drain(query: StreamingQuery) -> int:
+    query.awaitTermination()
+    return last_batch_id(query)
+
+
+def _points_by_start(spark: SparkSession, output: str, first_end: int, second_end: int) -> DataFrame:
+    run_no = F.when(F.col("batch") <= first_end, 1).when(F.col("batch") <= second_end, 2).otherwise(3)
+    return read_published(spark, f"{output}/points").select(*POINT_COLUMNS, run_no.alias("run_no"))

@@ -1,7 +1,7 @@
 """What the jobs in `live` end up with, in DuckDB SQL."""
 
 from stillwell.plans.cleaning_sql import VALID_NOW, VALID_ON_ARRIVAL, delimited_part, json_part
-from stillwell.plans.dedup_sql import within_horizon
+from stillwell.plans.dedup_sql import POINTS_WITHIN_HORIZON, within_horizon
 from stillwell.plans.parsing_sql import STATION_LINES, upper
 
 KEYED_LINES = f"""
@@ -19,6 +19,25 @@ POINTS_BY_START = f"""
 SELECT *, CASE WHEN ingest_ts < TIMESTAMPTZ '2024-10-27 12:00:00+00' THEN 1 ELSE 2 END AS run_no FROM ({LIVE_POINTS})
 """
 
+_STATIONS_REACHED = """
+SELECT feed, max(ingest_ts) FILTER (ingest_ts < TIMESTAMPTZ '2024-10-26 00:00:00+00') AS at_first,
+       max(ingest_ts) AS at_last
+FROM (SELECT 'delimited' AS feed, ingest_ts FROM line_stations UNION ALL SELECT 'json', ingest_ts FROM json_stations)
+GROUP BY feed
+"""
+
+POINTS_BY_RELEASE = f"""
+SELECT points.*, CASE WHEN ingest_ts < at_first THEN 1 WHEN ingest_ts < at_last THEN 2 ELSE 3 END AS run_no
+FROM ({LIVE_POINTS}) points LEFT JOIN ({_STATIONS_REACHED}) USING (feed)
+"""
+
+_UNKNOWN_TO_HISTORY = f"""
+SELECT * FROM ({VALID_ON_ARRIVAL}) p ANTI JOIN ({POINTS_WITHIN_HORIZON}) h
+ON p.feed = h.feed AND p.name = h.name AND p.record_time = h.record_time
+   AND abs(epoch_us(p.ingest_ts) - epoch_us(h.ingest_ts)) <= 24 * 3600000000
+"""
+POINTS_AFTER_HISTORY = within_horizon(_UNKNOWN_TO_HISTORY, "ingest_ts, seq, pos")
+
 STATION_TABLE = """
 SELECT station_id, name, river, river_km, lon, lat, ingest_ts, seq FROM json_stations WHERE station_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY seq DESC) = 1 AND NOT deleted

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from stillwell.functions.clock import utc_date
 from stillwell.operators.cleaning import clean_points
-from stillwell.operators.maintenance import held_readings, refresh_station_facts, rejects_on_arrival, retry_held
+from stillwell.operators.maintenance import held_readings, rejects_on_arrival
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER
-from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources import point_tables
+from stillwell.scratch import new_folder
+from stillwell.sources import folders, point_tables
 from stillwell.sources.point_tables import BY_ARRIVAL
 from stillwell.sources.replay import even_cuts, increments
-from stillwell.sources.sinks import compacted, read_stored, replace_partitions, write_table
+from stillwell.sources.sinks import compacted, write_table
 from stillwell.sources.tables import read_feeds, read_table
 
 # The day on which summer time ended. Its repeated hour makes it the likeliest to need another look.
@@ -58,29 +58,28 @@ def upsert_corrected_points(
 
 
 def refresh_point_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the delimited points, then update them with their station's current thresholds and position."""
+    """Update stored delimited points with their station's current thresholds and position.
+
+    If `output` holds no table yet, it starts as the delimited points of the point log.
+    """
     output = output or new_folder(spark, "refreshed-points")
-    points = read_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED)
-    distinct = first_per_key(points.select("feed", *DELIMITED_COLUMNS, "pos"), LOG_ORDER, ["ingest_ts"])
-    dated = distinct.withColumn("arrival_date", utc_date("ingest_ts"))
-    stored = write_table(compacted(dated, BY_ARRIVAL), output, BY_ARRIVAL)
+    if not folders.exists(spark, output):
+        points = read_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED)
+        dated = first_per_key(points, LOG_ORDER, ["ingest_ts"]).withColumn("arrival_date", utc_date("ingest_ts"))
+        write_table(compacted(dated, BY_ARRIVAL), output, BY_ARRIVAL)
     stations = current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions)
-    refreshed = refresh_station_facts(stored, stations)
-    replace_partitions(refreshed, output, BY_ARRIVAL)
-    return read_stored(spark, output, refreshed.schema).drop(*BY_ARRIVAL)
+    refreshed = point_tables.refresh_stored_points(output, stations).where(F.col("feed") == DELIMITED)
+    return refreshed.select(*DELIMITED_COLUMNS, "pos", "refreshed", "thresholds_changed")
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover the readings that were lost only because their station was missing or malformed on arrival.
 
-    They are written to a new table `quarantine` and retried against the current stations. The points
-    that result go to `recovered` and are returned; the quarantine keeps the rest.
+    The table `quarantine`, which the first run builds from the raw logs, is retried against the current
+    stations. The points that result are added to `recovered`, which is returned; the quarantine keeps the rest.
     """
     output = output or new_folder(spark, "replayed")
-    feeds = read_feeds(spark, data_dir)
-    held = write_table(held_readings(rejects_on_arrival(feeds)), f"{output}/quarantine")
-    recovered, still_held = retry_held(held, current_stations(feeds.versions))
-    recovered = write_table(recovered, f"{output}/recovered")
-    # This replaces only what was written above: `write_table` refuses a path that is already taken.
-    checkpoint(still_held).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return recovered
+    feeds, quarantine = read_feeds(spark, data_dir), f"{output}/quarantine"
+    if not folders.exists(spark, quarantine):
+        write_table(held_readings(rejects_on_arrival(feeds)), quarantine, ["feed"])
+    return point_tables.retry_quarantine(quarantine, f"{output}/recovered", current_stations(feeds.versions))

@@ -1,8 +1,6 @@
 """The streaming monitors, run to the end over a replay of the stored logs in arrival order."""
 
 from collections.abc import Callable
-from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +13,6 @@ from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import read_table, stream_table
 from stillwell.streaming import monitors
 
-# A replay in arrival order has no late messages, so memory can be released at once.
-_IN_ORDER = timedelta(0)
-
 
 def stream_latest_levels(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
@@ -30,8 +25,7 @@ def stream_hourly_levels(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Fresh points, deduplicated and summarized per station and hour of measurement as they arrive."""
-    start = partial(monitors.start_hourly_levels, lateness=_IN_ORDER)
-    return _monitor(spark, data_dir, start, monitors.HOURLY_LEVEL, output, slices)
+    return _monitor(spark, data_dir, monitors.start_hourly_levels, monitors.HOURLY_LEVEL, output, slices)
 
 
 def stream_warning_changes(
@@ -52,8 +46,7 @@ def stream_cross_feed_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """The two portals' readings of the same station and time, paired as they arrive."""
-    start = partial(monitors.start_feed_pairs, lateness=_IN_ORDER)
-    return _monitor(spark, data_dir, start, monitors.FEED_PAIR, output, slices)
+    return _monitor(spark, data_dir, monitors.start_feed_pairs, monitors.FEED_PAIR, output, slices)
 
 
 def stream_reject_monitor(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from stillwell.functions.levels import is_finite
 from stillwell.operators.batches import parse_elements, split_batches
 from stillwell.operators.lines import parse_readings, parse_stations
-from stillwell.operators.messages import decode_points, encode_points
+from stillwell.operators.messages import decode_points
 from stillwell.operators.projection import with_lon_lat
 from stillwell.operators.rows import union_all
 from stillwell.schemas import POINT_COLUMNS
 from stillwell.scratch import checkpoint, new_folder
-from stillwell.sources.sinks import write_messages, write_table
+from stillwell.sources.message_tables import write_messages
+from stillwell.sources.sinks import write_table
 from stillwell.sources.tables import read_table
 
 
@@ -57,5 +58,4 @@ def decode_point_messages(spark: SparkSession, data_dir: str, output: str | None
 
 def publish_point_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every distinct point as a JSON message, per feed and key bucket, in log order."""
-    messages = encode_points(read_table(spark, data_dir, "point_log")).distinct()
-    return write_messages(messages, output or new_folder(spark, "messages"))
+    return write_messages(read_table(spark, data_dir, "point_log"), output or new_folder(spark, "messages"))

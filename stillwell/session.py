@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Points compress tenfold, so even a small shuffle partition is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Parsing costs far more than reading, so a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this type has statistics, so filters on ingest_ts skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A streaming job checkpoints in every micro-batch; Spark drops those files once they are unused.

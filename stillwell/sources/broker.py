@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.messages import decode_points, encode_points
+from stillwell.schemas import ARRIVAL_ORDER, SERIES, STATION_FACTS
 
 # Offsets count per partition. Putting the partition into this many low bits makes `seq` unique in a topic.
 PARTITION_BITS = 16
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A stream of a topic's records, from the oldest on the first start and from saved progress later."""
+def read_topic(
+    spark: SparkSession, servers: str, topic: str, batch_records: int | None = None, **options: str
+) -> DataFrame:
+    """A stream of a topic's records, from the oldest on the first start and from saved progress later.
+
+    Whatever exceeds `batch_records` is left to the next micro-batches.
+    """
+    if batch_records:
+        options = {"maxOffsetsPerTrigger": str(batch_records), **options}
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
     return spark.readStream.format("kafka").options(**settings).load()
 
@@ -41,7 +49,7 @@ def records_to_station_changes(records: DataFrame) -> DataFrame:
     """A topic of serialized points keyed by station id as the JSON changelog. No value means deleted."""
     decoded = decode_points(records_to_messages(records), allow_non_finite=True)
     changes = decoded.withColumns({"station_id": F.col("msg_key"), "deleted": F.isnull("msg_value")})
-    return changes.select("seq", "station_id", "name", "river", "river_km", "lon", "lat", "deleted", "ingest_ts")
+    return changes.select("seq", "station_id", "name", *STATION_FACTS, "deleted", "ingest_ts")
 
 
 def records_to_feeds(topics: Mapping[str, DataFrame]) -> RawFeeds:
@@ -51,9 +59,13 @@ def records_to_feeds(topics: Mapping[str, DataFrame]) -> RawFeeds:
 
 
 def points_to_records(points: DataFrame, topic_of_feed: Mapping[str, str]) -> DataFrame:
-    """Points as records for their feed's topic: the station key and a JSON object, both in UTF-8."""
+    """Points as records for their feed's topic: the station key and a JSON object, both in UTF-8.
+
+    A broker keeps order only for one sender, so each key's records come from one task, in order of arrival.
+    """
+    in_order = points.repartition(*SERIES).sortWithinPartitions(*ARRIVAL_ORDER)
     topics = F.create_map(*(F.lit(text) for pair in topic_of_feed.items() for text in pair))
-    return encode_points(points).select(
+    return encode_points(in_order).select(
         topics[F.col("feed")].alias("topic"),
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),

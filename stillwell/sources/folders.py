@@ -48,6 +48,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return address(spark, path)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _open(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def escape(spark: SparkSession, value: str) -> str:
+    """A partition value as Spark spells it in the name of a folder."""
+    return getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils").escapePathName(value)
+
+
 def address(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority of its file system."""
     system, location = _open(spark, path)

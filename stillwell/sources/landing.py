@@ -10,13 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from stillwell.operators.rows import union_all
 from stillwell.schemas import MESSAGE
 from stillwell.sources.sinks import read_stored
+from stillwell.sources.tables import batch_limit
 from stillwell.streaming.running import start_appending
 
 _LANDED = f"{MESSAGE}, unreadable_line STRING"
 
 
 def start_landing_load(
-    spark: SparkSession, landing: str, sources: Sequence[str], table: str, progress: str, every: timedelta | None = None
+    spark: SparkSession,
+    landing: str,
+    sources: Sequence[str],
+    table: str,
+    progress: str,
+    every: timedelta | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Load the files below `<landing>/<source>` into a table laid out by `source`, each file once.
 
@@ -26,6 +33,7 @@ def start_landing_load(
     reader = spark.readStream.schema(_LANDED).options(
         columnNameOfCorruptRecord="unreadable_line", recursiveFileLookup="true", timeZone="UTC"
     )
+    reader = reader.options(**batch_limit(batch_bytes))
     messages = union_all(reader.json(f"{landing}/{source}").withColumn("source", F.lit(source)) for source in sources)
     return start_appending(messages, table, progress, ["source"], every)
 

@@ -1,15 +1,26 @@
 """Stored tables of points, and the ways in which they change."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stillwell.operators.feeds import RawFeeds
-from stillwell.operators.maintenance import points_as_published
-from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, POINT
+from stillwell.operators.maintenance import points_as_published, refresh_station_facts, retry_held
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, IDENTITY, LOG_ORDER, POINT
+from stillwell.scratch import checkpoint
 from stillwell.sources import folders
-from stillwell.sources.sinks import compacted, insert_missing, read_stored, replace_partitions, upsert
+from stillwell.sources.sinks import (
+    INCOMING,
+    compacted,
+    empty_partitions,
+    finish_rewrites,
+    insert_missing,
+    read_stored,
+    replace_partitions,
+    rewrite_partitions,
+    upsert,
+)
 
 # Tables that are rebuilt by arrival day, and tables that are merged by identity, which includes the record time.
 BY_ARRIVAL = ("feed", "arrival_date")
@@ -18,15 +29,9 @@ BY_RECORD = ("record_date",)
 _CORRECTED = """
     feed STRING, name STRING, record_time TIMESTAMP_NTZ, station_key STRING, measurement DOUBLE,
     ingest_ts TIMESTAMP, seq BIGINT, pos INT"""
-
-
-def arrival_days(spark: SparkSession, path: str) -> dict[tuple[str, date], str]:
-    """The folder of each feed and day in a table laid out `BY_ARRIVAL`."""
-    days = {}
-    for folder in folders.find(spark, path, "feed=*/arrival_date=[1-9]???-??-??"):
-        feed, day = (part.partition("=")[2] for part in folder.split("/")[-2:])
-        days[feed, date.fromisoformat(day)] = folder
-    return days
+_HELD = """
+    feed STRING, station_ref STRING, name STRING, record_time TIMESTAMP_NTZ, measurement DOUBLE,
+    ingest_ts TIMESTAMP, seq BIGINT, pos INT, fault STRING, payload STRING, first_reason STRING"""
 
 
 def backfill(
@@ -35,27 +40,51 @@ def backfill(
     """Build or replace a range of arrival days, by default all, in the table at `path`, and return the table.
 
     If the table has the day before the range, its points suppress their copies and no earlier message is
-    read. A stored day of the range that now has no points at all is reported by an error, not deleted.
+    read. A stored day of the range that now has no points is emptied.
     """
-    if folders.find(spark, path, "feed=*/arrival_date=*/batch=*"):
+    if folders.exists(spark, f"{path}/{INCOMING}"):
         raise ValueError(f"{path} is the output of a streaming job; backfill into a table of its own")
-    schema = f"{POINT}, arrival_date DATE"
-    stored = arrival_days(spark, path)
-    previous = first_day and first_day - timedelta(days=1)
-    day_before = None
-    if any(day == previous for _, day in stored):
-        day_before = read_stored(spark, path, schema).where(F.col("arrival_date") == previous)
-
-    points = compacted(points_as_published(feeds, first_day, last_day, day_before), BY_ARRIVAL)
-    written = Observation()
-    replace_partitions(points.observe(written, F.collect_set(F.struct(*BY_ARRIVAL)).alias("days")), path, BY_ARRIVAL)
-
-    in_range = {(feed, day) for feed, day in stored if (first_day or day) <= day <= (last_day or day)}
-    if outdated := in_range - set(map(tuple, written.get.get("days", []))):
-        raise ValueError(f"{path} still holds days that now have no points; remove them: {sorted(outdated)}")
+    schema, day = f"{POINT}, arrival_date DATE", F.col("arrival_date")
+    stored = read_stored(spark, path, schema)
+    day_before = stored.where(day == F.date_sub(F.lit(first_day), 1))
+    in_range = stored.where(day.between(first_day or day, last_day or day))
+    replaced = checkpoint(in_range.select(*BY_ARRIVAL).distinct())
+
+    points = points_as_published(feeds, first_day, last_day, None if day_before.isEmpty() else day_before)
+    written, name = Observation(), F.concat_ws("/", *BY_ARRIVAL)
+    observed = compacted(points, BY_ARRIVAL).observe(written, F.collect_set(name).alias("days"))
+    replace_partitions(observed, path, BY_ARRIVAL)
+    empty_partitions(points, path, replaced.where(~name.isin(written.get.get("days", []))))
     return read_stored(spark, path, schema)
 
 
+def refresh_stored_points(path: str, stations: DataFrame) -> DataFrame:
+    """Apply `refresh_station_facts` to a table of delimited points laid out `BY_ARRIVAL`, and return the table."""
+    spark = stations.sparkSession
+    finish_rewrites(spark, path, BY_ARRIVAL)
+    stored = read_stored(spark, path, f"{POINT}, arrival_date DATE").where(F.col("feed") == DELIMITED)
+    refreshed = refresh_station_facts(stored, stations)
+    rewrite_partitions(refreshed, path, BY_ARRIVAL)
+    return read_stored(spark, path, refreshed.schema)
+
+
+def retry_quarantine(quarantine: str, recovered: str, stations: DataFrame) -> DataFrame:
+    """Move the held readings that the current stations accept from one table to the other, and return the latter.
+
+    Both tables are laid out by feed. Points are added before their readings are released, and never twice,
+    so the job can be repeated after any failure.
+    """
+    spark = stations.sparkSession
+    finish_rewrites(spark, quarantine, ["feed"])
+    held = read_stored(spark, quarantine, _HELD)
+    points, still_held = retry_held(held, stations)
+    insert_missing(points, recovered, ["feed", *LOG_ORDER], ["feed"])
+    cleared = checkpoint(held.select("feed").distinct().subtract(still_held.select("feed").distinct()))
+    rewrite_partitions(still_held, quarantine, ["feed"])
+    empty_partitions(held, quarantine, cleared)
+    return read_stored(spark, recovered, points.schema)
+
+
 def merge_new_points(points: DataFrame, path: str) -> DataFrame:
     """Insert the unique `points` whose identity the table at `path` lacks, and return the table."""
     insert_missing(_with_record_date(points), path, IDENTITY, BY_RECORD)

@@ -4,15 +4,16 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.actions import concurrently
-from stillwell.scratch import new_folder
+from stillwell.scratch import new_folder, shared_folder
 from stillwell.sources import folders
-from stillwell.sources.tables import read_table, scan_table, table_path
+from stillwell.sources.tables import read_table, table_path
 
 # Unless told otherwise, a log is cut into slices of about this size, and into two at least.
 SLICE_BYTES_PER_CORE = 64 << 20
@@ -30,7 +31,7 @@ def even_cuts(spark: SparkSession, data_dir: str, name: str, position: Column, s
     if slices < 2:
         return []
     cuts = F.percentile_approx(position, [number / slices for number in range(1, slices)], 50 * slices)
-    return sorted(set(scan_table(spark, data_dir, name).agg(cuts).first()[0] or []))
+    return sorted(set(read_table(spark, data_dir, name).agg(cuts).first()[0] or []))
 
 
 def increments(table: DataFrame, position: Column, cuts: Sequence[int]) -> Iterator[DataFrame]:
@@ -44,24 +45,36 @@ class Replay:
     """Tables that reach `<inbox>/<name>` slice by slice, all cut at the same values of `position`.
 
     A row whose position equals a cut belongs to the later slice. Iterating delivers one slice of every
-    table per step, so a job that drains the inbox between steps sees the tables in step.
+    table per step, so a job that drains the inbox between steps sees the tables in step. The copy that this
+    takes is released at the end of `run`, or of a `with` block.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], position: Column, cuts: Sequence[int]):
         self._spark = next(iter(tables.values())).sparkSession
-        folder = new_folder(self._spark, "replay")
+        self._copy = folders.OwnFolders()
+        folder = self._copy.make(f"{shared_folder(self._spark)}/replay")
         self.inbox = f"{folder}/inbox"
         self._waiting = f"{folder}/waiting"
         self._names = list(tables)
         self._slices = len(cuts) + 1
-        number = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+        listed = F.expr(f"CAST(array({', '.join(f'{cut}L' for cut in cuts)}) AS ARRAY<BIGINT>)")
+        number = F.size(F.filter(listed, lambda cut: position >= cut))
+        # A slice ends as one file per core at most, however its rows are scattered over the input.
+        lane = F.pmod(F.hash("*"), F.lit(self._spark.sparkContext.defaultParallelism))
 
         def stage(name: str) -> None:
-            tables[name].withColumn("slice", number).write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
+            sliced = tables[name].withColumns({"slice": number, "lane": lane}).repartition("slice", "lane")
+            sliced.drop("lane").write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
             folders.create(self._spark, f"{self.inbox}/{name}")
 
         concurrently(self._spark, *(partial(stage, name) for name in tables))
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._copy.keep_newest(self._spark, 0)
+
     def __iter__(self) -> Iterator[int]:
         for number in range(self._slices):
             for name in self._names:
@@ -72,8 +85,9 @@ class Replay:
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """After each delivery, `start` a query that works off the available input, and wait for it."""
-        for _ in self:
-            start().awaitTermination()
+        with self:
+            for _ in self:
+                start().awaitTermination()
 
 
 def replay_output(spark: SparkSession, output: str | None) -> str:

@@ -4,18 +4,21 @@ Spark stages every write and commits it when all tasks are done, so a lost execu
 partial result. The commit itself is a series of renames, not a transaction: give each table one writer.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillwell.operators.rows import last_per_key, union_all
-from stillwell.schemas import LOG_ORDER
+from stillwell.operators.rows import last_per_key
 from stillwell.scratch import checkpoint_and_measure
 from stillwell.sources import folders
 
-KEY_BUCKETS = 4
+BUCKETS_SETTING = "spark.stillwell.keyBuckets"
+DEFAULT_BUCKETS = 4
+INCOMING = "_incoming"
+APPENDED_FILES = "batch-*"
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -42,11 +45,61 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def empty_partitions(like: DataFrame, path: str, partitions: DataFrame) -> None:
+    """Replace the listed partitions of a table with ones that have no rows."""
+    names = partitions.columns
+    for row in partitions.select(*(F.col(name).cast("string") for name in names)).collect():
+        levels = (f"{name}={folders.escape(like.sparkSession, row[name])}" for name in names)
+        like.drop(*names).limit(0).write.mode("overwrite").parquet("/".join([path, *levels]))
+
+
 def compacted(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for few, well-sized files per partition. Spark splits the partitions that are large."""
     return df.hint("rebalance", *partition_by)
 
 
+def rewrite_partitions(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """`replace_partitions` for rows that come from the table itself, and so can't be computed again.
+
+    Spark swaps a partition by deleting and then renaming. The rows are therefore first saved below
+    `_pending`, and if the process dies in between, `finish_rewrites` puts them back.
+    """
+    pending = folders.OwnFolders()
+    replace_partitions(arrange(write_table(rows, pending.make(f"{path}/_pending/rows"))), path, partition_by)
+    pending.keep_newest(rows.sparkSession, 0)
+
+
+def finish_rewrites(
+    spark: SparkSession,
+    path: str,
+    partition_by: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Complete what an interrupted `rewrite_partitions` left undone. Call it before reading a table to change it."""
+    for folder in complete_writes(spark, path, "_pending/*"):
+        if not folders.exists(spark, f"{folder}/_MERGED"):
+            replace_partitions(arrange(spark.read.parquet(folder)), path, partition_by)
+            folders.create(spark, f"{folder}/_MERGED")
+
+
+def merge_into(
+    changes: DataFrame, path: str, partition_by: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the partitions that `changes` fall into with `combine` of their stored rows and the changes."""
+    spark = changes.sparkSession
+    finish_rewrites(spark, path, partition_by)
+    changes, *touched = checkpoint_and_measure(changes, *map(_partition_names, partition_by))
+    if any(touched):
+        stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
+        write = rewrite_partitions if stored.inputFiles() else replace_partitions
+        write(compacted(combine(stored.unionByName(changes)), partition_by), path, partition_by)
+
+
 def upsert(
     changes: DataFrame, path: str, key: Sequence[str], order: Sequence[str | Column], partition_by: Sequence[str]
 ) -> None:
@@ -54,26 +107,36 @@ def upsert(
 
     Applying changes twice or out of turn therefore does no harm. Only the partitions that the changes
     fall into are read and rewritten, so the partition columns must follow from the key.
+    """
+    merge_into(changes, path, partition_by, lambda rows: last_per_key(rows, key, order))
+
 
-    Spark swaps a partition by deleting and then renaming. The merged rows are therefore first saved
-    below `_pending`, and if the process dies in between, the next upsert puts them back.
+def append_once(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
+    """Add a micro-batch's rows to a table, with its id as `batch`. A repeat adds only what is still missing.
+
+    The rows are written below `_incoming` and then moved in, as files whose names sort by micro-batch.
+    The emptied folder stays, and tells a repeat that the writing is done.
     """
-    spark = changes.sparkSession
-    saved = complete_writes(spark, path, "_pending/*")
-    interrupted = [folder for folder in saved if not folders.exists(spark, f"{folder}/_MERGED")]
-    changes = union_all([changes, *(read_stored(spark, folder, changes.schema) for folder in interrupted)])
-    changes, *touched = checkpoint_and_measure(changes, *map(_partition_names, partition_by))
-    if not any(touched):
-        return
-    stored = _read_partitions(path, changes, dict(zip(partition_by, touched)))
-    merged = compacted(last_per_key(stored.unionByName(changes), key, order), partition_by)
-    pending = folders.OwnFolders()
-    if folders.exists(spark, path):
-        merged = write_table(merged, pending.make(f"{path}/_pending/rows"))
-    replace_partitions(merged, path, partition_by)
-    pending.keep_newest(spark, 0)
-    for folder in interrupted:
-        folders.create(spark, f"{folder}/_MERGED")
+    spark, attempts = rows.sparkSession, f"{path}/{INCOMING}/{batch_id}"
+    writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    if not complete_writes(spark, attempts, "*"):
+        ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+        numbered = ordered.withColumn("batch", F.lit(batch_id).cast("long"))
+        write_table(numbered, f"{attempts}/{writer}-{uuid.uuid4().hex}", partition_by)
+    [written] = complete_writes(spark, attempts, "*")
+    if not written.rpartition("/")[2].startswith(writer):
+        raise ValueError(f"{path} was written under another progress folder; resume that or choose a new output")
+    for file in folders.find(spark, written, "*/" * len(partition_by) + "part-*"):
+        partition, _, name = file.removeprefix(written).rpartition("/")
+        folders.move(spark, file, f"{path}{partition}/batch-{batch_id:012d}-{name}")
+
+
+def read_appended(like: DataFrame, path: str, before: int) -> DataFrame:
+    """The rows, with the columns of `like`, that `append_once` added in the micro-batches `before` this one."""
+    stored = read_stored(like.sparkSession, path, StructType(list(like.schema)).add("batch", "long"))
+    return stored.where(F.col("batch") < before).drop("batch")
 
 
 def insert_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
@@ -84,20 +147,17 @@ def insert_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by:
         compacted(missing, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def key_bucket(key: str, buckets: int = KEY_BUCKETS) -> Column:
-    """The folder that holds all rows of a key, like a topic partition. Any number of tasks can fill it."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+def key_bucket(spark: SparkSession, path: str, key: str, buckets: int | None = None) -> Column:
+    """The folder that holds all rows of a key, like a topic partition. Any number of tasks can fill it.
 
-
-def write_messages(messages: DataFrame, path: str, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Write `feed=…/key_bucket=…` folders whose files, taken by name, hold their messages in log order.
-
-    Tasks get ranges of that order, so a busy key is written by many of them and still stays sorted.
+    The number of `buckets` is stored with the table at `path` when it is first used, and holds from then on.
     """
-    order = ["feed", "key_bucket", *LOG_ORDER]
-    bucketed = messages.withColumn("key_bucket", key_bucket("msg_key", buckets))
-    ordered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return write_table(ordered, path, ["feed", "key_bucket"]).drop("key_bucket")
+    stored = [int(marker.rpartition("/")[2]) for marker in folders.find(spark, path, "_buckets/*")]
+    if stored and buckets and stored != [buckets]:
+        raise ValueError(f"{path} has {stored[0]} buckets and can't be continued with {buckets}")
+    [buckets] = stored or [buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))]
+    folders.create(spark, f"{path}/_buckets/{buckets}")
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
 def _partition_names(column: str) -> Column:

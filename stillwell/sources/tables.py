@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.operators.feeds import RawFeeds
 from stillwell.schemas import TABLES
-from stillwell.sources import folders
 
 DELIMITED_TABLES = ("line_readings", "line_stations")
 JSON_TABLES = ("json_batches", "json_stations")
@@ -12,44 +11,40 @@ READING_TABLES = ("line_readings", "json_batches")
 STATION_TABLES = ("line_stations", "json_stations")
 RAW_TABLES = (*DELIMITED_TABLES, *JSON_TABLES)
 
-# Spark cuts no file into splits below this size, and parsing a few kilobytes takes less time than a shuffle.
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_SPREADING = 200 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies, as one file or as a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`scan_table` for a log, spread over all cores if its files are too few to keep them busy.
-
-    Any large table has more splits than there are cores and is read as it lies, without a shuffle.
-    """
-    table = scan_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = folders.size(spark, table_path(data_dir, name))
-    if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2 and len(table.inputFiles()) <= cores / 2:
-        return table.repartition(cores, "seq")
-    return table
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES) -> RawFeeds:
     return RawFeeds(**{name: read_table(spark, data_dir, name) for name in names})
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, file_format: str = "parquet", **options: str) -> DataFrame:
+def batch_limit(batch_bytes: int | None) -> dict[str, str]:
+    """Options that have a file stream leave whatever exceeds `batch_bytes` to its next micro-batches."""
+    return {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+
+
+def stream_table(
+    spark: SparkSession, inbox: str, name: str, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
     """The files that appear anywhere below `<inbox>/<name>`, as a stream."""
     reader = spark.readStream.format(file_format).schema(TABLES[name])
-    return reader.options(recursiveFileLookup="true", **options).load(f"{inbox}/{name}")
+    return reader.options(recursiveFileLookup="true", **batch_limit(batch_bytes)).load(f"{inbox}/{name}")
 
 
 def stream_feeds(
-    spark: SparkSession, inbox: str, names: tuple[str, ...] = RAW_TABLES, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    names: tuple[str, ...] = RAW_TABLES,
+    file_format: str = "parquet",
+    batch_bytes: int | None = None,
 ) -> RawFeeds:
-    return RawFeeds(**{name: stream_table(spark, inbox, name, file_format) for name in names})
+    """`batch_bytes` limits the readings only, so that working off a backlog never puts them ahead of their stations."""
+    limits = dict.fromkeys(READING_TABLES, batch_bytes)
+    return RawFeeds(**{name: stream_table(spark, inbox, name, file_format, limits.get(name)) for name in names})

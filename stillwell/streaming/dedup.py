@@ -1,94 +1,132 @@
 """Publishing each point of a stream once.
 
 The memory of seen points is the recent end of the published table itself. It is as durable as the
-output, can't disagree with it after a failure, and is never rewritten. The table is laid out by feed
-and arrival day, so expired days are never opened, and a micro-batch costs the same after years.
+output, can't disagree with it after a failure, and is never rewritten. A micro-batch opens at most three
+arrival days per feed, and within them only the row groups that hold its own hours of measurement.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stillwell.functions.clock import micros, utc_date
+from stillwell.functions.clock import DAY, day_name, hour_number, micros, utc_date
 from stillwell.operators.dedup import SPAN, dedup_points
-from stillwell.schemas import LOG_ORDER, POINT
-from stillwell.sources.point_tables import BY_ARRIVAL, arrival_days
-from stillwell.sources.sinks import read_stored
-from stillwell.streaming.running import append_once, start_steps
+from stillwell.operators.joins import lookup, weigh
+from stillwell.operators.ordered import offset_blocks, with_running
+from stillwell.operators.rows import union_all
+from stillwell.schemas import IDENTITY, LOG_ORDER, POINT
+from stillwell.sources import folders
+from stillwell.sources.point_tables import BY_ARRIVAL
+from stillwell.sources.sinks import APPENDED_FILES, append_once, read_stored
+from stillwell.sources.tables import batch_limit
+from stillwell.streaming.running import start_steps
+from stillwell.streaming.state import CarriedValues
 
 RETENTION = timedelta(hours=48)
-_DAY = micros(timedelta(days=1))
-_EPOCH = date(1970, 1, 1)
-_PUBLISHED = f"{POINT}, arrival_date DATE, batch BIGINT"
+# Points carry their hour of measurement modulo this, which bounds the set that a micro-batch asks for.
+_HOUR_SLOTS = 512
+_PUBLISHED = f"{POINT}, hour_slot INT, arrival_date DATE, batch BIGINT"
 
 
 def publish_points(points: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch to `<path>/feed=…/arrival_date=…/batch=…`, with each file sorted by station."""
-    dated = points.withColumn("arrival_date", utc_date("ingest_ts"))
-    append_once(dated, path, batch_id, BY_ARRIVAL, sort_by=["station_key"])
+    """Append a micro-batch to `<path>/feed=…/arrival_date=…`."""
+    dated = points.withColumns({"hour_slot": _hour_slot(), "arrival_date": utc_date("ingest_ts")})
+    append_once(dated, path, batch_id, BY_ARRIVAL, sort_by=["hour_slot", "station_key"])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The points of all feeds, with their `arrival_date` and the `batch` that published them."""
-    return read_stored(spark, path, _PUBLISHED)
+    return read_stored(spark, path, _PUBLISHED).drop("hour_slot")
 
 
-def stream_published(spark: SparkSession, path: str) -> DataFrame:
-    """The published points as a stream, for jobs downstream. The table must hold some points already."""
-    return spark.readStream.schema(_PUBLISHED).parquet(path)
+def stream_published(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """The points as they are published, for jobs downstream. The table must hold some points already.
+
+    The files that compaction writes repeat earlier points, so the stream passes them over.
+    """
+    reader = spark.readStream.schema(_PUBLISHED).options(pathGlobFilter=APPENDED_FILES, **batch_limit(batch_bytes))
+    return reader.parquet(path)
 
 
-@dataclass(frozen=True)
 class Deduplicator:
     """The rule of `dedup_within_horizon`, continued from micro-batch to micro-batch.
 
-    A published point expires from memory once its feed's clock is more than `retention` past it. The
-    clock is the `ingest_ts` of the feed's first row in the micro-batch. No row is dropped for being late.
+    A feed's clock is the greatest `ingest_ts` that it has shown. A published point expires from memory at the
+    very row that takes the clock more than `retention` past it, so the result doesn't depend on where
+    micro-batches end. No row is dropped for being late.
+
+    `history` holds points that a predecessor published. They are remembered, and expire, like the others.
     """
 
-    output: str
-    order: Sequence[str] = LOG_ORDER
-    span: timedelta = SPAN
-    retention: timedelta = RETENTION
+    def __init__(
+        self,
+        output: str,
+        order: Sequence[str] = LOG_ORDER,
+        span: timedelta = SPAN,
+        retention: timedelta = RETENTION,
+        history: DataFrame | None = None,
+    ) -> None:
+        if retention < span / 2:
+            raise ValueError("points must be retained for at least half the span")
+        self.output = output
+        self._order, self._span, self._history = order, span, history
+        self._reach, self._retention = micros(span) // 2, micros(retention)
+        self._clocks = CarriedValues(f"{output}/_clocks")
 
     def unseen(self, points: DataFrame, batch_id: int) -> DataFrame:
         """Of `points`, which all have an identity, those that no remembered or earlier kept point suppresses."""
-        return dedup_points(points, self.order, self.span, self.remembered(points, batch_id))
+        spark = points.sparkSession
+        before, extents = self._clocks.load(spark, batch_id), _extents(points)
+        after = before | {row.feed: max(row.latest, before.get(row.feed, row.latest)) for row in extents}
+        self._clocks.save(spark, batch_id, after)
+        remembered = self._remembered(spark, extents, before, batch_id)
+        if any(row.earliest - self._reach < after[row.feed] - self._retention for row in extents):
+            marked = self._with_memory_start(points, before)
+            return dedup_points(marked, self._order, self._span, remembered, "memory_start").drop("memory_start")
+        return dedup_points(points, self._order, self._span, remembered)
 
     def publish(self, points: DataFrame, batch_id: int) -> None:
         publish_points(self.unseen(points, batch_id), self.output, batch_id)
 
     def remembered(self, points: DataFrame, batch_id: int) -> DataFrame | None:
-        """The unexpired points of earlier micro-batches within reach of `points`; None if there are none."""
+        """The unexpired earlier points that could suppress any of `points`; None if there are none."""
         spark = points.sparkSession
-        periods = self._periods(points) if batch_id else {}
-        paths = [
-            path
-            for (_, day), path in arrival_days(spark, self.output).items()
-            if any(start // _DAY <= (day - _EPOCH).days <= end // _DAY for start, end in periods.values())
-        ]
-        if not paths:
-            return None
-        in_period = F.lit(False)
-        for feed, period in periods.items():
-            start, end = (F.timestamp_micros(F.lit(bound)) for bound in period)
-            in_period |= (F.col("feed") == feed) & F.col("ingest_ts").between(start, end)
-        published = spark.read.schema(_PUBLISHED).option("basePath", self.output).parquet(*paths)
-        return published.where(F.col("batch") < batch_id).where(in_period)
-
-    def _periods(self, points: DataFrame) -> dict[str, tuple[int, int]]:
-        """Per feed, the stretch of memory to consult, in microseconds since the epoch."""
-        at = F.unix_micros("ingest_ts")
-        reach = micros(self.span) // 2
-        feeds = points.groupBy("feed").agg(F.min(at), F.max(at), F.min_by(at, F.struct(*self.order))).collect()
-        return {
-            feed: (max(earliest - reach, clock - micros(self.retention)), latest + reach)
-            for feed, earliest, latest, clock in feeds
-        }
+        return self._remembered(spark, _extents(points), self._clocks.load(spark, batch_id), batch_id)
+
+    def _remembered(
+        self, spark: SparkSession, extents: list[Row], clocks: dict[str, int], batch_id: int
+    ) -> DataFrame | None:
+        parts = []
+        for feed, earliest, latest, slots in extents:
+            start, end = earliest - self._reach, latest + self._reach
+            if feed in clocks:
+                start = max(start, clocks[feed] - self._retention)
+                days = range(start // DAY, min(end, clocks[feed]) // DAY + 1)
+                paths = (f"{self.output}/feed={folders.escape(spark, feed)}/arrival_date={day_name(d)}" for d in days)
+                if stored := [path for path in paths if folders.exists(spark, path)]:
+                    published = spark.read.schema(_PUBLISHED).option("basePath", self.output).parquet(*stored)
+                    published = published.where((F.col("batch") < batch_id) & F.col("hour_slot").isin(slots))
+                    parts.append(published.where(_arrived(feed, start, end)))
+            if self._history is not None:
+                parts.append(self._history.dropna(subset=IDENTITY).where(_arrived(feed, start, end)))
+        return union_all(part.select(*IDENTITY, "ingest_ts") for part in parts) if parts else None
+
+    def _with_memory_start(self, points: DataFrame, clocks: dict[str, int]) -> DataFrame:
+        """Give the rows that are late enough for it to matter the oldest time that is remembered at their turn."""
+        per_feed = (F.when(F.col("feed") == feed, at) for feed, at in clocks.items())
+        clock = F.coalesce(*per_feed, F.lit(None).cast("long"))
+        if self._order[0] == "ingest_ts":
+            return points.withColumn("memory_start", clock - self._retention)
+        turn, at = F.struct(*self._order).alias("turn"), F.unix_micros("ingest_ts").alias("at")
+        turns = points.select("feed", *self._order, turn, at)
+        turns = with_running(turns, ["feed"], "turn", offset_blocks(self._order[0]), F.max, "at", "newest")
+        starts = turns.withColumn("memory_start", F.greatest("newest", clock) - self._retention)
+        late = starts.where(F.col("memory_start") > F.col("at") - self._reach)
+        key = ["feed", *self._order]
+        return lookup(points, weigh(late.groupBy(*key).agg(F.max("memory_start").alias("memory_start"))), key, salts=1)
 
 
 def start_dedup(
@@ -102,3 +140,18 @@ def start_dedup(
         publish_points(unseen.unionByName(batch.where(~identified)), deduplicator.output, batch_id)
 
     return start_steps(points, step, progress, every)
+
+
+def _hour_slot() -> Column:
+    return F.pmod(hour_number(F.col("record_time")), F.lit(_HOUR_SLOTS))
+
+
+def _extents(points: DataFrame) -> list[Row]:
+    """Per feed, the first and last arrival in microseconds since the epoch, and the hours of measurement."""
+    at = F.unix_micros("ingest_ts")
+    extent = F.min(at).alias("earliest"), F.max(at).alias("latest"), F.collect_set(_hour_slot())
+    return points.groupBy("feed").agg(*extent).collect()
+
+
+def _arrived(feed: str, start: int, end: int) -> Column:
+    return (F.col("feed") == feed) & F.col("ingest_ts").between(*(F.timestamp_micros(F.lit(at)) for at in (start, end)))

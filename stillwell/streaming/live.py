@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.actions import concurrently
-from stillwell.functions.clock import micros
 from stillwell.operators.cleaning import (
     ON_ARRIVAL,
     Freshness,
@@ -24,68 +23,86 @@ from stillwell.operators.cleaning import (
 )
 from stillwell.operators.feeds import READING_COLUMNS, RawFeeds
 from stillwell.operators.lines import key_readings, key_stations
-from stillwell.operators.rows import last_per_key, union_all
-from stillwell.schemas import ARRIVAL_ORDER, STATION, VERSION_ORDER
+from stillwell.operators.rows import union_all
+from stillwell.schemas import ARRIVAL_ORDER, STATION
 from stillwell.scratch import checkpoint
 from stillwell.sources.broker import points_to_records, records_to_feeds
-from stillwell.sources.sinks import KEY_BUCKETS, key_bucket
+from stillwell.sources.message_tables import append_messages
+from stillwell.sources.sinks import append_once, key_bucket, read_appended
 from stillwell.streaming.dedup import Deduplicator, publish_points
-from stillwell.streaming.running import Step, append_once, start_appending, start_steps
-from stillwell.streaming.state import CarriedTable
+from stillwell.streaming.running import Step, start_appending, start_steps
+from stillwell.streaming.waiting_room import WaitingRoom
 
-# How far a reading may lag behind its feed and still meet the station version of its own time.
-STATION_HISTORY = timedelta(hours=48)
 KEYED_LINE = "source STRING, seq BIGINT, station_key STRING, line STRING, ingest_ts TIMESTAMP"
 
 
 def start_keying(
-    feeds: RawFeeds, output: str, progress: str, buckets: int = KEY_BUCKETS, every: timedelta | None = None
+    feeds: RawFeeds, output: str, progress: str, buckets: int | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish the delimited streams keyed by station, as `lines/source=readings` and `lines/source=stations`."""
     keyed = {"readings": key_readings(feeds.line_readings), "stations": key_stations(feeds.line_stations)}
     lines = union_all(feed.withColumn("source", F.lit(source)) for source, feed in keyed.items())
-    bucketed = lines.withColumn("key_bucket", key_bucket("station_key", buckets))
+    bucketed = lines.withColumn("key_bucket", key_bucket(lines.sparkSession, f"{output}/lines", "station_key", buckets))
     return start_appending(bucketed, f"{output}/lines", progress, ["source", "key_bucket"], every)
 
 
 def start_formatting(
-    feeds: RawFeeds, output: str, progress: str, freshness: Freshness = ON_ARRIVAL, every: timedelta | None = None
+    feeds: RawFeeds,
+    output: str,
+    progress: str,
+    freshness: Freshness = ON_ARRIVAL,
+    every: timedelta | None = None,
+    hold: bool = False,
 ) -> StreamingQuery:
-    """Publish every valid, fresh reading, resends included, with its station as it was on arrival."""
+    """Publish every valid, fresh reading, resends included, with its station as it was on arrival.
+
+    With `hold`, readings wait until their feed's station stream has passed them; see `WaitingRoom`.
+    """
 
     def publish(points: DataFrame, batch_id: int) -> None:
         publish_points(points, f"{output}/points", batch_id)
 
-    return _start_with_live_stations(feeds, publish, output, progress, freshness, every)
+    return _start_with_live_stations(feeds, publish, output, progress, freshness, every, hold)
 
 
 def start_application(
-    feeds: RawFeeds, output: str, progress: str, freshness: Freshness = ON_ARRIVAL, every: timedelta | None = None
-) -> StreamingQuery:
-    """`start_formatting`, with copies that arrive within 24 hours of a published point left out."""
-    deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
-    return _start_with_live_stations(feeds, deduplicator.publish, output, progress, freshness, every)
-
-
-def start_snapshot_cleaning(
-    readings: DataFrame,
-    stations: DataFrame,
+    feeds: RawFeeds,
     output: str,
     progress: str,
     freshness: Freshness = ON_ARRIVAL,
     every: timedelta | None = None,
+    hold: bool = False,
+    history: DataFrame | None = None,
+    forward: Step | None = None,
 ) -> StreamingQuery:
-    """Clean and deduplicate a stream of readings against a fixed table of current stations."""
-    deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
+    """`start_formatting`, with copies that arrive within 24 hours of a published point left out.
 
-    def step(validated: DataFrame, batch_id: int) -> None:
-        concurrently(
-            validated.sparkSession,
-            lambda: deduplicator.publish(valid_points(validated), batch_id),
-            lambda: _quarantine(validated, output, batch_id),
-        )
+    `history` is a table of points that consumers already have, from a backfill or an earlier deployment. They
+    suppress their copies too, and the table is only read. `forward` gets each micro-batch's new points.
+    """
+    deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER, history=history)
 
-    return start_steps(validate(readings, stations, freshness), step, progress, every)
+    def publish_and_forward(points: DataFrame, batch_id: int) -> None:
+        unseen = checkpoint(deduplicator.unseen(points, batch_id))
+        publish_points(unseen, deduplicator.output, batch_id)
+        forward(unseen, batch_id)
+
+    publish = publish_and_forward if forward else deduplicator.publish
+    return _start_with_live_stations(feeds, publish, output, progress, freshness, every, hold)
+
+
+def start_delivery(
+    feeds: RawFeeds, output: str, progress: str, buckets: int | None = None, **options
+) -> StreamingQuery:
+    """`start_application` that also sends each point, exactly once, to the table `messages` in `output`.
+
+    The messages of a station key follow each other in order of arrival.
+    """
+
+    def forward(points: DataFrame, batch_id: int) -> None:
+        append_messages(points, f"{output}/messages", batch_id, buckets)
+
+    return start_application(feeds, output, progress, forward=forward, **options)
 
 
 def start_relay(
@@ -94,58 +111,80 @@ def start_relay(
     send: Callable[[DataFrame], None],
     output: str,
     progress: str,
-    freshness: Freshness = ON_ARRIVAL,
-    every: timedelta | None = None,
+    **options,
 ) -> StreamingQuery:
     """`start_application` from broker records to broker records, which are handed to `send`.
 
-    The table in `output` gets each point exactly once. A broker can't take back a failed micro-batch,
-    so its consumers get each point at least once, and in no particular order within a micro-batch.
+    Each key's records come in order of arrival. The table in `output` gets each point exactly once. A broker
+    can't take back a failed micro-batch, so its consumers get each point at least once.
     """
+
+    def forward(points: DataFrame, _: int) -> None:
+        send(points_to_records(points, topic_of_feed))
+
+    return start_application(records_to_feeds(topics), output, progress, forward=forward, **options)
+
+
+def start_snapshot_cleaning(
+    readings: DataFrame,
+    stations: DataFrame,
+    output: str,
+    progress: str,
+    freshness: Freshness = ON_ARRIVAL,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Clean and deduplicate a stream of readings against a fixed table of current stations."""
     deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
 
-    def publish(points: DataFrame, batch_id: int) -> None:
-        unseen = checkpoint(deduplicator.unseen(points, batch_id))
-        publish_points(unseen, deduplicator.output, batch_id)
-        send(points_to_records(unseen, topic_of_feed))
+    def step(validated: DataFrame, batch_id: int) -> None:
+        _publish_and_quarantine(validated, deduplicator.publish, output, batch_id)
 
-    return _start_with_live_stations(records_to_feeds(topics), publish, output, progress, freshness, every)
+    return start_steps(validate(readings, stations, freshness), step, progress, every)
 
 
 def _start_with_live_stations(
-    feeds: RawFeeds, publish: Step, output: str, progress: str, freshness: Freshness, every: timedelta | None
+    feeds: RawFeeds,
+    publish: Step,
+    output: str,
+    progress: str,
+    freshness: Freshness,
+    every: timedelta | None,
+    hold: bool,
 ) -> StreamingQuery:
     """One query over readings and station changes, so that a single commit covers all inputs and outputs.
 
-    The result doesn't depend on where micro-batches end, as long as no station change comes in a later
-    micro-batch than a reading that should see it. Changes may run ahead by any amount.
+    The changelog is kept whole and only ever appended to, so a reading meets the version of its own time
+    however late it comes. Changes may run ahead by any amount. Only with `hold` may they also lag.
     """
-    changes = feeds.versions.select(F.struct("*").alias("version"))
-    stations = CarriedTable(f"{progress}/stations")
+    inputs = [flag_stale(feeds.readings, freshness), feeds.versions.select(F.struct("*").alias("version"))]
+    changelog, waiting_room = f"{progress}/stations", WaitingRoom(progress)
+    if hold:
+        inputs.append(waiting_room.station_progress(feeds))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         readings = batch.where("feed IS NOT NULL").select(*READING_COLUMNS)
-        announced = batch.where("feed IS NULL").select("version.*")
-        versions = stations.load(batch_id, announced).unionByName(announced)
-        validated = with_reject_reason(with_station_on_arrival(readings, versions))
-        concurrently(
-            batch.sparkSession,
-            lambda: publish(valid_points(validated), batch_id),
-            lambda: _quarantine(validated, output, batch_id),
-            lambda: stations.save(batch_id, _without_outdated(versions, readings)),
-        )
-
-    return start_steps(union_all([flag_stale(feeds.readings, freshness), changes]), step, progress, every)
-
-
-def _quarantine(validated: DataFrame, output: str, batch_id: int) -> None:
-    append_once(rejected_readings(validated), f"{output}/rejects", batch_id, ["feed"])
-
-
-def _without_outdated(versions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Drop the versions that were replaced more than `STATION_HISTORY` before their feed's newest reading."""
-    cutoff = F.lit(None)
-    for feed, newest in readings.groupBy("feed").agg(F.max(F.unix_micros("ingest_ts"))).dropna().collect():
-        cutoff = F.when(F.col("feed") == feed, newest - micros(STATION_HISTORY)).otherwise(cutoff)
-    clamped = versions.withColumn("_since", F.greatest(F.unix_micros("ingest_ts"), cutoff))
-    return last_per_key(clamped, [*STATION, "_since"], VERSION_ORDER).drop("_since")
+        announced = batch.where("version IS NOT NULL").select("version.*")
+        if hold:
+            readings = waiting_room.released(readings, batch, batch_id)
+
+        def record_changes() -> None:
+            if not announced.isEmpty():
+                append_once(announced.hint("rebalance"), changelog, batch_id)
+
+        def judge() -> None:
+            reporting = readings.select(*STATION).distinct()
+            known = read_appended(announced, changelog, before=batch_id).join(reporting, list(STATION), "left_semi")
+            validated = with_reject_reason(with_station_on_arrival(readings, known.unionByName(announced)))
+            _publish_and_quarantine(validated, publish, output, batch_id)
+
+        concurrently(batch.sparkSession, record_changes, judge)
+
+    return start_steps(union_all(inputs), step, progress, every)
+
+
+def _publish_and_quarantine(validated: DataFrame, publish: Step, output: str, batch_id: int) -> None:
+    concurrently(
+        validated.sparkSession,
+        lambda: publish(valid_points(validated), batch_id),
+        lambda: append_once(rejected_readings(validated), f"{output}/rejects", batch_id, ["feed"]),
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stillwell.functions.clock import clock_from_micros, clock_micros, hour_start, micros, utc_clock, utc_date
+from stillwell.actions import concurrently
+from stillwell.functions.clock import clock_micros, hour_number, hour_start, micros, utc_clock, utc_date
 from stillwell.functions.levels import warning_stage
 from stillwell.operators.cleaning import MAX_AGE, MAX_LEAD, ON_ARRIVAL, validate
 from stillwell.operators.ordered import with_running
@@ -17,14 +18,13 @@ from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import along_series, measured_points, time_block
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, FEEDS, JSON, SERIES
 from stillwell.scratch import checkpoint
-from stillwell.sources.sinks import key_bucket, upsert
-from stillwell.streaming.running import append_once, one_state_store_per_core, start_steps
-from stillwell.streaming.state import CarriedTable
+from stillwell.sources.sinks import append_once, compacted, key_bucket, merge_into, read_appended, upsert
+from stillwell.streaming.running import start_steps
+from stillwell.streaming.state import CarriedTable, CarriedValues
 
 SILENCE = timedelta(hours=8)
 PAIRING_WINDOW = timedelta(hours=8)
-# How far timestamps are expected to run backwards in a log. Memory is held this much longer.
-LATENESS = timedelta(hours=36)
+_BEFORE_ALL_HOURS = -(2**31)
 
 # The tables that the monitors keep, for `read_stored`.
 LATEST_LEVEL = """
@@ -46,7 +46,7 @@ REJECT_RATE = """
 
 
 def start_latest_levels(
-    points: DataFrame, output: str, progress: str, every: timedelta | None = None
+    points: DataFrame, output: str, progress: str, every: timedelta | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep each station's latest level and warning stage. Points may come in any order.
 
@@ -56,28 +56,24 @@ def start_latest_levels(
         *SERIES, "name", "record_time", "measurement", "lon", "lat", warning_stage().alias("stage"), *ARRIVAL_ORDER
     )
     newest_first_arrival = ["record_time", -F.unix_micros("ingest_ts"), F.bitwise_not("seq"), F.bitwise_not("pos")]
+    bucket = key_bucket(points.sparkSession, output, "station_key", buckets)
 
     def step(batch: DataFrame, _: int) -> None:
-        latest = last_per_key(batch, SERIES, newest_first_arrival).withColumn("key_bucket", key_bucket("station_key"))
+        latest = last_per_key(batch, SERIES, newest_first_arrival).withColumn("key_bucket", bucket)
         upsert(latest, output, SERIES, newest_first_arrival, ["key_bucket"])
 
     return start_steps(levels, step, progress, every)
 
 
 def start_hourly_levels(
-    points: DataFrame, output: str, progress: str, lateness: timedelta = LATENESS, every: timedelta | None = None
+    points: DataFrame, output: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Summarize the first copy of every fresh point per station and hour of measurement.
-
-    An hour's points are remembered until no fresh point can fall into it any more. That is decided by
-    arrival time, so a reading dated far ahead closes nothing.
-    """
+    """Summarize the first copy of every fresh point per station and hour of measurement. Points may come late."""
     hour = [*SERIES, "hour_start"]
-    open_hours = CarriedTable(f"{progress}/open_hours")
+    open_hours = _OpenHours(progress)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_copies(open_hours.load(batch_id, batch), batch)
-        firsts = checkpoint(firsts).withColumn("hour_start", hour_start(F.col("record_time")))
+        firsts = open_hours.advance(batch, batch_id).withColumn("hour_start", hour_start(F.col("record_time")))
         summaries = firsts.groupBy(*hour).agg(
             F.count("*").alias("n_points"),
             F.min("measurement").alias("min_level"),
@@ -87,29 +83,22 @@ def start_hourly_levels(
         )
         changed = summaries.where("is_new").drop("is_new").withColumn("record_date", F.col("hour_start").cast("date"))
         upsert(changed, output, hour, ["n_points"], ["record_date"])
-        still_open = F.col("hour_start") >= hour_start(_oldest_fresh_time(batch, lateness))
-        open_hours.save(batch_id, firsts.where(F.coalesce(still_open, F.lit(True))).select(*batch.columns))
 
     return start_steps(_fresh_levels(points), step, progress, every)
 
 
-def start_feed_pairs(
-    points: DataFrame, output: str, progress: str, lateness: timedelta = LATENESS, every: timedelta | None = None
-) -> StreamingQuery:
+def start_feed_pairs(points: DataFrame, output: str, progress: str, every: timedelta | None = None) -> StreamingQuery:
     """Append a row when both portals have sent the same station and time within `PAIRING_WINDOW`.
 
-    Only the first fresh copy in each feed counts. A point is remembered until its record time is stale:
-    from then on neither a partner nor another copy can come.
+    Only the first fresh copy in each feed counts. Points may come late.
     """
-    waiting = CarriedTable(f"{progress}/waiting")
+    open_hours = _OpenHours(progress)
 
-    def first_in(feed: str) -> Column:
-        point = F.struct("is_new", *ARRIVAL_ORDER, "measurement", "feed")
-        return F.min(F.when(F.col("feed") == feed, point)).alias(feed)
+    def point_in(feed: str) -> Column:
+        return F.min(F.when(F.col("feed") == feed, F.struct("is_new", "ingest_ts", "measurement"))).alias(feed)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = _old_and_new(waiting.load(batch_id, batch), batch)
-        sides = checkpoint(rows.groupBy("record_time", "station_key").agg(first_in(DELIMITED), first_in(JSON)))
+        sides = open_hours.advance(batch, batch_id).groupBy("record_time", "station_key").agg(*map(point_in, FEEDS))
         line, json = F.col(DELIMITED), F.col(JSON)
         apart = F.abs(F.unix_micros(line.ingest_ts) - F.unix_micros(json.ingest_ts))
         pairs = sides.where((line.is_new | json.is_new) & (apart <= micros(PAIRING_WINDOW))).select(
@@ -121,9 +110,6 @@ def start_feed_pairs(
             F.greatest(line.ingest_ts, json.ingest_ts).alias("paired_ts"),
         )
         append_once(pairs, output, batch_id)
-        still_fresh = F.coalesce(F.col("record_time") >= _oldest_fresh_time(batch, lateness), F.lit(True))
-        kept = sides.where(still_fresh).select("station_key", "record_time", F.inline(F.array_compact(F.array(*FEEDS))))
-        waiting.save(batch_id, kept.select(*batch.columns))
 
     return start_steps(_fresh_levels(points), step, progress, every)
 
@@ -185,41 +171,75 @@ def start_silences(
 
 
 def start_reject_rates(
-    readings: DataFrame,
-    stations: DataFrame,
-    output: str,
-    progress: str,
-    lateness: timedelta = LATENESS,
-    every: timedelta | None = None,
+    readings: DataFrame, stations: DataFrame, output: str, progress: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Count readings and rejects in one-hour windows of arrival time that start every quarter hour.
 
-    Counts are written as they grow. The watermark releases a window `lateness` after its end.
+    Each micro-batch adds its counts to the stored ones. Nothing stays in memory in between, so there is no
+    watermark, and a message counts however late or early it is stamped.
     """
-    reason = F.col("reject_reason")
-    counts = (
-        validate(readings, stations)
-        .select("ingest_ts", reason)
-        .withWatermark("ingest_ts", f"{micros(lateness)} microseconds")
-        .groupBy(F.window("ingest_ts", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count(reason).alias("n_rejected"),
-            F.count_if(reason == "stale").alias("n_stale"),
-            F.count_if(reason == "unknown_station").alias("n_unknown"),
-        )
-    )
+    reason, at, quarter = F.col("reject_reason"), F.unix_micros("ingest_ts"), micros(timedelta(minutes=15))
+    starts = F.array(*(F.timestamp_micros(at - F.pmod(at, F.lit(quarter)) - back * quarter) for back in range(4)))
+    counts = {
+        "n_messages": F.count("*"),
+        "n_rejected": F.count(reason),
+        "n_stale": F.count_if(reason == "stale"),
+        "n_unknown": F.count_if(reason == "unknown_station"),
+    }
     derived = {
-        "window_start": F.col("window.start"),
         "reject_share": F.col("n_rejected") / F.col("n_messages"),
-        "window_month": F.trunc(utc_date("window.start"), "month"),
+        "window_month": F.trunc(utc_date("window_start"), "month"),
     }
 
-    def step(batch: DataFrame, _: int) -> None:
-        upsert(batch, output, ["window_start"], ["n_messages"], ["window_month"])
+    def add_up(rows: DataFrame) -> DataFrame:
+        # A stored row with this micro-batch's id already includes its counts.
+        parts = last_per_key(rows, ["window_start", "batch"], ["n_messages"]).groupBy("window_start")
+        totals = parts.agg(*(F.sum(name).alias(name) for name in counts), F.max("batch").alias("batch"))
+        return totals.withColumns(derived)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.withColumn("window_start", F.explode(starts)).groupBy("window_start")
+        counted = windows.agg(*(count.alias(name) for name, count in counts.items()))
+        changes = counted.withColumns({"batch": F.lit(batch_id).cast("long"), **derived})
+        merge_into(changes, output, ["window_month"], add_up)
 
-    with one_state_store_per_core(readings.sparkSession):
-        return start_steps(counts.withColumns(derived).drop("window"), step, progress, every, "update")
+    stamped = validate(readings, stations).select("ingest_ts", reason).where("ingest_ts IS NOT NULL")
+    return start_steps(stamped, step, progress, every)
+
+
+class _OpenHours:
+    """The first copy of each point whose hour of measurement can still get fresh points.
+
+    That is decided by arrival time, so a reading dated far ahead closes nothing. A closed hour leaves memory for
+    an archive, which is opened only if a message turns up that the log itself delayed.
+    """
+
+    def __init__(self, progress: str) -> None:
+        self._points = CarriedTable(f"{progress}/open_hours")
+        self._bounds = CarriedValues(f"{progress}/first_open_hour")
+        self._archive = f"{progress}/closed_hours"
+
+    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """All first copies of the hours that `batch` falls into, and some others; see `_first_copies`."""
+        spark, hour = batch.sparkSession, hour_number(F.col("record_time"))
+        oldest_fresh = hour_number(utc_clock("ingest_ts") - F.lit(MAX_AGE))
+        earliest, first_open = batch.agg(F.min(hour), F.max(oldest_fresh)).first()
+        before = self._bounds.load(spark, batch_id).get("hour", _BEFORE_ALL_HOURS)
+        earliest, first_open = (before, before) if earliest is None else (earliest, max(first_open, before))
+        self._bounds.save(spark, batch_id, {"hour": first_open})
+
+        remembered, by_day = self._points.load(batch_id, batch), {"day": F.floor(hour / 24)}
+        if earliest < before:
+            archived = read_appended(batch.withColumns(by_day), self._archive, before=batch_id)
+            remembered = remembered.unionByName(archived.where(F.col("day") >= earliest // 24).drop("day"))
+        firsts = checkpoint(_first_copies(remembered, batch))
+        closing = firsts.where((hour < first_open) & (F.col("is_new") | (hour >= before))).select(*batch.columns)
+        concurrently(
+            spark,
+            lambda: append_once(compacted(closing.withColumns(by_day), ["day"]), self._archive, batch_id, ["day"]),
+            lambda: self._points.save(batch_id, firsts.where(hour >= first_open).select(*batch.columns)),
+        )
+        return firsts
 
 
 def _plausibly_dated(points: DataFrame) -> DataFrame:
@@ -231,19 +251,10 @@ def _fresh_levels(points: DataFrame) -> DataFrame:
     return fresh.select(*SERIES, "record_time", "measurement", *ARRIVAL_ORDER)
 
 
-def _oldest_fresh_time(batch: DataFrame, lateness: timedelta) -> Column:
-    """The oldest record time that a point after this micro-batch can have and be fresh; null if it is empty."""
-    newest = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
-    return clock_from_micros(F.lit(newest).cast("long") - micros(MAX_AGE + lateness))
-
-
-def _old_and_new(remembered: DataFrame, batch: DataFrame) -> DataFrame:
-    return remembered.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-
-
 def _first_copies(remembered: DataFrame, batch: DataFrame) -> DataFrame:
     """The first point per station and record time; `is_new` tells if this micro-batch brought it."""
-    return first_per_key(_old_and_new(remembered, batch), [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER])
+    points = remembered.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    return first_per_key(points, [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER])
 
 
 def _advancing(firsts: DataFrame) -> DataFrame:

@@ -6,17 +6,12 @@ micro-batches, or None to work off the available input and then end.
 
 import signal
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stillwell.sources import folders
-from stillwell.sources.sinks import replace_partitions
-
 Step = Callable[[DataFrame, int], None]
 
 
@@ -27,9 +22,7 @@ def start_appending(
     return _writer(stream, progress, every).format("parquet").partitionBy(*partition_by).start(path)
 
 
-def start_steps(
-    stream: DataFrame, step: Step, progress: str, every: timedelta | None = None, output_mode: str = "append"
-) -> StreamingQuery:
+def start_steps(stream: DataFrame, step: Step, progress: str, every: timedelta | None = None) -> StreamingQuery:
     """Call `step(batch, batch_id)` on every micro-batch, which is cached meanwhile.
 
     After a failure Spark repeats the last micro-batch under the same id, so a step must bear repeating.
@@ -42,32 +35,7 @@ def start_steps(
         finally:
             batch.unpersist()
 
-    return _writer(stream, progress, every).outputMode(output_mode).foreachBatch(cached_step).start()
-
-
-@contextmanager
-def one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started within no more shuffle partitions than there are cores.
-
-    Spark commits one state store per partition and micro-batch, however little it holds.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
-def append_once(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-) -> None:
-    """Add a micro-batch's rows to a table as the partition `batch=<id>`, which a repeat replaces."""
-    if batch_id == 0 and folders.find(rows.sparkSession, path, "*/" * len(partition_by) + "batch=[1-9]*"):
-        raise ValueError(f"{path} was written under another progress folder; resume that or choose a new output")
-    layout = [*partition_by, "batch"]
-    replace_partitions(rows.withColumn("batch", F.lit(batch_id)).sortWithinPartitions(*layout, *sort_by), path, layout)
+    return _writer(stream, progress, every).foreachBatch(cached_step).start()
 
 
 def run_until_stopped(query: StreamingQuery, stop: threading.Event | None = None) -> None:

@@ -1,17 +1,19 @@
-"""A table handed from one micro-batch to the next.
+"""Tables and values handed from one micro-batch to the next.
 
 Spark's keyed state sends all rows of a key through one task, in no particular order. The rules here
 depend on order and must bear a station that sends a third of all rows, so their steps keep a table
 instead and combine it with each micro-batch by the same parallel operators as the batch jobs.
 """
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.sources import folders
 from stillwell.sources.sinks import complete_writes, read_stored, write_table
 
 
-class CarriedTable:
+class _Carried:
     """Each micro-batch reads what the one before it saved, so repeating a batch gives the same result.
 
     A running job removes its own outdated copies. Those that an earlier start left are never touched.
@@ -21,15 +23,35 @@ class CarriedTable:
         self._folder = folder
         self._copies = folders.OwnFolders()
 
+    def _saved_before(self, spark: SparkSession, batch_id: int) -> str:
+        copies = complete_writes(spark, self._folder, f"{batch_id - 1}-*")
+        if not copies:
+            raise FileNotFoundError(f"{self._folder} lacks the state of micro-batch {batch_id - 1}")
+        return copies[0]
+
+
+class CarriedTable(_Carried):
     def load(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The table as of the end of the previous micro-batch, with the schema of `like`."""
         if batch_id == 0:
             return like.limit(0)
-        copies = complete_writes(like.sparkSession, self._folder, f"{batch_id - 1}-*")
-        if not copies:
-            raise FileNotFoundError(f"{self._folder} lacks the state of micro-batch {batch_id - 1}")
-        return read_stored(like.sparkSession, copies[0], like.schema)
+        return read_stored(like.sparkSession, self._saved_before(like.sparkSession, batch_id), like.schema)
 
     def save(self, batch_id: int, table: DataFrame) -> None:
         write_table(table, self._copies.make(f"{self._folder}/{batch_id}"))
         self._copies.keep_newest(table.sparkSession, 2)
+
+
+class CarriedValues(_Carried):
+    """A few named numbers, such as a clock per feed, which aren't worth a Spark job."""
+
+    def load(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
+        if batch_id == 0:
+            return {}
+        return json.loads(folders.read_bytes(spark, f"{self._saved_before(spark, batch_id)}/values.json"))
+
+    def save(self, spark: SparkSession, batch_id: int, values: dict[str, int]) -> None:
+        copy = self._copies.make(f"{self._folder}/{batch_id}")
+        folders.write_bytes(spark, f"{copy}/values.json", json.dumps(values).encode())
+        folders.create(spark, f"{copy}/_SUCCESS")
+        self._copies.keep_newest(spark, 2)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwell.schemas import JSON_STATION
-from stillwell.sources.sinks import KEY_BUCKETS, key_bucket, read_stored, upsert
+from stillwell.sources.sinks import key_bucket, read_stored, upsert
 from stillwell.streaming.running import start_steps
 
 
 def start_station_table(
-    changelog: DataFrame, output: str, progress: str, buckets: int = KEY_BUCKETS, every: timedelta | None = None
+    changelog: DataFrame, output: str, progress: str, buckets: int | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Apply inserts, updates and deletions in log order; timestamps play no part.
 
@@ -21,7 +21,8 @@ def start_station_table(
     def step(batch: DataFrame, _: int) -> None:
         upsert(batch, output, ["station_id"], ["seq"], ["key_bucket"])
 
-    changes = changelog.where("station_id IS NOT NULL").withColumn("key_bucket", key_bucket("station_id", buckets))
+    bucket = key_bucket(changelog.sparkSession, output, "station_id", buckets)
+    changes = changelog.where("station_id IS NOT NULL").withColumn("key_bucket", bucket)
     return start_steps(changes, step, progress, every)
 
 

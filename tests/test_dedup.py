@@ -108,3 +108,20 @@ def test_going_on_from_published_points_equals_one_pass(spark):
     first = dedup_points(frame(spark, POINT, rows[:3]), LOG_ORDER)
     second = dedup_points(frame(spark, POINT, rows[3:]), LOG_ORDER, published=first)
     assert values(first, "seq") + values(second, "seq") == kept_one_by_one(rows)
+
+
+@pytest.mark.parametrize("gather_limit", [8, dedup.GATHER_LIMIT])
+def test_a_memory_that_starts_filled_and_expires_row_by_row(spark, monkeypatch, gather_limit):
+    monkeypatch.setattr(dedup, "ROWS_PER_SLOT", 8)
+    generator = random.Random(5)
+    hours = [3 * turn - generator.choice([0, 0, 9, 30, 45, 60]) for turn in range(80)]
+    remembered, kept, rows = [-30, -20], [], numbered(copies(hours))
+    for turn, hour in enumerate(hours):
+        start = max(hours[: turn + 1]) - 48
+        rows[turn]["start"] = int(instant(start).timestamp() * 1e6)
+        if not any(abs(hour - earlier) <= 24 and earlier >= start for earlier in remembered):
+            remembered.append(hour)
+            kept.append(turn)
+    log, before = frame(spark, f"{POINT}, start BIGINT", rows), frame(spark, POINT, copies([-30, -20]))
+    result = kept_per_span(log, IDENTITY, "ingest_ts", LOG_ORDER, [dedup.SPAN], before, gather_limit, "start")
+    assert values(result, "seq") == kept

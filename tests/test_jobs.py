@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stillwell.cli import jobs
+from stillwell.operators.ordered import BLOCK_ROWS_SETTING
 from stillwell.operators.series import BLOCK_SETTING
 from stillwell.plans import (
     audit,
@@ -55,7 +56,9 @@ STATEMENTS = {
     live.format_json_feed: live_sql.FORMATTED_JSON_POINTS,
     live.run_all_feeds_live: live_sql.LIVE_POINTS,
     live.clean_feeds_stream: live_sql.SNAPSHOT_POINTS,
-    live.deduplicate_point_stream: dedup_sql.POINTS_WITHIN_HORIZON,
+    live.hold_readings_for_stations: live_sql.POINTS_BY_RELEASE,
+    live.start_live_from_history: live_sql.POINTS_AFTER_HISTORY,
+    live.deduplicate_point_stream: dedup_sql.POINTS_WITH_EXPIRING_MEMORY,
     live.upsert_station_table: live_sql.STATION_TABLE,
     maintenance.backfill_feeds: maintenance_sql.BACKFILLED_POINTS,
     maintenance.merge_new_points: maintenance_sql.MERGED_POINTS,
@@ -150,9 +153,10 @@ def test_without_broadcasts(spark, folders, no_broadcast, job):
     assert_same_rows(job(spark, folders["odd"]), run_sql(STATEMENTS[job], folders["odd"]))
 
 
-@pytest.mark.parametrize("job", [series.spike_readings, series.flood_episodes], ids=job_name)
-def test_with_short_series_blocks(spark, folders, settings, job):
-    settings({BLOCK_SETTING: "10000"})
+@pytest.mark.parametrize("job", [series.spike_readings, series.flood_episodes, series.fastest_rises], ids=job_name)
+@pytest.mark.parametrize("setting", [{BLOCK_SETTING: "10000"}, {BLOCK_ROWS_SETTING: "5"}], ids=["fixed", "counted"])
+def test_with_short_series_blocks(spark, folders, settings, job, setting):
+    settings(setting)
     assert_same_rows(job(spark, folders["odd"]), run_sql(STATEMENTS[job], folders["odd"]))
 
 

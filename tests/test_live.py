@@ -7,22 +7,40 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from stillwell.functions.clock import DAY
 from stillwell.operators.cleaning import Freshness
 from stillwell.operators.feeds import delimited_versions
 from stillwell.operators.maintenance import held_readings, retry_held
 from stillwell.operators.stations import current_stations
-from stillwell.plans.live import key_line_feeds
+from stillwell.plans.live import clean_feeds_wall_clock, deduplicate_point_stream, key_line_feeds
 from stillwell.schemas import MESSAGE, POINT
+from stillwell.sources import folders
 from stillwell.sources.broker import points_to_records, records_to_feeds
 from stillwell.sources.landing import read_raw_table, start_landing_load
+from stillwell.sources.message_tables import read_messages
+from stillwell.sources.replay import Replay
 from stillwell.sources.tables import DELIMITED_TABLES, JSON_TABLES, stream_feeds, stream_table
 from stillwell.streaming.dedup import Deduplicator, read_published, start_dedup
-from stillwell.streaming.live import start_application, start_formatting
+from stillwell.streaming.live import start_application, start_delivery, start_formatting, start_relay
 from stillwell.streaming.running import run_until_stopped
-from stillwell.streaming.state import CarriedTable
 from stillwell.streaming.station_table import read_station_table, start_station_table
-from tests.build import batch, frame, instant, json_station, point, reading_line, station_line, values
+from stillwell.streaming.waiting_room import declare_caught_up
+from tests.build import (
+    batch,
+    frame,
+    instant,
+    json_station,
+    message,
+    point,
+    reading_line,
+    station_line,
+    values,
+    write_tables,
+)
+
+RECORD = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
 def drain(spark, inbox, start=start_application, tables=DELIMITED_TABLES, **options):
@@ -49,29 +67,84 @@ def test_rejects_can_be_retried_once_their_station_is_known(spark, inbox):
     assert values(still_held, "name") == ["Berg"]
 
 
-def test_old_versions_are_released_but_the_current_one_and_deletions_stay(spark, inbox):
+def test_the_changelog_is_kept_whole_and_never_rewritten(spark, inbox):
     renames = [json_station("a", f"Name {hour}", hour) for hour in range(5)]
     withdrawn = [json_station("b", "Gone", 0), json_station("b", None, 1, deleted=True)]
     inbox.deliver(json_stations=renames + withdrawn, json_batches=[batch("a", (100, 1), at=100)])
     drain(spark, inbox, start_formatting, JSON_TABLES)
-    assert values(spark.read.parquet(f"{inbox.progress}/stations/0-*"), "name") == ["Name 4", None]
+    stored = set(inbox.folder.glob("progress/stations/**/*"))
+
+    inbox.deliver(json_batches=[batch(station, (hour, 2), at=hour) for station in "ab" for hour in (0, 101)])
+    points = drain(spark, inbox, start_formatting, JSON_TABLES)
+    assert values(points, "station_key") == ["GONE", "NAME 0", "NAME 4", "NAME 4"]
+    assert stored and set(inbox.folder.glob("progress/stations/**/*")) == stored
+
+
+@pytest.mark.parametrize("micro_batches", [[(60, 5)], [(60,), (5,)]])
+def test_a_very_late_reading_still_meets_its_version(spark, inbox, micro_batches):
+    inbox.deliver(line_stations=[station_line("Au", 0, level1=100), station_line("Au", 10, level1=200)])
+    for hours in micro_batches:
+        inbox.deliver(line_readings=[reading_line("Au", hour) for hour in hours])
+        points = drain(spark, inbox)
+    assert values(points, "ingest_ts", "level1") == [(instant(5), 100), (instant(60), 200)]
+
+
+def test_readings_wait_for_stations_that_land_later(spark, inbox):
+    def published():
+        return values(drain(spark, inbox, start_formatting, hold=True), "ingest_ts", "level1")
+
+    inbox.deliver(line_readings=[reading_line("Au", hour) for hour in (5, 7, 9)])
+    assert published() == []
+    inbox.deliver(line_stations=[station_line("Au", 0, level1=100), message(None, at=7)])
+    assert published() == [(instant(5), 100)]
+    inbox.deliver(line_stations=[station_line("Au", 7, level1=200)])
+    declare_caught_up(spark, inbox.progress, until=instant(9))
+    assert published() == [(instant(5), 100), (instant(7), 200)]
+    declare_caught_up(spark, inbox.progress)
+    assert published() == [(instant(5), 100), (instant(7), 200), (instant(9), 200)]
+    assert spark.read.parquet(f"{inbox.progress}/held/3-*").isEmpty()
+    assert not list(inbox.folder.glob("output/rejects/feed=*"))
+
+
+def test_a_backlog_drains_in_several_micro_batches(spark, inbox):
+    for hour in range(3):
+        inbox.deliver(line_readings=[reading_line("Au", hour)], line_stations=[station_line(["X", "Y", "Au"][hour])])
+    feeds = stream_feeds(spark, inbox.path, DELIMITED_TABLES, batch_bytes=1)
+    start_formatting(feeds, inbox.output, inbox.progress).awaitTermination()
+    assert values(read_published(spark, f"{inbox.output}/points"), "batch") == [0, 1, 2]
+
+
+def test_history_suppresses_copies_until_it_expires(spark, inbox):
+    history = frame(spark, POINT, [point("Au", 30, at=0), point("Au", 31, at=1), point("Au", None, at=0)])
+    inbox.deliver(line_stations=[station_line("Au")])
+    inbox.deliver(line_readings=[reading_line("Au", 30, at=20), reading_line("Au", 30, at=25), reading_line("Au", 50)])
+    assert values(drain(spark, inbox, history=history), "ingest_ts") == [instant(25), instant(50)]
+    inbox.deliver(line_readings=[reading_line("Au", 31, at=3)])
+    assert values(drain(spark, inbox, history=history), "ingest_ts") == [instant(3), instant(25), instant(50)]
+
 
-    inbox.deliver(json_batches=[batch(station, (101, 2), at=101) for station in "ab"])
-    assert values(drain(spark, inbox, start_formatting, JSON_TABLES), "station_key") == ["NAME 4"] * 2
+def test_the_wall_clock_job_judges_age_at_the_time_of_processing(spark, tmp_path):
+    now = (datetime.now(UTC) - instant()) / timedelta(hours=1)
+    readings = [reading_line("Au", now - age, level=age) for age in (9, 7, -1)]
+    tables = write_tables(tmp_path, line_stations=[station_line("Au")], line_readings=readings)
+    assert values(clean_feeds_wall_clock(spark, tables, slices=1), "measurement") == [-1, 7]
 
 
 def test_a_micro_batch_that_fails_after_writing_is_not_published_twice(spark, inbox, monkeypatch):
     inbox.deliver(line_stations=[station_line("Au")], line_readings=[reading_line("Au", 0, level=1)])
     drain(spark, inbox)
     inbox.deliver(line_readings=[reading_line("Au", 0, level=2, at=1), reading_line("Au", 1, level=3)])
+    inbox.deliver(line_readings=[reading_line("Au", 30, level=4)])
+    move = folders.move
 
-    def fail(*_):
+    def move_one_file_and_fail(*arguments):
+        move(*arguments)
         raise OSError("storage is away")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(CarriedTable, "save", fail)
+        patched.setattr(folders, "move", move_one_file_and_fail)
         drain(spark, inbox)
-    assert values(drain(spark, inbox), "measurement") == [1, 3]
+    assert values(drain(spark, inbox), "measurement") == [1, 3, 4]
 
     with pytest.raises(StreamingQueryException, match="another progress folder"):
         start_application(stream_feeds(spark, inbox.path), inbox.output, f"{inbox.progress}-new").awaitTermination()
@@ -93,7 +166,7 @@ def test_running_by_the_wall_clock_until_asked_to_stop(spark, inbox):
 
     assert not query.isActive and query.exception() is None
     assert values(read_published(spark, f"{inbox.output}/points"), "measurement") == [7]
-    assert len(list(inbox.folder.glob("progress/stations/*"))) == 2
+    assert len(list(inbox.folder.glob("output/points/_clocks/*"))) == 2
 
 
 def test_seen_points_are_remembered_across_restarts_and_expire(spark, inbox):
@@ -112,6 +185,78 @@ def test_seen_points_are_remembered_across_restarts_and_expire(spark, inbox):
     assert deduplicator.remembered(frame(spark, POINT, [point("A", 0, at=200)]), batch_id=3) is None
 
 
+@pytest.mark.parametrize("slices", [1, 2, 8])
+def test_what_is_forgotten_does_not_depend_on_the_micro_batches(spark, tmp_path, slices):
+    log = [point("A", 0), point("B", 48), point("A", 0, at=20), point("B", 49), *[point("A", 0, at=21)] * 2]
+    tables = write_tables(tmp_path, point_log=log)
+    assert values(deduplicate_point_stream(spark, tables, slices=slices), "seq") == [0, 1, 3, 4]
+
+
+@pytest.mark.parametrize("year", [-3, 999, 12_000])
+def test_copies_are_remembered_in_any_year(spark, tmp_path, year):
+    deduplicator = Deduplicator(f"{tmp_path}/points")
+    copy = frame(spark, POINT, [point("A", 0, feed="a/b", ingest_ts=(year - 1970) * 365 * DAY)])
+    for batch_id in range(2):
+        deduplicator.publish(copy, batch_id)
+    assert read_published(spark, deduplicator.output).count() == 1
+
+
+def test_a_micro_batch_reads_only_unexpired_days_and_its_own_hours(spark, tmp_path):
+    deduplicator = Deduplicator(f"{tmp_path}/points")
+    deduplicator.publish(frame(spark, POINT, [point("A", 24 * day) for day in range(30)]), 0)
+    with_an_old_row = frame(spark, POINT, [point("A", 0), point("A", 24 * 29)])
+    assert len(deduplicator.remembered(with_an_old_row, 1).inputFiles()) == 3
+
+    for batch_id in range(1, 5):
+        deduplicator.publish(frame(spark, POINT, [point("A", 24 * 29 + batch_id)]), batch_id)
+    remembered = deduplicator.remembered(frame(spark, POINT, [point("A", 24 * 29 + 4)]), 5)
+    assert len(remembered.collect()) == 1
+    scan = remembered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
+def test_a_replay_takes_thousands_of_cuts_and_releases_its_copy(spark):
+    log = spark.range(0, 3000, 100, numPartitions=10).withColumn("nth", F.explode(F.lit([0, 1])))
+    with Replay({"log": log}, F.col("id"), range(1, 3000, 2)) as replay:
+        for number in replay:
+            if number == 100:
+                break
+        assert values(spark.read.parquet(f"{replay.inbox}/log/*"), "id") == [0, 0, 100, 100, 200, 200]
+    assert not folders.exists(spark, replay.inbox)
+
+
+def test_delivered_messages_keep_their_order_and_the_whole_station(spark, inbox):
+    inbox.deliver(json_stations=[json_station("a", "Au", level1=7.0), json_station("b", "AU")])
+    inbox.deliver(json_batches=[batch("a", (3, 3), (1, 4), at=4), batch("b", (9, 1), (2, 2), at=2)])
+    drain(spark, inbox, start_delivery, JSON_TABLES, buckets=3)
+    inbox.deliver(json_batches=[batch("a", (0, 5), (1, 99), at=5)])
+    drain(spark, inbox, start_delivery, JSON_TABLES)
+    received = values(read_messages(spark, f"{inbox.output}/messages"), "key_position", "msg_value")
+    assert [(place, json.loads(value)["measurement"]) for place, value in received] == [(n, n) for n in range(1, 6)]
+    assert [json.loads(value).get("level1") for _, value in received] == [None, None, 7, 7, 7]
+    assert len(list(inbox.folder.glob("output/messages/feed=json/*"))) == 1
+
+
+def test_the_relay_sends_each_point_once_and_in_order_of_arrival(spark, inbox):
+    def topic(name, messages):
+        rows = [
+            {"key": m["msg_key"], "value": m["msg_value"], "partition": 0, "offset": n, "timestamp": m["ingest_ts"]}
+            for n, m in enumerate(messages)
+        ]
+        frame(spark, RECORD, rows).repartition(4).write.parquet(f"{inbox.folder}/{name}")
+        return spark.readStream.schema(RECORD).parquet(f"{inbox.folder}/{name}")
+
+    topics = {
+        "json_stations": topic("stations", [message('{"name":"Au","mhw":250}', at=-1, key="a")]),
+        "json_batches": topic("batches", [batch("a", (90 - hour, hour), at=hour) for hour in [*range(20, 0, -1), 3]]),
+    }
+    sent = []
+    relay = start_relay(topics, {"json": "out"}, lambda rows: sent.extend(rows.collect()), inbox.output, inbox.progress)
+    relay.awaitTermination()
+    assert [json.loads(record.value)["measurement"] for record in sent] == list(range(1, 21))
+    assert {(record.topic, record.key, json.loads(record.value)["mhw"]) for record in sent} == {("out", b"AU", 250)}
+
+
 def test_an_old_change_does_not_revive_a_deleted_station(spark, inbox):
     def apply(*changes):
         inbox.deliver(json_stations=list(changes))
@@ -156,7 +301,7 @@ def test_broker_records_in_and_out(spark):
             {"key": key, "value": value, "partition": partition, "offset": 5, "timestamp": instant()}
             for partition, (key, value) in enumerate(pairs)
         ]
-        return frame(spark, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP", rows)
+        return frame(spark, RECORD, rows)
 
     # A made-up frame whose two length bytes are not valid UTF-8.
     announcement = b"\x02\x01\x01\x01\x15\x96\x01" + "Öl;x;;;;;;;x;500000;0".encode()

@@ -1,15 +1,19 @@
+import math
 import shutil
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
 
-from stillwell.plans.maintenance import merge_new_points, replay_quarantine
+from stillwell.plans.maintenance import merge_new_points, refresh_point_metadata, replay_quarantine
 from stillwell.schemas import POINT
 from stillwell.sources import sinks
+from stillwell.sources.compaction import compact_closed_days, stored_days
 from stillwell.sources.point_tables import apply_corrections, backfill, read_corrected
 from stillwell.sources.tables import read_feeds
-from stillwell.streaming.dedup import publish_points
+from stillwell.streaming.dedup import publish_points, read_published
 from tests.build import frame, instant, point, reading_line, station_line, values, write_tables
+from tests.compare import assert_same_rows
 
 SECOND_DAY, THIRD_DAY = date(2024, 3, 10), date(2024, 3, 11)
 
@@ -18,6 +22,17 @@ def files(folder):
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 
 
+@contextmanager
+def crash_in_the_swap(partition):
+    def crash_after_deleting(*_):
+        shutil.rmtree(partition)
+        raise OSError("the process died")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(OSError, match="the process died"):
+        patched.setattr(sinks, "replace_partitions", crash_after_deleting)
+        yield
+
+
 def resent_for_days(spark, folder, easting=500000):
     copies = [reading_line("Au", 80, at=hour) for hour in (20, 30, 45, 50, 70)]
     stations = [station_line("Au", easting=easting)]
@@ -37,8 +52,13 @@ def test_a_lone_day_takes_earlier_copies_from_the_raw_log(spark, tmp_path):
     table = f"{tmp_path}/points"
     alone = backfill(spark, resent_for_days(spark, tmp_path), table, THIRD_DAY, THIRD_DAY)
     assert values(alone, "ingest_ts") == [instant(70)]
-    with pytest.raises(ValueError, match="now have no points"):
-        backfill(spark, resent_for_days(spark, tmp_path / "unusable", easting=""), table, THIRD_DAY, THIRD_DAY)
+
+
+def test_a_day_that_now_has_no_points_is_emptied(spark, tmp_path):
+    table = f"{tmp_path}/points"
+    backfill(spark, resent_for_days(spark, tmp_path), table)
+    redone = backfill(spark, resent_for_days(spark, tmp_path / "unusable", easting=""), table, THIRD_DAY, THIRD_DAY)
+    assert values(redone, "ingest_ts") == [instant(20), instant(45)]
 
 
 def test_a_backfill_leaves_a_streaming_output_alone(spark, tmp_path):
@@ -69,16 +89,10 @@ def test_corrections_bear_repeats_and_any_order_and_leave_other_days_alone(spark
     assert other_day < files(table)
 
 
-def test_a_crash_while_swapping_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_crash_while_swapping_a_partition_loses_nothing(spark, tmp_path):
     table = tmp_path / "points"
     apply_corrections(frame(spark, POINT, [point("Au", 0, 1.0)]), str(table))
-
-    def crash_after_deleting(*_):
-        shutil.rmtree(table / "record_date=2024-03-09")
-        raise OSError("the process died")
-
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(sinks, "replace_partitions", crash_after_deleting)
+    with crash_in_the_swap(table / "record_date=2024-03-09"):
         apply_corrections(frame(spark, POINT, [point("Berg", 0, 2.0)]), str(table))
     apply_corrections(frame(spark, POINT, [point("Tal", 30, 3.0)]), str(table))
     assert values(read_corrected(spark, str(table)), "measurement") == [1, 2, 3]
@@ -96,3 +110,74 @@ def test_only_unrecovered_readings_stay_in_quarantine(spark, tmp_path):
     recovered = replay_quarantine(spark, tables, f"{tmp_path}/out")
     assert values(recovered, "name", "first_reason") == [("Fixed", "bad_station"), ("Late", "unknown_station")]
     assert values(spark.read.parquet(f"{tmp_path}/out/quarantine"), "name") == ["Never"]
+
+
+def test_a_quarantine_can_be_replayed_again_also_after_a_crash(spark, tmp_path):
+    def replay(*known):
+        readings, stations = [reading_line(name, 0) for name in "ABC"], [station_line(name, 5) for name in known]
+        tables = write_tables(tmp_path / "".join(known), line_readings=readings, line_stations=stations)
+        recovered = replay_quarantine(spark, tables, f"{tmp_path}/out")
+        return values(recovered, "name"), values(spark.read.parquet(f"{tmp_path}/out/quarantine"), "name")
+
+    with crash_in_the_swap(tmp_path / "out/quarantine/feed=delimited"):
+        replay("A")
+    assert replay("A", "B") == (["A", "B"], ["C"])
+    assert replay("A", "B", "C") == (["A", "B", "C"], [])
+
+
+def test_stored_points_can_be_refreshed_again_also_after_a_crash(spark, tmp_path):
+    def refresh(level1, log=()):
+        stations = [station_line("Au", level1=level1)]
+        tables = write_tables(tmp_path / str(level1), point_log=list(log), line_stations=stations)
+        refreshed = refresh_point_metadata(spark, tables, f"{tmp_path}/out")
+        return values(refreshed, "level1", "refreshed", "thresholds_changed")
+
+    assert refresh(100, [point("Au", 0), point("Berg", 0, level1=5.0)]) == [(5, False, False), (100, True, True)]
+    assert refresh(100) == [(5, False, False), (100, True, False)]
+    with crash_in_the_swap(tmp_path / "out/feed=delimited/arrival_date=2024-03-09"):
+        refresh(200)
+    assert refresh(300) == [(5, False, False), (300, True, True)]
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path, settings):
+    def buckets(wanted=None):
+        return spark.range(500).select(sinks.key_bucket(spark, str(tmp_path), "id", wanted)).distinct().count()
+
+    settings({sinks.BUCKETS_SETTING: "7"})
+    assert buckets() == 7
+    settings({sinks.BUCKETS_SETTING: "2"})
+    assert buckets() == 7
+    with pytest.raises(ValueError, match="7 buckets"):
+        buckets(9)
+
+
+def published_in_small_files(spark, table, n_batches):
+    for batch_id in range(n_batches):
+        points = [point(f"S{batch_id}-{n}", 24 * day, n * math.pi) for day in range(5) for n in range(300)]
+        odd_points = [point(None, None, math.nan, at=0, seq=-1)] * 2
+        publish_points(frame(spark, POINT, points + odd_points).coalesce(1), str(table), batch_id)
+    return read_published(spark, str(table)).toArrow()
+
+
+def test_compaction_changes_no_row_and_no_open_day(spark, tmp_path):
+    rows, before = published_in_small_files(spark, tmp_path, 3), files(tmp_path)
+    with crash_in_the_swap(tmp_path / "feed=delimited/arrival_date=2024-03-09"):
+        compact_closed_days(spark, str(tmp_path))
+    publish_points(frame(spark, POINT, [point("Late", 24)]), str(tmp_path), batch_id=3)
+    compact_closed_days(spark, str(tmp_path))
+    assert_same_rows(read_published(spark, str(tmp_path)).where("batch < 3"), rows)
+    assert values(stored_days(spark, str(tmp_path)), "n_files", "day_closed") == [(1, True)] * 2 + [(3, False)] * 3
+
+    after = files(tmp_path)
+    compact_closed_days(spark, str(tmp_path))
+    assert files(tmp_path) == after and len(before & after) == 9
+    publish_points(frame(spark, POINT, [point("Later", 0)]), str(tmp_path), batch_id=4)
+    assert spark.read.parquet(str(tmp_path)).count() == rows.num_rows + 2
+
+
+def test_compaction_aims_at_the_chosen_file_size(spark, tmp_path):
+    published_in_small_files(spark, tmp_path, 8)
+    file_bytes = stored_days(spark, str(tmp_path)).first()["size"] * 3 // 10
+    compact_closed_days(spark, str(tmp_path), file_bytes)
+    sizes = [file.stat().st_size for file in tmp_path.glob("feed=*/arrival_date=2024-03-09/*.parquet")]
+    assert 1 < len(sizes) < 8 and all(file_bytes / 2 < size < 2 * file_bytes for size in sizes)

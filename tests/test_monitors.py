@@ -1,11 +1,18 @@
 """What the monitors show and remember between micro-batches. `test_jobs` checks their final tables."""
 
-from datetime import timedelta
+from datetime import UTC, datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from stillwell.operators.feeds import delimited_readings, delimited_versions
+from stillwell.operators.stations import current_stations
+from stillwell.plans.monitors import stream_reject_monitor
+from stillwell.schemas import MESSAGE
 from stillwell.sources.sinks import read_stored
 from stillwell.sources.tables import stream_table
 from stillwell.streaming import monitors
-from tests.build import clock, instant, point, values
+from tests.build import clock, frame, instant, point, reading_line, station_line, values, write_tables
 
 
 def feeding(spark, inbox, start, schema, **options):
@@ -20,7 +27,7 @@ def feeding(spark, inbox, start, schema, **options):
 
 
 def remembered_times(spark, inbox, batch_id):
-    return values(spark.read.parquet(f"{inbox.progress}/*/{batch_id}-*"), "record_time")
+    return values(spark.read.parquet(f"{inbox.progress}/open_hours/{batch_id}-*"), "record_time")
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_afterwards(spark, inbox):
@@ -32,7 +39,7 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_afterwards(spark, inbox
 
 
 def test_hours_are_updated_while_open_and_then_released(spark, inbox):
-    feed = feeding(spark, inbox, monitors.start_hourly_levels, monitors.HOURLY_LEVEL, lateness=timedelta(0))
+    feed = feeding(spark, inbox, monitors.start_hourly_levels, monitors.HOURLY_LEVEL)
     first = feed(point("A", 0, 10.0), point("A", 1000, 1.0, at=0))
     assert values(first, "hour_start", "mean_level") == [(clock(0), 10), (clock(1000), 1)]
     second = feed(point("A", 0, 99.0, at=8), point("A", 0.5, 20.0, at=8), point("A", 1000, 99.0, at=9))
@@ -41,7 +48,7 @@ def test_hours_are_updated_while_open_and_then_released(spark, inbox):
 
 
 def test_a_pair_is_appended_once_and_its_points_are_released(spark, inbox):
-    feed = feeding(spark, inbox, monitors.start_feed_pairs, monitors.FEED_PAIR, lateness=timedelta(0))
+    feed = feeding(spark, inbox, monitors.start_feed_pairs, monitors.FEED_PAIR)
     assert values(feed(point("A", 0, 10.0), point("B", 0))) == []
     assert values(feed(point("a", 0, 12.0, at=7, feed="json")), "difference") == [2]
     assert values(feed(point("A", 0, 13.0, at=8, feed="json"), point("A", 9)), "difference") == [2]
@@ -62,3 +69,51 @@ def test_the_stage_survives_restarts_and_late_readings(spark, inbox):
         (clock(30), 1, 3),
         (clock(32), 3, 0),
     ]
+
+
+@pytest.mark.parametrize("cuts", [[], [2], [2, 4]])
+def test_late_points_join_an_hour_that_was_released(spark, inbox, cuts):
+    feed = feeding(spark, inbox, monitors.start_hourly_levels, monitors.HOURLY_LEVEL)
+    late = [point("A", 0.2, 20.0), point("A", 0, 99.0, at=1), point("A", 0.4, 30.0)]
+    log = [point("A", 0, 10.0), point("A", 500), *late]
+    for start, end in zip([0, *cuts], [*cuts, None]):
+        table = feed(*log[start:end])
+    assert values(table, "n_points", "min_level", "mean_level") == [(1, 1, 1), (3, 10, 20)]
+
+
+def test_a_late_point_finds_its_released_partner_once(spark, inbox):
+    feed = feeding(spark, inbox, monitors.start_feed_pairs, monitors.FEED_PAIR)
+    feed(point("A", 0, 10.0), point("B", 500))
+    feed(point("A", 0, 12.0, at=1, feed="json"))
+    assert values(feed(point("A", 0, 1.0, at=2), point("A", 0, 50.0, at=2, feed="json")), "difference") == [2]
+
+
+@pytest.mark.parametrize("slices", [1, 2])
+def test_rejects_are_counted_in_four_windows_even_before_1970(spark, tmp_path, slices):
+    ancient = {**reading_line("Au", 0), "ingest_ts": datetime(1969, 7, 20, 20, 17, tzinfo=UTC)}
+    readings = [ancient, reading_line("Au", 0), reading_line("Au", -9, at=0.25), reading_line("Berg", 0, at=0.3)]
+    tables = write_tables(tmp_path, line_readings=readings, line_stations=[station_line("Au")])
+    windows = values(stream_reject_monitor(spark, tables, slices=slices))
+    assert [row[1:] for row in windows] == [(1, 0, 0, 0, 0)] * 5 + [(3, 2, 1, 1, 2 / 3)] * 3 + [(2, 2, 1, 1, 1)]
+    assert (windows[0][0], windows[-1][0]) == (datetime(1969, 7, 20, 19, 30, tzinfo=UTC), instant(0.25))
+
+
+def test_a_repeated_micro_batch_counts_its_rejects_once(spark, inbox, monkeypatch):
+    stations, merge = current_stations(delimited_versions(frame(spark, MESSAGE, []))), monitors.merge_into
+
+    def count():
+        readings = delimited_readings(stream_table(spark, inbox.path, "line_readings"))
+        monitors.start_reject_rates(readings, stations, inbox.output, inbox.progress).awaitTermination()
+        return values(read_stored(spark, inbox.output, monitors.REJECT_RATE), "n_rejected")
+
+    def merge_and_fail(*arguments):
+        merge(*arguments)
+        raise OSError("the process died")
+
+    inbox.deliver(line_readings=[reading_line("Au", 0)])
+    assert count() == [1] * 4
+    inbox.deliver(line_readings=[reading_line("Au", 0)] * 2)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(monitors, "merge_into", merge_and_fail)
+        count()
+    assert count() == [3] * 4

@@ -3,11 +3,12 @@
 import pytest
 
 from stillwell.operators.cleaning import clean_named_points, clean_points
-from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
 from stillwell.plans import series
-from stillwell.sources.tables import DELIMITED_TABLES, JSON_TABLES, read_table, scan_table
+from stillwell.plans.parsing import publish_point_messages
+from stillwell.sources import message_tables
+from stillwell.sources.tables import DELIMITED_TABLES, JSON_TABLES, read_feeds, read_table
 from tests.build import point, write_file
 
 
@@ -26,8 +27,8 @@ def plan_of(capsys, settings):
     ("tables", "clean", "parse_step"),
     [(DELIMITED_TABLES, clean_named_points, "split("), (JSON_TABLES, clean_points, "regexp_replace(")],
 )
-def test_cleaning_parses_once_and_shuffles_once_without_python(spark, small_tables, plan_of, tables, clean, parse_step):
-    feeds = RawFeeds(**{name: scan_table(spark, small_tables, name) for name in tables})
+def test_cleaning_parses_and_shuffles_once_without_python(spark, medium_tables, plan_of, tables, clean, parse_step):
+    feeds = read_feeds(spark, medium_tables, tables)
     plan = plan_of(clean(feeds.readings, current_stations(feeds.versions)))
     assert plan.count(parse_step) == 1
     assert plan.count("Exchange hashpartitioning") == 1
@@ -51,3 +52,15 @@ def test_a_table_of_many_files_is_read_without_a_shuffle(spark, tmp_path, plan_o
     for part in range(8):
         write_file(tmp_path / "point_log.parquet" / f"{part}.parquet", "point_log", [point("A", part)])
     assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "point_log"))
+
+
+def test_points_are_shuffled_once_and_before_they_are_encoded(spark, medium_tables, plan_of, monkeypatch):
+    plans, encode = [], message_tables.encode_points
+
+    def note_and_encode(points, *extra):
+        plans.append(plan_of(points))
+        return encode(points, *extra)
+
+    monkeypatch.setattr(message_tables, "encode_points", note_and_encode)
+    publish_point_messages(spark, medium_tables)
+    assert [plan.count("Exchange") for plan in plans] == [1]

@@ -73,7 +73,7 @@ def pack_documents(
     source like any other. Rows with a null or repeated id are all packed, and differ in `doc_place`. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if min(window, windows_per_cycle, max_queues) < 1 or (weights is not None and min(weights.values(), default=0) <= 0):
+    if min(window, windows_per_cycle, max_queues, *(weights or {}).values()) <= 0:
         raise ValueError("the window, the cycle, the number of queues and all weights must be positive")
     vocabulary = vocabulary or Vocabulary()
     texts = docs.select(

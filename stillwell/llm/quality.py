@@ -36,7 +36,7 @@ def fit_quality_network(
     joined = texts.join(F.broadcast(chosen), "doc_id").where(size <= max_bytes)
     with Workspace(docs.sparkSession) as work:
         sample = work.store(joined.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-        filled = sample.select("doc_id", size.alias("size")).withColumn("size", F.sum("size").over(Window.orderBy(draw)))
+        filled = sample.select("doc_id", F.sum(size).over(Window.orderBy(draw)).alias("size"))
         fitting = sample.join(F.broadcast(filled.where(F.col("size") <= max_bytes)), "doc_id", "left_semi")
         examples = fitting.toArrow().sort_by("doc_id")
     return train(contiguous(examples["text"]), examples["label"].to_numpy(), steps, seed=seed)

@@ -21,8 +21,10 @@ from stillwell.llm.tokens import Vocabulary, tokenize
 from stillwell.sources import folders
 
 MANIFEST = "manifest.json"
+_SLOTS = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, ids binary"
 _FEISTEL_STEPS = 6
 _ROWS_PER_SECTION = 1024
+_SECTIONS_PER_TASK = 4
 # The start of every section is sent to all executors, 8 MB at most.
 _MOST_SECTIONS = 1 << 20
 _TOKENS_PER_ROW = 4096
@@ -118,13 +120,15 @@ def write_training_shards(
     folder = folders.address(spark, folder)
 
     n_sections = min(math.ceil(docs.count() / _ROWS_PER_SECTION) or 1, _MOST_SECTIONS)
-    texts = docs.select(F.xxhash64(id_column, text_column).alias("draw"), F.col(text_column).cast("string").alias("text"))
+    draw = F.xxhash64(id_column, text_column)
+    texts = docs.select(draw.alias("draw"), F.col(text_column).cast("string").alias("text"))
     with Workspace(spark) as work:
         stream = work.store(_token_stream(texts, vocabulary, n_sections))
         sizes = np.zeros(n_sections, np.int64)
         measured = stream.groupBy("section").agg(F.sum("size").alias("size")).toArrow()
         sizes[measured["section"].to_numpy()] = measured["size"].to_numpy()
-        layout = ShardLayout(int(sizes.sum()), window, sequences_per_shard, vocabulary.dtype.str, key, vocabulary.end_id)
+        n_tokens = int(sizes.sum())
+        layout = ShardLayout(n_tokens, window, sequences_per_shard, vocabulary.dtype.str, key, vocabulary.end_id)
         for first, end in pairwise(sorted({layout.n_shards * wave // waves for wave in range(waves + 1)})):
             _write_wave(stream, offsets_of(sizes), layout, range(first, end), folder)
     folders.write_bytes(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout)).encode())
@@ -166,7 +170,7 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
             )
 
     shards = spark.range(first_slot // layout.sequences_per_shard, layout.n_shards)
-    return shards.mapInArrow(read, "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, ids binary")
+    return shards.mapInArrow(read, _SLOTS)
 
 
 def _token_stream(texts: DataFrame, vocabulary: Vocabulary, n_sections: int) -> DataFrame:
@@ -186,7 +190,8 @@ def _token_stream(texts: DataFrame, vocabulary: Vocabulary, n_sections: int) ->
                 filled += len(part)
 
     tokenized = tokenize(texts, vocabulary).withColumn("section", F.pmod("draw", F.lit(n_sections)))
-    in_order = tokenized.repartition(math.ceil(n_sections / 4), "section").sortWithinPartitions("section", "draw", "ids")
+    dealt = tokenized.repartition(math.ceil(n_sections / _SECTIONS_PER_TASK), "section")
+    in_order = dealt.sortWithinPartitions("section", "draw", "ids")
     return in_order.select("section", "ids").mapInArrow(join, "section long, start long, size long, ids binary")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from stillwell.llm import __main__ as command
 from stillwell.llm import queries, queries_sql
 from tests.llm.corpora import DOCUMENTS, edited, sorted_rows, with_clashing_columns, words_of
 from tests.llm.test_token_output import assert_gapless, ids_of
@@ -43,7 +44,8 @@ def test_a_job_gives_the_rows_of_its_statement(spark, small_tables, job):
 def test_mixing_and_scanning_run_no_python(spark, small_tables, job):
     result = job(spark, small_tables)
     assert result.collect()
-    assert not re.search("Python|Pandas|Arrow|UDF|RDD|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|UDF|RDD|NestedLoop", plan)
 
 
 def test_the_shards_hold_as_many_tokens_as_the_documents(spark, small_tables):
@@ -53,6 +55,13 @@ def test_the_shards_hold_as_many_tokens_as_the_documents(spark, small_tables):
     assert sum(row.n_tokens for row in slots) == sum(len(ids_of(text)) for text in texts)
 
 
+def test_the_command_saves_a_result(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda _: spark)
+    command.main(["mix_sources", "--data", small_tables, "--result", f"{tmp_path}/result"])
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert sorted_rows(saved) == sorted_rows(queries.mix_sources(spark, small_tables))
+
+
 def test_every_stage_takes_effect(spark, medium_tables, tmp_path):
     docs, labels = (queries.read_corpus_table(spark, medium_tables, name) for name in ("documents", "labels"))
     good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 3000").orderBy("doc_id").collect()
@@ -67,7 +76,8 @@ def test_every_stage_takes_effect(spark, medium_tables, tmp_path):
         (-6, None),
         (-7, ""),
     ]
-    docs = with_clashing_columns(docs.union(spark.createDataFrame([(*row, None, None, None) for row in added], DOCUMENTS)))
+    added = spark.createDataFrame([(*row, None, None, None) for row in added], DOCUMENTS)
+    docs = with_clashing_columns(docs.union(added))
     *cleaned, pieces = through_all_stages(spark, docs, medium_tables, tmp_path)
     assert all(list(rows[0].asDict()) == docs.columns for rows in cleaned)
     filtered, unique, masked, mixed = (Counter(row.doc_id for row in rows) for rows in cleaned)

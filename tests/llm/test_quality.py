@@ -79,7 +79,7 @@ def test_odd_rows_score_as_they_would_alone(spark):
     ids = [None, 1, 1, *range(3, len(texts))]
     docs = with_clashing_columns(documents(spark, texts, ids=ids))
     alone = [network.probabilities(pa.array([text or ""]))[0] for text in texts]
-    assert score_quality(docs, network).collect() == [(doc_id, pytest.approx(score)) for doc_id, score in zip(ids, alone)]
+    assert score_quality(docs, network).collect() == list(zip(ids, map(pytest.approx, alone)))
     kept = keep_good_documents(docs, network, threshold=float(np.mean(alone)))
     assert kept.collect() == [row for row, score in zip(docs.collect(), alone) if score >= np.mean(alone)]
 

@@ -145,5 +145,6 @@ def test_maximal_repeats_differ_on_both_sides(texts, min_length):
         for repeat, places in occurrences.items()
         if all(len({place[side] for place in places}) > 1 for side in (1, 2))
     ]
-    found = [(length, sorted(places.tolist())) for length, places in maximal_repeats(Bytes(pa.array(texts)), min_length)]
+    repeats = maximal_repeats(Bytes(pa.array(texts)), min_length)
+    found = [(length, sorted(places.tolist())) for length, places in repeats]
     assert sorted(found) == sorted(expected)

@@ -49,7 +49,8 @@ def test_copies_near_copies_and_near_misses(spark, index):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((200, 64))
     crowd = at_cosine(rng, np.tile(base[0], (700, 1)), 0.995)
-    parts = base, crowd, np.tile(crowd[0], (300, 1)), 3 * at_cosine(rng, base[1:50], 0.98), at_cosine(rng, base[50:], 0.899)
+    near, nearly = 3 * at_cosine(rng, base[1:50], 0.98), at_cosine(rng, base[50:], 0.899)
+    parts = base, crowd, np.tile(crowd[0], (300, 1)), near, nearly
     vectors = rng.permutation(np.concatenate(parts)).astype(np.float32)
     found = near_duplicate_vectors(embeddings(spark, vectors.tolist()), index=index)
     assert sorted(found.collect()) == classes_of_all_pairs(vectors)

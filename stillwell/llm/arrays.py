@@ -59,7 +59,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive 64-bit hashes, in about log2(width) passes."""
-    for step in _doubling_steps(width):
+    for step in doubling_steps(width):
         head = hashes[:-step] * 0xBF58476D1CE4E5B9
         head ^= head >> 29
         head += hashes[step:]
@@ -69,7 +69,7 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every `width` consecutive values."""
-    for step in _doubling_steps(width):
+    for step in doubling_steps(width):
         values = np.minimum(values[:-step], values[step:])
     return values
 
@@ -120,7 +120,8 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> It
             yield batch.slice(start, length)
 
 
-def _doubling_steps(width: int) -> Iterator[int]:
+def doubling_steps(width: int) -> Iterator[int]:
+    """The shifts by which a span of one, joined with a shifted copy of itself each time, grows to `width`."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -3,7 +3,7 @@
 import numpy as np
 
 from stillwell.llm.arrays import offsets_of, owners, ranges
-from stillwell.llm.suffixes import suffix_array
+from stillwell.llm.suffixes import Suffixes
 
 # Texts are searched in lanes of this many symbols, so that a long text doesn't hold up the rest.
 _LANE = 96
@@ -51,7 +51,9 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray, limit: int) -> None:
-        order, lcp = suffix_array(text, _LANE + limit)
+        suffixes = Suffixes(text, _LANE + limit)
+        order = suffixes.order
+        lcp = np.pad(suffixes.common_prefixes(order[:-1], order[1:], np.full(len(text) - 1, _LANE + limit)), 1)
         counts = np.bincount(text)
         self._limit, self._size = limit, len(text)
         self._transform = WaveletTree(text[order - 1])

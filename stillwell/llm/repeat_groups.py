@@ -8,9 +8,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from stillwell.llm.arrays import changes, owners
+from stillwell.llm.arrays import changes, owners, ranges, runs
 from stillwell.llm.passages import Search, ShardedCorpus, Sharding, pieces_in_order
-from stillwell.llm.suffixes import suffix_array
+from stillwell.llm.suffixes import Suffixes
 from stillwell.llm.units import Bytes, Units
 
 BYTE_SHARDING = Sharding(block_bytes=2 << 20, stretch=1920)
@@ -73,18 +73,18 @@ def maximal_repeats(texts: Units, min_length: int) -> Iterator[tuple[int, np.nda
     scan with a stack visits it bottom up. Every interval is a repeat that can't be extended to the right,
     and it is reported if its suffixes don't all follow the same symbol.
     """
-    text, _ = texts.terminated()
-    order, lcp = suffix_array(text, int(texts.lengths.max()) + 1)
-    text_number = owners(texts.lengths + 1)[order]
-    positions = order - text_number
-    lcp[:-1] = np.minimum(lcp[:-1], texts.offsets[text_number + 1] - positions)
-
-    preceding = text[order - 1]
-    differs_left = np.append(changes(preceding) | (preceding == 0), False) & (lcp >= min_length)
-    # A subtree without any difference on the left holds no maximal repeat, so the scan skips it.
-    subtree = np.cumsum(lcp < min_length)
-    lcp *= (lcp >= min_length) & (np.bincount(subtree[differs_left], minlength=subtree[-1] + 1) > 0)[subtree]
-    n_differences = np.cumsum(differs_left)
+    text, places = texts.terminated()
+    suffixes = Suffixes(text, min_length)
+    starts = _in_diverse_subtrees(text, suffixes)
+    text_number = np.searchsorted(places, starts, "right") - 1
+    remaining = places[text_number] + texts.lengths[text_number] - starts
+    order = suffixes.sort_fully(starts, remaining + 1)
+    starts, remaining, positions = starts[order], remaining[order], (starts - text_number)[order]
+
+    # lcp[i] is what rows i - 1 and i share, or 0 if that is too short to count.
+    lcp = np.pad(suffixes.common_prefixes(starts[:-1], starts[1:], remaining[1:]), 1)
+    lcp[lcp < min_length] = 0
+    n_differences = _count_left_differences(text, starts)
 
     stack = [(0, 0)]
     rows = np.flatnonzero(changes(lcp))
@@ -98,6 +98,20 @@ def maximal_repeats(texts: Units, min_length: int) -> Iterator[tuple[int, np.nda
             stack.append((shared, first))
 
 
+def _in_diverse_subtrees(text: np.ndarray, suffixes: Suffixes) -> np.ndarray:
+    """A subtree whose suffixes all follow one symbol holds no maximal repeat, and needs no deeper sorting."""
+    firsts, sizes = runs(suffixes.classes[suffixes.order])
+    n_differences = _count_left_differences(text, suffixes.order)
+    diverse = n_differences[firsts + sizes - 1] > n_differences[firsts]
+    return suffixes.order[ranges(firsts[diverse], sizes[diverse])]
+
+
+def _count_left_differences(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often so far a suffix followed another symbol than the one before it. A text's start differs from all."""
+    preceding = text[starts - 1]
+    return np.cumsum(changes(preceding) | (preceding == 0), dtype=np.int32)
+
+
 def _match_earlier_documents(pieces: Units, doc_ids: np.ndarray, min_bytes: int) -> np.ndarray:
     document = np.repeat(doc_ids, pieces.lengths)
     matched = np.zeros(len(document), np.int64)

@@ -2,30 +2,66 @@
 
 import numpy as np
 
-from stillwell.llm.arrays import changes
+from stillwell.llm.arrays import changes, doubling_steps, runs
 
 
-def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes of `text`, which ends in 0, by at least their first `depth` symbols.
+class Suffixes:
+    """The suffixes of a text that ends in 0; `order` lists their starts, sorted by their first `depth` symbols.
 
-    Returns their starts in that order, and `lcp`: `lcp[i]` is the length, up to `depth`, of the prefix that
-    rows i - 1 and i share. It has one entry more than there are rows, and is 0 at both ends.
+    Two starts have the same `classes` exactly if those symbols agree.
     """
-    # In levels[k], two positions have the same class if their next 2**k symbols agree.
-    levels = [text.astype(np.int32)]
-    while (width := 1 << len(levels) - 1) < depth:
-        classes = levels[-1].astype(np.int64) * (int(levels[-1].max()) + 1)
-        classes[:-width] += levels[-1][width:]
-        if classes.max() > np.iinfo(np.int32).max:
-            order = np.argsort(classes)
-            classes[order] = np.cumsum(changes(classes[order])) - 1
-        levels.append(classes.astype(np.int32))
-
-    order = np.argsort(levels[-1])
-    upper, lower = order[:-1].copy(), order[1:].copy()
-    while levels:
-        classes = levels.pop()
-        step = (classes.take(upper, mode="clip") == classes.take(lower, mode="clip")) * (1 << len(levels))
-        upper += step
-        lower += step
-    return order, np.concatenate(([0], np.minimum(upper - order[:-1], depth), [0]))
+
+    def __init__(self, text: np.ndarray, depth: int) -> None:
+        self._depth, self._levels = depth, []
+        self.classes, order = text.astype(np.int32), None
+        for step in doubling_steps(depth):
+            self._levels.append(self.classes)
+            pairs = self.classes * (np.int64(self.classes.max()) + 1)
+            pairs[:-step] += self.classes[step:]
+            self.classes, order = pairs.astype(np.int32), None
+            if pairs.max() > np.iinfo(np.int32).max:
+                order, ascending = _sort(pairs)
+                self.classes[order] = np.cumsum(changes(ascending), dtype=np.int32) - 1
+        self.order = _sort(self.classes.astype(np.int64))[0] if order is None else order
+
+    def common_prefixes(self, upper: np.ndarray, lower: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many symbols each pair of suffixes shares, up to its limit."""
+        shared = np.zeros(len(upper), np.int64)
+        agreeing = np.arange(len(upper))
+        while len(agreeing):
+            so_far = shared[agreeing]
+            agreeing = agreeing[_agree(self.classes, upper[agreeing] + so_far, lower[agreeing] + so_far)]
+            shared[agreeing] += self._depth
+            agreeing = agreeing[shared[agreeing] < limits[agreeing]]
+        for level, classes in reversed(list(enumerate(self._levels))):
+            shared += _agree(classes, upper + shared, lower + shared) * (1 << level)
+        return np.minimum(shared, limits)
+
+    def sort_fully(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The permutation that sorts some suffixes by at least `lengths` symbols, `depth` more at a time."""
+        order, groups = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        tied, compared = np.arange(len(starts)), 0
+        while len(tied):
+            within, keys = _sort(groups[tied] << 31 | self.classes.take(starts[order[tied]] + compared, mode="clip"))
+            order[tied] = order[tied[within]]
+            firsts, sizes = runs(keys)
+            groups[tied] = np.repeat(tied[firsts], sizes)
+            compared += self._depth
+            tied = tied[np.repeat(sizes > 1, sizes) & (lengths[order[tied]] > compared)]
+        return order
+
+
+def _agree(classes: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return classes.take(upper, mode="clip") == classes.take(lower, mode="clip")
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of non-negative keys, and the keys in it. Keys with room for their row number sort much faster."""
+    row_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + row_bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys << row_bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed & (1 << row_bits) - 1, packed >> row_bits

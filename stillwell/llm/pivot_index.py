@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from stillwell.llm.arrays import as_lists, as_matrix
-from stillwell.llm.cluster import Workspace, ship_library, store, summarize
+from stillwell.llm.cluster import Workspace, ship_library, store
 from stillwell.llm.components import smallest_reachable, to_roots
 from stillwell.llm.vectors import finite_vectors
-from stillwell.operators.joins import by_shuffle
+from stillwell.operators.joins import lookup
 
 _LEAST_PIVOTS, _MOST_PIVOTS = 256, 16_384
 # A tile holds at most this many components, and is compared in blocks of this many vectors.
@@ -111,14 +111,15 @@ def _describe(index: PivotIndex, n_pivots: int, batches: Iterator[pa.RecordBatch
 def _tile_pairs(described: DataFrame, index: PivotIndex, tile_vectors: int) -> DataFrame:
     """The inverted lists, with every entry sent to each pair of its list's tiles that includes its own."""
     entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed)))
-    lengths = summarize(entries, ["dimension", "pivot"], F.count("*").alias("length"))
+    lengths = entries.groupBy("dimension", "pivot").agg(F.count("*").alias("length"))
     n_tiles = F.ceil(F.col("length") / F.least(F.lit(tile_vectors), _TILE_COMPONENTS / F.col("dimension")))
     return (
-        entries.join(by_shuffle(lengths), ["dimension", "pivot"])
+        lookup(entries, lengths, ["dimension", "pivot"])
         .withColumn("tile", F.pmod(F.xxhash64("original"), n_tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .drop("length", "partner")
+        .repartition("dimension", "pivot", "low", "high")
     )
 
 
@@ -131,7 +132,8 @@ def _link(index: PivotIndex, threshold: float, members: pa.Table) -> pa.Table:
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     blocks = _blocks(tiles == low)
-    for ours, theirs in combinations_with_replacement(blocks, 2) if low == high else product(blocks, _blocks(tiles == high)):
+    pairs = combinations_with_replacement(blocks, 2) if low == high else product(blocks, _blocks(tiles == high))
+    for ours, theirs in pairs:
         is_candidate = _count_shared(descriptions[ours], descriptions[theirs]) >= index.shared
         is_candidate &= _count_shared(np.where(lists[ours] < pivot, lists[ours], -1), lists[theirs]) == 0
         if ours is theirs:

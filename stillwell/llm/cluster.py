@@ -75,10 +75,15 @@ class Workspace:
         return checkpoint_and_measure(df, *aggregates, store=self.store)
 
 
-def grouped(df: DataFrame, key: Sequence[str], n_groups: int) -> GroupedData:
-    """Group by a key of `n_groups` equally heavy values, with a few groups to a task however many there are."""
+def grouped(df: DataFrame, number: str, n_groups: int, *further_keys: str) -> GroupedData:
+    """Group by a `number` with `n_groups` consecutive, equally heavy values, dealt out a few to each task.
+
+    Hashing so few values would give some tasks three times their share.
+    """
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(least, math.ceil(n_groups / _GROUPS_PER_TASK)), *key).groupBy(*key)
+    n_tasks = max(min(least, n_groups), math.ceil(n_groups / _GROUPS_PER_TASK))
+    numbered = df.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_tasks, number).groupBy(number, *further_keys)
 
 
 def summarize(df: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

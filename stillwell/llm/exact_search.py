@@ -18,6 +18,8 @@ _LONGEST_SQUARED = 2.0**62
 _NO_SCORE = -np.iinfo(np.int64).max
 _BOUNDS_AT_ONCE = 1 << 21
 _READS_AT_ONCE = 16
+# Further pairs of blocks share a task, one after the other.
+_MOST_PLACES = 1 << 22
 
 
 class ApproximationFile:
@@ -149,4 +151,6 @@ def _dealt(rows: DataFrame, own: str, other: str, n_blocks: dict[str, int]) -> G
     """Put each row in one of its side's blocks, and send it to every block of the other side."""
     rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_blocks[own])))
     rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-    return grouped(rows, [*n_blocks, "dimension"], math.prod(n_blocks.values()))
+    meeting = F.col("query_block").cast("long") * n_blocks["table_block"] + F.col("table_block")
+    n_places = min(math.prod(n_blocks.values()), _MOST_PLACES)
+    return grouped(rows.withColumn("place", meeting % n_places), "place", n_places, *n_blocks, "dimension")

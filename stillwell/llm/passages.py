@@ -105,8 +105,8 @@ class ShardedCorpus:
     def _pieces(self) -> DataFrame:
         search, n_buckets = self._search, math.ceil(self._n_blocks / _BLOCKS_PER_BUCKET)
         reports = self._by_block(self._texts).applyInArrow(lambda docs: _report(search, n_buckets, docs), _REPORTS)
-        routes = grouped(reports, ["bucket"], self._n_blocks).applyInArrow(lambda rows: _route(search, rows), _ROUTES)
-        blocks = self._by_block(self._texts).cogroup(grouped(routes, ["block"], self._n_blocks))
+        routes = grouped(reports, "bucket", self._n_blocks).applyInArrow(lambda rows: _route(search, rows), _ROUTES)
+        blocks = self._by_block(self._texts).cogroup(grouped(routes, "block", self._n_blocks))
         return blocks.applyInArrow(lambda docs, rows: _cut_pieces(search, n_buckets, docs, rows), _PIECES)
 
     def _searched(self, shards: GroupedData, salts: int) -> DataFrame:
@@ -115,10 +115,10 @@ class ShardedCorpus:
 
     def _by_block(self, df: DataFrame) -> GroupedData:
         block = F.pmod(F.xxhash64("doc_id"), F.lit(self._n_blocks))
-        return grouped(df.withColumn("block", block), ["block"], self._n_blocks)
+        return grouped(df.withColumn("block", block), "block", self._n_blocks)
 
     def _by_shard(self, pieces: DataFrame) -> GroupedData:
-        return grouped(pieces.withColumn("shard", F.pmod("key", F.lit(self._n_blocks))), ["shard"], self._n_blocks)
+        return grouped(pieces.withColumn("shard", F.pmod("key", F.lit(self._n_blocks))), "shard", self._n_blocks)
 
 
 def pieces_in_order(shard: pa.Table) -> pa.Table:

@@ -202,7 +202,7 @@ def _write_wave(stream: DataFrame, section_starts: np.ndarray, layout: ShardLayo
             shard = fragments["shard"].to_numpy()
             yield fragments.filter((shards.start <= shard) & (shard < shards.stop))
 
-    by_shard = grouped(stream.mapInArrow(cut, "shard long, place long, ids binary"), ["shard"], len(shards))
+    by_shard = grouped(stream.mapInArrow(cut, "shard long, place long, ids binary"), "shard", len(shards))
     with releasing_shuffles(stream.sparkSession):
         written = by_shard.applyInArrow(lambda fragments: _write_shard(folder, layout, fragments), "shard long")
         n_written = written.agg(F.count("shard")).collect()[0][0]

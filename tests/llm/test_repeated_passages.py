@@ -98,6 +98,14 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(spark):
         assert len(sizes) > 12 and max(sizes) < sum(sizes) / 5
 
 
+def test_the_texts_are_scanned_and_shuffled_once(spark, small_tables):
+    docs = queries.read_corpus_table(spark, small_tables, "documents")
+    cleaned = remove_repeated_bytes(docs, sharding=Sharding(block_bytes=50_000, stretch=1000))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_the_jobs_digest_what_is_kept(spark, small_tables):
     texts = queries.read_corpus_table(spark, small_tables, "documents").select("doc_id", "text").collect()
     assert set(sorted_rows(queries.dedup_word_windows(spark, small_tables))) == {

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages. This file belongs to `stillwell.llm`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. A null or empty text passes through as one that has no words,
-and an empty table stays empty.
+last return the columns that they were given, extra ones included, whatever they are called. Every stage reads
+texts whole, bears a null in any column, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from stillwell.llm.secret_scan import redact_secrets
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality network, trained on the folder's labelled ones, scores below 0.5."""
+    """Drop the documents that the quality network, trained on the folder's labelled ones, scores below 0.5.
+
+    A null text is scored as an empty one, and repeated rows share their fate.
+    """
     return keep_good_documents(docs, quality_network(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact or near copies, and one of each repeated row."""
+    """Keep the smallest id of each group of exact or near copies, and one of each repeated row.
+
+    Documents without words or without an id are like no other, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a mask and count `n_chars` anew. Every document stays."""
+    """Replace credentials with a mask and count `n_chars` anew.
+
+    Every row stays, repeated ones too. A null text stays null, and so does its `n_chars`.
+    """
     return redact_secrets(docs, secret_forest(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its share. Repeats keep their `doc_id`."""
+    """Repeat or leave out whole documents until each source has its share. Repeats keep their `doc_id`.
+
+    Null is a source of its own, a null text has no words, and each of several equal rows counts.
+    """
     return mix_documents(docs, TRAINING_MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, repeats included, with their token ids and their places in the sequences."""
+    """The pieces of all documents, repeats included, with their token ids and their places in the sequences.
+
+    A null or empty text is just the end id. Repeats of a document differ in `doc_place`.
+    """
     return pack_documents(docs, WINDOW).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -91,7 +91,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the documents may hold credentials, and the forest's verdict on each. No credential is shown."""
+    """Where the documents may hold credentials, and the forest's vote on each. No credential is shown."""
     found = find_candidates(read_corpus_table(spark, data_dir, "documents"), secret_forest(spark))
     return found.select("doc_id", "start", "length", "score", (F.col("score") >= 0.5).alias("is_secret"))
 

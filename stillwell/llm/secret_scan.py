@@ -59,7 +59,7 @@ FEATURES = (
     "variety",
     "dictionary_coverage",
     "known_format",
-    "reference",
+    "names_variable",
     "example_path",
     "settings_path",
     "assigned",
@@ -192,7 +192,7 @@ def _features(candidate: Column, before: Column, after: Column, path: Column) ->
         "variety": F.size(F.array_distinct(F.split(candidate, ""))) / F.least(length, F.lit(16)),
         "dictionary_coverage": share(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
         "known_format": candidate.rlike(f"^(?:{'|'.join(KEY_FORMATS)})"),
-        "reference": candidate.rlike(r"^[$<{%\[]|\w[(\[]|^[a-zA-Z_]+\.[a-zA-Z_]"),
+        "names_variable": candidate.rlike(r"^[$<{%\[]|\w[(\[]|^[a-zA-Z_]+\.[a-zA-Z_]"),
         "example_path": path.rlike(f"(?i){EXAMPLE_PATHS}"),
         "settings_path": path.rlike(f"(?i){SETTINGS_PATHS}"),
         "assigned": before.rlike("[=:] ?[\"']?$"),

@@ -3,15 +3,18 @@
 They are drawn by rule from a seed. None is, or ever was, a working credential.
 """
 
+import json
 import random
 import string
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.llm.secret_scan import CONTEXT, DICTIONARY, HARMLESS_WORDS, SECRET_WORDS
+from stillwell.scratch import new_folder
+from stillwell.sources import folders
 
+_FINDING = "candidate string, before string, after string, path string, label int"
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _PATHS = (None, "web", "books", "src/client.py", "config/app.yaml", ".env", "deploy/run.sh")
@@ -23,7 +26,9 @@ _ORDINARY_NAMES = ("class", "date", "host", "id", "license", "name", "note", "or
 def starter_findings(spark: SparkSession, n_rows: int = 6000, seed: int = 0) -> DataFrame:
     """Rows for `fit_secret_forest`: keys and passwords labelled 1, and the things that look like them 0."""
     draw = _Examples(seed)
-    return spark.createDataFrame(pa.Table.from_pylist([draw.finding(number % 5 < 2) for number in range(n_rows)]))
+    lines = "\n".join(json.dumps(draw.finding(is_secret=number % 5 < 2)) for number in range(n_rows))
+    path = folders.write_bytes(spark, f"{new_folder(spark, 'findings')}.json", lines.encode())
+    return spark.read.json(path, _FINDING)
 
 
 class _Examples(random.Random):

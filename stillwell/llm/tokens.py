@@ -1,23 +1,37 @@
 """Token ids from a `tokenizers` vocabulary file."""
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from stillwell.llm.arrays import in_portions, offsets_of, pack, unpack
+from stillwell.llm.arrays import in_portions, offsets_of, pack, portions, unpack
 from stillwell.llm.cluster import ship_library
 
-_PORTION_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 48
-_WORDS_PER_CALL = 4096
+_PORTION_BYTES = 8 << 20
+_BYTES_PER_CALL = 1 << 16
+# In text without runs of white space, byte-level BPE merges within the matches of this pattern.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+# Its vocabularies spell a printable byte as itself, and the others, in order, as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE}
+_BYTE_OF |= {chr(code): byte for code, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256)}
+# A separator, then visible Latin, Greek or Cyrillic characters, which all recent Unicode versions class alike.
+_ORDINARY_WORD = r"\A[ \n][!-~\x{A1}-\x{4FF}]+\z"
+# `tiktoken` can take time in the square of a word's length.
+_ORDINARY_BYTES = 256
 
 
 def default_vocabulary() -> str:
@@ -37,7 +51,7 @@ class Vocabulary:
     @property
     def dtype(self) -> np.dtype:
         """The narrowest little-endian type of 16 or 32 bits that holds every id."""
-        return np.dtype("<u2" if max(_encoder(self.path).largest_id, self.end_id) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if max(_largest_id(self.path), self.end_id) < 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text and then the end id, as values and offsets. No special tokens are added."""
@@ -52,68 +66,95 @@ def tokenize(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", _PORTION_BYTES):
             ids, offsets = vocabulary.encode(batch["text"])
-            yield batch.drop_columns("text").append_column("ids", pack(ids, offsets)).append_column(
-                "size", pa.array(np.diff(offsets))
-            )
+            with_ids = batch.drop_columns("text").append_column("ids", pack(ids, offsets))
+            yield with_ids.append_column("size", pa.array(np.diff(offsets)))
+        # The worker lives on, and would keep this memory from whatever its executor runs next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(encode, StructType(list(rows.drop("text").schema)).add("ids", "binary").add("size", "long"))
 
 
 class _Encoder:
-    """A tokenizer that remembers the ids of a bounded number of words.
+    """A tokenizer with two shortcuts for plain byte-level BPE. Neither changes an id.
 
-    Byte-level BPE never joins a visible character with the space after it. Texts can thus be cut there, and
-    each distinct word be encoded once. Any other kind of tokenizer gets whole texts.
+    Such a tokenizer never joins a visible character with the space after it, so texts are cut there and each
+    distinct word is encoded once. And `tiktoken` applies the same merges several times faster, so it takes the
+    ordinary words. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-        )
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        ranks = _merge_ranks(json.loads(self._tokenizer.to_str()))
+        self._merger = ranks and tiktoken.Encoding(path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(_largest_id(path) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = unpack(texts, np.uint8)
+        if not self._merger:
+            return unpack(self._encode_each(pack(content, text_offsets)), np.uint32)
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._cuts_at_words:
-            is_cut[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))
-            # Characters that start with the bytes C2, or E1 to E3, may be white space themselves.
-            is_cut[2:] &= content[:-1] != 0xC2
-            is_cut[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+        is_cut[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))
+        # Characters that start with the bytes C2, or E1 to E3, may be white space themselves.
+        is_cut[2:] &= content[:-1] != 0xC2
+        is_cut[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+
         words = pack(content, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices), np.uint32)
+        ids, word_offsets = unpack(self._encode_words(words.dictionary).take(words.indices), np.uint32)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[start : start + _WORDS_PER_CALL]
-            for number, ids in zip(numbers, self._encode_each(words[numbers])):
-                encoded[number] = ids
-                if len(words[number]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[number]] = ids
-        return encoded
-
-    def _encode_each(self, words: np.ndarray) -> np.ndarray:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pack(np.array(encoding.ids, np.uint32), offsets_of(counts)).to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_ordinary = pc.match_substring_regex(words.view(pa.string()), _ORDINARY_WORD)
+        is_ordinary = pc.and_(is_ordinary, pc.less(pc.binary_length(words), _ORDINARY_BYTES))
+        for token in self._added:
+            is_ordinary = pc.and_not(is_ordinary, pc.match_substring(words, token))
+        # Ordinary words can be strung together in any order without changing each other's ids.
+        content, offsets = unpack(words.filter(is_ordinary), np.uint8)
+        ids = self._merger.encode_to_numpy(content.tobytes().decode(), disallowed_special=())
+        ordinary = pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        others = self._encode_each(words.filter(pc.invert(is_ordinary)))
+        return pa.concat_arrays([others, ordinary]).take(pc.subtract(pc.rank(is_ordinary), 1))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for start, count in portions(texts, _BYTES_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in texts.slice(start, count).to_pylist()]
+            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=count)
+            encoded.append(pack(np.array(encoding.ids, np.uint32), offsets_of(counts)))
+        return pa.concat_arrays(encoded)
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int]:
+    """The id of each token's bytes, if this is plain byte-level BPE with ids in merge order; otherwise nothing."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        definition["normalizer"] is None
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(added["rstrip"] or re.search(r"\s", added["content"]) for added in definition["added_tokens"])
+    )
+    if not is_plain:
+        return {}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not ids.keys() >= _BYTE_OF.keys() or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return {}
+    return {bytes(map(_BYTE_OF.get, token)): ids[token] for token in (*_BYTE_OF, *merged)}
+
+
+@lru_cache
+def _largest_id(path: str) -> int:
+    """Read from the file, so that a process that only plans the work never holds a tokenizer."""
+    definition = json.loads(Path(path).read_bytes())
+    entries = definition["model"]["vocab"]
+    largest = max(entries.values()) if isinstance(entries, dict) else len(entries) - 1
+    return max([largest, *(added["id"] for added in definition["added_tokens"])])
 
 
 @lru_cache(maxsize=2)

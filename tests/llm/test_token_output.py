@@ -45,12 +45,19 @@ def assert_gapless(pieces, window):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
 @settings(deadline=None, max_examples=400)
-def test_remembering_words_changes_no_id(name, texts):
+def test_the_shortcuts_change_no_id(name, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     ids, offsets = Vocabulary(path).encode(pa.array(texts, pa.string()))
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == [ids_of(t, path) for t in texts]
 
 
+def test_the_shortcuts_agree_on_every_ordinary_character_and_on_chains_of_tokens():
+    rng, plain = random.Random(0), tokenizer(default_vocabulary())
+    texts = [" {0} a{0}\n{0}1 {0}. '{0}{0}s".format(chr(code)) for code in range(0x600)]
+    texts += [" " + plain.decode([token, *rng.choices(range(3000), k=2)]).replace(" ", "") for token in range(50_256)]
+    assert Vocabulary().encode(pa.array(texts))[0].tolist() == list(chain(*map(ids_of, texts)))
+
+
 @given(st.lists(st.tuples(st.integers(1, 60), st.integers(1, 80)), min_size=1, max_size=5))
 @settings(deadline=None)
 def test_positions_are_those_of_a_round_robin_that_carries_deficits(queues):

@@ -1,5 +1,7 @@
 """The JSON feed: one message holds an array of a station's recent readings."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def split_batches(messages: DataFrame, frame: int = FRAME_WIDTH) -> DataFrame:
     station_id = F.when(F.isnotnull("msg_value"), unframe("msg_key", frame))
     squeezed = compute_once(messages, station_id=station_id, _text=F.regexp_replace("msg_value", r"\s++", ""))
     bodies = compute_once(squeezed, _body=F.substr("_text", F.greatest(F.instr("_text", "["), F.lit(1))))
-    elements = F.when(F.isnull("station_id"), F.array("msg_value")).otherwise(_elements(F.col("_body")))
+    elements = F.when(F.isnull("station_id"), F.array("msg_value")).otherwise(_elements("_body"))
     exploded = bodies.select("seq", "station_id", "ingest_ts", F.posexplode(elements).alias("pos", "element"))
     return exploded.select("seq", "pos", "station_id", "element", "ingest_ts")
 
@@ -61,7 +63,11 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     return typed.withColumns({"offset_minutes": offset_minutes, "fault": fault}).drop("_members")
 
 
-def _elements(body: Column) -> Column:
+@cache
+def _elements(column: str) -> Column:
+    """The elements of a body. The expression is large enough to be worth building only once."""
+    body = F.col(column)
+
     def mended(members: Column) -> Column:
         requoted = F.zip_with(
             members,

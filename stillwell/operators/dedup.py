@@ -14,7 +14,7 @@ from stillwell.functions.clock import clock_micros, micros
 from stillwell.operators.joins import Weighed, lookup
 from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
-from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
+from stillwell.scratch import checkpoint_and_measure, write_out
 
 # The horizon reaches half of this span to either side of a kept row.
 SPAN = timedelta(hours=48)
@@ -105,7 +105,7 @@ def kept_per_span(
     kept = []
     if crowded.size:
         crowds = lookup(rows, crowded, ["_hash"], "left_semi").select(*identity, copy.alias("_copy"))
-        kept.append(_thin_crowded(crowds, identity, all_spans, kept_before is not None, memory_start is not None))
+        kept.append(_thin_crowded(crowds, identity, all_spans))
         rows = lookup(rows, crowded, ["_hash"], "left_anti")
     kept.append(_thin_gathered(rows, identity, copy, all_spans))
     unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
@@ -128,29 +128,22 @@ def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, spans
     return per_span.select(*identity, "span_micros", kept.alias("_kept"))
 
 
-def _thin_crowded(copies: DataFrame, identity: Sequence[str], spans: Column, resumes: bool, forgets: bool) -> DataFrame:
+def _thin_crowded(copies: DataFrame, identity: Sequence[str], spans: Column) -> DataFrame:
     """Apply the rule to identities with any number of copies, without gathering them."""
-    group = [*identity, "span_micros"]
-
-    def per_span(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("span_micros", F.explode(spans))
-
-    def unsuppressed(rows: DataFrame, kept: DataFrame) -> DataFrame:
-        earlier, copy = F.col("_earlier"), F.col("_copy")
-        suppressed = (earlier < copy) & _suppresses(earlier["_at"], copy, F.col("span_micros"))
-        return lookup(rows, kept.withColumnRenamed("_copy", "_earlier"), group, "left_anti", suppressed)
-
+    group, each_span = [*identity, "span_micros"], F.explode(spans)
     # A row that is forgotten at its own turn suppresses nothing. Of other equal copies, only the first can be kept.
     is_fleeting = F.expr("_copy._at < _copy._since")
-    distinct = first_per_key(copies.where(~is_fleeting), [*identity, "_copy._at", "_copy._since"], ["_copy"])
-    lasting = per_span(checkpoint(distinct))
-    pending, before = lasting.where("_copy._new"), lasting.where("NOT _copy._new")
-    kept = _thin_in_rounds(write_out(unsuppressed(pending, before)) if resumes else pending, group)
-    if not forgets:
+    distinct = first_per_key(copies, [*identity, "_copy._at", "_copy._since"], ["_copy"])
+    distinct, n_fleeting = checkpoint_and_measure(distinct, F.count_if(is_fleeting))
+    kept = _thin_in_rounds(distinct.where(~is_fleeting).withColumn("span_micros", each_span), group)
+    if not n_fleeting:
         return kept
-    memory = kept.select(*group, F.explode("_kept").alias("_copy")).unionByName(before)
-    fleeting = unsuppressed(per_span(copies.where(is_fleeting)), memory)
-    return kept.unionByName(fleeting.select(*group, F.array("_copy").alias("_kept")))
+    earlier, copy = F.col("_earlier"), F.col("_copy")
+    suppressed = (earlier < copy) & _suppresses(earlier["_at"], copy, F.col("span_micros"))
+    fleeting = copies.where(is_fleeting).withColumn("span_micros", each_span)
+    memory = kept.select(*group, F.explode("_kept").alias("_earlier"))
+    passing = lookup(fleeting, memory, group, "left_anti", suppressed)
+    return kept.unionByName(passing.select(*group, F.array("_copy").alias("_kept")))
 
 
 def _thin_in_rounds(pending: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ every filter's strongest response. A hidden layer turns those into features of t
 maximum over all chunks give the text's probability, so that both its bulk and its worst part count.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -40,9 +39,6 @@ class Chunks(NamedTuple):
         symbols = np.lib.stride_tricks.sliding_window_view(np.pad(content, (0, CHUNK)), CHUNK)[starts]
         return cls(np.where(np.arange(CHUNK) < lengths[text, None], symbols, np.int16(_PADDING)), counts)
 
-    def select(self, texts: np.ndarray) -> Self:
-        return Chunks(self.symbols[ranges(offsets_of(self.counts)[texts], self.counts[texts])], self.counts[texts])
-
 
 class ByteNetwork(NamedTuple):
     """The weights, about 130 kB. `filters[place, byte]` is what a byte at that place adds to every filter."""
@@ -107,16 +103,15 @@ class ByteNetwork(NamedTuple):
         return (1 + np.tanh((summary @ self.output + self.output_bias) / 2)) / 2
 
 
-def train(texts: pa.Array, labels: Sequence[int], steps: int = 600, batch: int = 24, seed: int = 0) -> ByteNetwork:
+def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 24, seed: int = 0) -> ByteNetwork:
     """Fit a network to whole texts labelled 0 or 1, with Adam and a falling learning rate."""
     rng = np.random.default_rng(seed)
     network = ByteNetwork.untrained(rng)
-    chunks, labels = Chunks.of(texts), np.asarray(labels)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     order = np.resize(rng.permutation(len(labels)), (steps if len(labels) else 0, batch))
     for step, chosen in enumerate(order, 1):
         rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        gradients = network.gradients(chunks.select(chosen), labels[chosen])
+        gradients = network.gradients(Chunks.of(texts.take(chosen)), labels[chosen])
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -218,7 +218,7 @@ def _hopefuls(prefixes: DataFrame) -> DataFrame:
 
 def _bridges(hopefuls: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
     """The linked pairs of components. A target's members and its hopefuls meet in tiles of bounded size."""
-    members = sets.withColumn("target", F.col("component")).join(hopefuls.select("target").distinct(), "target")
+    members = sets.withColumn("target", F.col("component")).join(summarize(hopefuls, ["target"]), "target")
     meeting = members.unionByName(hopefuls.join(by_shuffle(sets), "doc_id"))
     is_member = F.col("component") == F.col("target")
 
@@ -234,6 +234,7 @@ def _bridges(hopefuls: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFr
         meeting.join(counts, "target")
         .withColumn("ours", tiles(is_member, "n_ours"))
         .withColumn("theirs", tiles(~is_member, "n_theirs"))
+        .repartition("target", "ours", "theirs")
         .groupBy("target", "ours", "theirs")
         .applyInArrow(lambda tile: _linked_hopefuls(scheme, tile), "component long, target long")
     )

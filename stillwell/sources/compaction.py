@@ -1,5 +1,7 @@
 """Merging the many small files that a stream leaves in a point table laid out by feed and arrival day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from stillwell.operators.joins import lookup
 from stillwell.operators.rows import union_all
 from stillwell.schemas import POINT
 from stillwell.scratch import checkpoint_and_measure
+from stillwell.sources.claims import claimed, void_claims
 from stillwell.sources.point_tables import BY_ARRIVAL
-from stillwell.sources.sinks import finish_rewrites, read_stored, rewrite_partitions
+from stillwell.sources.sinks import finish_rewrites, partition_folders, read_stored, rewrite_partitions
 
 FILE_BYTES = 128 << 20
 # A day has left the deduplicator's 48 hours of memory once its feed has points this many dates later.
@@ -29,11 +32,12 @@ def stored_days(spark: SparkSession, path: str) -> DataFrame:
 def compact_closed_days(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite each closed day into files of about `file_bytes`, and a smaller day into one. No row changes.
 
-    Other days aren't touched, so the live application can go on appending. A run that was interrupted is
-    completed by the next, and a run on a compacted table writes nothing. The swap is no transaction: a point
-    that is over 48 hours late, and is published into a day just while its merged files are written, is lost.
+    Other days aren't touched, so the live application can go on appending. A micro-batch with a point so late
+    that it belongs to a day being merged waits for the merge. A run that was interrupted is completed by the
+    next, and a run on a compacted table writes nothing.
     """
-    finish_rewrites(spark, path, BY_ARRIVAL, lambda saved: _with_later_points(saved, path))
+    void_claims(spark, path)
+    finish_rewrites(spark, path, BY_ARRIVAL, _restore)
     # Merged files compress better, so a day can turn out to need fewer than were planned for it.
     while _merge_files(spark, path, file_bytes):
         pass
@@ -49,17 +53,23 @@ def _merge_files(spark: SparkSession, path: str, file_bytes: int) -> bool:
     if not n_files:
         return False
 
-    def into_files(saved: DataFrame) -> DataFrame:
-        rows = _with_later_points(saved, path)
+    def into_files(rows: DataFrame) -> DataFrame:
         file = F.col("_end") - 1 - F.pmod(F.xxhash64("seq", "pos"), "_wanted")
         dealt = lookup(rows, days, BY_ARRIVAL, "inner").repartitionById(n_files, file.cast("int"))
         return dealt.select(*rows.columns).sortWithinPartitions(*BY_ARRIVAL, "station_key", "record_time")
 
-    on_those_dates = _whole_rows(spark, path).where(F.unix_date("arrival_date").isin(dates))
-    rewrite_partitions(lookup(on_those_dates, days, BY_ARRIVAL, "left_semi"), path, BY_ARRIVAL, into_files)
+    with claimed(spark, path, partition_folders(days.select(*BY_ARRIVAL))):
+        on_those_dates = _whole_rows(spark, path).where(F.unix_date("arrival_date").isin(dates))
+        rewrite_partitions(lookup(on_those_dates, days, BY_ARRIVAL, "left_semi"), path, BY_ARRIVAL, into_files)
     return True
 
 
+def _restore(saved: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Put back the days of an interrupted run. They are saved anew, since later points may have joined them."""
+    with claimed(saved.sparkSession, path, partition_folders(saved.select(*partition_by).distinct())):
+        rewrite_partitions(_with_later_points(saved, path), path, partition_by)
+
+
 def _with_later_points(saved: DataFrame, path: str) -> DataFrame:
     """Add the very late points that the live application has published on the saved days in the meantime."""
     table = _whole_rows(saved.sparkSession, path)

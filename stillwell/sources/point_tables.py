@@ -10,8 +10,8 @@ from stillwell.operators.maintenance import points_as_published, refresh_station
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, IDENTITY, LOG_ORDER, POINT
 from stillwell.scratch import checkpoint
 from stillwell.sources import folders
+from stillwell.sources.claims import INCOMING
 from stillwell.sources.sinks import (
-    INCOMING,
     compacted,
     empty_partitions,
     finish_rewrites,

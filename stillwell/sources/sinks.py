@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 from stillwell.operators.rows import last_per_key
 from stillwell.scratch import checkpoint_and_measure
 from stillwell.sources import folders
+from stillwell.sources.claims import INCOMING, wait_until_unclaimed
 
 BUCKETS_SETTING = "spark.stillwell.keyBuckets"
 DEFAULT_BUCKETS = 4
-INCOMING = "_incoming"
 APPENDED_FILES = "batch-*"
 
 
@@ -47,10 +47,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def empty_partitions(like: DataFrame, path: str, partitions: DataFrame) -> None:
     """Replace the listed partitions of a table with ones that have no rows."""
-    names = partitions.columns
-    for row in partitions.select(*(F.col(name).cast("string") for name in names)).collect():
-        levels = (f"{name}={folders.escape(like.sparkSession, row[name])}" for name in names)
-        like.drop(*names).limit(0).write.mode("overwrite").parquet("/".join([path, *levels]))
+    for folder in partition_folders(partitions):
+        like.drop(*partitions.columns).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def partition_folders(partitions: DataFrame) -> set[str]:
+    """Where each of the listed partitions lies within its table."""
+    spark, names = partitions.sparkSession, partitions.columns
+    rows = partitions.select(*(F.col(name).cast("string") for name in names)).collect()
+    return {"/".join(f"{name}={folders.escape(spark, row[name])}" for name in names) for row in rows}
 
 
 def compacted(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -78,12 +83,12 @@ def finish_rewrites(
     spark: SparkSession,
     path: str,
     partition_by: Sequence[str],
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    restore: Callable[[DataFrame, str, Sequence[str]], None] = replace_partitions,
 ) -> None:
     """Complete what an interrupted `rewrite_partitions` left undone. Call it before reading a table to change it."""
     for folder in complete_writes(spark, path, "_pending/*"):
         if not folders.exists(spark, f"{folder}/_MERGED"):
-            replace_partitions(arrange(spark.read.parquet(folder)), path, partition_by)
+            restore(spark.read.parquet(folder), path, partition_by)
             folders.create(spark, f"{folder}/_MERGED")
 
 
@@ -117,7 +122,8 @@ def append_once(
     """Add a micro-batch's rows to a table, with its id as `batch`. A repeat adds only what is still missing.
 
     The rows are written below `_incoming` and then moved in, as files whose names sort by micro-batch.
-    The emptied folder stays, and tells a repeat that the writing is done.
+    The emptied folder stays, and tells a repeat that the writing is done. Rows for a partition that is being
+    compacted wait until that is over.
     """
     spark, attempts = rows.sparkSession, f"{path}/{INCOMING}/{batch_id}"
     writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
@@ -128,8 +134,10 @@ def append_once(
     [written] = complete_writes(spark, attempts, "*")
     if not written.rpartition("/")[2].startswith(writer):
         raise ValueError(f"{path} was written under another progress folder; resume that or choose a new output")
-    for file in folders.find(spark, written, "*/" * len(partition_by) + "part-*"):
-        partition, _, name = file.removeprefix(written).rpartition("/")
+    files = folders.find(spark, written, "*/" * len(partition_by) + "part-*")
+    places = [file.removeprefix(written).rpartition("/") for file in files]
+    wait_until_unclaimed(spark, path, {partition.lstrip("/") for partition, _, _ in places})
+    for file, (partition, _, name) in zip(files, places):
         folders.move(spark, file, f"{path}{partition}/batch-{batch_id:012d}-{name}")
 
 

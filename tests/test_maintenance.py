@@ -1,5 +1,6 @@
 import math
 import shutil
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import date
 
@@ -7,7 +8,7 @@ import pytest
 
 from stillwell.plans.maintenance import merge_new_points, refresh_point_metadata, replay_quarantine
 from stillwell.schemas import POINT
-from stillwell.sources import sinks
+from stillwell.sources import claims, sinks
 from stillwell.sources.compaction import compact_closed_days, stored_days
 from stillwell.sources.point_tables import apply_corrections, backfill, read_corrected
 from stillwell.sources.tables import read_feeds
@@ -175,6 +176,39 @@ def test_compaction_changes_no_row_and_no_open_day(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == rows.num_rows + 2
 
 
+def test_a_very_late_point_waits_for_the_swap_of_its_day(spark, tmp_path, monkeypatch):
+    rows, swap, late = published_in_small_files(spark, tmp_path, 2), sinks.replace_partitions, []
+
+    def publish_and_swap(*arguments):
+        if not late:
+            publish_points(frame(spark, POINT, [point("On time", 24 * 4)]), str(tmp_path), 2)
+            late.append(stream.submit(publish_points, frame(spark, POINT, [point("Late", 0)]), str(tmp_path), 3))
+            assert not wait(late, timeout=3).done
+        swap(*arguments)
+
+    monkeypatch.setattr(sinks, "replace_partitions", publish_and_swap)
+    with ThreadPoolExecutor(1) as stream:
+        compact_closed_days(spark, str(tmp_path))
+        late[0].result()
+    published = read_published(spark, str(tmp_path))
+    assert_same_rows(published.where("batch < 2"), rows)
+    assert values(published.where("batch >= 2"), "name") == ["Late", "On time"]
+
+
+def test_a_killed_compaction_and_the_stream_that_waited_for_it_both_resume(spark, tmp_path, settings):
+    settings({claims.PATIENCE_SETTING: "0"})
+    rows, late = published_in_small_files(spark, tmp_path, 2), frame(spark, POINT, [point("Late", 0)])
+    (tmp_path / "_claims/left-behind/feed=delimited/arrival_date=2024-03-09").mkdir(parents=True)
+    with pytest.raises(TimeoutError, match="run it again"):
+        publish_points(late, str(tmp_path), 2)
+    with pytest.raises(TimeoutError, match="restart its streaming job"):
+        compact_closed_days(spark, str(tmp_path))
+    publish_points(late, str(tmp_path), 2)
+    compact_closed_days(spark, str(tmp_path))
+    assert read_published(spark, str(tmp_path)).count() == rows.num_rows + 1
+    assert values(stored_days(spark, str(tmp_path)).where("day_closed"), "n_files") == [1, 1]
+
+
 def test_compaction_aims_at_the_chosen_file_size(spark, tmp_path):
     published_in_small_files(spark, tmp_path, 8)
     file_bytes = stored_days(spark, str(tmp_path)).first()["size"] * 3 // 10

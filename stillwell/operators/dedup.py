@@ -20,6 +20,8 @@ from stillwell.scratch import checkpoint_and_measure, write_out
 SPAN = timedelta(hours=48)
 # The most copies of one identity that are ever gathered in one row. More are settled in parallel rounds.
 GATHER_LIMIT = 4096
+# A window hands its list to every row of the group, so only this many copies are gathered that way.
+WINDOW_LIMIT = 128
 # A round looks this many horizons to either side, at the first rows of each.
 SLOTS = 64
 ROWS_PER_SLOT = 512
@@ -86,10 +88,11 @@ def kept_per_span(
     """
     fingerprint = F.xxhash64(*identity)
     rows = df.withColumns({"_hash": fingerprint, "_new": F.lit(True)})
-    sizes, is_crowded = rows.groupBy("_hash").agg(F.count("*").alias("_size")), F.col("_size") > gather_limit
-    sizes = sizes.where(is_crowded) if kept_before is None else sizes
-    sizes, n_identities, n_crowded = checkpoint_and_measure(sizes, F.count("*"), F.count_if(is_crowded))
-    crowded = Weighed(sizes.where(is_crowded), n_crowded * _BYTES_PER_COUNT)
+    sizes = rows.groupBy("_hash").agg(F.count("*").alias("_size"))
+    is_large, is_crowded = (F.col("_size") > limit for limit in (min(WINDOW_LIMIT, gather_limit), gather_limit))
+    sizes, n_identities, n_large, n_crowded = checkpoint_and_measure(
+        sizes.where(is_large) if kept_before is None else sizes, F.count("*"), *map(F.count_if, (is_large, is_crowded))
+    )
     if kept_before is not None:
         # Only rows with a new copy are shuffled. They go first.
         earlier = kept_before.withColumns({"_hash": fingerprint, "_new": F.lit(False)})
@@ -102,26 +105,35 @@ def kept_per_span(
     copy = F.struct(*carried, at.alias("_at"), since.alias("_since"))
     all_spans = F.lit([micros(span) for span in spans]).cast("array<bigint>")
 
-    kept = []
-    if crowded.size:
-        crowds = lookup(rows, crowded, ["_hash"], "left_semi").select(*identity, copy.alias("_copy"))
+    def rows_by_size(condition: Column, count: int, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, Weighed(sizes.where(condition), count * _BYTES_PER_COUNT), ["_hash"], how)
+
+    gathered = _gather_few(rows_by_size(is_large, n_large, "left_anti") if n_large else rows, identity, copy)
+    if n_large > n_crowded:
+        large = rows_by_size(is_large & ~is_crowded, n_large - n_crowded).groupBy(*identity)
+        gathered = gathered.unionByName(large.agg(F.sort_array(F.collect_list(copy)).alias("_copies")))
+    kept = [_thin_gathered(gathered, identity, all_spans)]
+    if n_crowded:
+        crowds = rows_by_size(is_crowded, n_crowded).select(*identity, copy.alias("_copy"))
         kept.append(_thin_crowded(crowds, identity, all_spans))
-        rows = lookup(rows, crowded, ["_hash"], "left_anti")
-    kept.append(_thin_gathered(rows, identity, copy, all_spans))
     unpacked = union_all(kept).select(*identity, "span_micros", F.inline("_kept"))
     return unpacked.where("_new").select(*df.columns, "span_micros")
 
 
-def _thin_gathered(rows: DataFrame, identity: Sequence[str], copy: Column, spans: Column) -> DataFrame:
+def _gather_few(rows: DataFrame, identity: Sequence[str], copy: Column) -> DataFrame:
     # Most identities have one row, so one sort gathers them faster than a partial and a final aggregation.
     in_order = Window.partitionBy("_hash", *identity).orderBy("_copy")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gathered = (
+    return (
         rows.repartition("_hash")
         .withColumn("_copy", copy)
         .withColumns({"_copies": F.collect_list("_copy").over(whole), "_place": F.row_number().over(in_order)})
         .where("_place = 1")
+        .select(*identity, "_copies")
     )
+
+
+def _thin_gathered(gathered: DataFrame, identity: Sequence[str], spans: Column) -> DataFrame:
     thinned = F.when(F.size("_copies") > 1, F.transform(spans, lambda span: _thin(F.col("_copies"), span)))
     per_span = compute_once(gathered, _thinned=thinned).select("*", F.posexplode(spans).alias("_nth", "span_micros"))
     kept = F.coalesce(F.get("_thinned", F.col("_nth")), "_copies")

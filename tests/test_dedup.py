@@ -97,6 +97,15 @@ def test_crowded_identities_are_settled_exactly(spark):
     assert_rounds_are_exact(spark, crowds(3000), [timedelta(hours=12), timedelta(hours=48)])
 
 
+def test_small_large_and_crowded_identities_side_by_side(spark):
+    generator, limit = random.Random(7), 2 * dedup.WINDOW_LIMIT
+    sizes = [1, dedup.WINDOW_LIMIT, dedup.WINDOW_LIMIT + 1, limit, limit + 1]
+    rows = numbered([point(str(size), 0, at=6 * generator.randrange(40)) for size in sizes for _ in range(size)])
+    log = frame(spark, POINT, rows).repartition(3)
+    result = kept_per_span(log, IDENTITY, "ingest_ts", LOG_ORDER, [dedup.SPAN], gather_limit=limit)
+    assert values(result, "seq") == kept_one_by_one(rows)
+
+
 def test_rounds_stay_exact_when_they_see_very_little(spark, monkeypatch):
     monkeypatch.setattr(dedup, "SLOTS", 2)
     monkeypatch.setattr(dedup, "ROWS_PER_SLOT", 2)

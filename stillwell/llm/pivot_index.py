@@ -16,7 +16,8 @@ from stillwell.llm.arrays import as_lists, as_matrix
 from stillwell.llm.cluster import Workspace, ship_library, store
 from stillwell.llm.components import smallest_reachable, to_roots
 from stillwell.llm.vectors import finite_vectors
-from stillwell.operators.joins import lookup
+from stillwell.operators.joins import by_shuffle, lookup
+from stillwell.operators.rows import union_all
 
 _LEAST_PIVOTS, _MOST_PIVOTS = 256, 16_384
 # A tile holds at most this many components, and is compared in blocks of this many vectors.
@@ -31,7 +32,8 @@ class PivotIndex:
     Two vectors in one list are candidates if their descriptions have `shared` pivots in common. The pivots
     are seeded random directions, so the chance of finding a pair depends only on its angle: with the defaults
     it is over 95% at a cosine of 0.9. Lower thresholds need more lists. A list of more than `tile_vectors`
-    is cut into tiles; by default that is twice the mean length of a list.
+    is cut into tiles; by default that is twice the mean length of a list. The lists are worked off in
+    `passes`, so that only `listed / passes` copies of the vectors are on disk at a time.
     """
 
     nearest: int = 24
@@ -39,10 +41,13 @@ class PivotIndex:
     shared: int = 4
     seed: int = 0
     tile_vectors: int | None = None
+    passes: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < max(self.listed, self.shared) <= self.nearest < _LEAST_PIVOTS:
             raise ValueError(f"listed and shared can't exceed nearest, which must be below {_LEAST_PIVOTS}")
+        if self.passes < 1:
+            raise ValueError("there must be at least one pass")
 
     def describe(self, vectors: np.ndarray, n_pivots: int) -> np.ndarray:
         """The numbers of each vector's nearest pivots, nearest first."""
@@ -62,9 +67,10 @@ def near_duplicate_vectors(
     """Per vector: `vec_id`, its `n_links`, and as `component_id` the smallest id that a chain of links reaches.
 
     Candidates from the index are linked if their cosine, in double precision, is at least `threshold`. Equal
-    vectors are indexed once and counted by their number. Links never leave a task as pairs: each reports the
-    counts of its vectors and a spanning forest. Counting the links within a group of unequal near copies
-    still takes time in the square of its size, which the tiles spread over the cluster.
+    vectors, known by a 128-bit fingerprint, are indexed once and counted by their number. Links never leave a
+    task as pairs: each reports the counts of its vectors and a spanning forest. Counting the links within a
+    group of unequal near copies still takes time in the square of its size, which the tiles spread over the
+    cluster.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and so
     are vectors of different lengths. Rows without an id are left out, and of several vectors under one id the
@@ -72,26 +78,14 @@ def near_duplicate_vectors(
     """
     ship_library(table.sparkSession)
     with Workspace(table.sparkSession) as work:
-        rows = work.store(finite_vectors(table, id_column, vector_column))
-        equal_vectors = rows.where(F.exists("vector", lambda component: component != 0)).groupBy("vector")
-        distinct = equal_vectors.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-        distinct, n_vectors = work.store_and_measure(distinct.withColumn("dimension", F.size("vector")), F.count("*"))
-
-        n_pivots = min(max(4 * math.isqrt(n_vectors), _LEAST_PIVOTS), _MOST_PIVOTS)
-        schema = StructType(list(distinct.schema)).add("pivots", ArrayType(IntegerType()))
-        described = work.store(distinct.mapInArrow(lambda batches: _describe(index, n_pivots, batches), schema))
-        tiles = _tile_pairs(described, index, index.tile_vectors or max(2 * n_vectors * index.listed // n_pivots, 256))
-        found = work.store(
-            tiles.groupBy("dimension", "pivot", "low", "high").applyInArrow(
-                lambda members: _link(index, threshold, members), "original long, n_links long, root long"
-            )
-        )
+        members, originals, tiles = _build_index(finite_vectors(table, id_column, vector_column), index, work)
+        found = union_all(work.store(_links_of_pass(tiles, index, threshold, turn)) for turn in range(index.passes))
 
         counts = found.groupBy("original").agg(F.sum("n_links").alias("n_links"))
-        classes = distinct.join(counts, "original", "left").withColumn("root", F.col("original"))
+        classes = originals.join(counts, "original", "left").withColumn("root", F.col("original"))
         classes = to_roots(classes, "root", smallest_reachable(found.select("original", "root"), work))
         return store(
-            rows.join(classes, "vector", "left").select(
+            members.join(classes, "fingerprint", "left").select(
                 "vec_id",
                 (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
                 F.coalesce("root", "vec_id").alias("component_id"),
@@ -99,6 +93,34 @@ def near_duplicate_vectors(
         )
 
 
+def _build_index(rows: DataFrame, index: PivotIndex, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `fingerprint`; each fingerprint's `original` and number of `copies`; and the originals' lists.
+
+    Only the lists carry vectors, so everything after the comparison moves a few numbers per row.
+    """
+    halves = (F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low"))
+    fingerprint = F.when(F.exists("vector", lambda component: component != 0), F.struct(*halves))
+    with Workspace(rows.sparkSession) as briefly:
+        rows = briefly.store(rows.withColumn("fingerprint", fingerprint))
+        members = work.store(rows.drop("vector"))
+        equal_vectors = members.where(F.isnotnull("fingerprint")).groupBy("fingerprint")
+        originals = equal_vectors.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
+        originals, n_vectors = work.store_and_measure(originals, F.count("*"))
+
+        vectors = rows.select(F.col("vec_id").alias("original"), "vector", F.size("vector").alias("dimension"))
+        distinct = by_shuffle(vectors).join(originals.drop("fingerprint"), "original")
+        n_pivots = min(max(4 * math.isqrt(n_vectors), _LEAST_PIVOTS), _MOST_PIVOTS)
+        schema = StructType(list(distinct.schema)).add("pivots", ArrayType(IntegerType()))
+        described = work.store(distinct.mapInArrow(lambda batches: _describe(index, n_pivots, batches), schema))
+    tile_vectors = index.tile_vectors or max(2 * n_vectors * index.listed // n_pivots, 256)
+    return members, originals, _tile_pairs(described, index, tile_vectors)
+
+
+def _links_of_pass(tiles: DataFrame, index: PivotIndex, threshold: float, turn: int) -> DataFrame:
+    pairs = tiles.where(F.col("pivot") % index.passes == turn).groupBy("dimension", "pivot", "low", "high")
+    return pairs.applyInArrow(lambda both: _link(index, threshold, both), "original long, n_links long, root long")
+
+
 def _describe(index: PivotIndex, n_pivots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = batch["dimension"].to_numpy()

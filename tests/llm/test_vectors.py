@@ -44,7 +44,7 @@ def best_of_all_pairs(queries, vectors, k):
     return hits
 
 
-@pytest.mark.parametrize("index", [PivotIndex(tile_vectors=5000), PivotIndex(tile_vectors=90)])
+@pytest.mark.parametrize("index", [PivotIndex(tile_vectors=5000), PivotIndex(tile_vectors=90), PivotIndex(passes=1)])
 def test_copies_near_copies_and_near_misses(spark, index):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((200, 64))

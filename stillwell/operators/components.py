@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import Weighed, lookup, weigh
-from stillwell.scratch import checkpoint, checkpoint_and_measure, write_out
+from stillwell.scratch import checkpoint, checkpoint_and_measure, successive_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,15 +18,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.toDF("one", "other").distinct())
     labels = edges.select(F.explode(F.array("one", "other")).alias("node")).distinct()
     labels = labels.withColumn("component", F.col("node"))
-    for seed in count():
-        lesser = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns))
-        offers = edges.select(F.explode(F.array("one", "other")).alias("old"), lesser.alias("offer"))
-        renames = weigh(offers.groupBy("old").agg(F.min("offer")["name"].alias("new")))
-        labels = checkpoint(_renamed(labels, "component", renames))
-        contracted = _renamed(_renamed(edges, "one", renames), "other", renames).where("one != other")
-        edges, n_edges = checkpoint_and_measure(contracted.distinct(), F.count("*"), store=write_out)
-        if not n_edges:
-            return labels
+    with successive_tables(edges.sparkSession) as supersede:
+        for seed in count():
+            renames = _least_names(edges, seed)
+            labels = checkpoint(_renamed(labels, "component", renames))
+            contracted = _renamed(_renamed(edges, "one", renames), "other", renames).where("one != other")
+            edges, n_edges = checkpoint_and_measure(contracted.distinct(), F.count("*"), store=supersede)
+            if not n_edges:
+                return labels
+
+
+def _least_names(edges: DataFrame, seed: int) -> Weighed:
+    lesser = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns))
+    offers = edges.select(F.explode(F.array("one", "other")).alias("old"), lesser.alias("offer"))
+    return weigh(offers.groupBy("old").agg(F.min("offer")["name"].alias("new")))
 
 
 def _renamed(df: DataFrame, column: str, renames: Weighed) -> DataFrame:

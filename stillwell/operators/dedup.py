@@ -14,7 +14,7 @@ from stillwell.functions.clock import clock_micros, micros
 from stillwell.operators.joins import Weighed, lookup
 from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
-from stillwell.scratch import checkpoint_and_measure, write_out
+from stillwell.scratch import checkpoint_and_measure, successive_tables
 
 # The horizon reaches half of this span to either side of a kept row.
 SPAN = timedelta(hours=48)
@@ -164,14 +164,15 @@ def _thin_in_rounds(pending: DataFrame, group: Sequence[str]) -> DataFrame:
     One round covers up to `SLOTS` horizons, two months with the default span.
     """
     rounds = []
-    while True:
-        settled, n_open = checkpoint_and_measure(_settle_front(pending, group), F.count_if("_open"))
-        rounds.append(settled.drop("_open"))
-        if not n_open:
-            return union_all(rounds)
-        kept_times = settled.where("_open").select(*group, F.col("_kept._at").alias("_kept_at"))
-        suppressed = F.exists("_kept_at", lambda at: _suppresses(at, F.col("_copy"), F.col("span_micros")))
-        pending = write_out(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
+    with successive_tables(pending.sparkSession) as supersede:
+        while True:
+            settled, n_open = checkpoint_and_measure(_settle_front(pending, group), F.count_if("_open"))
+            rounds.append(settled.drop("_open"))
+            if not n_open:
+                return union_all(rounds)
+            kept_times = settled.where("_open").select(*group, F.col("_kept._at").alias("_kept_at"))
+            suppressed = F.exists("_kept_at", lambda at: _suppresses(at, F.col("_copy"), F.col("span_micros")))
+            pending = supersede(lookup(pending, kept_times, group, "inner").where(~suppressed).drop("_kept_at"))
 
 
 def _settle_front(pending: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stillwell.sources.folders import OwnFolders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -31,17 +34,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_out(df: DataFrame) -> DataFrame:
+def write_out(df: DataFrame, path: str | None = None) -> DataFrame:
     """`checkpoint` by way of a Parquet table, for results that feed the next turn of a loop.
 
     A checkpoint inherits the size estimate of its plan. In a loop with joins that estimate is squared
     on every turn, until planning takes longer than the work. A table starts again from its real size.
     """
-    path = new_folder(df.sparkSession, "loop")
+    path = path or new_folder(df.sparkSession, "loop")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `write_out` for loops in which each table supersedes the one before. The last is released on leaving."""
+    tables = OwnFolders()
+
+    def supersede(df: DataFrame) -> DataFrame:
+        stored = write_out(df, tables.make(f"{shared_folder(spark)}/loop"))
+        tables.keep_newest(spark, 1)
+        return stored
+
+    try:
+        yield supersede
+    finally:
+        tables.keep_newest(spark, 0)
+
+
 def checkpoint_and_measure(
     df: DataFrame, *aggregates: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
 ) -> tuple:

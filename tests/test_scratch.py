@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stillwell.scratch import checkpoint_and_measure, new_folder, shared_folder, write_out
+from stillwell.scratch import checkpoint_and_measure, new_folder, shared_folder, successive_tables, write_out
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -13,6 +13,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_loop_keeps_only_its_newest_table_and_leaves_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stillwell.scratch.shared_folder", lambda _: str(tmp_path))
+    with successive_tables(spark) as supersede:
+        numbers = spark.range(8)
+        for _ in range(3):
+            numbers = supersede(numbers.selectExpr("id DIV 2 AS id").distinct())
+            assert len(list(tmp_path.iterdir())) == 1
+        assert numbers.count() == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -24,14 +24,14 @@ FAN_OUT = 32
 
 @dataclass(frozen=True)
 class Weighed:
-    """A checkpointed table and its measured `size` in bytes, which is 0 only if it is empty."""
+    """A stored table and its measured `size` in bytes, which is 0 only if it is empty."""
 
     rows: DataFrame
     size: int
 
 
-def weigh(table: DataFrame) -> Weighed:
-    return Weighed(*checkpoint_and_measure(table, _total_bytes(table)))
+def weigh(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Weighed:
+    return Weighed(*checkpoint_and_measure(table, _total_bytes(table), store=store))
 
 
 def lookup(
@@ -140,7 +140,7 @@ def _is_hot(facts: DataFrame, key: Sequence[str]) -> Column:
 def _salt_columns(facts: DataFrame) -> list[str]:
     """Columns that tell rows apart. A salt drawn from them is the same when a lost task is run again."""
     offsets = [name for name in ("seq", "pos") if name in facts.columns]
-    return offsets or [field.name for field in facts.schema if not isinstance(field.dataType, MapType)]
+    return offsets or [field.name for field in facts.schema if "map<" not in field.dataType.simpleString()]
 
 
 def _total_bytes(table: DataFrame) -> Column:

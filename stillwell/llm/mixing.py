@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillwell.llm.cluster import store
-from stillwell.llm.queues import measure_sections, with_places, with_sections
+from stillwell.llm.cluster import Workspace, store
+from stillwell.llm.queues import measure_sections, place_in_queue, with_sections
+from stillwell.operators.joins import Weighed, lookup, weigh
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,7 +61,10 @@ def mix_documents(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Each row of `docs`, with all its columns, as many times as `plan_mix` repeats it."""
+    """Each row of `docs`, with all its columns, as many times as `plan_mix` repeats it.
+
+    Of each source, only the one section in which its fraction of an epoch ends is shuffled and put in order.
+    """
     planned = _planned(docs, mixture, id_column, text_column, source_column)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))).select("row.*")
 
@@ -92,15 +96,28 @@ def _planned(docs: DataFrame, mixture: Mixture, id_column: str, text_column: str
         F.xxhash64(F.lit(mixture.seed), id_column, F.when(F.isnull(id_column), F.col(text_column))).alias("draw"),
     )
     rows = with_sections(rows, docs.count())
-    sections = store(measure_sections(rows))
-    sources = sections.groupBy("queue").agg(F.sum("section_size").alias("source_size"))
-    targets = fill_targets(sources.withColumn("weight", _weight(mixture)), mixture.volume, mixture.max_epochs)
-
-    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    fraction = F.col("target") - epochs * F.col("source_size")
-    once_more = F.col("place") + F.col("size") / 2 < fraction
-    placed = with_places(rows, sections.join(targets, "queue"), "doc_id", "size")
-    return placed.withColumn("repeats", epochs + once_more.cast("long"))
+    rows = lookup(rows, _quotas(rows, mixture), ["queue"], "inner")
+    is_divided = F.col("section") == F.col("last_section")
+    whole = rows.where(~is_divided).withColumn("once_more", F.col("section") < F.col("last_section"))
+    middle = place_in_queue("doc_id", "size") + F.col("size") / 2
+    divided = rows.where(is_divided).withColumn("once_more", middle < F.col("fraction"))
+    return whole.unionByName(divided).withColumn("repeats", F.col("epochs") + F.col("once_more").cast("long"))
+
+
+def _quotas(rows: DataFrame, mixture: Mixture) -> Weighed:
+    """Per source: its `target` as whole `epochs` plus a `fraction` in words, which ends in `last_section`."""
+    with Workspace(rows.sparkSession) as work:
+        sections = work.store(measure_sections(rows))
+        sources = sections.groupBy("queue").agg(F.sum("section_size").alias("source_size"))
+        targets = (
+            fill_targets(sources.withColumn("weight", _weight(mixture)), mixture.volume, mixture.max_epochs)
+            .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+            .withColumn("fraction", F.col("target") - F.col("epochs") * F.col("source_size"))
+        )
+        is_reached = F.col("section_start") < F.col("fraction")
+        last_section = F.max(F.when(is_reached, F.col("section")).otherwise(-1)).alias("last_section")
+        its_start = F.max(F.when(is_reached, F.col("section_start"))).alias("section_start")
+        return weigh(sections.join(targets, "queue").groupBy(*targets.columns).agg(last_section, its_start), store)
 
 
 def _weight(mixture: Mixture) -> Column:

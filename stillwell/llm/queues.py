@@ -29,7 +29,11 @@ def measure_sections(rows: DataFrame) -> DataFrame:
 
 def with_places(rows: DataFrame, sections: DataFrame, *tiebreaks: Column | str) -> DataFrame:
     """Add the columns of `sections`, and as `place` the total size of the rows ahead in the queue."""
+    return rows.join(by_shuffle(sections), ["queue", "section"]).withColumn("place", place_in_queue(*tiebreaks))
+
+
+def place_in_queue(*tiebreaks: Column | str) -> Column:
+    """The place of a row that has its `section_start`, in a table of whole sections."""
     in_section = Window.partitionBy("queue", "section").orderBy("draw", *tiebreaks)
     so_far = F.sum("size").over(in_section.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = rows.join(by_shuffle(sections), ["queue", "section"])
-    return joined.withColumn("place", F.col("section_start") + so_far - F.col("size"))
+    return F.col("section_start") + so_far - F.col("size")

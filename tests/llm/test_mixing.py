@@ -8,6 +8,7 @@ import pytest
 
 from stillwell.llm import queries
 from stillwell.llm.mixing import Mixture, mix_documents, plan_mix
+from stillwell.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import documents, odd_texts, prose, sorted_rows, with_clashing_columns, words_of
 
 SOURCES = ("web", "web", "web", "books", "Zeitung", "ｆｕｌｌ", "😀", "", None, "code", "web")
@@ -70,3 +71,27 @@ def test_rows_are_repeated_whole_whatever_their_ids(spark):
     assert mixed.columns == docs.columns
     assert Counter(mixed.collect()) == Counter(2 * docs.collect())
     assert mix_documents(docs, Mixture((1,), volume=0.75)).count() == 3
+
+
+def numbered_documents(spark):
+    text, source = "repeat('word ', CAST(id % 7 AS INT)) AS text", "element_at(array('a', 'b', NULL), 1 + INT(id % 3))"
+    return spark.range(6000).selectExpr("id AS doc_id", text, f"{source} AS source", "map('id', id) AS section")
+
+
+def test_only_one_section_per_source_is_put_in_order(spark):
+    mixed = mix_documents(numbered_documents(spark), Mixture((1,), volume=1.5))
+    assert len(mixed.collect()) == pytest.approx(9000, rel=0.02)
+    plan = mixed._jdf.queryExecution().executedPlan().executedPlan().plan()
+    stages = plan.collectLeaves()
+    shuffles = [stage for stage in map(stages.apply, range(stages.size())) if "Shuffle" in stage.nodeName()]
+    assert 0 < sum(stage.plan().metrics().apply("shuffleRecordsWritten").value() for stage in shuffles) < 100
+
+
+def test_the_mix_is_the_same_if_the_sources_are_too_many_to_broadcast(spark, settings):
+    def mix():
+        mixed = mix_documents(numbered_documents(spark), Mixture((5, 2, 1), volume=1.5, max_epochs=2))
+        return sorted(row.section["id"] for row in mixed.collect())
+
+    by_broadcast = mix()
+    settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert mix() == by_broadcast

@@ -217,7 +217,7 @@ def _thin(ordered: Column, span: Column) -> Column:
         suppressed = F.exists(kept, lambda earlier: _suppresses(earlier["_at"], copy, span))
         return F.when(copy["_new"] & suppressed, kept).otherwise(F.concat(F.array(copy), kept))
 
-    return F.aggregate(ordered, F.slice(ordered, 1, 1), step)
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), step)
 
 
 def _suppresses(kept_at: Column, copy: Column, span: Column) -> Column:

@@ -134,3 +134,11 @@ def test_a_memory_that_starts_filled_and_expires_row_by_row(spark, monkeypatch,
     log, before = frame(spark, f"{POINT}, start BIGINT", rows), frame(spark, POINT, copies([-30, -20]))
     result = kept_per_span(log, IDENTITY, "ingest_ts", LOG_ORDER, [dedup.SPAN], before, gather_limit, "start")
     assert values(result, "seq") == kept
+
+
+@pytest.mark.parametrize("size", [2, dedup.WINDOW_LIMIT + 1, 2 * dedup.WINDOW_LIMIT + 1])
+def test_copies_that_are_forgotten_on_arrival_pass_once_each(spark, size):
+    rows = [row | {"start": int(instant(100).timestamp() * 1e6)} for row in numbered(copies([0] * size))]
+    log, limit = frame(spark, f"{POINT}, start BIGINT", rows), 2 * dedup.WINDOW_LIMIT
+    result = kept_per_span(log, IDENTITY, "ingest_ts", LOG_ORDER, [dedup.SPAN], None, limit, "start")
+    assert values(result, "seq") == list(range(size))

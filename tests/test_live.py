@@ -192,6 +192,12 @@ def test_what_is_forgotten_does_not_depend_on_the_micro_batches(spark, tmp_path,
     assert values(deduplicate_point_stream(spark, tables, slices=slices), "seq") == [0, 1, 3, 4]
 
 
+@pytest.mark.parametrize("slices", [1, 3])
+def test_no_row_is_published_twice_for_being_older_than_the_memory(spark, tmp_path, slices):
+    tables = write_tables(tmp_path, point_log=[point("B", 100), point("A", 0), point("A", 0, at=1)])
+    assert values(deduplicate_point_stream(spark, tables, slices=slices), "seq") == [0, 1, 2]
+
+
 @pytest.mark.parametrize("year", [-3, 999, 12_000])
 def test_copies_are_remembered_in_any_year(spark, tmp_path, year):
     deduplicator = Deduplicator(f"{tmp_path}/points")

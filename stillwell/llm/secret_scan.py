@@ -153,27 +153,48 @@ def redact_secrets(
         lambda candidate, score: F.when(score >= threshold, mask).otherwise(candidate),
     )
     redacted = F.array_join(F.zip_with("gaps", shown, lambda gap, candidate: F.concat_ws("", gap, candidate)), "")
-    return rows.select(F.inline(F.array(F.col("row").withField(text_column, redacted))))
+    # In a plan that ends in `inline`, Spark's column pruning lets the working columns into the result.
+    return rows.select(F.explode(F.array(F.col("row").withField(text_column, redacted))).alias("row")).select("row.*")
 
 
 def _candidates(text: Column, gaps: Column, path: Column) -> Column:
     """The candidates of a text, which lie between its `gaps`."""
 
-    def describe(candidate: Column, number: Column) -> Column:
-        before, after = F.right(gaps[number], F.lit(CONTEXT)), F.left(gaps[number + 1], F.lit(CONTEXT))
+    def measure(found: Column) -> Column:
+        return found.withField("features", _features(found["candidate"], found["before"], found["after"], path))
+
+    found = let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), lambda matches: _in_context(matches, gaps))
+    return F.when(F.size(gaps) == 1, F.array()).otherwise(F.transform(found, measure))
+
+
+def _in_context(matches: Column, gaps: Column) -> Column:
+    """Each match with the `CONTEXT` characters of the text on either side, other matches included.
+
+    Cutting those from the text would walk it from its start for every match. They are put together from the
+    ends of the nearest stretches instead, each a gap and its match. No match is empty, so `CONTEXT` will do.
+    """
+    width = F.lit(CONTEXT)
+
+    def ends_of(gap: Column, match: Column) -> Column:
+        stretch = F.concat_ws("", gap, match)
+        return F.struct(F.left(stretch, width).alias("head"), F.right(stretch, width).alias("tail"))
+
+    def describe(candidate: Column, number: Column, ends: Column) -> Column:
+        n_earlier = F.least(number, width)
+        earlier = F.array_join(F.slice(ends, number - n_earlier + 1, n_earlier)["tail"], "")
+        later = F.array_join(F.slice(ends, number + 2, width)["head"], "")
         return F.struct(
             number.alias("number"),
             F.length(gaps[number]).alias("gap"),
             candidate.alias("candidate"),
-            before.alias("before"),
-            after.alias("after"),
+            F.right(F.concat(earlier, gaps[number]), width).alias("before"),
+            F.left(later, width).alias("after"),
         )
 
-    def measure(found: Column) -> Column:
-        return found.withField("features", _features(found["candidate"], found["before"], found["after"], path))
-
-    matches = F.when(F.size(gaps) == 1, F.array()).otherwise(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    return F.transform(F.transform(matches, describe), measure)
+    return let(
+        F.zip_with(gaps, matches, ends_of),
+        lambda ends: F.transform(matches, lambda candidate, number: describe(candidate, number, ends)),
+    )
 
 
 def _features(candidate: Column, before: Column, after: Column, path: Column) -> Column:

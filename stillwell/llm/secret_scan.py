@@ -40,11 +40,14 @@ DICTIONARY = """
 EXAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$"
 SETTINGS_PATHS = r"\.env|config|settings|credential|secret|deploy|\.ya?ml$|\.properties$|\.ini$|\.pem$"
 
-_PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    r"(?:[\s\S]{0,8192}?-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*+)"
-)
-_URL_PASSWORD = r"(?<=\w:)[^\s\"'@/:]{4,128}+(?=@\w)"
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
+# The search for a key's end stops where the next key begins and never steps back, so its cost is linear.
+_WHOLE_BODY = rf"(?:[^-]++|(?!-----(?:BEGIN|END) {_KEY_LABEL})-)*+-----END {_KEY_LABEL}"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info): [\w,-]++"
+_KEY_INDENT = rf"[ \t]++(?={_KEY_HEADER}|[A-Za-z0-9+/]*+=*+(?:[\r\n\\\"']|$))"
+_UNENDED_BODY = rf"(?:{_KEY_HEADER}|[A-Za-z0-9+/=]++|\\/|(?:[\r\n]|\\++[rn])(?:{_KEY_INDENT})?)*+"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_BODY}|{_UNENDED_BODY})"
+_URL_PASSWORD = r"(?<=\w:)[^\s\"'@/:]{4,}+(?=@\w)"
 _ASSIGNED_VALUE = r"(?<=[=:] ?[\"']?)(?!//|Bearer )[!-~&&[^\"'`,;:=]]{6,}+={0,2}"
 _LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/.-]*[\w+/-]={0,2}"
 CANDIDATE = "|".join((_PRIVATE_KEY, _URL_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN))

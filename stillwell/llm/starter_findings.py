@@ -55,6 +55,7 @@ class _Examples(random.Random):
                 (credential, self.opaque()),
                 (credential, self.password()),
                 self.choice([("Authorization: Bearer ", self.opaque()), ("postgres://app:", self.password())]),
+                ("postgres://app:", self.characters(self.choice([_HEX, _ALPHANUMERIC]), 16, self.choice([64, 400]))),
             ]
         )
 

@@ -1,6 +1,6 @@
 """Packing documents into training windows by deficit round-robin (Shreedhar and Varghese, 1995)."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,16 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwell.llm.arrays import in_portions, offsets_of, owners, pack, ranges, runs, unpack
-from stillwell.llm.cluster import store
+from stillwell.llm.arrays import as_matrix, in_portions, offsets_of, owners, pack, ranges, runs, unpack
+from stillwell.llm.cluster import Workspace, store
 from stillwell.llm.queues import measure_sections, with_places, with_sections
 from stillwell.llm.tokens import Vocabulary, tokenize
+from stillwell.operators.joins import by_shuffle
 
 _PIECES = (
     "doc_id long, source string, doc_place long, doc_tokens long, start long, length long,"
     " sequence_id long, offset long, ids binary"
 )
 _PORTION_BYTES = 2 << 20
+# So many sources, or groups of sources, take turns in each group of the shared queue.
+_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,7 @@ class DeficitRoundRobin:
 
     def positions(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where in the stream the token at each place of a queue lands."""
-        cycles = _interval(places, self.quanta[queues])
-        positions = places.copy()
-        for other, (total, quantum) in enumerate(zip(self.totals, self.quanta)):
-            positions += np.minimum(_boundary(cycles + (other < queues), quantum), total) * (other != queues)
-        return positions
+        return _merged(queues, places, self.quanta[queues], zip(self.totals, self.quanta))
 
 
 def pack_documents(
@@ -61,9 +60,10 @@ def pack_documents(
 
     Every window holds the sources in the proportion of their `weights`, to within a few tokens, and the error
     never builds up. When a source runs dry the others share its room. Without weights, sources weigh as many
-    tokens as they have and so last equally long; the smallest then share a queue if there are over
-    `max_queues`. Raising `windows_per_cycle` gives longer pieces, with the proportions met over that many
-    windows. Documents are queued in a seeded order that doesn't depend on the input's partitions.
+    tokens as they have and so last equally long. If there are over `max_queues`, the smallest feed one queue
+    through nested round-robins, which hold each of them to its proportion too. Raising `windows_per_cycle`
+    gives longer pieces, with the proportions met over that many windows. Documents are queued in a seeded
+    order that doesn't depend on the input's partitions.
 
     Returns per piece `doc_id`, `source`, `doc_place` (the tokens queued ahead of its document), `doc_tokens`,
     `start` and `length` within the document, `sequence_id`, `offset` within the sequence, and its `ids` as
@@ -83,16 +83,22 @@ def pack_documents(
         F.col(text_column).cast("string").alias("text"),
     )
     tokenized = store(tokenize(texts, vocabulary))
-    queue, schedule = _schedule(tokenized, weights, window * windows_per_cycle, max_queues)
-    rows = with_sections(tokenized.withColumn("queue", queue), tokenized.count())
-    placed = with_places(rows, measure_sections(rows), "doc_id", "source")
+    queue, schedule, n_sharing = _schedule(tokenized, weights, window * windows_per_cycle, max_queues)
+    # Every source is lined up by itself, whichever queue it feeds.
+    line = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    rows = with_sections(tokenized.withColumn("queue", line), tokenized.count())
+    sections, nesting = measure_sections(rows), []
+    if n_sharing > 1:
+        routes = _routes(rows.where(queue == len(schedule.totals) - 1), n_sharing)
+        sections, nesting = sections.join(by_shuffle(routes), "queue", "left"), ["member", "route"]
+    placed = with_places(rows, sections, "doc_id", "source").withColumn("queue", queue)
     dtype = vocabulary.dtype
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "ids", _PORTION_BYTES):
             yield _pieces(batch, schedule, window, dtype)
 
-    return placed.select("doc_id", "source", "queue", "place", "size", "ids").mapInArrow(cut, _PIECES)
+    return placed.select("doc_id", "source", "queue", "place", "size", "ids", *nesting).mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -105,27 +111,85 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 def _schedule(
     tokenized: DataFrame, weights: Mapping[str | None, float] | None, cycle_tokens: int, max_queues: int
-) -> tuple[Column, DeficitRoundRobin]:
-    """The number of each row's queue, and how the queues are served."""
+) -> tuple[Column, DeficitRoundRobin, int]:
+    """The number of each row's queue, how the queues are served, and how many sources share the last."""
     sources = tokenized.groupBy("source").agg(F.sum("size").alias("total"))
     n_named = max_queues - 1 if weights is None else len(weights) + 1
     totals = dict(sources.orderBy(F.desc("total"), "source").limit(n_named).collect())
     if weights is not None and (unweighted := totals.keys() - weights.keys()):
         raise ValueError(f"these sources have no weight: {sorted(map(str, unweighted))}")
-    rest = (sources.agg(F.sum("total")).first()[0] or 0) - sum(totals.values())
+    n_tokens, n_sources = sources.agg(F.sum("total"), F.count("*")).first()
+    rest = (n_tokens or 0) - sum(totals.values())
     sizes = np.array([*totals.values(), rest])
     shares = sizes if weights is None else np.array([*(weights[source] for source in totals), 0])
     numbers = (F.when(F.col("source").eqNullSafe(F.lit(source)), number) for number, source in enumerate(totals))
     schedule = DeficitRoundRobin(sizes, shares / (shares.sum() or 1) * cycle_tokens)
-    return F.coalesce(*numbers, F.lit(len(totals))), schedule
+    return F.coalesce(*numbers, F.lit(len(totals))), schedule, n_sources - len(totals)
+
+
+def _routes(rows: DataFrame, n_sources: int) -> DataFrame:
+    """Put the sources into groups, those into larger groups, and so on until one is left.
+
+    Returns per source its `queue`, its number as `member`, and as `route` the totals of the `_GROUP` members of
+    each group that it lies in, innermost first. That is all a task needs to place the source's tokens.
+    """
+    sources = rows.groupBy("queue").agg(F.sum("size").alias("total")).withColumnRenamed("queue", "name")
+    in_line = sources.withColumns({"queue": F.lit(0), "size": F.lit(1), "draw": F.xxhash64("name")})
+    group = F.expr(f"member DIV {_GROUP}").alias("group")
+    seated = (F.when(F.col("member") % _GROUP == seat, F.col("total")).otherwise(0) for seat in range(_GROUP))
+    totals = F.array(*map(F.sum, seated))
+    with Workspace(rows.sparkSession) as work:
+        in_line = work.store(with_sections(in_line, n_sources))
+        numbered = with_places(in_line, measure_sections(in_line), "name")
+        members = sources = work.store(numbered.selectExpr("name AS queue", "place AS member", "total"))
+        levels = []
+        while _GROUP ** len(levels) < n_sources:
+            groups = members.groupBy(group).agg(totals.alias("route"), F.sum("total").alias("total"))
+            members = work.store(groups.withColumnRenamed("group", "member"))
+            levels.append(members)
+        routes = levels.pop()
+        for level in (*reversed(levels), sources.withColumn("route", F.array())):
+            outer = by_shuffle(routes.selectExpr("member AS group", "route AS outer_route"))
+            joined = level.select("*", group).join(outer, "group")
+            routes = joined.withColumn("route", F.concat("route", "outer_route"))
+        return store(routes.select("queue", "member", "route"))
+
+
+def _stretches(docs: pa.RecordBatch, schedule: DeficitRoundRobin) -> tuple[np.ndarray, ...]:
+    """The parts in which the documents lie in their queues: the document's number, the place and the length."""
+    whole = np.arange(len(docs)), docs["place"].to_numpy(), docs["size"].to_numpy()
+    shares_queue = docs["queue"].to_numpy() == len(schedule.totals) - 1
+    if "route" not in docs.schema.names or not shares_queue.any():
+        return whole
+    document, *parts = _through_groups(docs.filter(shares_queue), schedule.quanta[-1] / schedule.totals[-1])
+    parts = np.flatnonzero(shares_queue)[document], *parts
+    both = [np.concatenate((own[~shares_queue], shared)) for own, shared in zip(whole, parts)]
+    order = np.argsort(both[0], kind="stable")
+    return tuple(column[order] for column in both)
+
+
+def _through_groups(docs: pa.RecordBatch, rate: float) -> tuple[np.ndarray, ...]:
+    """Follow documents along their routes, on which every member sends `rate` of its total per cycle."""
+    members, places, lengths = (docs[name].to_numpy() for name in ("member", "place", "size"))
+    document = np.arange(len(docs))
+    for totals in as_matrix(docs["route"]).T.reshape(-1, _GROUP, len(docs)):
+        members, seats = np.divmod(members, _GROUP)
+        quanta = np.choose(seats, totals) * rate
+        part, places, lengths = _cut(places, lengths, np.maximum(quanta[document], 1))
+        document = document[part]
+        group = ((total[document], total[document] * rate) for total in totals)
+        places = _merged(seats[document], places, quanta[document], group)
+    return document, places, lengths
 
 
 def _pieces(docs: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, dtype: np.dtype) -> pa.RecordBatch:
     queues, places, sizes = (docs[name].to_numpy() for name in ("queue", "place", "size"))
-    document, turn_places, lengths = schedule.turns(queues, places, sizes)
+    document, *parts = _stretches(docs, schedule)
+    part, turn_places, lengths = schedule.turns(queues[document], *parts)
+    document = document[part]
     positions = schedule.positions(queues[document], turn_places)
     # Turns of one document that nothing comes between are one stretch of the stream.
-    heads, _ = runs(document, positions - turn_places)
+    heads, _ = runs(document, positions - offsets_of(lengths)[:-1])
     stretch, positions, lengths = _cut(positions[heads], np.add.reduceat(lengths, heads), np.full(len(heads), window))
     document = document[heads][stretch]
 
@@ -146,6 +210,15 @@ def _pieces(docs: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, dtyp
     )
 
 
+def _merged(queues: np.ndarray, places: np.ndarray, quanta: np.ndarray, served: Iterable[tuple]) -> np.ndarray:
+    """Where places of queues with these `quanta` land, given the total and quantum of each queue that is `served`."""
+    cycles = _interval(places, quanta)
+    positions = places.copy()
+    for other, (total, quantum) in enumerate(served):
+        positions += np.minimum(_boundary(cycles + (other < queues), quantum), total) * (other != queues)
+    return positions
+
+
 def _cut(starts: np.ndarray, sizes: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut ranges at the boundaries of their steps: the range's number, and each part's start and length."""
     first = _interval(starts, steps)

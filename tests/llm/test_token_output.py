@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stillwell.llm import queries
+from stillwell.llm.arrays import owners, ranges
 from stillwell.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
 from stillwell.llm.tokens import Vocabulary, default_vocabulary
 from stillwell.llm.training_shards import (
@@ -42,6 +43,13 @@ def assert_gapless(pieces, window):
     assert all(filled[number] == window for number in range(len(filled) - 1)) and filled[len(filled) - 1] <= window
 
 
+def mixture_errors(stream, window):
+    """The most tokens by which a source misses its share: in one window, and in all windows up to one."""
+    totals, windows = np.bincount(stream), stream[: len(stream) // window * window].reshape(-1, window)
+    errors = np.array([np.bincount(held, minlength=len(totals)) for held in windows]) - totals / len(stream) * window
+    return np.array([np.abs(errors).max(), np.abs(errors.cumsum(axis=0)).max()])
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
 @settings(deadline=None, max_examples=400)
@@ -110,6 +118,27 @@ def test_every_window_has_the_mixture_however_the_input_is_partitioned(spark):
     assert sorted_rows(pack_documents(docs.repartition(7), 64, weights)) == sorted_rows(packed)
 
 
+@pytest.mark.parametrize(("n_sources", "options"), [(300, {}), (23, {"max_queues": 3}), (16, {"max_queues": 1})])
+def test_sources_that_share_a_queue_keep_their_proportions(spark, n_sources, options):
+    sources = [None, "", *(f"site{number}" for number in range(n_sources - 2))]
+    texts = [prose(seed, 10 + seed % 47 + seed % n_sources % 90) for seed in range(600)]
+    docs = documents(spark, texts, sources)
+    packed = pack_documents(docs, 1024, **options)
+    pieces, joined = packed.collect(), defaultdict(list)
+    assert_gapless(pieces, 1024)
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    for piece in pieces:
+        joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert joined == dict(enumerate(map(ids_of, texts)))
+
+    stream = np.repeat([sources.index(piece.source) for piece in pieces], [piece.length for piece in pieces])
+    totals = np.sort(np.bincount(stream))[::-1]
+    positions = DeficitRoundRobin(totals, totals / totals.sum() * 1024).positions(owners(totals), ranges(0, totals))
+    with_own_queues = owners(totals)[np.argsort(positions)]
+    assert (mixture_errors(stream, 1024) <= mixture_errors(with_own_queues, 1024)).all()
+    assert sorted_rows(pack_documents(docs.repartition(7), 1024, **options)) == sorted(map(tuple, pieces), key=repr)
+
+
 def test_a_source_without_a_weight_is_refused(spark):
     with pytest.raises(ValueError, match="books"):
         pack_documents(documents(spark, ["a", "b"]), weights={"web": 1})

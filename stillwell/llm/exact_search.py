@@ -15,7 +15,9 @@ from stillwell.scratch import checkpoint_and_measure
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 # Below this squared length, no inner product or bound leaves 64 bits.
 _LONGEST_SQUARED = 2.0**62
-_NO_SCORE = -np.iinfo(np.int64).max
+_SCORES = np.iinfo(np.int64)
+_NO_SCORE = -_SCORES.max
+_OVERFLOW = "the score of query %s and vector %s overflows 64 bits"
 _BOUNDS_AT_ONCE = 1 << 21
 _READS_AT_ONCE = 16
 # Further pairs of blocks share a task, one after the other.
@@ -108,8 +110,9 @@ def top_inner_products(
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    A vector takes no part if it is null, has a null or non-finite component, or is so long that its scores
-    could overflow 64 bits. Only vectors with equally many components are compared; zero and empty ones score
+    A vector takes no part if it is null or has a null or non-finite component. All others are scored exactly,
+    however long. The search fails if a score that belongs in the result doesn't fit 64 bits, or scale * x
+    doesn't fit a double. Only vectors with equally many components are compared; zero and empty ones score
     0. Rows without an id are left out, and of several vectors under one id the least counts. Other columns
     are ignored, and an empty table on either side gives an empty result.
     """
@@ -117,7 +120,7 @@ def top_inner_products(
         raise ValueError("k must be positive, and bits from 1 to 8")
     ship_library(table.sparkSession)
     (queries, query_size), (table, table_size) = (
-        checkpoint_and_measure(_as_integers(side, scale, id_column, vector_column), F.sum("dimension"), store=store)
+        checkpoint_and_measure(_usable(side, id_column, vector_column), F.sum("dimension"), store=store)
         for side in (queries, table)
     )
     n_blocks = {
@@ -128,23 +131,59 @@ def top_inner_products(
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asked) or not len(held):
             return _HITS.empty_table()
-        file = ApproximationFile(held["vec_id"].to_numpy(), as_matrix(held["vector"]), bits)
-        return file.search(asked["vec_id"].to_numpy(), as_matrix(asked["vector"]).astype(np.int64), k, skip_own)
+        (query_ids, wanted, long_query), (ids, vectors, is_long) = (_as_integers(side, scale) for side in (asked, held))
+        short_ids, short_queries = query_ids[~long_query], wanted[~long_query]
+        hits = [_search_long(query_ids[long_query], wanted[long_query], ids, vectors, k, skip_own)]
+        if is_long.any():
+            hits.append(_search_long(short_ids, short_queries, ids[is_long], vectors[is_long], k, skip_own))
+        if len(short_ids) and not is_long.all():
+            file = ApproximationFile(ids[~is_long], vectors[~is_long].astype(np.int32), bits)
+            hits.append(file.search(short_ids, short_queries.astype(np.int64), k, skip_own))
+        return pa.concat_tables(hits)
 
     meetings = _dealt(queries, "query_block", "table_block", n_blocks)
     hits = meetings.cogroup(_dealt(table, "table_block", "query_block", n_blocks)).applyInArrow(
         search, "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_low = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+    return best.withColumn("score", F.coalesce("score", too_low))
+
+
+def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    rows = finite_vectors(table, id_column, vector_column).where(F.isnotnull("vector"))
+    return rows.withColumn("dimension", F.size("vector"))
+
 
+@np.errstate(over="ignore")
+def _as_integers(rows: pa.Table, scale: float) -> tuple[np.ndarray, ...]:
+    """The ids, the vectors as whole numbers in doubles, and which are too long for an `ApproximationFile`."""
+    vectors = np.floor(as_matrix(rows["vector"]).astype(np.float64) * scale)
+    return rows["vec_id"].to_numpy(), vectors, np.square(vectors).sum(axis=1) >= _LONGEST_SQUARED
 
-def _as_integers(table: DataFrame, scale: float, id_column: str, vector_column: str) -> DataFrame:
-    rows = finite_vectors(table, id_column, vector_column)
-    scaled = F.transform("vector", lambda component: F.floor(component.cast("double") * scale))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    short_enough = rows.withColumn("vector", scaled).where(squared < _LONGEST_SQUARED)
-    return short_enough.select("vec_id", F.col("vector").cast("array<int>"), F.size("vector").alias("dimension"))
+
+@np.errstate(over="ignore", invalid="ignore")
+def _search_long(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own: bool
+) -> pa.Table:
+    """The `k` best hits of each query. Rows that doubles can't rule out are scored in unbounded integers.
+
+    A score below the 64-bit range is null and so ranks last, since hits from other blocks may still displace it.
+    """
+    hits, exact = [], np.frompyfunc(int, 1, 1)
+    for query_id, query in zip(query_ids.tolist(), queries):
+        rows = np.flatnonzero((ids != query_id) | (not skip_own))
+        if len(rows) > k:
+            middle = (vectors @ query)[rows]
+            margin = (np.abs(vectors) @ np.abs(query))[rows] * (len(query) + 2) * np.finfo(np.float64).eps
+            worst = np.where(np.isfinite(margin), middle - margin, -np.inf)
+            rows = rows[~np.isfinite(margin) | (middle + margin >= np.partition(worst, -k)[-k])]
+        for distance, vec_id in sorted(zip(-exact(vectors[rows]) @ exact(query), ids[rows].tolist()))[:k]:
+            if (score := -distance) > _SCORES.max:
+                raise OverflowError(_OVERFLOW % (query_id, vec_id))
+            hits.append({"query_id": query_id, "vec_id": vec_id, "score": score if score >= _SCORES.min else None})
+    return pa.Table.from_pylist(hits, _HITS)
 
 
 def _dealt(rows: DataFrame, own: str, other: str, n_blocks: dict[str, int]) -> GroupedData:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from stillwell.llm.exact_search import ApproximationFile, top_inner_products
 from stillwell.llm.pivot_index import PivotIndex, near_duplicate_vectors
@@ -91,7 +92,7 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark, block_components):
     rng = np.random.default_rng(3)
     usable = rng.standard_normal((300, 8)).astype(np.float32).tolist()
     usable += [usable[0]] * 150 + [[0.0] * 8] * 3 + [[2.0**20] * 8, [1.0, -0.001], [0.5, 2.0], [], []]
-    vectors = [*usable, *UNUSABLE, [1e30] * 8, usable[1], usable[2]]
+    vectors = [*usable, *UNUSABLE, usable[1], usable[2]]
     table = embeddings(spark, vectors, [*range(len(vectors) - 2), 1, None])
     integers = {row: [math.floor(256 * x) for x in vector] for row, vector in enumerate(usable)}
     queries = {row: vector for row, vector in integers.items() if row % 5 == 0 or row > 450}
@@ -99,6 +100,24 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark, block_components):
     assert sorted(found.collect()) == best_of_all_pairs(queries, integers, 5)
 
 
+@pytest.mark.parametrize("block_components", [1 << 21, 30])
+def test_long_vectors_are_scored_exactly(spark, block_components):
+    vectors = [[*vector, 0.0, 0.0] for vector in np.random.default_rng(5).uniform(0.1, 1, (40, 2)).tolist()]
+    vectors += [[2.0**24, 0.0, 0.0, 0.0], [0.01, 2.0**40, 0.0, 0.0], [2.0, 0.01, 1e30, -1e30], [3.0, 0.01, 1e30, 1e30]]
+    vectors = np.array([*vectors, [-1e30, -1e30, 0.0, 0.0]], np.float32).tolist()
+    table = embeddings(spark, vectors)
+    integers = {row: [math.floor(256 * x) for x in vector] for row, vector in enumerate(vectors)}
+    found = top_inner_products(table.where("vec_id < 44"), table, block_components=block_components)
+    assert sorted(found.collect()) == best_of_all_pairs({row: integers[row] for row in range(44)}, integers, 5)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30, 2.0**44])
+def test_a_hit_whose_score_overflows_is_an_error(spark, component):
+    table = embeddings(spark, [[1.0] * 8, [component] * 8])
+    with pytest.raises(PySparkException, match="query 0 and vector 1 overflows 64 bits"):
+        top_inner_products(table.where("vec_id = 0"), table).collect()
+
+
 @given(st.integers(0, 10**6), st.integers(1, 90), st.sampled_from([1, 3, 10**9]), st.integers(1, 8), st.integers(1, 20))
 @settings(deadline=None)
 def test_an_approximation_file_never_misses(seed, n_rows, largest, bits, k):

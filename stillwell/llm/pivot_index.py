@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import combinations_with_replacement, product
 
@@ -30,10 +30,12 @@ class PivotIndex:
     """A vector is described by its `nearest` pivots in order, and entered in the lists of the first `listed`.
 
     Two vectors in one list are candidates if their descriptions have `shared` pivots in common. The pivots
-    are seeded random directions, so the chance of finding a pair depends only on its angle: with the defaults
-    it is over 95% at a cosine of 0.9. Lower thresholds need more lists. A list of more than `tile_vectors`
-    is cut into tiles; by default that is twice the mean length of a list. The lists are worked off in
-    `passes`, so that only `listed / passes` copies of the vectors are on disk at a time.
+    are seeded random directions, so the chance of finding a pair depends on its angle and on the number of
+    pivots, which follows the size of the table. The settings are those for the fewest pivots, and `scaled_to`
+    raises them for more: with the defaults the chance stays over 99% at a cosine of 0.9. Lower thresholds need
+    more lists. A list of more than `tile_vectors` is cut into tiles; by default that is twice the mean length
+    of a list. The lists are worked off in `passes`, so that only `listed / passes` copies of the vectors are on
+    disk at a time.
     """
 
     nearest: int = 24
@@ -49,6 +51,12 @@ class PivotIndex:
         if self.passes < 1:
             raise ValueError("there must be at least one pass")
 
+    def scaled_to(self, n_pivots: int) -> "PivotIndex":
+        """The index that misses as few pairs with `n_pivots`: 64 times the pivots take twice the lists."""
+        growth = (n_pivots / _LEAST_PIVOTS) ** (1 / 6)
+        nearest, listed = (min(round(count * growth), _LEAST_PIVOTS - 1) for count in (self.nearest, self.listed))
+        return replace(self, nearest=nearest, listed=listed, passes=math.ceil(self.passes * listed / self.listed))
+
     def describe(self, vectors: np.ndarray, n_pivots: int) -> np.ndarray:
         """The numbers of each vector's nearest pivots, nearest first."""
         distances = -_unit(vectors).astype(np.float32) @ _pivots(self.seed, n_pivots, vectors.shape[1])
@@ -78,7 +86,7 @@ def near_duplicate_vectors(
     """
     ship_library(table.sparkSession)
     with Workspace(table.sparkSession) as work:
-        members, originals, tiles = _build_index(finite_vectors(table, id_column, vector_column), index, work)
+        index, members, originals, tiles = _build_index(finite_vectors(table, id_column, vector_column), index, work)
         found = union_all(work.store(_links_of_pass(tiles, index, threshold, turn)) for turn in range(index.passes))
 
         counts = found.groupBy("original").agg(F.sum("n_links").alias("n_links"))
@@ -93,8 +101,10 @@ def near_duplicate_vectors(
         )
 
 
-def _build_index(rows: DataFrame, index: PivotIndex, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's `fingerprint`; each fingerprint's `original` and number of `copies`; and the originals' lists.
+def _build_index(
+    rows: DataFrame, index: PivotIndex, work: Workspace
+) -> tuple[PivotIndex, DataFrame, DataFrame, DataFrame]:
+    """The scaled index; each row's `fingerprint`; each fingerprint's `original` and `copies`; and the originals' lists.
 
     Only the lists carry vectors, so everything after the comparison moves a few numbers per row.
     """
@@ -110,10 +120,11 @@ def _build_index(rows: DataFrame, index: PivotIndex, work: Workspace) -> tuple[D
         vectors = rows.select(F.col("vec_id").alias("original"), "vector", F.size("vector").alias("dimension"))
         distinct = by_shuffle(vectors).join(originals.drop("fingerprint"), "original")
         n_pivots = min(max(4 * math.isqrt(n_vectors), _LEAST_PIVOTS), _MOST_PIVOTS)
+        index = index.scaled_to(n_pivots)
         schema = StructType(list(distinct.schema)).add("pivots", ArrayType(IntegerType()))
         described = work.store(distinct.mapInArrow(lambda batches: _describe(index, n_pivots, batches), schema))
     tile_vectors = index.tile_vectors or max(2 * n_vectors * index.listed // n_pivots, 256)
-    return members, originals, _tile_pairs(described, index, tile_vectors)
+    return index, members, originals, _tile_pairs(described, index, tile_vectors)
 
 
 def _links_of_pass(tiles: DataFrame, index: PivotIndex, threshold: float, turn: int) -> DataFrame:

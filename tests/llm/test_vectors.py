@@ -74,6 +74,25 @@ def test_recall_holds_with_the_most_pivots():
     assert np.mean(met) > 0.95
 
 
+@pytest.mark.parametrize("n_pivots", [256, 2048, 16_384])
+def test_recall_does_not_fall_as_the_pivots_grow(n_pivots):
+    rng, index = np.random.default_rng(6), PivotIndex().scaled_to(n_pivots)
+    base = rng.standard_normal((3000, 64))
+    pairs = zip(index.describe(base, n_pivots).tolist(), index.describe(at_cosine(rng, base, 0.9), n_pivots).tolist())
+    met = [len({*a} & {*b}) >= index.shared and bool({*a[: index.listed]} & {*b[: index.listed]}) for a, b in pairs]
+    assert np.mean(met) >= 0.999 and index.listed / index.passes <= 2
+
+
+def test_a_larger_table_links_the_pairs_that_unscaled_lists_miss(spark):
+    rng, index = np.random.default_rng(7), PivotIndex()
+    base = rng.standard_normal((8192, 64)).astype(np.float32)
+    near = at_cosine(rng, base, 0.9001).astype(np.float32)
+    lists = (index.describe(side, 512)[:, : index.listed].tolist() for side in (base, near))
+    apart = {row for row, (ours, theirs) in enumerate(zip(*lists)) if not {*ours} & {*theirs}}
+    found = near_duplicate_vectors(embeddings(spark, np.concatenate((base, near)).tolist()))
+    assert found.where(found.vec_id.isin(apart) & (found.n_links == 1)).count() > 0
+
+
 def test_odd_vectors_link_with_nothing(spark):
     vectors = [*UNUSABLE, [], [], [0.0] * 3, [-0.0] * 3, [1.0] * 2, [1.0] * 3, [3e38] * 3, [3e38] * 3, [1.0] * 3]
     found = near_duplicate_vectors(embeddings(spark, vectors, [*range(12), 11, None]))

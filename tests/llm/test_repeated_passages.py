@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from dataclasses import replace
 from itertools import groupby
 
 import numpy as np
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from stillwell.llm import queries
 from stillwell.llm.fm_index import FMIndex
 from stillwell.llm.passages import Search, ShardedCorpus, Sharding
-from stillwell.llm.repeat_groups import find_repeat_groups, maximal_repeats, remove_repeated_bytes
+from stillwell.llm.repeat_groups import BYTE_SHARDING, find_repeat_groups, maximal_repeats, remove_repeated_bytes
 from stillwell.llm.substring_dedup import _match_earlier_text, remove_repeated_words
 from stillwell.llm.units import Bytes, Words
 from tests.llm.corpora import documents, odd_texts, prose, sorted_rows, with_clashing_columns, words_of
@@ -98,6 +99,23 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(spark):
         assert len(sizes) > 12 and max(sizes) < sum(sizes) / 5
 
 
+def test_a_shared_phrase_of_just_over_half_a_window_sends_no_text_to_the_shards(spark):
+    # Made-up noise around one phrase.
+    rng, letters = random.Random(2), "abcdefghijklmnopqrstuvwxyz"
+    noise = ["".join(rng.choices(letters, k=120)) for _ in range(100)]
+    docs = documents(spark, [f"{text[:60]} at the foot of the old mill {text[60:]}" for text in noise])
+    corpus = ShardedCorpus(docs, Search(Bytes, 50, _match_earlier_text, BYTE_SHARDING), "doc_id", "text")
+    assert corpus.searches()[0].count().collect() == []
+
+
+@BOTH
+def test_passes_find_the_same_windows_and_keep_only_their_spans(spark, remove, expected):
+    texts = odd_texts()
+    cleaned = remove(documents(spark, texts), sharding=replace(SPLINTERED, folds=3, passes=3, blocks_at_once=1))
+    assert len({file.rpartition("/")[0] for file in cleaned.inputFiles()}) == 3
+    assert result_rows(cleaned) == expected(enumerate(texts))
+
+
 def test_the_texts_are_scanned_and_shuffled_once(spark, small_tables):
     docs = queries.read_corpus_table(spark, small_tables, "documents")
     cleaned = remove_repeated_bytes(docs, sharding=Sharding(block_bytes=50_000, stretch=1000))

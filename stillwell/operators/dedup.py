@@ -12,9 +12,10 @@ from pyspark.sql.types import TimestampNTZType
 
 from stillwell.functions.clock import clock_micros, micros
 from stillwell.operators.joins import Weighed, lookup
+from stillwell.operators.lanes import Lanes
 from stillwell.operators.rows import by_key, compute_once, first_per_key, union_all
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, LOG_ORDER
-from stillwell.scratch import checkpoint_and_measure, successive_tables
+from stillwell.scratch import checkpoint, checkpoint_and_measure, successive_tables
 
 # The horizon reaches half of this span to either side of a kept row.
 SPAN = timedelta(hours=48)
@@ -97,7 +98,9 @@ def kept_per_span(
         # Only rows with a new copy are shuffled. They go first.
         earlier = kept_before.withColumns({"_hash": fingerprint, "_new": F.lit(False)})
         present = Weighed(sizes, n_identities * _BYTES_PER_COUNT)
-        rows = union_all([rows, lookup(earlier, present, ["_hash"], "left_semi", salts=1)])
+        earlier = lookup(earlier, present, ["_hash"], "left_semi", salts=1)
+        # Each size of group reads the rows anew, which would repeat this join.
+        rows = union_all([rows, checkpoint(earlier) if n_large else earlier])
 
     at = clock_micros(F.col(time)) if isinstance(df.schema[time].dataType, TimestampNTZType) else F.unix_micros(time)
     since = F.coalesce(memory_start or F.lit(None), F.lit(_ALWAYS))
@@ -108,7 +111,8 @@ def kept_per_span(
     def rows_by_size(condition: Column, count: int, how: str = "left_semi") -> DataFrame:
         return lookup(rows, Weighed(sizes.where(condition), count * _BYTES_PER_COUNT), ["_hash"], how)
 
-    gathered = _gather_few(rows_by_size(is_large, n_large, "left_anti") if n_large else rows, identity, copy)
+    few = rows_by_size(is_large, n_large, "left_anti") if n_large else rows
+    gathered = _gather_few(Lanes(df, identity[:-1] or identity).deal(few, identity), identity, copy)
     if n_large > n_crowded:
         large = rows_by_size(is_large & ~is_crowded, n_large - n_crowded).groupBy(*identity)
         gathered = gathered.unionByName(large.agg(F.sort_array(F.collect_list(copy)).alias("_copies")))
@@ -122,11 +126,10 @@ def kept_per_span(
 
 def _gather_few(rows: DataFrame, identity: Sequence[str], copy: Column) -> DataFrame:
     # Most identities have one row, so one sort gathers them faster than a partial and a final aggregation.
-    in_order = Window.partitionBy("_hash", *identity).orderBy("_copy")
+    in_order = Window.partitionBy("_lane", "_hash", *identity).orderBy("_copy")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.repartition("_hash")
-        .withColumn("_copy", copy)
+        rows.withColumn("_copy", copy)
         .withColumns({"_copies": F.collect_list("_copy").over(whole), "_place": F.row_number().over(in_order)})
         .where("_place = 1")
         .select(*identity, "_copies")

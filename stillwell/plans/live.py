@@ -21,6 +21,7 @@ from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT, POINT_COLU
 from stillwell.scratch import checkpoint
 from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset, replay_output
 from stillwell.sources.sinks import read_stored, write_table
+from stillwell.sources.sized_jobs import sized_by
 from stillwell.sources.tables import (
     DELIMITED_TABLES,
     JSON_TABLES,
@@ -139,6 +140,7 @@ def hold_readings_for_stations(
     return _points_by_start(spark, output, *last_batches)
 
 
+@sized_by("point_log", *RAW_TABLES)
 def start_live_from_history(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None, history: str | None = None
 ) -> DataFrame:

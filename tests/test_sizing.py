@@ -5,17 +5,29 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stillwell.schemas import POINT
+from stillwell.operators.dedup import dedup_within_horizon
+from stillwell.plans import live
+from stillwell.schemas import ARRIVAL_ORDER, POINT
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.message_tables import append_messages, read_messages
 from stillwell.sources.tables import stream_feeds
 from stillwell.streaming.live import start_application
 from tests.build import frame, point, reading_line, station_line, values
+from tests.sizes import assert_tasks_follow_the_input
+
+JOBS = [
+    live.start_live_from_history,
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tasks_follow_the_input(spark, job, small_tables, settings, monkeypatch):
+    assert_tasks_follow_the_input(spark, job, small_tables, settings, monkeypatch)
 
 
 @pytest.fixture
 def tasks_of_twenty_rows(settings):
-    settings({TASK_SETTING: "320"})
+    settings({TASK_SETTING: "320", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def plan_of(df):
@@ -46,3 +58,21 @@ def test_forwarded_points_come_from_a_table_that_is_released(spark, inbox):
     start_application(stream_feeds(spark, inbox.path), inbox.output, inbox.progress, forward=forward).awaitTermination()
     assert levels == [7]
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
+def resent_points(spark):
+    """Twelve calm stations with four readings and a busy one with forty, all sent again with another level."""
+    readings = [(f"Calm{number}", hour) for number in range(12) for hour in range(4)]
+    readings += [("Busy", hour / 10) for hour in range(40)]
+    return frame(spark, POINT, [point(*reading, level, at=4 + level) for level in (2.0, 1.0) for reading in readings])
+
+
+def assert_only_the_busy_station_is_spread(kept, level=1.0):
+    rows = values(kept.withColumn("task", F.spark_partition_id()), "station_key", "task", "measurement")
+    assert [row[2] for row in rows] == [level] * 88
+    stations = [station for station, _, _ in set(rows)]
+    assert {station for station in stations if stations.count(station) > 1} == {"BUSY"}
+
+
+def test_the_horizon_rule_keeps_calm_stations_together(spark, tasks_of_twenty_rows):
+    assert_only_the_busy_station_is_spread(dedup_within_horizon(resent_points(spark), order=ARRIVAL_ORDER))

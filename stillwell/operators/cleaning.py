@@ -1,5 +1,6 @@
 """From readings to points: the freshness limit, the station lookup and the verdict on each reading."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +10,16 @@ from pyspark.sql import functions as F
 from stillwell.functions.clock import clock_micros, micros, zone_clock
 from stillwell.operators.joins import join_as_of, lookup
 from stillwell.operators.rows import first_per_key
-from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, JSON, POINT_COLUMNS, STATION, STATION_FACTS, VERSION_ORDER
+from stillwell.schemas import (
+    ARRIVAL_ORDER,
+    IDENTITY,
+    JSON,
+    POINT_COLUMNS,
+    SENDER,
+    STATION,
+    STATION_FACTS,
+    VERSION_ORDER,
+)
 
 MAX_AGE = timedelta(hours=8)
 # A reading dated further ahead of its arrival than this comes from a logger with a wrong clock.
@@ -96,9 +106,19 @@ def point_name() -> Column:
     return F.coalesce("name", "station.name")
 
 
-def clean_points(readings: DataFrame, stations: DataFrame, freshness: Freshness = ON_ARRIVAL) -> DataFrame:
-    """The first arrival of every valid reading, against a table of current stations."""
+def clean_points(
+    readings: DataFrame,
+    stations: DataFrame,
+    freshness: Freshness = ON_ARRIVAL,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The first arrival of every valid reading, against a table of current stations.
+
+    Given a way to `store` the valid readings, it keeps each station's together, which shrinks later shuffles.
+    """
     candidates = valid_points(with_current_station(keep_fresh(readings, freshness), stations))
+    if store:
+        return first_per_key(store(candidates), IDENTITY, ARRIVAL_ORDER, together=SENDER)
     return first_per_key(candidates, IDENTITY, ARRIVAL_ORDER)
 
 

@@ -7,7 +7,7 @@ what they take when scattered, in this shuffle and in every shuffle and file aft
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stillwell.sizing import task_rows
@@ -17,7 +17,7 @@ class Lanes:
     """The groups of `df` by the columns `together`, counted in one pass. A group of over half a task is crowded."""
 
     def __init__(self, df: DataFrame, together: Sequence[str]) -> None:
-        self._group = F.xxhash64(*together)
+        self._together, self._group = together, F.xxhash64(*together)
         per_task = task_rows(df.sparkSession)
         sizes = df.groupBy(self._group.alias("group")).count()
         too_large = F.collect_set(F.when(2 * F.col("count") > per_task, F.col("group")))
@@ -35,3 +35,7 @@ class Lanes:
         if self._n_tasks > df.sparkSession.sparkContext.defaultParallelism:
             return laned.repartition(self._n_tasks, "_lane")
         return laned.repartition("_lane")
+
+    def by_key(self, key: Sequence[str]) -> WindowSpec:
+        """A window per `key` of dealt rows. The columns that differ within a lane are compared first."""
+        return Window.partitionBy("_lane", *sorted(key, key=lambda name: name in self._together))

@@ -10,13 +10,14 @@ from stillwell.operators.cleaning import clean_points
 from stillwell.operators.maintenance import held_readings, rejects_on_arrival
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
-from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER
-from stillwell.scratch import new_folder
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER, SENDER
+from stillwell.scratch import new_folder, temporary_tables
 from stillwell.sources import folders, point_tables
 from stillwell.sources.point_tables import BY_ARRIVAL
 from stillwell.sources.replay import even_cuts, increments
 from stillwell.sources.sinks import compacted, write_table
-from stillwell.sources.tables import read_feeds, read_table
+from stillwell.sources.sized_jobs import sized_by
+from stillwell.sources.tables import RAW_TABLES, read_feeds, read_table
 
 # The day on which summer time ended. Its repeated hour makes it the likeliest to need another look.
 CLOCK_CHANGE_DAY = date(2024, 10, 27)
@@ -32,6 +33,7 @@ def backfill_feeds(
     return point_tables.backfill(spark, feeds, output, first_day=redo_day, last_day=redo_day)
 
 
+@sized_by("point_log", *RAW_TABLES)
 def merge_new_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the point log's readings, then insert the newly cleaned ones that the table doesn't hold yet.
 
@@ -39,11 +41,12 @@ def merge_new_points(spark: SparkSession, data_dir: str, output: str | None = No
     """
     output = output or new_folder(spark, "merged-points")
     identified = read_table(spark, data_dir, "point_log").dropna(subset=IDENTITY)
-    history = first_per_key(identified, IDENTITY, ARRIVAL_ORDER)
+    history = first_per_key(identified, IDENTITY, ARRIVAL_ORDER, together=SENDER)
     point_tables.merge_new_points(history.withColumn("origin", F.lit("stored")), output)
     feeds = read_feeds(spark, data_dir)
-    cleaned = clean_points(feeds.readings, current_stations(feeds.versions))
-    return point_tables.merge_new_points(cleaned.withColumn("origin", F.lit("inserted")), output)
+    with temporary_tables(spark) as store:
+        cleaned = clean_points(feeds.readings, current_stations(feeds.versions), store=store)
+        return point_tables.merge_new_points(cleaned.withColumn("origin", F.lit("inserted")), output)
 
 
 def upsert_corrected_points(

@@ -20,6 +20,7 @@ VERSION_ORDER = ("ingest_ts", "seq")
 STATION = ("feed", "station_ref")
 # Two points are copies of one reading if these are equal. The measurement plays no part.
 IDENTITY = ("feed", "name", "record_time")
+SENDER = ("feed", "name")
 SERIES = ("feed", "station_key")
 
 POINT_COLUMNS = ("feed", "station_key", "name", "record_time", "measurement", *STATION_FACTS, *ARRIVAL_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.maintenance import points_as_published, refresh_station_facts, retry_held
-from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, IDENTITY, LOG_ORDER, POINT
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, IDENTITY, LOG_ORDER, POINT, SENDER
 from stillwell.scratch import checkpoint
 from stillwell.sources import folders
 from stillwell.sources.claims import INCOMING
@@ -87,7 +87,7 @@ def retry_quarantine(quarantine: str, recovered: str, stations: DataFrame) -> Da
 
 def merge_new_points(points: DataFrame, path: str) -> DataFrame:
     """Insert the unique `points` whose identity the table at `path` lacks, and return the table."""
-    insert_missing(_with_record_date(points), path, IDENTITY, BY_RECORD)
+    insert_missing(_with_record_date(points), path, IDENTITY, BY_RECORD, together=SENDER)
     return read_stored(points.sparkSession, path, points.schema)
 
 

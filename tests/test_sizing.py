@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillwell.operators.dedup import dedup_within_horizon
-from stillwell.plans import live
-from stillwell.schemas import ARRIVAL_ORDER, POINT
+from stillwell.operators.rows import first_per_key, last_per_key
+from stillwell.plans import live, maintenance
+from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.message_tables import append_messages, read_messages
+from stillwell.sources.sinks import insert_missing, read_stored
 from stillwell.sources.tables import stream_feeds
 from stillwell.streaming.live import start_application
 from tests.build import frame, point, reading_line, station_line, values
@@ -17,6 +19,7 @@ from tests.sizes import assert_tasks_follow_the_input
 
 JOBS = [
     live.start_live_from_history,
+    maintenance.merge_new_points,
 ]
 
 
@@ -76,3 +79,20 @@ def assert_only_the_busy_station_is_spread(kept, level=1.0):
 
 def test_the_horizon_rule_keeps_calm_stations_together(spark, tasks_of_twenty_rows):
     assert_only_the_busy_station_is_spread(dedup_within_horizon(resent_points(spark), order=ARRIVAL_ORDER))
+
+
+@pytest.mark.parametrize(("pick", "level"), [(first_per_key, 1.0), (last_per_key, 2.0)])
+def test_one_row_per_key_with_calm_stations_together(spark, tasks_of_twenty_rows, pick, level):
+    assert_only_the_busy_station_is_spread(pick(resent_points(spark), IDENTITY, ARRIVAL_ORDER, together=SENDER), level)
+
+
+def test_inserting_by_station_adds_what_an_anti_join_would(spark, tmp_path, tasks_of_twenty_rows):
+    def points(level, hours):
+        readings = [*(("Busy", hour) for hour in hours), ("Calm", 0), ("Calm", level), (None, 0)]
+        return frame(spark, POINT, [point(*reading, level) for reading in readings])
+
+    path, old, new = str(tmp_path / "points"), points(1.0, range(15)), points(2.0, range(10, 25))
+    for rows in (old, new):
+        insert_missing(rows, path, IDENTITY, ["feed"], together=SENDER)
+    expected = old.unionByName(new.join(old, list(IDENTITY), "left_anti"))
+    assert values(read_stored(spark, path, POINT)) == values(expected)

@@ -62,8 +62,9 @@ def points_to_records(points: DataFrame, topic_of_feed: Mapping[str, str]) -> Da
     """Points as records for their feed's topic: the station key and a JSON object, both in UTF-8.
 
     A broker keeps order only for one sender, so each key's records come from one task, in order of arrival.
+    They follow each other directly, which lets the sender compress what they have in common.
     """
-    in_order = points.repartition(*SERIES).sortWithinPartitions(*ARRIVAL_ORDER)
+    in_order = points.repartition(*SERIES).sortWithinPartitions(*SERIES, *ARRIVAL_ORDER)
     topics = F.create_map(*(F.lit(text) for pair in topic_of_feed.items() for text in pair))
     return encode_points(in_order).select(
         topics[F.col("feed")].alias("topic"),

@@ -17,6 +17,8 @@ from stillwell.sources.tables import read_table, table_path
 
 # Unless told otherwise, a log is cut into slices of about this size, and into two at least.
 SLICE_BYTES_PER_CORE = 64 << 20
+# Up to this many slices, a task can write a file for each without the files getting tiny.
+_FEW_SLICES = 16
 
 
 def arrival_position() -> Column:
@@ -59,12 +61,14 @@ class Replay:
         self._slices = len(cuts) + 1
         listed = F.expr(f"CAST(array({', '.join(f'{cut}L' for cut in cuts)}) AS ARRAY<BIGINT>)")
         number = F.size(F.filter(listed, lambda cut: position >= cut))
-        # A slice ends as one file per core at most, however its rows are scattered over the input.
-        lane = F.pmod(F.hash("*"), F.lit(self._spark.sparkContext.defaultParallelism))
+        cores = self._spark.sparkContext.defaultParallelism
 
         def stage(name: str) -> None:
-            sliced = tables[name].withColumns({"slice": number, "lane": lane}).repartition("slice", "lane")
-            sliced.drop("lane").write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
+            sliced = tables[name].withColumn("slice", number)
+            if self._slices > _FEW_SLICES or tables[name].rdd.getNumPartitions() <= cores:
+                # A slice ends as one file per core at most, however its rows are scattered over the input.
+                sliced = sliced.repartition("slice", F.pmod(F.hash(*tables[name].columns), F.lit(cores)))
+            sliced.write.partitionBy("slice").parquet(f"{self._waiting}/{name}")
             folders.create(self._spark, f"{self.inbox}/{name}")
 
         concurrently(self._spark, *(partial(stage, name) for name in tables))

@@ -1,5 +1,6 @@
 """What keeps time, disk and memory in proportion to the input."""
 
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,9 @@ from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.plans import live, maintenance
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
+from stillwell.sources.broker import points_to_records
 from stillwell.sources.message_tables import append_messages, read_messages
+from stillwell.sources.replay import Replay
 from stillwell.sources.sinks import insert_missing, read_stored
 from stillwell.sources.tables import stream_feeds
 from stillwell.streaming.live import start_application
@@ -96,3 +99,17 @@ def test_inserting_by_station_adds_what_an_anti_join_would(spark, tmp_path, task
         insert_missing(rows, path, IDENTITY, ["feed"], together=SENDER)
     expected = old.unionByName(new.join(old, list(IDENTITY), "left_anti"))
     assert values(read_stored(spark, path, POINT)) == values(expected)
+
+
+def test_a_log_of_many_parts_is_replayed_without_a_shuffle(spark):
+    with Replay({"log": spark.range(120, numPartitions=12)}, F.col("id"), [60]) as replay:
+        assert list(replay) == [0, 1]
+        files = spark.read.parquet(f"{replay.inbox}/log/*").groupBy(F.col("_metadata.file_path"))
+        extents = files.agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        assert values(extents, "first", "last") == [(first, first + 9) for first in range(0, 120, 10)]
+
+
+def test_the_records_of_a_key_are_sent_in_one_stretch(spark):
+    points = frame(spark, POINT, [point(name, hour) for hour in range(3) for name in "ABCDEF"])
+    keys = [bytes(row.key) for row in points_to_records(points, {"delimited": "points"}).collect()]
+    assert [len(list(stretch)) for _, stretch in groupby(keys)] == [3] * 6

@@ -67,7 +67,9 @@ def with_current_station(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def with_station_on_arrival(readings: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the struct `station` as it was at the reading's `ingest_ts`; null if unknown or deleted then."""
     station = F.when(~F.col("deleted"), _station())
-    return join_as_of(readings, versions.select(*STATION, *VERSION_ORDER, station.alias("station")), STATION)
+    versions = versions.select(*STATION, *VERSION_ORDER, station.alias("station"))
+    # The text tells 0 from -0, which compare as equal.
+    return join_as_of(readings, versions, STATION, content=F.struct("station", F.to_json("station")))
 
 
 def with_reject_reason(readings: DataFrame) -> DataFrame:

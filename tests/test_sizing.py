@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stillwell.operators.cleaning import with_station_on_arrival
 from stillwell.operators.dedup import dedup_within_horizon
+from stillwell.operators.feeds import RawFeeds
+from stillwell.operators.joins import BROADCAST_SETTING
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.plans import live, maintenance
-from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, POINT, SENDER
+from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, MESSAGE, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.broker import points_to_records
 from stillwell.sources.message_tables import append_messages, read_messages
@@ -17,12 +20,13 @@ from stillwell.sources.replay import Replay
 from stillwell.sources.sinks import insert_missing, read_stored
 from stillwell.sources.tables import stream_feeds
 from stillwell.streaming.live import start_application
-from tests.build import frame, point, reading_line, station_line, values
+from tests.build import frame, in_order, point, reading_line, station_line, values
 from tests.sizes import assert_tasks_follow_the_input
 
 JOBS = [
     live.start_live_from_history,
     maintenance.merge_new_points,
+    live.hold_readings_for_stations,
 ]
 
 
@@ -113,3 +117,15 @@ def test_the_records_of_a_key_are_sent_in_one_stretch(spark):
     points = frame(spark, POINT, [point(name, hour) for hour in range(3) for name in "ABCDEF"])
     keys = [bytes(row.key) for row in points_to_records(points, {"delimited": "points"}).collect()]
     assert [len(list(stretch)) for _, stretch in groupby(keys)] == [3] * 6
+
+
+def test_unchanged_announcements_do_not_push_the_stations_out_of_a_broadcast(spark, settings):
+    settings({BROADCAST_SETTING: "2000"})
+    levels = ["0"] * 10 + ["-0"] * 10 + ["7"] * 5 + ["0"] * 5
+    feeds = RawFeeds(
+        line_readings=frame(spark, MESSAGE, [reading_line("Au", hour) for hour in range(-1, 30)]),
+        line_stations=frame(spark, MESSAGE, [station_line("Au", hour, level) for hour, level in enumerate(levels)]),
+    )
+    joined = with_station_on_arrival(feeds.readings, feeds.versions)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert repr(in_order(joined, "station.level1")) == repr([None, *in_order(feeds.versions, "level1")])

@@ -27,6 +27,7 @@ JOBS = [
     live.start_live_from_history,
     maintenance.merge_new_points,
     live.hold_readings_for_stations,
+    live.resume_after_stop,
 ]
 
 

@@ -51,6 +51,7 @@ def key_line_feeds(
     return read_stored(spark, f"{output}/lines", live.KEYED_LINE)
 
 
+@sized_by(*DELIMITED_TABLES)
 def format_line_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
@@ -59,6 +60,7 @@ def format_line_feed(
     return read_published(spark, f"{output}/points").select(*DELIMITED_COLUMNS)
 
 
+@sized_by(*JSON_TABLES)
 def format_json_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def format_json_feed(
     return read_published(spark, f"{output}/points").select(*JSON_COLUMNS)
 
 
+@sized_by(*RAW_TABLES)
 def run_all_feeds_live(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
@@ -75,6 +78,7 @@ def run_all_feeds_live(
     return read_published(spark, f"{output}/points").select(*POINT_COLUMNS)
 
 
+@sized_by(*RAW_TABLES)
 def clean_feeds_wall_clock(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:

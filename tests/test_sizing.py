@@ -28,6 +28,10 @@ JOBS = [
     maintenance.merge_new_points,
     live.hold_readings_for_stations,
     live.resume_after_stop,
+    live.run_all_feeds_live,
+    live.clean_feeds_wall_clock,
+    live.format_line_feed,
+    live.format_json_feed,
 ]
 
 

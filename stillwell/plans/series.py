@@ -9,6 +9,7 @@ from stillwell.operators.robust import sigma_clip
 from stillwell.schemas import JSON, SERIES
 from stillwell.scratch import checkpoint, new_folder
 from stillwell.sources.sinks import write_table
+from stillwell.sources.sized_jobs import sized_by
 from stillwell.sources.tables import read_table
 
 _PAIR_NAMES = {"station_key": "upstream_key", "lag": "lag_hours"}
@@ -39,6 +40,7 @@ def resample_quarter_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.resample(_levels(spark, data_dir))
 
 
+@sized_by("point_log")
 def flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period that a station spent at or above a warning level, with its peak."""
     return series.flood_episodes(read_table(spark, data_dir, "point_log"))

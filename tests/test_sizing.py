@@ -11,7 +11,8 @@ from stillwell.operators.dedup import dedup_within_horizon
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.joins import BROADCAST_SETTING
 from stillwell.operators.rows import first_per_key, last_per_key
-from stillwell.plans import live, maintenance
+from stillwell.operators.series import level_series
+from stillwell.plans import live, maintenance, series
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, MESSAGE, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.broker import points_to_records
@@ -32,6 +33,7 @@ JOBS = [
     live.clean_feeds_wall_clock,
     live.format_line_feed,
     live.format_json_feed,
+    series.flood_episodes,
 ]
 
 
@@ -134,3 +136,7 @@ def test_unchanged_announcements_do_not_push_the_stations_out_of_a_broadcast(spa
     joined = with_station_on_arrival(feeds.readings, feeds.versions)
     assert "BroadcastHashJoin" in plan_of(joined)
     assert repr(in_order(joined, "station.level1")) == repr([None, *in_order(feeds.versions, "level1")])
+
+
+def test_a_series_stays_together_unless_it_is_crowded(spark, tasks_of_twenty_rows):
+    assert_only_the_busy_station_is_spread(level_series(resent_points(spark)))

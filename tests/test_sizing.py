@@ -12,7 +12,7 @@ from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.joins import BROADCAST_SETTING
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import level_series
-from stillwell.plans import live, maintenance, series
+from stillwell.plans import live, maintenance, parsing, series
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, MESSAGE, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.broker import points_to_records
@@ -34,6 +34,7 @@ JOBS = [
     live.format_line_feed,
     live.format_json_feed,
     series.flood_episodes,
+    parsing.publish_point_messages,
 ]
 
 

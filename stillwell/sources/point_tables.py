@@ -95,7 +95,7 @@ def apply_corrections(points: DataFrame, path: str) -> None:
     """Upsert points into a table in which each reading's last arrival counts."""
     complete = points.where("name IS NOT NULL AND record_time IS NOT NULL AND measurement IS NOT NULL")
     values = complete.select(*IDENTITY, "station_key", "measurement", *ARRIVAL_ORDER)
-    upsert(_with_record_date(values), path, IDENTITY, ARRIVAL_ORDER, BY_RECORD)
+    upsert(_with_record_date(values), path, IDENTITY, ARRIVAL_ORDER, BY_RECORD, together=SENDER)
 
 
 def read_corrected(spark: SparkSession, path: str) -> DataFrame:

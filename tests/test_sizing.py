@@ -35,6 +35,7 @@ JOBS = [
     live.format_json_feed,
     series.flood_episodes,
     parsing.publish_point_messages,
+    maintenance.upsert_corrected_points,
 ]
 
 

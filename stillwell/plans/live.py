@@ -18,7 +18,6 @@ from stillwell.operators.dedup import dedup_within_horizon
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.stations import current_stations
 from stillwell.schemas import DELIMITED_COLUMNS, JSON_COLUMNS, POINT, POINT_COLUMNS
-from stillwell.scratch import checkpoint
 from stillwell.sources.replay import Replay, arrival_position, replay_by_arrival, replay_by_offset, replay_output
 from stillwell.sources.sinks import read_stored, write_table
 from stillwell.sources.sized_jobs import sized_by
@@ -94,11 +93,12 @@ def clean_feeds_wall_clock(
     return read_published(spark, f"{output}/points").select(*POINT_COLUMNS)
 
 
+@sized_by(*RAW_TABLES)
 def clean_feeds_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, slices: int | None = None
 ) -> DataFrame:
     """Clean and deduplicate both reading streams against a fixed snapshot of the stations."""
-    stations = checkpoint(current_stations(read_feeds(spark, data_dir, STATION_TABLES).versions))
+    stations = current_stations(read_feeds(spark, data_dir, STATION_TABLES).versions)
 
     def start(feeds: RawFeeds, output: str, progress: str) -> StreamingQuery:
         return live.start_snapshot_cleaning(feeds.readings, stations, output, progress)

@@ -17,7 +17,7 @@ from stillwell.operators.cleaning import (
     flag_stale,
     rejected_readings,
     valid_points,
-    validate,
+    with_current_station,
     with_reject_reason,
     with_station_on_arrival,
 )
@@ -25,7 +25,7 @@ from stillwell.operators.feeds import READING_COLUMNS, RawFeeds
 from stillwell.operators.lines import key_readings, key_stations
 from stillwell.operators.rows import union_all
 from stillwell.schemas import ARRIVAL_ORDER, STATION
-from stillwell.scratch import temporary_tables
+from stillwell.scratch import checkpoint, temporary_tables
 from stillwell.sources.broker import points_to_records, records_to_feeds
 from stillwell.sources.message_tables import append_messages
 from stillwell.sources.sinks import append_once, key_bucket, read_appended
@@ -136,11 +136,14 @@ def start_snapshot_cleaning(
 ) -> StreamingQuery:
     """Clean and deduplicate a stream of readings against a fixed table of current stations."""
     deduplicator = Deduplicator(f"{output}/points", ARRIVAL_ORDER)
+    snapshot = checkpoint(stations)
 
-    def step(validated: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
+        # Joining here keeps a copy of its station out of every cached reading.
+        validated = with_reject_reason(with_current_station(batch, snapshot))
         _publish_and_quarantine(validated, deduplicator.publish, output, batch_id)
 
-    return start_steps(validate(readings, stations, freshness), step, progress, every)
+    return start_steps(flag_stale(readings, freshness), step, progress, every)
 
 
 def _start_with_live_stations(

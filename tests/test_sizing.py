@@ -36,6 +36,7 @@ JOBS = [
     series.flood_episodes,
     parsing.publish_point_messages,
     maintenance.upsert_corrected_points,
+    live.clean_feeds_stream,
 ]
 
 

@@ -34,7 +34,8 @@ _BYTES_PER_COUNT = 32
 def dedup_first(df: DataFrame, identity: Sequence[str] = IDENTITY, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the first row of each identity, however much later its copies come."""
     identified = _all_set(identity)
-    return first_per_key(df.where(identified), identity, order).unionByName(df.where(~identified))
+    firsts = first_per_key(df.where(identified), identity, order, together=identity[:-1])
+    return firsts.unionByName(df.where(~identified))
 
 
 def dedup_within_horizon(

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwell.operators import dedup
+from stillwell.scratch import new_folder
+from stillwell.sources.sinks import write_table
+from stillwell.sources.sized_jobs import sized_by
 from stillwell.sources.tables import read_table
 
 
+@sized_by("point_log")
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every reading in the point log, over its whole history."""
-    return dedup.dedup_first(read_table(spark, data_dir, "point_log"))
+    return write_table(dedup.dedup_first(read_table(spark, data_dir, "point_log")), new_folder(spark, "first-arrivals"))
 
 
 def dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

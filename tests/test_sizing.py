@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillwell.operators.cleaning import with_station_on_arrival
-from stillwell.operators.dedup import dedup_within_horizon
+from stillwell.operators.dedup import dedup_first, dedup_within_horizon
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.joins import BROADCAST_SETTING
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import level_series
-from stillwell.plans import live, maintenance, parsing, series
+from stillwell.plans import dedup, live, maintenance, parsing, series
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, MESSAGE, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.broker import points_to_records
@@ -37,6 +37,7 @@ JOBS = [
     parsing.publish_point_messages,
     maintenance.upsert_corrected_points,
     live.clean_feeds_stream,
+    dedup.dedup_first_arrival,
 ]
 
 
@@ -143,3 +144,7 @@ def test_unchanged_announcements_do_not_push_the_stations_out_of_a_broadcast(spa
 
 def test_a_series_stays_together_unless_it_is_crowded(spark, tasks_of_twenty_rows):
     assert_only_the_busy_station_is_spread(level_series(resent_points(spark)))
+
+
+def test_first_arrivals_of_calm_stations_stay_together(spark, tasks_of_twenty_rows):
+    assert_only_the_busy_station_is_spread(dedup_first(resent_points(spark)))

@@ -38,6 +38,7 @@ JOBS = [
     maintenance.upsert_corrected_points,
     live.clean_feeds_stream,
     dedup.dedup_first_arrival,
+    live.deduplicate_point_stream,
 ]
 
 

@@ -82,7 +82,7 @@ def start_hourly_levels(
             F.bool_or("is_new").alias("is_new"),
         )
         changed = summaries.where("is_new").drop("is_new").withColumn("record_date", F.col("hour_start").cast("date"))
-        upsert(changed, output, hour, ["n_points"], ["record_date"])
+        upsert(changed, output, hour, ["n_points"], ["record_date"], together=SERIES)
 
     return start_steps(_fresh_levels(points), step, progress, every)
 
@@ -254,7 +254,7 @@ def _fresh_levels(points: DataFrame) -> DataFrame:
 def _first_copies(remembered: DataFrame, batch: DataFrame) -> DataFrame:
     """The first point per station and record time; `is_new` tells if this micro-batch brought it."""
     points = remembered.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    return first_per_key(points, [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER])
+    return first_per_key(points, [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER], together=SERIES)
 
 
 def _advancing(firsts: DataFrame) -> DataFrame:

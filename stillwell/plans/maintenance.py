@@ -10,7 +10,7 @@ from stillwell.operators.cleaning import clean_points
 from stillwell.operators.maintenance import held_readings, rejects_on_arrival
 from stillwell.operators.rows import first_per_key
 from stillwell.operators.stations import current_stations
-from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER, SENDER
+from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, DELIMITED_COLUMNS, IDENTITY, LOG_ORDER, SENDER, SERIES
 from stillwell.scratch import new_folder, temporary_tables
 from stillwell.sources import folders, point_tables
 from stillwell.sources.point_tables import BY_ARRIVAL
@@ -61,6 +61,7 @@ def upsert_corrected_points(
     return point_tables.read_corrected(spark, output)
 
 
+@sized_by("point_log")
 def refresh_point_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update stored delimited points with their station's current thresholds and position.
 
@@ -69,7 +70,8 @@ def refresh_point_metadata(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_folder(spark, "refreshed-points")
     if not folders.exists(spark, output):
         points = read_table(spark, data_dir, "point_log").where(F.col("feed") == DELIMITED)
-        dated = first_per_key(points, LOG_ORDER, ["ingest_ts"]).withColumn("arrival_date", utc_date("ingest_ts"))
+        distinct = first_per_key(points, [*SERIES, *LOG_ORDER], ["ingest_ts"], together=SERIES)
+        dated = distinct.withColumn("arrival_date", utc_date("ingest_ts"))
         write_table(compacted(dated, BY_ARRIVAL), output, BY_ARRIVAL)
     stations = current_stations(read_feeds(spark, data_dir, ("line_stations",)).versions)
     refreshed = point_tables.refresh_stored_points(output, stations).where(F.col("feed") == DELIMITED)

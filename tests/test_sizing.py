@@ -41,6 +41,7 @@ JOBS = [
     live.deduplicate_point_stream,
     monitors.stream_hourly_levels,
     monitors.stream_cross_feed_pairs,
+    maintenance.refresh_point_metadata,
 ]
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stillwell.models import anomalies, forecast, onset, regimes
 from stillwell.operators.hourly import autocorrelations, hourly_levels
 from stillwell.operators.series import level_series
-from stillwell.scratch import checkpoint, new_folder
+from stillwell.scratch import checkpoint, new_folder, temporary_tables
 from stillwell.sources.sinks import write_table
+from stillwell.sources.sized_jobs import sized_by
 from stillwell.sources.tables import read_table
 
 # Models learn from the points dated before this day and are applied and evaluated from it on.
@@ -50,11 +51,15 @@ def cluster_station_regimes(spark: SparkSession, data_dir: str, output: str | No
     return regimes.with_regime(profiles, centres)
 
 
+@sized_by("point_log")
 def score_sensor_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every reading by how much it looks like a sensor fault rather than real water."""
     output = output or new_folder(spark, "anomalies")
-    points = checkpoint(anomalies.with_context(level_series(read_table(spark, data_dir, "point_log"), "lon", "lat")))
-    return anomalies.score_points(points, write_table(anomalies.learn_profiles(points), f"{output}/model"))
+    with temporary_tables(spark) as store:
+        series = store(level_series(read_table(spark, data_dir, "point_log"), "lon", "lat"))
+        points = store(anomalies.with_context(series))
+        profiles = write_table(anomalies.learn_profiles(points), f"{output}/model")
+        return write_table(anomalies.score_points(points, profiles), new_folder(spark, "scores"))
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.joins import BROADCAST_SETTING
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import level_series
-from stillwell.plans import dedup, live, maintenance, monitors, parsing, series
+from stillwell.plans import dedup, live, maintenance, models, monitors, parsing, series
 from stillwell.schemas import ARRIVAL_ORDER, IDENTITY, MESSAGE, POINT, SENDER
 from stillwell.sizing import TASK_SETTING
 from stillwell.sources.broker import points_to_records
@@ -42,6 +42,7 @@ JOBS = [
     monitors.stream_hourly_levels,
     monitors.stream_cross_feed_pairs,
     maintenance.refresh_point_metadata,
+    models.score_sensor_anomalies,
 ]
 
 

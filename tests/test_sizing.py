@@ -43,6 +43,7 @@ JOBS = [
     monitors.stream_cross_feed_pairs,
     maintenance.refresh_point_metadata,
     models.score_sensor_anomalies,
+    series.stuck_sensor_runs,
 ]
 
 

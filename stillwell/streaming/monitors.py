@@ -17,7 +17,7 @@ from stillwell.operators.ordered import with_running
 from stillwell.operators.rows import first_per_key, last_per_key
 from stillwell.operators.series import along_series, measured_points, time_block
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, FEEDS, JSON, SERIES
-from stillwell.scratch import checkpoint
+from stillwell.scratch import checkpoint, temporary_tables
 from stillwell.sources.sinks import append_once, compacted, key_bucket, merge_into, read_appended, upsert
 from stillwell.streaming.running import start_steps
 from stillwell.streaming.state import CarriedTable, CarriedValues
@@ -124,10 +124,11 @@ def start_warning_changes(
     last_accepted = CarriedTable(f"{progress}/last_accepted")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        accepted = checkpoint(_advancing(checkpoint(_first_copies(last_accepted.load(batch_id, batch), batch))))
-        compared = along_series(accepted, lambda w: {"previous_stage": F.lag("stage", 1, 0).over(w)})
-        append_once(compared.where("is_new AND stage != previous_stage").drop("is_new"), output, batch_id)
-        last_accepted.save(batch_id, last_per_key(accepted, SERIES, ["record_time"]).select(*batch.columns))
+        with temporary_tables(batch.sparkSession) as store:
+            accepted = store(_advancing(store(_first_copies(last_accepted.load(batch_id, batch), batch))))
+            compared = along_series(accepted, lambda w: {"previous_stage": F.lag("stage", 1, 0).over(w)})
+            append_once(compared.where("is_new AND stage != previous_stage").drop("is_new"), output, batch_id)
+            last_accepted.save(batch_id, last_per_key(accepted, SERIES, ["record_time"]).select(*batch.columns))
 
     return start_steps(staged, step, progress, every)
 

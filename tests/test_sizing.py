@@ -44,6 +44,7 @@ JOBS = [
     maintenance.refresh_point_metadata,
     models.score_sensor_anomalies,
     series.stuck_sensor_runs,
+    monitors.stream_warning_changes,
 ]
 
 

@@ -1,5 +1,6 @@
 """Rebuilding and repairing stored points."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,18 +23,23 @@ from stillwell.scratch import checkpoint
 
 
 def points_as_published(
-    feeds: RawFeeds, first_day: date | None = None, last_day: date | None = None, day_before: DataFrame | None = None
+    feeds: RawFeeds,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    day_before: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """What the live application publishes on a range of arrival days (UTC, both included), with `arrival_date`.
 
     Given the points published on the `day_before` the range, only the range's own messages are read.
     Otherwise all earlier ones are too, since a chain of copies of any length can decide which is kept.
+    `store` holds the valid readings, which are read several times.
     """
     since_start = F.col("ingest_ts") >= utc_midnight(first_day) if first_day else F.lit(True)
     until_end = F.col("ingest_ts") < utc_midnight(last_day + timedelta(days=1)) if last_day else F.lit(True)
     needed = until_end if day_before is None else since_start & until_end
     readings = keep_fresh(feeds.readings.where(needed))
-    candidates = checkpoint(valid_points(with_station_on_arrival(readings, feeds.versions)))
+    candidates = store(valid_points(with_station_on_arrival(readings, feeds.versions)))
     kept = dedup_points(candidates, ARRIVAL_ORDER, published=day_before).where(since_start)
     return kept.withColumn("arrival_date", utc_date("ingest_ts"))
 

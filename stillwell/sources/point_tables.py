@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stillwell.operators.feeds import RawFeeds
 from stillwell.operators.maintenance import points_as_published, refresh_station_facts, retry_held
 from stillwell.schemas import ARRIVAL_ORDER, DELIMITED, IDENTITY, LOG_ORDER, POINT, SENDER
-from stillwell.scratch import checkpoint
+from stillwell.scratch import checkpoint, temporary_tables
 from stillwell.sources import folders
 from stillwell.sources.claims import INCOMING
 from stillwell.sources.sinks import (
@@ -50,11 +50,12 @@ def backfill(
     in_range = stored.where(day.between(first_day or day, last_day or day))
     replaced = checkpoint(in_range.select(*BY_ARRIVAL).distinct())
 
-    points = points_as_published(feeds, first_day, last_day, None if day_before.isEmpty() else day_before)
-    written, name = Observation(), F.concat_ws("/", *BY_ARRIVAL)
-    observed = compacted(points, BY_ARRIVAL).observe(written, F.collect_set(name).alias("days"))
-    replace_partitions(observed, path, BY_ARRIVAL)
-    empty_partitions(points, path, replaced.where(~name.isin(written.get.get("days", []))))
+    with temporary_tables(spark) as store:
+        points = points_as_published(feeds, first_day, last_day, None if day_before.isEmpty() else day_before, store)
+        written, name = Observation(), F.concat_ws("/", *BY_ARRIVAL)
+        observed = compacted(points, BY_ARRIVAL).observe(written, F.collect_set(name).alias("days"))
+        replace_partitions(observed, path, BY_ARRIVAL)
+        empty_partitions(points, path, replaced.where(~name.isin(written.get.get("days", []))))
     return read_stored(spark, path, schema)
 
 

@@ -45,6 +45,7 @@ JOBS = [
     models.score_sensor_anomalies,
     series.stuck_sensor_runs,
     monitors.stream_warning_changes,
+    maintenance.backfill_feeds,
 ]
 
 

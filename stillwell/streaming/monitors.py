@@ -3,6 +3,7 @@
 Unless a job says otherwise, micro-batches must follow arrival order; where they end doesn't matter.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -125,7 +126,8 @@ def start_warning_changes(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(batch.sparkSession) as store:
-            accepted = store(_advancing(store(_first_copies(last_accepted.load(batch_id, batch), batch))))
+            firsts = store(_first_copies(last_accepted.load(batch_id, batch), batch, together=SERIES))
+            accepted = store(_advancing(firsts))
             compared = along_series(accepted, lambda w: {"previous_stage": F.lag("stage", 1, 0).over(w)})
             append_once(compared.where("is_new AND stage != previous_stage").drop("is_new"), output, batch_id)
             last_accepted.save(batch_id, last_per_key(accepted, SERIES, ["record_time"]).select(*batch.columns))
@@ -252,10 +254,10 @@ def _fresh_levels(points: DataFrame) -> DataFrame:
     return fresh.select(*SERIES, "record_time", "measurement", *ARRIVAL_ORDER)
 
 
-def _first_copies(remembered: DataFrame, batch: DataFrame) -> DataFrame:
+def _first_copies(remembered: DataFrame, batch: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """The first point per station and record time; `is_new` tells if this micro-batch brought it."""
     points = remembered.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    return first_per_key(points, [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER], together=SERIES)
+    return first_per_key(points, [*SERIES, "record_time"], ["is_new", *ARRIVAL_ORDER], together=together)
 
 
 def _advancing(firsts: DataFrame) -> DataFrame:

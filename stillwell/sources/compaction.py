@@ -1,14 +1,16 @@
 """Merging the many small files that a stream leaves in a point table laid out by feed and arrival day."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stillwell.operators.joins import lookup
 from stillwell.operators.rows import union_all
-from stillwell.schemas import POINT
+from stillwell.schemas import LOG_ORDER, POINT
 from stillwell.scratch import checkpoint_and_measure
+from stillwell.sizing import task_rows
 from stillwell.sources.claims import claimed, void_claims
 from stillwell.sources.point_tables import BY_ARRIVAL
 from stillwell.sources.sinks import finish_rewrites, partition_folders, read_stored, rewrite_partitions
@@ -16,6 +18,10 @@ from stillwell.sources.sinks import finish_rewrites, partition_folders, read_sto
 FILE_BYTES = 128 << 20
 # A day has left the deduplicator's 48 hours of memory once its feed has points this many dates later.
 CLOSED_AFTER_DAYS = 3
+# Each merged file is a branch of the plan, so a long backlog is worked off in turns of whole days.
+FILES_PER_TURN = 128
+# Enough for the files of a day to come out about equal.
+_PIECES_PER_FILE = 8
 _FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, feed STRING, arrival_date DATE"
 
 
@@ -36,34 +42,76 @@ def compact_closed_days(spark: SparkSession, path: str, file_bytes: int = FILE_B
     that it belongs to a day being merged waits for the merge. A run that was interrupted is completed by the
     next, and a run on a compacted table writes nothing.
     """
+    spark = _merging_session(spark)
     void_claims(spark, path)
     finish_rewrites(spark, path, BY_ARRIVAL, _restore)
-    # Merged files compress better, so a day can turn out to need fewer than were planned for it.
+    # A turn can leave days for the next, and a day can turn out to need fewer files than were planned for it.
     while _merge_files(spark, path, file_bytes):
         pass
 
 
+def _merging_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with the settings for merging, which jobs beside the compaction must not get."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    # Otherwise a task sorts all rows of its file by feed and day, of which it has only one.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    # Otherwise a union of single tasks becomes a single task.
+    session.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return session
+
+
 def _merge_files(spark: SparkSession, path: str, file_bytes: int) -> bool:
-    wanted = F.floor(F.col("size") / file_bytes) + 1
+    wanted = _files_for(F.col("size"), file_bytes)
     too_many = F.col("n_files") >= 2 * wanted
-    days = stored_days(spark, path).where(F.col("day_closed") & too_many).select(*BY_ARRIVAL, wanted.alias("_wanted"))
-    numbered = days.withColumn("_end", F.sum("_wanted").over(Window.orderBy(*BY_ARRIVAL)))
+    days = stored_days(spark, path).where(F.col("day_closed") & too_many)
+    ahead = F.sum(wanted).over(Window.orderBy("arrival_date", "feed")) - wanted
+    days = days.select(*BY_ARRIVAL, F.col("size").alias("_size"), wanted.alias("_wanted"), ahead.alias("_ahead"))
     all_dates = F.collect_set(F.unix_date("arrival_date"))
-    days, n_files, dates = checkpoint_and_measure(numbered, F.sum("_wanted"), all_dates)
-    if not n_files:
+    days, size, dates = checkpoint_and_measure(days.where(F.col("_ahead") < FILES_PER_TURN), F.sum("_size"), all_dates)
+    if not dates:
         return False
 
-    def into_files(rows: DataFrame) -> DataFrame:
-        file = F.col("_end") - 1 - F.pmod(F.xxhash64("seq", "pos"), "_wanted")
-        dealt = lookup(rows, days, BY_ARRIVAL, "inner").repartitionById(n_files, file.cast("int"))
-        return dealt.select(*rows.columns).sortWithinPartitions(*BY_ARRIVAL, "station_key", "record_time")
-
     with claimed(spark, path, partition_folders(days.select(*BY_ARRIVAL))):
         on_those_dates = _whole_rows(spark, path).where(F.unix_date("arrival_date").isin(dates))
-        rewrite_partitions(lookup(on_those_dates, days, BY_ARRIVAL, "left_semi"), path, BY_ARRIVAL, into_files)
+        rows = lookup(on_those_dates, days, BY_ARRIVAL, "left_semi")
+        pieces = _sorted_pieces(rows, at_least=math.ceil(_PIECES_PER_FILE * size / file_bytes))
+        rewrite_partitions(pieces, path, BY_ARRIVAL, lambda saved: _into_files(saved, days, file_bytes))
     return True
 
 
+def _files_for(size: Column, file_bytes: int) -> Column:
+    return F.floor(size / file_bytes) + 1
+
+
+def _sorted_pieces(rows: DataFrame, at_least: int) -> DataFrame:
+    """Sort by day, station and time in tasks of the usual size. A whole file's rows would not fit a task's memory."""
+    spark, order = rows.sparkSession, [*BY_ARRIVAL, "station_key", "record_time", *LOG_ORDER]
+    n_pieces = max(math.ceil(rows.count() / task_rows(spark)), at_least, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(n_pieces, *order).sortWithinPartitions(*order)
+
+
+def _into_files(saved: DataFrame, days: DataFrame, file_bytes: int) -> DataFrame:
+    """One task per merged file, which reads neighbouring saved pieces of a day without a shuffle or a sort.
+
+    Sorted points compress better, so a day's files are counted anew from its pieces, up to its `_wanted`.
+    A piece that reaches over several days counts for each by its share of the rows.
+    """
+    piece, date = F.col("_metadata.file_name"), F.unix_date("arrival_date")
+    pieces = saved.select(*BY_ARRIVAL, piece, "_metadata.file_size")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_name"))
+    pieces = pieces.groupBy(*pieces.columns).count().withColumn("length", share * F.col("file_size"))
+
+    day = Window.partitionBy(*BY_ARRIVAL)
+    size, middle = F.sum("length").over(day), F.sum("length").over(day.orderBy("file_name")) - F.col("length") / 2
+    file = F.floor(middle / size * F.least("_wanted", _files_for(size, file_bytes)))
+    placed = lookup(pieces, days, BY_ARRIVAL, "inner").withColumns({"date": date, "file": file})
+    files = placed.groupBy("feed", "date", "file").agg(F.collect_list("file_name").alias("pieces"))
+    return union_all(
+        saved.where(piece.isin(row.pieces) & (F.col("feed") == row.feed) & (date == row.date)).coalesce(1)
+        for row in files.collect()
+    )
+
+
 def _restore(saved: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Put back the days of an interrupted run. They are saved anew, since later points may have joined them."""
     with claimed(saved.sparkSession, path, partition_folders(saved.select(*partition_by).distinct())):

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stillwell.plans.maintenance import merge_new_points, refresh_point_metadata, replay_quarantine
 from stillwell.schemas import POINT
-from stillwell.sources import claims, sinks
+from stillwell.sizing import TASK_SETTING
+from stillwell.sources import claims, compaction, sinks
 from stillwell.sources.compaction import compact_closed_days, stored_days
 from stillwell.sources.point_tables import apply_corrections, backfill, read_corrected
 from stillwell.sources.tables import read_feeds
@@ -215,3 +217,32 @@ def test_compaction_aims_at_the_chosen_file_size(spark, tmp_path):
     compact_closed_days(spark, str(tmp_path), file_bytes)
     sizes = [file.stat().st_size for file in tmp_path.glob("feed=*/arrival_date=2024-03-09/*.parquet")]
     assert 1 < len(sizes) < 8 and all(file_bytes / 2 < size < 2 * file_bytes for size in sizes)
+
+
+def test_compaction_sorts_small_pieces_and_fills_each_file_without_a_shuffle(spark, tmp_path, settings, monkeypatch):
+    settings({TASK_SETTING: "1600"})
+    table = tmp_path / "river points"
+    rows, swap, swaps = published_in_small_files(spark, table, 3), sinks.replace_partitions, []
+
+    def note_and_swap(merged, *arguments):
+        pieces = spark.read.parquet(*map(str, table.glob("_pending/*"))).groupBy("_metadata.file_name").count()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        swaps.append((pieces.agg(F.max("count")).first()[0], plan, merged.rdd.getNumPartitions()))
+        swap(merged, *arguments)
+
+    monkeypatch.setattr(sinks, "replace_partitions", note_and_swap)
+    before = spark.conf.getAll
+    compact_closed_days(spark, str(table))
+    [(largest_piece, plan, n_tasks)] = swaps
+    assert largest_piece <= 100 and n_tasks == 2
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert spark.conf.getAll == before
+    assert_same_rows(read_published(spark, str(table)), rows)
+
+
+def test_a_backlog_is_compacted_in_turns_until_no_day_is_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_TURN", 1)
+    rows = published_in_small_files(spark, tmp_path, 2)
+    compact_closed_days(spark, str(tmp_path))
+    assert values(stored_days(spark, str(tmp_path)), "n_files", "day_closed") == [(1, True)] * 2 + [(2, False)] * 3
+    assert_same_rows(read_published(spark, str(tmp_path)), rows)

@@ -1,5 +1,7 @@
 """Watching how a job has its work cut into tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameReader
 
@@ -12,6 +14,12 @@ class _FirstRead(Exception):
     pass
 
 
+def shuffle_widths(df):
+    """The number of partitions of each shuffle in the plan of `df`."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(width) for width in re.findall(r"Exchange \w+\(.*, (\d+)\), ", plan)]
+
+
 def assert_tasks_follow_the_input(spark, job, data_dir, settings, monkeypatch):
     """With half the task size, scans are half as long and shuffles twice as wide. The session is left as it was."""
 

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stillwell.operators import ordered
 from stillwell.operators.ordered import BLOCK_ROWS_SETTING, balanced_block, collapse_runs, with_neighbours, with_running
+from stillwell.sizing import TASK_SETTING
 from tests.build import values
+from tests.sizes import shuffle_widths
 
 block_sizes = pytest.mark.parametrize("size", [1, 7, 40, 10_000])
 
@@ -58,6 +61,35 @@ def test_runs(rows, size):
     assert values(blocked) == values(plain.where("n != 5"), *blocked.columns)
 
 
+def one_run_per_key(spark, n_keys):
+    """Each key has forty rows in twenty blocks."""
+    rows = spark.range(40 * n_keys).selectExpr("id DIV 40 AS key", "id % 40 AS at", "1 AS n")
+    return collapse_runs(rows, ["key"], "at", F.expr("at DIV 2"), lambda _: F.lit(True), {"n": F.sum("n")}, F.lit(True))
+
+
+@pytest.mark.parametrize("n_keys", [10, 30])
+def test_the_runs_of_blocks_are_found_in_one_shuffle_that_widens_with_the_rows(spark, settings, monkeypatch, n_keys):
+    settings({TASK_SETTING: "640"})
+    widths, store = [], ordered.checkpoint_and_measure
+
+    def note_and_store(df, *aggregates, **options):
+        widths.extend(shuffle_widths(df))
+        return store(df, *aggregates, **options)
+
+    monkeypatch.setattr(ordered, "checkpoint_and_measure", note_and_store)
+    assert values(one_run_per_key(spark, n_keys)) == [(key, 0, 39, 40) for key in range(n_keys)]
+    assert widths == [2 * n_keys]
+
+
+def test_runs_are_joined_in_small_tasks_even_if_they_are_read_later(spark, settings):
+    settings({TASK_SETTING: "640"})
+    runs = one_run_per_key(spark, 30)
+    settings({TASK_SETTING: "8m"})
+    keys_per_task = Counter(row[0] for row in runs.select(F.spark_partition_id()).collect())
+    assert keys_per_task.total() == 30 and max(keys_per_task.values()) <= 5
+    assert shuffle_widths(runs) == [30]
+
+
 def test_blocks_are_cut_finer_only_where_they_are_crowded(spark, settings):
     settings({BLOCK_ROWS_SETTING: "500"})
     steps = "CASE id % 3 WHEN 0 THEN id * 200000000 WHEN 1 THEN id * 1000000 ELSE id * 100 END AS at"
